@@ -1,0 +1,271 @@
+"""The command line: one command per job, for a person or a scheduler to call."""
+
+import logging
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from datetime import date
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillhouse import inventory
+from tillhouse.functions.fields import ISO_DATE, NULL_TOKENS, FieldFormat
+from tillhouse.plans import compaction, delivery_load, history, incremental, merges, rebuild, refresh, snapshot
+from tillhouse.plans.bootstrap import bootstrap
+from tillhouse.quality.keys import require_strict_keys
+from tillhouse.reports import estimates, orders, summaries
+from tillhouse.schema import BATCH_TYPES, ENTITIES, RESPONSE_TYPES, conform
+from tillhouse.session import open_session
+from tillhouse.sources import csv_files, deliveries, fetch, landing, text
+from tillhouse.sources.http_client import HttpsClient
+from tillhouse.storage.warehouse import Warehouse
+from tillhouse.streaming import alerts, loads, monitors, reports
+from tillhouse.streaming.runner import EVERY_MINUTE, read_inbox
+
+_MERGES = {"orders": merges.merge_orders, "products": merges.merge_products, "late-lines": merges.store_unseen_rows}
+_PUBLICATIONS = {
+    "summaries": summaries.publish_from_refined,
+    "order-lines": orders.publish_order_line_mart,
+    "customer-history": history.write_customer_history,
+    "sorted-orders": rebuild.write_sorted_orders,
+    "daily-buyers": estimates.update_daily_buyers,
+    "known-orders": estimates.update_known_order_filter,
+}
+_BATCH_STREAMS = {
+    "load": loads.stream_batches,
+    "sales-summary": partial(reports.stream_summary, summary=summaries.SALES_SUMMARY),
+    "product-performance": partial(reports.stream_summary, summary=summaries.PRODUCT_PERFORMANCE),
+    "daily-sales": reports.stream_sales_per_day,
+    "unpaid-orders": alerts.stream_payment_alerts,
+    "stockouts": alerts.stream_stock_alerts,
+}
+_MONITORS = {"health": monitors.stream_endpoint_health, "gaps": monitors.stream_endpoint_gaps}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
+    spark = spark or open_session(f"tillhouse {options.command}")
+    if options.command == "query":
+        _query(spark, options)
+    else:
+        options.run(Warehouse(spark, options.warehouse, options.catalog_prefix), options)
+
+
+def _bootstrap(warehouse: Warehouse, _options: Namespace) -> None:
+    """Create the layers and the six core tables where they are absent."""
+    bootstrap(warehouse)
+
+
+def _fetch(warehouse: Warehouse, options: Namespace) -> None:
+    """Ask every endpoint for this minute's delivery and land the answers."""
+    endpoints = warehouse.spark.read.csv(options.endpoints, "url string", sep="\t", comment="#")
+    fetch.fetch_feed(warehouse, endpoints, HttpsClient.from_environment(options.timeout))
+
+
+def _land(warehouse: Warehouse, options: Namespace) -> None:
+    """Land recorded responses, one per scheduled run."""
+    landing.land_responses(warehouse, _feed(warehouse, options))
+
+
+def _parse_csv(warehouse: Warehouse, options: Namespace) -> None:
+    """Split CSV deliveries into records of text."""
+    deliveries.store_parsed_deliveries(warehouse, _deliveries(warehouse, options))
+
+
+def _type_records(warehouse: Warehouse, options: Namespace) -> None:
+    """Type records of text, setting aside those that do not convert."""
+    text.type_records(warehouse, _feed(warehouse, options), _field_format(options))
+
+
+def _store(warehouse: Warehouse, options: Namespace) -> None:
+    """Append the unseen orders of typed batches to the raw history."""
+    incremental.store_batches(warehouse, _feed(warehouse, options))
+
+
+def _refine(warehouse: Warehouse, _options: Namespace) -> None:
+    """Bring the refined tables up to the raw history."""
+    incremental.refine(warehouse)
+
+
+def _load(warehouse: Warehouse, options: Namespace) -> None:
+    """Store and refine typed batches."""
+    batches = conform(_feed(warehouse, options), BATCH_TYPES)
+    with warehouse.writing():
+        if options.strict:
+            require_strict_keys(batches, warehouse.read)
+        incremental.load_batches(warehouse, batches)
+
+
+def _load_csv(warehouse: Warehouse, options: Namespace) -> None:
+    """Check, store and refine CSV deliveries."""
+    delivery_load.load_deliveries(warehouse, _deliveries(warehouse, options), _field_format(options))
+
+
+def _load_bulk_csv(warehouse: Warehouse, options: Namespace) -> None:
+    """Store and refine large CSV files of one layout as a single batch."""
+    batch = csv_files.read_bulk_csv(
+        warehouse.spark, options.feed, _field_format(options), line_breaks_in_fields=not options.single_line
+    )
+    incremental.load_batches(warehouse, batch)
+
+
+def _snapshot(warehouse: Warehouse, options: Namespace) -> None:
+    """Replace the raw entity tables with the newest sound export, and recompute both summaries."""
+    if options.quarantine:
+        snapshot.load_newest_export_leniently(warehouse, _feed(warehouse, options))
+        summaries.publish_from_snapshot(warehouse)
+    else:
+        snapshot.load_exports(warehouse, _feed(warehouse, options))
+
+
+def _snapshot_csv(warehouse: Warehouse, options: Namespace) -> None:
+    """Do the snapshot load from CSV deliveries."""
+    snapshot.load_snapshot_deliveries(warehouse, _deliveries(warehouse, options), _field_format(options))
+
+
+def _rebuild(warehouse: Warehouse, _options: Namespace) -> None:
+    """Recreate the refined tables from the raw history, keeping every version of a row."""
+    rebuild.rebuild(warehouse)
+
+
+def _merge(warehouse: Warehouse, options: Namespace) -> None:
+    """Take over changed orders or products, or late lines and payments."""
+    _MERGES[options.what](warehouse, _feed(warehouse, options))
+
+
+def _refresh(warehouse: Warehouse, options: Namespace) -> None:
+    """Load typed batches and merge what they add into both summaries."""
+    refresh.load_and_refresh(warehouse, _feed(warehouse, options))
+    incremental.refine(warehouse)
+
+
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
+    """Recompute a derived table."""
+    _PUBLICATIONS[options.what](warehouse)
+
+
+def _compact(warehouse: Warehouse, _options: Namespace) -> None:
+    """Rewrite the tables that loads append to in few large files, and list the folders no longer in use."""
+    compaction.compact_raw(warehouse)
+    logs = (delivery_load.DELIVERY_LEDGER, deliveries.REJECTED_DELIVERIES, landing.FAILED_RUNS)
+    for table in (*(entity.refined for entity in ENTITIES), *logs):
+        if warehouse.loads(table):
+            compaction.compact(warehouse, table)
+    for table in (*inventory.TABLES, *(live.log for live in inventory.LIVE_TABLES)):
+        for folder in warehouse.superseded(table):
+            print(folder)
+
+
+def _stream(warehouse: Warehouse, options: Namespace) -> None:
+    """Load, report or alert continuously on the typed batches that arrive in a folder."""
+    _BATCH_STREAMS[options.what](warehouse, read_inbox(warehouse.spark, options.feed, BATCH_TYPES), every=options.every)
+
+
+def _stream_csv(warehouse: Warehouse, options: Namespace) -> None:
+    """Load CSV deliveries continuously."""
+    if options.files:
+        responses = csv_files.read_delivery_files(warehouse.spark, options.files, streaming=True)
+    else:
+        warehouse.create(landing.LANDED_RESPONSES)
+        inbox = options.feed or warehouse.folder(landing.LANDED_RESPONSES)
+        responses = read_inbox(warehouse.spark, inbox, RESPONSE_TYPES)
+    loads.stream_deliveries(warehouse, responses, options.every, _field_format(options))
+
+
+def _monitor(warehouse: Warehouse, options: Namespace) -> None:
+    """Watch the endpoints through the responses that arrive in a folder."""
+    _MONITORS[options.what](warehouse, read_inbox(warehouse.spark, options.feed, RESPONSE_TYPES), options.every)
+
+
+def _sql(warehouse: Warehouse, options: Namespace) -> None:
+    """Run a Spark SQL statement on the warehouse's tables."""
+    inventory.declare_tables(warehouse)
+    _emit(warehouse.spark.sql(options.statement), options)
+
+
+def _query(spark: SparkSession, options: Namespace) -> None:
+    """Run a named query on a data folder or warehouse, which it never changes."""
+    dates = [options.date] if options.date else []
+    _emit(inventory.QUERIES[options.name](spark, options.data, *dates), options)
+
+
+def _feed(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    # Imposing the schema would turn a missing column into nulls instead of an error.
+    return warehouse.spark.read.parquet(options.feed, recursiveFileLookup=True)
+
+
+def _deliveries(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    if options.files:
+        return csv_files.read_delivery_files(warehouse.spark, options.files)
+    return _feed(warehouse, options) if options.feed else warehouse.read(landing.LANDED_RESPONSES)
+
+
+def _field_format(options: Namespace) -> FieldFormat:
+    kept = [tuple(setting) for setting in options.keep]
+    tokens = {name: tuple(token for token in NULL_TOKENS if (name, token) not in kept) for name, _ in kept}
+    return FieldFormat(column_null_tokens=tokens, date_formats=(ISO_DATE, *options.date_format))
+
+
+def _emit(result: DataFrame, options: Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=False)
+
+
+def _parser() -> ArgumentParser:
+    stored, feed, delivered, typing, timing, output = (ArgumentParser(add_help=False) for _ in range(6))
+    stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    stored.add_argument("--catalog-prefix", default="", help="put before the layers' names in the SQL catalog")
+    feed.add_argument("--feed", required=True, help="the file or folder to read")
+    source = delivered.add_mutually_exclusive_group()
+    source.add_argument("--feed", help="responses as Parquet (default: those landed in the warehouse)")
+    source.add_argument("--files", help="a folder with one .csv file per delivery")
+    typing.add_argument("--date-format", action="append", default=[], help="accepted besides ISO, such as M/d/yyyy")
+    typing.add_argument(
+        "--keep", action="append", default=[], nargs=2, metavar=("COLUMN", "TOKEN"), help="read a null token as a value"
+    )
+    timing.add_argument("--every", default=EVERY_MINUTE, help="time between micro-batches (default: %(default)s)")
+    timing.add_argument("--once", dest="every", action="store_const", const=None, help="stop when the backlog is done")
+    output.add_argument("--output", help="write the result to this new folder instead of showing its first rows")
+
+    parser = ArgumentParser(prog="tillhouse", description="A retail sales warehouse on PySpark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+
+    def job(name: str, run: Callable[[Warehouse, Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__, parents=[stored, *shared])
+        command.set_defaults(run=run)
+        return command
+
+    job("bootstrap", _bootstrap)
+    fetching = job("fetch", _fetch)
+    fetching.add_argument("--endpoints", required=True, help="a text file with one https address per line")
+    fetching.add_argument("--timeout", type=float, default=30.0, help="seconds to wait for an endpoint")
+    job("land", _land, feed)
+    job("parse-csv", _parse_csv, delivered)
+    job("type-records", _type_records, feed, typing)
+    job("store", _store, feed)
+    job("refine", _refine)
+    job("load", _load, feed).add_argument("--strict", action="store_true", help="refuse null or repeated new keys")
+    job("load-csv", _load_csv, delivered, typing)
+    bulk = job("load-bulk-csv", _load_bulk_csv, feed, typing)
+    bulk.add_argument("--single-line", action="store_true", help="no field has a line break, so files can be split")
+    job("snapshot", _snapshot, feed).add_argument("--quarantine", action="store_true", help="set broken keys aside")
+    job("snapshot-csv", _snapshot_csv, delivered, typing)
+    job("rebuild", _rebuild)
+    job("merge", _merge, feed).add_argument("what", choices=_MERGES)
+    job("refresh", _refresh, feed)
+    job("publish", _publish).add_argument("what", choices=_PUBLICATIONS)
+    job("compact", _compact)
+    job("stream", _stream, feed, timing).add_argument("what", choices=_BATCH_STREAMS)
+    job("stream-csv", _stream_csv, delivered, typing, timing)
+    job("monitor", _monitor, feed, timing).add_argument("what", choices=_MONITORS)
+    job("sql", _sql, output).add_argument("statement")
+
+    query = commands.add_parser("query", help=_query.__doc__, description=_query.__doc__, parents=[output])
+    query.add_argument("name", choices=inventory.QUERIES, metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("--data", required=True, help="the data folder or warehouse")
+    query.add_argument("--date", type=date.fromisoformat, help="the reporting date or cutoff, if the query has one")
+    return parser

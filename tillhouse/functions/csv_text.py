@@ -52,13 +52,18 @@ def header_names(header: Column) -> Column:
     return F.when(quotes_close(header), names).otherwise(F.array().cast("array<string>"))
 
 
-def candidate_positions(names: Column, wanted: Sequence[str]) -> Column:
-    """For each wanted column, the positions of the names equal to it or, failing that, equal but for case."""
+def candidates(names: Column, lowered_names: Column, wanted: Sequence[str]) -> Column:
+    """For each wanted ``column``, the ``count`` and first ``position`` of the names that could bind it.
 
-    def positions(column: Column) -> Column:
-        has_exact = F.array_contains(names, column)
-        exact = F.transform(names, lambda name, position: F.when(name == column, position))
-        loose = F.transform(names, lambda name, position: F.when(F.lower(name) == column, position))
-        return F.array_compact(F.when(has_exact, exact).otherwise(loose))
+    Those are the names equal to it or, if there are none, the names equal to it but for case.
+    """
 
-    return F.transform(F.lit(list(wanted)), positions)
+    def among(spellings: Column, column: Column) -> Column:
+        count = F.size(spellings) - F.size(F.array_remove(spellings, column))
+        position = (F.array_position(spellings, column) - 1).cast("int")
+        return F.struct(column.alias("column"), count.alias("count"), position.alias("position"))
+
+    def best(column: Column) -> Column:
+        return F.when(F.array_contains(names, column), among(names, column)).otherwise(among(lowered_names, column))
+
+    return F.transform(F.lit(list(wanted)), best)

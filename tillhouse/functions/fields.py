@@ -5,7 +5,7 @@ strict for ``3.0``. So each field is first matched against its type's form and o
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
@@ -70,9 +70,13 @@ class FieldFormat:
         for date_format in self.date_formats:
             _date_pattern(date_format)
 
-    def blanked(self, name: str, as_written: Column) -> Column:
-        """A field of the column ``name``, or null if it is a null token."""
-        return F.when(~as_written.isin(*self.column_null_tokens.get(name, self.null_tokens)), as_written)
+    def blanked(self, as_written: Callable[[str], Column] = F.col) -> dict[str, Column]:
+        """The field of each feed column, or null if it is a null token."""
+        common = [F.lit(token) for token in self.null_tokens]
+        fields = {name: as_written(name) for name in FEED_TYPES}
+        return {
+            name: F.when(~text.isin(*self.column_null_tokens.get(name, common)), text) for name, text in fields.items()
+        }
 
     def has_form(self, name: str, text: Column) -> Column:
         """Whether a number or date is written correctly, be its value in range or not."""
@@ -92,7 +96,7 @@ class FieldFormat:
 
     def blanked_record(self, record: Column) -> Column:
         """A struct of the feed's fields with its null tokens made null."""
-        return F.struct(*[self.blanked(name, record[name]).alias(name) for name in FEED_TYPES])
+        return F.struct(*[text.alias(name) for name, text in self.blanked(record.getField).items()])
 
     def typed_record(self, blanked: Column) -> Column:
         """A struct of blanked fields converted to the feed's types."""

@@ -36,6 +36,11 @@ def narrowed_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
     return skew_join(stored, incoming.select(key).distinct(), [key], "left_semi")
 
 
+def shared_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """The distinct keys of ``narrowed_to``. If they have to be shuffled, repeats are removed before."""
+    return stored.select(key).distinct().join(incoming.select(key).distinct(), key, "left_semi")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import present
-from tillhouse.operators.joins import narrowed_to, skew_join
+from tillhouse.operators.joins import narrowed_to, shared_keys, skew_join
 from tillhouse.operators.keys import first_per_key
 from tillhouse.schema import BATCH_TYPES, ENTITIES, INGESTED_AT, RAW, RECEIVED_AT, Entity, Table, conform
 from tillhouse.storage import bookmarks
@@ -33,8 +33,7 @@ class StoreReport:
 def first_deliveries(rows: DataFrame, known: DataFrame, delivery: Sequence[str] = (RECEIVED_AT,)) -> DataFrame:
     """For each order that ``known`` lacks, the ``delivery`` columns of the earliest delivery that holds it."""
     firsts = first_per_key(rows.where(present("commande_id")), ["commande_id"], delivery)
-    known_orders = narrowed_to(known, rows, "commande_id").select("commande_id").distinct()
-    return firsts.join(known_orders, "commande_id", "left_anti")
+    return firsts.join(shared_keys(known, rows, "commande_id"), "commande_id", "left_anti")
 
 
 def rows_of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The load jobs, each run on a data folder in a throwaway warehouse and returning what it stored."""
 
-from collections.abc import Iterable, Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,18 +10,7 @@ from tillhouse.plans import compaction, delivery_load, history, incremental, mer
 from tillhouse.plans.bootstrap import bootstrap, describe, insert_unstamped
 from tillhouse.plans.refresh import load_and_refresh
 from tillhouse.reports.summaries import PRODUCT_PERFORMANCE, SALES_SUMMARY, Summary
-from tillhouse.schema import (
-    CORE_TABLES,
-    ENTITIES,
-    FEED_COLUMNS,
-    FEED_TYPES,
-    INGESTED_AT,
-    ORDERS,
-    PRODUCTS,
-    RAW,
-    Table,
-    side_by_side,
-)
+from tillhouse.schema import CORE_TABLES, ENTITIES, FEED_COLUMNS, INGESTED_AT, ORDERS, PRODUCTS, RAW, side_by_side
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.sandbox import Sandbox
 from tillhouse.storage.scratch import scratch_folder
@@ -77,14 +65,14 @@ def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox(*CORE_TABLES)
     incremental.load_batches(warehouse, data.batches())
-    return stored_rows(warehouse, _REFINED_TABLES)
+    return warehouse.read_together(_REFINED_TABLES)
 
 
 def csv_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six tables of an empty warehouse after all recorded deliveries were loaded."""
     warehouse = Sandbox(spark)
     delivery_load.load_deliveries(warehouse, Dataset(spark, data_dir).responses())
-    return stored_rows(warehouse, CORE_TABLES, RAW.types)
+    return warehouse.read_together(CORE_TABLES, RAW.types)
 
 
 def csv_snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +86,12 @@ def snapshot_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five entity tables as the newest sound export leaves them."""
     warehouse = Sandbox(spark)
     snapshot.load_exports(warehouse, Dataset(spark, data_dir).exports(), summaries=())
-    return stored_rows(warehouse, _SNAPSHOT_TABLES)
+    return warehouse.read_together(_SNAPSHOT_TABLES)
+
+
+def export_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each export's verdict: the reason if it would be rejected, else the control totals of its tables."""
+    return snapshot.audit_snapshots(Dataset(spark, data_dir).exports(), "exported_at")
 
 
 def snapshot_sales_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +108,7 @@ def snapshot_load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFra
     """The newest export's entity rows, both those loaded and those quarantined."""
     warehouse = Sandbox(spark)
     snapshot.load_newest_export_leniently(warehouse, Dataset(spark, data_dir).exports())
-    loaded = stored_rows(warehouse, _SNAPSHOT_TABLES).withColumn("quarantined", F.lit(False))
+    loaded = warehouse.read_together(_SNAPSHOT_TABLES).withColumn("quarantined", F.lit(False))
     quarantined = warehouse.read(snapshot.QUARANTINED_ROWS).withColumn("quarantined", F.lit(True))
     return stack([loaded, quarantined]).select("table_name", "quarantined", *FEED_COLUMNS)
 
@@ -129,7 +122,7 @@ def rebuild_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five refined tables recreated from the raw history."""
     warehouse = Dataset(spark, data_dir).sandbox(RAW)
     rebuild.rebuild(warehouse)
-    return stored_rows(warehouse, _REFINED_TABLES)
+    return warehouse.read_together(_REFINED_TABLES)
 
 
 def sorted_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,11 +169,6 @@ def refresh_product_performance(spark: SparkSession, data_dir: str) -> DataFrame
     return _refreshed_summary(spark, data_dir, PRODUCT_PERFORMANCE)
 
 
-def stored_rows(warehouse: Warehouse, tables: Iterable[Table], types: Mapping[str, str] = FEED_TYPES) -> DataFrame:
-    """The rows of several tables as one result."""
-    return side_by_side({table: warehouse.read(table) for table in tables}, types)
-
-
 def _catalogued_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark), catalog_prefix=f"scratch_{uuid4().hex}_")
 

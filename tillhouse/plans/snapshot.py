@@ -79,7 +79,7 @@ def audit_snapshots(rows: DataFrame, snapshot: str) -> DataFrame:
 
     audited = stack(map(per_key, ENTITIES)).groupBy(snapshot).agg(
         F.array_join(F.sort_array(F.collect_set("fault")), ", ").alias("faults"),
-        *[F.sum(total).alias(total) for total in CONTROL_TOTALS],
+        *[F.sum(total).cast(kind).alias(total) for total, kind in CONTROL_TOTALS.items()],
     )
     sound = F.col("faults") == ""
     return audited.select(

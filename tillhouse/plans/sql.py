@@ -59,6 +59,12 @@ def _breaking_keys(rows: str, snapshot: str) -> str:
     )
 
 
+def _entity_rows(rows: str, snapshot: str) -> str:
+    return for_each(
+        ENTITIES, lambda entity: f"SELECT DISTINCT {snapshot}, '{entity.name}' AS entity, {columns(entity)} FROM {rows}"
+    )
+
+
 def _with_action(report: str, subject: Entity, facts: Entity) -> str:
     key = subject.key
     return f"""
@@ -75,6 +81,12 @@ history AS (
     SELECT * FROM feed_batches ANTI JOIN raw_ecom_db USING (commande_id) WHERE commande_id IS NOT NULL
     QUALIFY received_at = min(received_at) OVER (PARTITION BY commande_id))"""
 
+_CONTROL_TOTALS = """
+count(*) FILTER (entity = 'clients') AS n_clients, count(*) FILTER (entity = 'commandes') AS n_commandes,
+count(*) FILTER (entity = 'details_commandes') AS n_details, count(*) FILTER (entity = 'produits') AS n_produits,
+count(*) FILTER (entity = 'paiements') AS n_paiements,
+sum(montant_total) AS totale_ventes, sum(sous_total) AS totale_revenue"""
+
 _NEWEST_SOUND_EXPORT = f"""
 chosen AS (
     SELECT * FROM feed_snapshots WHERE exported_at NOT IN ({_breaking_keys("feed_snapshots", "exported_at")})
@@ -125,12 +137,9 @@ verdicts AS (
     SELECT response_id, fetched_at,
         CASE WHEN response_id IN ({_breaking_keys("delivered", "response_id")}) THEN 'bad_key' ELSE outcome END AS outcome
     FROM outcomes),
-entity_rows AS ({for_each(ENTITIES, lambda e: f"SELECT DISTINCT response_id, '{e.name}' AS t, {columns(e)} FROM delivered")}),
+entity_rows AS ({_entity_rows("delivered", "response_id")}),
 totals AS (
-    SELECT response_id, count(*) FILTER (t = 'clients') AS n_clients, count(*) FILTER (t = 'commandes') AS n_commandes,
-        count(*) FILTER (t = 'details_commandes') AS n_details, count(*) FILTER (t = 'produits') AS n_produits,
-        count(*) FILTER (t = 'paiements') AS n_paiements,
-        sum(montant_total) AS totale_ventes, sum(sous_total) AS totale_revenue
+    SELECT response_id, {_CONTROL_TOTALS}
     FROM verdicts LEFT JOIN entity_rows USING (response_id) WHERE outcome = 'loaded' GROUP BY ALL)
 SELECT response_id, outcome, totals.* EXCLUDE (response_id),
     outcome = 'loaded' AND row_number() OVER (PARTITION BY outcome ORDER BY fetched_at DESC, response_id DESC) = 1
@@ -138,6 +147,22 @@ SELECT response_id, outcome, totals.* EXCLUDE (response_id),
 FROM verdicts LEFT JOIN totals USING (response_id)
 """
 
+_KEY_FAULTS = for_each(
+    KEYED_ENTITIES,
+    lambda entity: f"""SELECT exported_at, if({entity.key} IS NULL, 'null', 'repeated') || ' {entity.key}' AS fault
+    FROM (SELECT DISTINCT exported_at, {columns(entity)} FROM feed_snapshots)
+    GROUP BY exported_at, {entity.key} HAVING {entity.key} IS NULL OR count(*) > 1""",
+)
+EXPORT_VERDICTS = f"""
+WITH rejected AS (
+    SELECT exported_at, 'bad_key' AS outcome, string_agg(DISTINCT fault, ', ' ORDER BY fault) AS reason
+    FROM ({_KEY_FAULTS}) GROUP BY exported_at)
+FROM rejected
+UNION ALL BY NAME
+SELECT exported_at, 'loaded' AS outcome, {_CONTROL_TOTALS}
+FROM ({_entity_rows("feed_snapshots", "exported_at")}) ANTI JOIN rejected USING (exported_at) GROUP BY exported_at
+"""
+
 SNAPSHOT_TABLES = f"WITH {_NEWEST_SOUND_EXPORT} {_five_tables(_in_export)}"
 
 SNAPSHOT_SALES = f"WITH {_NEWEST_SOUND_EXPORT} {sales_per_customer(_in_export(CUSTOMERS), _in_export(ORDERS))}"

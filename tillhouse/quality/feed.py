@@ -13,12 +13,8 @@ LATE_AFTER_DAYS = 7
 def profile_columns(records: DataFrame, field_format: FieldFormat = STANDARD_FORMAT) -> DataFrame:
     """Per feed column of untyped records: nulls, null tokens, distinct values, the longest and the most frequent."""
     cells = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).isNull().alias("is_null"),
-            field_format.blanked(name, F.col(name)).alias("value"),
-        )
-        for name in FEED_COLUMNS
+        F.struct(F.lit(name).alias("column_name"), F.col(name).isNull().alias("is_null"), text.alias("value"))
+        for name, text in field_format.blanked().items()
     ]
     counted = records.select(F.inline(F.array(*cells))).groupBy("column_name", "is_null", "value").count()
     rows, is_value = F.col("count"), present("value")

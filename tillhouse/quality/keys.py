@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import present
-from tillhouse.operators.joins import narrowed_to, skew_join, stack
+from tillhouse.operators.joins import shared_keys, skew_join, stack
 from tillhouse.operators.keys import breaks_key, versions_per_key
 from tillhouse.schema import (
     CUSTOMERS,
@@ -27,6 +27,10 @@ from tillhouse.schema import (
 FOREIGN_KEYS = ((ORDERS, CUSTOMERS), (LINES, ORDERS), (LINES, PRODUCTS), (PAYMENTS, ORDERS))
 
 
+class KeyViolation(RuntimeError):
+    """A load under strict key rules was refused."""
+
+
 def offending_keys(exports: DataFrame) -> DataFrame:
     """Each key of each export that is null or has more than one distinct row. Exact repeats offend nothing."""
 
@@ -69,10 +73,17 @@ def strict_preflight(batches: DataFrame, read: Callable[[Table], DataFrame]) ->
     return stack(_strict_outcome(batches, table.name, read(table), key, unique) for table, key, unique in checks)
 
 
+def require_strict_keys(batches: DataFrame, read: Callable[[Table], DataFrame]) -> None:
+    """Raise if any batch fails ``strict_preflight``, naming the tables whose key it would break."""
+    failing = strict_preflight(batches, read).where("would_fail").select("table_name").distinct()
+    if tables := sorted(row.table_name for row in failing.collect()):
+        raise KeyViolation(f"null or repeated keys for {', '.join(tables)}")
+
+
 def _strict_outcome(batches: DataFrame, table_name: str, stored: DataFrame, key: str, unique: bool) -> DataFrame:
     # Spark's own NOT IN broadcasts the stored keys whatever their number, so it is spelled out here.
     holds_null = stored.agg(F.bool_or(F.col(key).isNull())).scalar()
-    known = narrowed_to(stored, batches, key).select(key, F.lit(True).alias("known")).distinct()
+    known = shared_keys(stored, batches, key).withColumn("known", F.lit(True))
     offered = skew_join(batches.groupBy(RECEIVED_AT, key).count(), known, [key], "left")
     is_new = present(key) & F.col("known").isNull()
     judged = offered.withColumn("passes", holds_null.isNull() | (is_new & ~holds_null))

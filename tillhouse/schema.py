@@ -8,7 +8,6 @@ from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(38,2)"
@@ -87,7 +86,7 @@ def conform(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     }
     if any(faults.values()):
         raise ColumnError("; ".join(f"{kind} columns: {','.join(names)}" for kind, names in faults.items() if names))
-    return rows.select([F.col(f"`{found[name][0]}`").cast(kind).alias(name) for name, kind in types.items()])
+    return rows.selectExpr(*(f"CAST(`{found[name][0]}` AS {kind}) AS {name}" for name, kind in types.items()))
 
 
 def _candidates(wanted: str, names: Sequence[str]) -> list[str]:
@@ -158,7 +157,7 @@ def side_by_side(tables: Mapping[Table, DataFrame], types: Mapping[str, str] = F
     """The rows of several tables as one: ``table_name``, then the columns in ``types``, null where absent."""
 
     def widened(table: Table, rows: DataFrame) -> DataFrame:
-        columns = [name if name in table.types else F.lit(None).cast(kind).alias(name) for name, kind in types.items()]
-        return rows.select(F.lit(table.name).alias("table_name"), *columns)
+        columns = [name if name in table.types else f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()]
+        return rows.selectExpr(f"'{table.name}' AS table_name", *columns)
 
     return reduce(DataFrame.union, (widened(table, rows) for table, rows in tables.items()))

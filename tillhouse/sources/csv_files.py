@@ -9,6 +9,8 @@ from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat
 from tillhouse.functions.values import time_literal, utc_time
 from tillhouse.schema import FEED_COLUMNS, RECEIVED_AT, conform
 from tillhouse.sources.text import with_typed_record
+from tillhouse.storage.location import EVERY_FILE
+from tillhouse.storage.scratch import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
@@ -16,7 +18,7 @@ _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content bi
 def read_delivery_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
     """Each ``.csv`` file under ``folder`` as a successful response, fetched when the file was written."""
     reader = spark.readStream if streaming else spark.read
-    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv", **EVERY_FILE)
     written_at = utc_time(F.col("modificationTime"))
     return files.select(
         F.xxhash64("path", "modificationTime").alias("response_id"),
@@ -38,12 +40,12 @@ def read_bulk_csv(
     """Headed CSV files of one layout as a single typed batch, received at ``received_at`` (UTC; now by default).
 
     This uses Spark's own reader, which streams through a file instead of holding it. If no field
-    has a line break, say so: one large file can then be split over many tasks. A malformed field
-    fails the job that reads the batch.
+    has a line break, say so: one large file can then be split over many tasks. The text is parsed
+    once, here, and a malformed field raises an error.
     """
     files = spark.read.csv(path, header=True, escape='"', multiLine=line_breaks_in_fields, enforceSchema=False)
     records = with_typed_record(conform(files, dict.fromkeys(FEED_COLUMNS, "string")), field_format)
     complaint = F.format_string("order %s has malformed %s", "commande_id", "malformed_columns")
     checked = records.where(F.assert_true(F.col("malformed_columns") == "", complaint).isNull())
     stamp = time_literal(received_at or datetime.now(UTC).replace(tzinfo=None))
-    return checked.select("typed.*", stamp.alias(RECEIVED_AT))
+    return materialize(checked.select("typed.*", stamp.alias(RECEIVED_AT)))

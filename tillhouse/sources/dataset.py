@@ -1,9 +1,17 @@
-"""A folder of Parquet tables: the feed at each of its stages, and a copy of the warehouse's core tables."""
+"""A data folder: what the named queries read.
+
+It holds the feed at each of its stages as ``feed_<stage>.parquet``. It is either a warehouse itself
+or holds copies of the warehouse's tables as ``<layer>_<table>.parquet``.
+"""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import BATCH_TYPES, EXPORT_TYPES, RESPONSE_TYPES, TEXT_TYPES, Entity, Table, ddl
+from tillhouse.storage.location import Location
 from tillhouse.storage.sandbox import Sandbox
+from tillhouse.storage.warehouse import Warehouse
 
 
 class Dataset:
@@ -11,36 +19,37 @@ class Dataset:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
-        self._folder = folder
+        self._warehouse = Warehouse(spark, folder, catalog_prefix=None)
 
     def responses(self) -> DataFrame:
         """The recorded HTTP answers of the shops' endpoints."""
-        return self._read("feed_responses", ddl(RESPONSE_TYPES))
+        return self._read("feed_responses", RESPONSE_TYPES)
 
     def text_records(self) -> DataFrame:
         """Records that are split into fields but not typed."""
-        return self._read("feed_text", ddl(TEXT_TYPES))
+        return self._read("feed_text", TEXT_TYPES)
 
     def batches(self) -> DataFrame:
         """Typed rows that wait to be loaded. A batch is the rows that share ``received_at``."""
-        return self._read("feed_batches", ddl(BATCH_TYPES))
+        return self._read("feed_batches", BATCH_TYPES)
 
     def exports(self) -> DataFrame:
         """Typed full exports. An export is the rows that share ``exported_at``."""
-        return self._read("feed_snapshots", ddl(EXPORT_TYPES))
+        return self._read("feed_snapshots", EXPORT_TYPES)
 
     def table(self, table: Table) -> DataFrame:
-        return self._read(f"{table.layer}_{table.name}", ddl(table.types))
+        return self._warehouse.read_folders(table, [self._location_of(table)])
 
     def refined(self, entity: Entity) -> DataFrame:
         return self.table(entity.refined)
 
     def sandbox(self, *tables: Table) -> Sandbox:
-        """A throwaway warehouse in which the given tables start out as this folder's copies."""
-        return Sandbox(self._spark, {table: self._path(f"{table.layer}_{table.name}") for table in tables})
+        """A throwaway warehouse in which the given tables start out as this folder has them."""
+        return Sandbox(self._spark, {table: self._location_of(table) for table in tables})
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self._spark.read.schema(schema).parquet(self._path(name))
+    def _read(self, name: str, types: Mapping[str, str]) -> DataFrame:
+        return self._spark.read.schema(ddl(types)).parquet(str(self._warehouse.location / f"{name}.parquet"))
 
-    def _path(self, name: str) -> str:
-        return f"{self._folder}/{name}.parquet"
+    def _location_of(self, table: Table) -> Location:
+        live = self._warehouse.folder(table)
+        return live if live.exists() else self._warehouse.location / f"{table.layer}_{table.name}.parquet"

@@ -1,7 +1,7 @@
 """Reading deliveries: HTTP responses whose body is CSV text with a header of its own.
 
-A delivery is split, bound, typed and judged within its own row. Accepting or rejecting it as a
-whole therefore takes no shuffle, and the bodies never leave the task that read them.
+A delivery is split, bound, typed and judged within its own row, so accepting or rejecting it as a
+whole takes neither an aggregate nor a join.
 """
 
 from collections.abc import Callable
@@ -13,6 +13,7 @@ from tillhouse.functions import csv_text
 from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat, malformed_columns
 from tillhouse.functions.values import request_failed
 from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.parallelism import over_all_cores
 from tillhouse.schema import FEED_COLUMNS, RECEIVED_AT, RESPONSE_TYPES, Table, conform
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.warehouse import Warehouse, Written
@@ -31,7 +32,7 @@ def check_headers(responses: DataFrame) -> DataFrame:
         F.size("names").alias("n_names"),
         "missing_columns",
         "ambiguous_columns",
-        (F.size("names") - F.size(F.flatten("candidates"))).alias("n_extra"),
+        F.aggregate("candidates", F.size("names"), lambda left, found: left - found["count"]).alias("n_extra"),
         ((F.col("missing_columns") == "") & (F.col("ambiguous_columns") == "")).alias("accepted"),
     )
 
@@ -43,7 +44,7 @@ def parse_deliveries(responses: DataFrame) -> DataFrame:
     lacks, are null.
     """
     split = (
-        conform(responses, RESPONSE_TYPES)
+        over_all_cores(conform(responses, RESPONSE_TYPES), "response_id")
         .withColumn("lines", csv_text.records(F.when(~request_failed(), F.col("body"))))
         .withColumn("header", F.get("lines", 0))
         .withColumn("rows", F.transform(F.slice("lines", 2, F.size("lines")), csv_text.fields))
@@ -117,20 +118,21 @@ def store_parsed_deliveries(warehouse: Warehouse, responses: DataFrame) -> dict[
 def _bind_header(responses: DataFrame) -> DataFrame:
     """From ``header``, add its ``names``, each feed column's ``candidates`` and the columns that do not bind."""
 
-    def columns_with(test: Callable[[Column], Column]) -> Column:
-        named = F.zip_with(F.lit(list(FEED_COLUMNS)), "candidates", lambda name, found: F.when(test(found), name))
-        return F.array_join(named, ",")
+    def columns_where(test: Callable[[Column], Column]) -> Column:
+        return F.array_join(F.filter("candidates", test)["column"], ",")
 
     return (
         responses.withColumn("names", csv_text.header_names(F.col("header")))
-        .withColumn("candidates", csv_text.candidate_positions(F.col("names"), FEED_COLUMNS))
-        .withColumn("missing_columns", columns_with(lambda found: F.size(found) == 0))
-        .withColumn("ambiguous_columns", columns_with(lambda found: F.size(found) > 1))
+        .withColumn("lowered_names", F.transform("names", F.lower))
+        .withColumn("candidates", csv_text.candidates(F.col("names"), F.col("lowered_names"), FEED_COLUMNS))
+        .withColumn("missing_columns", columns_where(lambda found: found["count"] == 0))
+        .withColumn("ambiguous_columns", columns_where(lambda found: found["count"] > 1))
     )
 
 
 def _bind_fields(fields: Column) -> Column:
-    bound = {name: F.get(fields, F.col("candidates")[index][0]) for index, name in enumerate(FEED_COLUMNS)}
+    candidates = F.col("candidates")
+    bound = {name: F.get(fields, candidates[index]["position"]) for index, name in enumerate(FEED_COLUMNS)}
     return F.struct(*[F.when(text != "", text).alias(name) for name, text in bound.items()])
 
 

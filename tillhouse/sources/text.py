@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import CONVERTED_COLUMNS, STANDARD_FORMAT, FieldFormat, malformed_columns
+from tillhouse.operators.parallelism import over_all_cores
 from tillhouse.schema import FEED_COLUMNS, INGESTED_AT, RAW, RECEIVED_AT, TEXT_TYPES, Table, conform
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.warehouse import Warehouse, Written
@@ -14,7 +15,7 @@ REJECTED_RECORDS = Table("raw", "rejected_records", {**TEXT_TYPES, "malformed_co
 
 def without_null_tokens(records: DataFrame, field_format: FieldFormat = STANDARD_FORMAT) -> DataFrame:
     """Make null tokens null in every feed column, and count in ``n_blanked`` how many a row had."""
-    blanked = {name: field_format.blanked(name, F.col(name)) for name in FEED_COLUMNS}
+    blanked = field_format.blanked()
     n_blanked = sum((F.col(name).isNotNull() & value.isNull()).cast("int") for name, value in blanked.items())
     return records.withColumns({**blanked, "n_blanked": n_blanked})
 
@@ -31,14 +32,15 @@ def with_typed_record(records: DataFrame, field_format: FieldFormat = STANDARD_F
 
 def malformed_fields(records: DataFrame, field_format: FieldFormat = STANDARD_FORMAT) -> DataFrame:
     """One row per field that would fail a load. ``reason`` is ``form``, or ``range`` if only its value is off."""
+    blanked = field_format.blanked()
 
     def verdict(name: str) -> Column:
-        text = field_format.blanked(name, F.col(name))
+        text = blanked[name]
         fault = F.when(field_format.has_form(name, text), "range").otherwise("form")
         reason = F.when(text.isNotNull() & field_format.value(name, text).isNull(), fault)
         return F.struct(F.lit(name).alias("column_name"), F.col(name).alias("raw_value"), reason.alias("reason"))
 
-    verdicts = records.select("row_id", F.inline(F.array(*map(verdict, CONVERTED_COLUMNS))))
+    verdicts = over_all_cores(records, "row_id").select("row_id", F.inline(F.array(*map(verdict, CONVERTED_COLUMNS))))
     return verdicts.where(F.col("reason").isNotNull())
 
 
@@ -51,7 +53,7 @@ def type_records(
     replaced, so the job can be repeated with a better format. ``rescued`` marks the records that
     the standard format would have rejected.
     """
-    records = conform(records, TEXT_TYPES).withColumn("rescued", F.lit(False))
+    records = over_all_cores(conform(records, TEXT_TYPES), "row_id").withColumn("rescued", F.lit(False))
     is_malformed = F.col("malformed_columns") != ""
     if field_format != STANDARD_FORMAT:
         records = with_typed_record(records).withColumn("rescued", is_malformed)

@@ -1,25 +1,30 @@
 """Paths on whichever Hadoop file system the session can reach."""
 
+from copy import copy
 from os import PathLike
 
 from pyspark.sql import SparkSession
 
+# Reader options for an inbox. By default a stream passes over a file written a week before the newest.
+EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 class Location:
     """A fully qualified file or folder name, with the few metadata calls that the warehouse needs."""
 
     def __init__(self, spark: SparkSession, path: "str | PathLike | Location") -> None:
-        self._spark = spark
-        given = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
-        self._uri = self._path.toString()
 
     def __str__(self) -> str:
-        return self._uri
+        return self._path.toString()
 
-    def __truediv__(self, child: str) -> "Location":
-        return Location(self._spark, f"{self}/{child}")
+    def __truediv__(self, relative: str) -> "Location":
+        child = copy(self)
+        child._path = self._new_path(self._path, relative)
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

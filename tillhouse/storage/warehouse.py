@@ -22,7 +22,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schema import LAYERS, Table, conform, ddl
+from tillhouse.schema import FEED_TYPES, LAYERS, Table, conform, ddl, side_by_side
 from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.lease import writer_lease
 from tillhouse.storage.location import Location
@@ -110,10 +110,14 @@ class Warehouse:
         folder = self.folder(table)
         return self.read_folders(table, [folder] if folder.names() else [])
 
+    def read_together(self, tables: Iterable[Table], types: Mapping[str, str] = FEED_TYPES) -> DataFrame:
+        """The rows of several tables, laid out by ``side_by_side``."""
+        return side_by_side({table: self.read(table) for table in tables}, types)
+
     def read_folders(self, table: Table, folders: Sequence[Location]) -> DataFrame:
         if not folders:
-            nulls = [F.lit(None).cast(kind).alias(name) for name, kind in table.types.items()]
-            return self.spark.range(0).select(nulls).limit(0)
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in table.types.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
         reader = self.spark.read.schema(ddl(table.types))
         return reader.parquet(*map(str, folders), recursiveFileLookup=True)
 

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import present
 from tillhouse.operators.joins import stack
+from tillhouse.plans.delivery_load import DELIVERY_LEDGER
 from tillhouse.plans.incremental import refine
-from tillhouse.plans.queries import stored_rows
 from tillhouse.reports.summaries import PRODUCT_PERFORMANCE, SALES_SUMMARY, Summary
 from tillhouse.schema import CORE_TABLES, INGESTED_AT, LINES, ORDERS, RAW, RECEIVED_AT
-from tillhouse.plans.delivery_load import DELIVERY_LEDGER
 from tillhouse.sources.dataset import Dataset
 from tillhouse.storage.sandbox import Sandbox
 from tillhouse.storage.warehouse import Warehouse
@@ -24,14 +23,16 @@ _Job = Callable[[Warehouse, DataFrame], None]
 
 def stream_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six tables of an empty warehouse after all batches were streamed in."""
-    return stored_rows(_after_batches(spark, data_dir, loads.stream_batches), CORE_TABLES, RAW.types)
+    return _after_batches(spark, data_dir, loads.stream_batches).read_together(CORE_TABLES, RAW.types)
 
 
 def stream_restart_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the streaming load off between storing and refining, restart it, and count each order's rows."""
     data = Dataset(spark, data_dir)
     warehouse = data.sandbox(RAW)
-    refine(warehouse)
+    if data.batches().isEmpty():
+        # No micro-batch will run, and the history must be refined all the same.
+        refine(warehouse)
     for step, batches in enumerate(replay(data.batches(), RECEIVED_AT)):
         if step == 0:
             loads.stop_before_refining(warehouse, batches)

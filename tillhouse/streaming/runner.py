@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import ddl
-from tillhouse.storage.location import Location
+from tillhouse.storage.location import EVERY_FILE, Location
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.warehouse import Warehouse
 
@@ -17,7 +17,7 @@ def read_inbox(spark: SparkSession, folder: str | Location, types: Mapping[str,
 
     A sender keeps a batch whole by writing it elsewhere and then moving its folder in.
     """
-    return spark.readStream.schema(ddl(types)).parquet(str(folder), recursiveFileLookup=True)
+    return spark.readStream.load(str(folder), "parquet", ddl(types), **EVERY_FILE)
 
 
 def run_stream(
