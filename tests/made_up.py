@@ -22,6 +22,7 @@ from tillhouse.schema import (
     RESPONSE_TYPES,
     TEXT_TYPES,
     TIME,
+    ddl,
 )
 
 # Clocks in much of Europe skip this hour, which shows up any detour through a local time zone.
@@ -122,7 +123,7 @@ def arrow_table(rows: Iterable[Mapping], types: Mapping[str, str]) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows: Iterable[Mapping], types: Mapping[str, str] = BATCH_TYPES) -> DataFrame:
-    return spark.createDataFrame(arrow_table(rows, types))
+    return spark.createDataFrame(arrow_table(rows, types), ddl(types))
 
 
 def write_awkward_tables(folder: Path, seed: int, size: int = 240) -> None:

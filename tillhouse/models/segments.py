@@ -15,7 +15,7 @@ _MEASURES = ("recency_days", "n_orders", "spend")
 
 
 def segment_customers(orders: DataFrame, as_of: date, segments: int = 5, seed: int = 1) -> DataFrame:
-    """The buying profiles with a k-means ``segment``, numbered from 0 in order of typical spend.
+    """The buying profiles with a k-means ``segment``; the higher its number, the better its customers.
 
     The measures are long-tailed, so they are clustered as standardized logarithms.
     """
@@ -24,10 +24,11 @@ def segment_customers(orders: DataFrame, as_of: date, segments: int = 5, seed: i
         return profiles.withColumn("segment", F.lit(0))
     logarithms = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES])
     measured = profiles.withColumn("logarithms", array_to_vector(logarithms))
-    points = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(measured).transform(measured)
+    scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
+    points = scaler.fit(measured).transform(measured)
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-2).fit(points)
 
-    spend = [centre[_MEASURES.index("spend")] for centre in model.clusterCenters()]
-    by_spend = sorted(range(len(spend)), key=spend.__getitem__)
-    segment = (F.array_position(F.lit(by_spend), F.col("prediction")) - 1).cast("int")
+    worth = [frequency + spend - recency for recency, frequency, spend in model.clusterCenters()]
+    worst_first = sorted(range(len(worth)), key=worth.__getitem__)
+    segment = (F.array_position(F.lit(worst_first), F.col("prediction")) - 1).cast("int")
     return model.transform(points).select(*profiles.columns, segment.alias("segment"))

@@ -97,14 +97,14 @@ def load_exports(warehouse: Warehouse, exports: DataFrame, summaries: Sequence[S
     than the one the warehouse holds changes nothing.
     """
     exports = conform(exports, EXPORT_TYPES)
-    with warehouse.writing():
-        audit = audit_snapshots(exports, EXPORTED_AT)
-        entries = warehouse.append({EXPORT_LOG: audit.subtract(warehouse.read(EXPORT_LOG))})[EXPORT_LOG]
-        if n_rejected := entries.rows.where(F.col("outcome") != "loaded").count():
+    with warehouse.writing(), cached(audit_snapshots(exports, EXPORTED_AT)) as audit:
+        if n_rejected := audit.where(F.col("outcome") != "loaded").count():
             logger.warning("rejected %d exports; %s has the reasons", n_rejected, EXPORT_LOG)
-        newest = _accepted(warehouse.read(EXPORT_LOG)).agg(F.max(EXPORTED_AT)).first()[0]
-        if newest and not (export := exports.where(F.col(EXPORTED_AT) == time_literal(newest))).isEmpty():
-            _replace_tables(warehouse, export)
+        log = warehouse.read(EXPORT_LOG)
+        warehouse.append({EXPORT_LOG: audit.subtract(log)})
+        offered, held = (_accepted(entries).agg(F.max(EXPORTED_AT)).first()[0] for entries in (audit, log))
+        if offered and offered >= (held or offered):
+            warehouse.replace(_entity_tables(exports.where(F.col(EXPORTED_AT) == time_literal(offered))))
         warehouse.create(*(entity.snapshot for entity in ENTITIES))
         publish_from_snapshot(warehouse, summaries)
 
@@ -121,7 +121,7 @@ def load_snapshot_deliveries(
         warehouse.append({SNAPSHOT_LOG: entries, REJECTED_DELIVERIES: new_rejections(warehouse, deliveries)})
         current = deliveries.where(F.col("response_id") == _current_response(warehouse))
         if not current.isEmpty():
-            _replace_tables(warehouse, delivered_records(current))
+            warehouse.replace(_entity_tables(delivered_records(current)))
         warehouse.create(*(entity.snapshot for entity in ENTITIES))
         publish_from_snapshot(warehouse, SUMMARIES)
 
@@ -155,10 +155,6 @@ def _entity_tables(snapshot: DataFrame) -> dict[Table, DataFrame]:
     return {entity.snapshot: snapshot.select(*entity.columns).distinct() for entity in ENTITIES}
 
 
-def _replace_tables(warehouse: Warehouse, snapshot: DataFrame) -> None:
-    warehouse.replace(_entity_tables(snapshot))
-
-
 def _accepted(log: DataFrame) -> DataFrame:
     return log.where(F.col("outcome") == "loaded")
 

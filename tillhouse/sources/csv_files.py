@@ -46,6 +46,6 @@ def read_bulk_csv(
     files = spark.read.csv(path, header=True, escape='"', multiLine=line_breaks_in_fields, enforceSchema=False)
     records = with_typed_record(conform(files, dict.fromkeys(FEED_COLUMNS, "string")), field_format)
     complaint = F.format_string("order %s has malformed %s", "commande_id", "malformed_columns")
-    checked = records.where(F.assert_true(F.col("malformed_columns") == "", complaint).isNull())
     stamp = time_literal(received_at or datetime.now(UTC).replace(tzinfo=None))
-    return materialize(checked.select("typed.*", stamp.alias(RECEIVED_AT)))
+    checked_stamp = F.when(F.col("malformed_columns") == "", stamp).otherwise(F.raise_error(complaint))
+    return materialize(records.select("typed.*", checked_stamp.alias(RECEIVED_AT)))

@@ -40,7 +40,7 @@ class HttpsClient:
 
     def __call__(self, url: str) -> tuple[int, str | None]:
         if urlsplit(url).scheme != "https":
-            raise ValueError(f"not an https address: {url}")
+            raise ConnectionError(f"not an https address: {url}")
         call = request.Request(url)
         call.add_unredirected_header("X-API-Key", self.api_key)
         try:

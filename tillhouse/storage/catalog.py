@@ -1,5 +1,7 @@
 """Declares the warehouse's folders as schemas and tables, so that they can be used from SQL."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import Table
@@ -19,7 +21,7 @@ class Catalog:
     def declare_layer(self, layer: str, folder: Location) -> None:
         schema = f"{self._prefix}{layer}"
         self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION :folder", {"folder": str(folder)})
-        declared = self._spark.catalog.getDatabase(schema).locationUri
+        declared = unquote(self._spark.catalog.getDatabase(schema).locationUri)
         if str(Location(self._spark, declared)) != str(folder):
             raise ValueError(f"schema {schema} belongs to {declared}; choose another catalog prefix")
 
