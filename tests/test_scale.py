@@ -3,14 +3,18 @@
 import pytest
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
 from tests.harness import AS_IF_LARGE, final_plan, settings, values
 from tests.made_up import frame, line
 from tillhouse.inventory import QUERIES
+from tillhouse.operators import timeline
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.keys import first_per_key
 from tillhouse.plans import incremental
+from tillhouse.plans.sql import CUSTOMER_VERSIONS
 from tillhouse.quality import queries as checks
 from tillhouse.reports.orders import wide_lines
+from tillhouse.reports.sql import STATUS_TRANSITIONS
 from tillhouse.schema import CUSTOMERS, FEED_TYPES, LINES, ORDERS, PAYMENTS, PRODUCTS, RAW
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.deliveries import delivered_records, type_deliveries
@@ -52,6 +56,17 @@ def test_the_mart_splits_a_hot_order_product_and_customer(spark):
         assert final_plan(wide_lines(*tables)).count("skew=true") == 3
 
 
+@pytest.mark.parametrize(
+    ("name", "statement"),
+    [("customer_history", CUSTOMER_VERSIONS), ("order_status_transitions", STATUS_TRANSITIONS)],
+    ids=["customers", "orders"],
+)
+def test_timelines_too_long_for_a_window_give_the_same_result(spark, awkward_data, monkeypatch, name, statement):
+    monkeypatch.setattr(timeline, "MAX_ROWS_PER_WINDOW", 1)
+    with settings(spark, AS_IF_LARGE):
+        assert_matches_sql(QUERIES[name](spark, awkward_data), statement, awkward_data)
+
+
 def test_first_rows_are_chosen_before_the_shuffle(spark):
     assert "partial_min" in final_plan(first_per_key(synthetic_feed(spark, "client_id"), ["client_id"], ["email"]))
 

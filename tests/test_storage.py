@@ -14,8 +14,8 @@ from tillhouse.plans.bootstrap import bootstrap, insert_unstamped
 from tillhouse.plans.queries import default_ingestion_time
 from tillhouse.schema import LAYERS, RAW, Table
 from tillhouse.sources.dataset import Dataset
-from tillhouse.storage import bookmarks
-from tillhouse.storage.lease import WarehouseBusy, writer_lease
+from tillhouse.storage import bookmarks, lease
+from tillhouse.storage.lease import WarehouseBusy, WriterLease
 from tillhouse.storage.location import Location
 from tillhouse.storage.sandbox import Sandbox
 from tillhouse.storage.scratch import scratch_folder
@@ -140,13 +140,20 @@ def test_a_lease_lapses_after_a_crash_but_not_during_long_work(spark, tmp_path):
     folder, abandoned = Location(spark, tmp_path), tmp_path / "crashed"
     abandoned.touch()
     os.utime(abandoned, (0, 0))
-    with writer_lease(folder, patience=0, duration=2):
+    with WriterLease(folder, patience=0, duration=2):
         time.sleep(2.5)
-        with pytest.raises(WarehouseBusy), writer_lease(folder, patience=0, duration=2):
+        with pytest.raises(WarehouseBusy), WriterLease(folder, patience=0, duration=2):
             pass
     assert folder.names() == ["crashed"]
 
 
+def test_a_writer_whose_lease_ran_out_publishes_nothing(spark, warehouse, monkeypatch):
+    with warehouse.writing(), pytest.raises(WarehouseBusy, match="ran out"):
+        monkeypatch.setattr(lease, "time", SimpleNamespace(monotonic=lambda: time.monotonic() + lease.LEASE_SECONDS))
+        warehouse.append({NUMBERS: spark.range(2)})
+    assert warehouse.read(NUMBERS).isEmpty()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

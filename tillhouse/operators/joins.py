@@ -37,8 +37,12 @@ def narrowed_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
 
 
 def shared_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of ``narrowed_to``. If they have to be shuffled, repeats are removed before."""
-    return stored.select(key).distinct().join(incoming.select(key).distinct(), key, "left_semi")
+    """The distinct keys of ``narrowed_to``. If they have to be shuffled, repeats are removed before.
+
+    Ids mostly grow with time, so the lowest incoming one lets the scan skip old row groups.
+    """
+    candidates = stored.select(key).where(F.col(key) >= incoming.agg(F.min(key)).scalar())
+    return candidates.distinct().join(incoming.select(key).distinct(), key, "left_semi")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

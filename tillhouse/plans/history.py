@@ -1,12 +1,13 @@
 """Tables of what changed over time, which the first-seen and latest-only tables hide."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import present
 from tillhouse.operators.joins import stack
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.ranking import with_row_numbers
+from tillhouse.operators.timeline import Timelines
 from tillhouse.schema import CUSTOMERS, EXPORTED_AT, INGESTED_AT, KEYED_ENTITIES, RAW, TIME, Entity, Table, feed_types
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse, Written
@@ -25,21 +26,17 @@ CUSTOMER_HISTORY = Table(
 
 
 def customer_versions(raw: DataFrame) -> DataFrame:
-    """One row per period in which a customer's details stayed the same; the last period has no end.
-
-    The rows are first reduced to one per customer and load, so even a guest account that is on
-    every other order brings no more rows into its window than there have been loads.
-    """
+    """One row per period in which a customer's details stayed the same; the last period has no end."""
+    timelines = Timelines.measured(raw, "client_id", INGESTED_AT)
     states = first_per_key(raw.where(present("client_id")), ["client_id", INGESTED_AT], CUSTOMERS.attributes)
-    in_time = Window.partitionBy("client_id").orderBy(INGESTED_AT)
     details = F.struct(*CUSTOMERS.attributes)
-    changes = states.withColumn("changed", ~details.eqNullSafe(F.lag(details).over(in_time))).where("changed")
-    return changes.select(
+    changes = timelines.with_neighbour(states, details, -1).where(~details.eqNullSafe(F.col("neighbour")))
+    return timelines.with_neighbour(changes.select(states.columns), F.col(INGESTED_AT), 1).select(
         "client_id",
-        F.row_number().over(in_time).alias("version_no"),
+        F.col("place").alias("version_no"),
         *CUSTOMERS.attributes,
         F.col(INGESTED_AT).alias("valid_from"),
-        F.lead(INGESTED_AT).over(in_time).alias("valid_to"),
+        F.col("neighbour").alias("valid_to"),
     )
 
 

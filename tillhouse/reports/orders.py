@@ -1,10 +1,11 @@
 """Orders in full: the line-level mart, and how orders move between statuses."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import label, present, ratio, seconds_between
 from tillhouse.operators.joins import skew_join
+from tillhouse.operators.timeline import Timelines
 from tillhouse.schema import CUSTOMERS, INGESTED_AT, LINES, ORDERS, PAYMENTS, PRODUCTS, RECEIVED_AT, Table, feed_types
 from tillhouse.storage.warehouse import Warehouse, Written
 
@@ -46,14 +47,13 @@ def status_transitions(raw: DataFrame, batches: DataFrame) -> DataFrame:
         return known.select("commande_id", F.col(time).alias("seen_at"), label("statut").alias("status"))
 
     pooled = sightings(raw, INGESTED_AT).union(sightings(batches, RECEIVED_AT))
-    # One row per order and delivery, however many lines the order has.
-    states = pooled.groupBy("commande_id", "seen_at").agg(F.min("status").alias("to_status"))
-    in_time = Window.partitionBy("commande_id").orderBy("seen_at")
-    steps = states.select(
+    states = pooled.groupBy("commande_id", "seen_at").agg(F.min("status").alias("status"))
+    timelines = Timelines.measured(pooled, "commande_id", "seen_at")
+    steps = timelines.with_neighbour(states, F.struct("status", "seen_at"), -1).select(
         "commande_id",
-        F.lag("to_status").over(in_time).alias("from_status"),
-        "to_status",
-        seconds_between(F.lag("seen_at").over(in_time), F.col("seen_at")).alias("seconds"),
+        F.col("neighbour.status").alias("from_status"),
+        F.col("status").alias("to_status"),
+        seconds_between(F.col("neighbour.seen_at"), F.col("seen_at")).alias("seconds"),
     )
     return (
         steps.where(F.col("from_status") != F.col("to_status"))

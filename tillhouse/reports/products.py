@@ -42,7 +42,8 @@ def best_sellers_per_country(
 def abc_classes(lines: DataFrame) -> DataFrame:
     """Rank products by revenue. Class A makes up the first 80% of it, B the next 15%, and C the rest."""
     revenues = lines.where(present("produit_id")).groupBy("produit_id").agg(money_sum("sous_total").alias("revenue"))
-    ranked = with_running_total(revenues.where(F.col("revenue") > 0), [F.desc("revenue"), F.col("produit_id")], "revenue")
+    best_first = [F.desc("revenue"), F.col("produit_id")]
+    ranked = with_running_total(revenues.where(F.col("revenue") > 0), best_first, "revenue")
     before, total = F.col("total_before"), F.col("grand_total")
     abc_class = (
         F.when(before * 100 < total * CLASS_A_PERCENT, "A")
@@ -65,6 +66,7 @@ def price_changes(raw: DataFrame) -> DataFrame:
         .groupBy("produit_id", "date_commande")
         .agg(F.max("prix_unitaire").alias("prix_unitaire"))
     )
+    # One row per day, so even the best seller's window is bounded by the calendar.
     in_time = Window.partitionBy("produit_id").orderBy("date_commande")
     price, previous = F.col("prix_unitaire"), F.col("previous_price")
     steps = daily.select(

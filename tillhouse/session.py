@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 # Cluster size, memory and spark.checkpoint.dir are left to spark-submit or spark-defaults.conf.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",

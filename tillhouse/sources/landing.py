@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import request_failed
-from tillhouse.operators.joins import narrowed_to, stack
+from tillhouse.operators.joins import narrowed_to, skew_join, stack
 from tillhouse.schema import RESPONSE_TYPES, TIME, Table, conform
 from tillhouse.storage.warehouse import Warehouse, Written
 
@@ -35,7 +35,7 @@ def deciding_attempts(responses: DataFrame) -> DataFrame:
 def not_landed(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     """The rows whose run has no landed answer."""
     landed = narrowed_to(warehouse.read(LANDED_RESPONSES), runs, "scheduled_at")
-    return runs.join(landed, RUN, "left_anti")
+    return skew_join(runs, landed, RUN, "left_anti")
 
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> dict[Table, Written]:

@@ -3,8 +3,6 @@
 import random
 import threading
 import time
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from tillhouse.storage.location import Location
@@ -13,46 +11,59 @@ LEASE_SECONDS = 120.0
 
 
 class WarehouseBusy(RuntimeError):
-    """Another job kept writing for longer than this one was willing to wait."""
+    """Another job has, or may have taken, the right to write."""
 
 
-@contextmanager
-def writer_lease(folder: Location, patience: float, duration: float = LEASE_SECONDS) -> Iterator[None]:
-    """Hold the right to write, waiting up to ``patience`` seconds for it.
+class WriterLease:
+    """A context in which this job alone may write. Entering waits up to ``patience`` seconds.
 
     A writer announces itself with a file and goes ahead only if it then sees no other fresh one.
     It renews its file while it works, so the file of a crashed writer stops counting after
     ``duration`` seconds and nobody has to clear it.
     """
-    deadline = time.monotonic() + patience
-    while not (claim := _claim(folder, duration)):
-        if time.monotonic() >= deadline:
-            raise WarehouseBusy(f"another job holds the lease in {folder}")
-        time.sleep(random.uniform(0.2, 1.0))
-
-    finished = threading.Event()
-
-    def renew() -> None:
-        while not finished.wait(duration / 4):
-            claim.touch()
-
-    renewal = threading.Thread(target=renew, name="tillhouse-lease", daemon=True)
-    renewal.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        renewal.join()
-        claim.remove()
-
-
-def _claim(folder: Location, duration: float) -> Location | None:
-    name = uuid4().hex
-    claim = folder / name
-    claim.touch()
-    renewed_at = folder.modification_times()
-    now = renewed_at.pop(name)
-    if any(now - moment < duration for moment in renewed_at.values()):
-        claim.remove()
-        return None
-    return claim
+
+    def __init__(self, folder: Location, patience: float, duration: float = LEASE_SECONDS) -> None:
+        self._folder = folder
+        self._patience = patience
+        self._duration = duration
+        self._name = uuid4().hex
+        self._expires_at = 0.0
+        self._finished = threading.Event()
+        self._renewal = threading.Thread(target=self._keep_renewing, name="tillhouse-lease", daemon=True)
+
+    def __enter__(self) -> "WriterLease":
+        deadline = time.monotonic() + self._patience
+        while not self._try_claim():
+            if time.monotonic() >= deadline:
+                raise WarehouseBusy(f"another job holds the lease in {self._folder}")
+            time.sleep(random.uniform(0.2, 1.0))
+        self._renewal.start()
+        return self
+
+    def __exit__(self, *_error: object) -> None:
+        self._finished.set()
+        self._renewal.join()
+        (self._folder / self._name).remove()
+
+    def confirm(self) -> None:
+        """Raise if the lease ran out, as it does when this job stalls or cannot reach the file system."""
+        if time.monotonic() >= self._expires_at:
+            raise WarehouseBusy(f"the lease in {self._folder} ran out")
+
+    def _try_claim(self) -> bool:
+        self._announce()
+        renewed_at = self._folder.modification_times()
+        now = renewed_at.pop(self._name)
+        if any(now - moment < self._duration for moment in renewed_at.values()):
+            (self._folder / self._name).remove()
+            return False
+        return True
+
+    def _keep_renewing(self) -> None:
+        while not self._finished.wait(self._duration / 4) and time.monotonic() < self._expires_at:
+            self._announce()
+
+    def _announce(self) -> None:
+        started = time.monotonic()
+        (self._folder / self._name).touch()
+        self._expires_at = started + self._duration

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schema import FEED_TYPES, LAYERS, Table, conform, ddl, side_by_side
 from tillhouse.storage.catalog import Catalog
-from tillhouse.storage.lease import writer_lease
+from tillhouse.storage.lease import WriterLease
 from tillhouse.storage.location import Location
 
 logger = logging.getLogger(__name__)
@@ -63,20 +63,21 @@ class Warehouse:
         self.location = Location(spark, location)
         self.catalog = None if catalog_prefix is None else Catalog(spark, catalog_prefix)
         self._patience = patience
-        self._writer: int | None = None
+        self._lease_of_thread: dict[int, WriterLease] = {}
 
     @contextmanager
-    def writing(self) -> Iterator[None]:
+    def writing(self) -> Iterator[WriterLease]:
         """Keep other writers out, so that what a job has read still holds when it publishes. Nests."""
-        if self._writer == threading.get_ident():
-            yield
+        thread = threading.get_ident()
+        if thread in self._lease_of_thread:
+            yield self._lease_of_thread[thread]
             return
-        with writer_lease(self.location / "_writers", self._patience):
-            self._writer = threading.get_ident()
+        with WriterLease(self.location / "_writers", self._patience) as lease:
+            self._lease_of_thread[thread] = lease
             try:
-                yield
+                yield lease
             finally:
-                self._writer = None
+                del self._lease_of_thread[thread]
 
     def create(self, *tables: Table) -> None:
         """Create the layers and the given tables where they are absent."""
@@ -122,7 +123,7 @@ class Warehouse:
         return reader.parquet(*map(str, folders), recursiveFileLookup=True)
 
     def append(self, contents: Mapping[Table, DataFrame], tag: str | None = None) -> dict[Table, Written]:
-        """Append rows to tables, publishing them in the given order once all are written.
+        """Append rows to tables, created if absent, and publish them in the given order once all are written.
 
         Retrying a write with the same ``tag`` stores nothing and returns what was stored the first time.
         """
@@ -139,7 +140,7 @@ class Warehouse:
         self, contents: Mapping[Table, DataFrame], expected_rows: Mapping[Table, int] | None = None
     ) -> dict[Table, Written]:
         """Replace tables. None changes unless all are written, with the ``expected_rows`` where given."""
-        with self.writing(), self._staged(contents) as drafts:
+        with self._staged(contents) as drafts:
             for table, expected in (expected_rows or {}).items():
                 if (count := drafts[table][1]) != expected:
                     raise RowCountMismatch(f"{table} should have {expected} rows, but {count} were written")
@@ -151,7 +152,6 @@ class Warehouse:
     @contextmanager
     def _staged(self, contents: Mapping[Table, DataFrame]) -> Iterator[dict[Table, tuple[Location, int]]]:
         """Write the tables at the same time to a new folder, and yield where each is and its number of rows."""
-        self.create(*contents)
         staging = self.location / f"_staging/{uuid4().hex}"
 
         def draft(table: Table) -> tuple[Location, int]:
@@ -162,13 +162,16 @@ class Warehouse:
             # Counting reads only the footers, and proves that the files can be opened.
             return folder, self.read_folders(table, [folder]).count()
 
-        try:
-            with ThreadPoolExecutor() as pool:
-                jobs = {table: pool.submit(inheritable_thread_target(self.spark)(draft), table) for table in contents}
-            yield {table: job.result() for table, job in jobs.items()}
-        finally:
-            staging.remove()
-        self._declare(contents)
+        with self.writing() as lease:
+            self.create(*contents)
+            try:
+                with ThreadPoolExecutor() as pool:
+                    jobs = [pool.submit(inheritable_thread_target(self.spark)(draft), table) for table in contents]
+                lease.confirm()
+                yield {table: job.result() for table, job in zip(contents, jobs, strict=True)}
+            finally:
+                staging.remove()
+            self._declare(contents)
 
     def _declare(self, tables: Iterable[Table]) -> None:
         if self.catalog:
