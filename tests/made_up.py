@@ -37,7 +37,8 @@ _ARROW_TYPES = {
     MONEY: pa.decimal128(10, 2),
     TIME: pa.timestamp("us"),
 }
-_NAMES = ["Zoé", "Zoe\N{COMBINING ACUTE ACCENT}", "zoe", " Zoe ", 'a "b", c', "two\nlines", "back\\", "007", "\N{FULLWIDTH TILDE}", "\U0001f600"]
+_LOOK_ALIKES = ["Zoé", "Zoe\N{COMBINING ACUTE ACCENT}", "zoe", " Zoe "]
+_NAMES = [*_LOOK_ALIKES, 'a "b", c', "two\nlines", "back\\", "007", "\N{FULLWIDTH TILDE}", "\U0001f600"]
 _AMOUNTS = list(map(Decimal, ["0.00", "-3.50", "5.00", "10.00", "15.00", "99999999.99"]))
 _DAYS = [date(1970, 1, 1), date(2035, 1, 1), *(date(2025, 4, 2) - timedelta(days=n * n) for n in range(20))]
 _VALUES = {
@@ -63,8 +64,8 @@ _VALUES = {
 }
 # Deliberately damaged or borderline spellings of each type.
 _SPELLINGS = {
-    "bigint": ["3.0", "+3", " 003 ", "2.7", "3.", "1e3", "3\n", "\t3", "\N{THAI DIGIT THREE}", "-0", str(2**63), str(-(2**63))],
-    "int": ["3.00", "2147483648", "-2147483648", "0" * 40 + "7", "1_000", "0x1F"],
+    "bigint": ["3.0", "+3", " 003 ", "2.7", "3.", "1e3", "3\n", "\t3", "-0", str(2**63), str(-(2**63))],
+    "int": ["3.00", "2147483648", "-2147483648", "0" * 40 + "7", "1_000", "0x1F", "\N{THAI DIGIT THREE}"],
     MONEY: ["2.675", "-2.675", "-0.004", "99999999.994", "99999999.995", "$5.00", "5,00", ".5", "9" * 50, " 7 "],
     "date": ["2025-02-30", "0000-01-01", "0001-01-01", "1582-10-10", "2025-3-4", "3/4/2025", "27/03/2025", "2025"],
     "string": ["na", " NA", "None", "null"],
@@ -137,14 +138,12 @@ def write_awkward_tables(folder: Path, seed: int, size: int = 240) -> None:
     week = timedelta(days=7)
     batch_times = [START + n * week + timedelta(microseconds=off) for n in range(4) for off in (0, 1)]
     exports = rows(0, "exported_at", batch_times[::2])
+    texts = [_misspelt(draw, _awkward_row(draw, 0), 0.1) for _ in range(size * 3)]
     tables = {
         "feed_batches": (rows(50, "received_at", batch_times), BATCH_TYPES),
         "feed_snapshots": (exports + _with_sound_keys(exports, at(1)), EXPORT_TYPES),
         "raw_ecom_db": (rows(0, "datetime_ingestion", [START - n * n * week for n in range(6)]), RAW.types),
-        "feed_text": (
-            [{**_misspelt(draw, _awkward_row(draw, 0), 0.1), "row_id": n, "received_at": at(n)} for n in range(size * 3)],
-            TEXT_TYPES,
-        ),
+        "feed_text": ([{**row, "row_id": n, "received_at": at(n)} for n, row in enumerate(texts)], TEXT_TYPES),
         "feed_responses": ([_awkward_response(draw, n) for n in range(size)], RESPONSE_TYPES),
     }
     for entity in ENTITIES:
@@ -194,7 +193,8 @@ def _awkward_response(draw: random.Random, response_id: int) -> dict:
     )
     rows = [_misspelt(draw, _awkward_row(draw, 0), 0.01) for _ in range(draw.randrange(4))]
     body = csv_body(*rows, *rows[:1], columns=columns, ending=draw.choice(["\n", "\r\n", "\n\n"]))
-    damaged = [None, "", "\N{BYTE ORDER MARK}" + body, body[: draw.randrange(len(body))], body + '"open', body + "," * 30, '"' + body]
+    cut_off = body[: draw.randrange(len(body))]
+    damaged = [None, "", "\N{BYTE ORDER MARK}" + body, cut_off, body + '"open', body + "," * 30, '"' + body]
     scheduled = draw.randrange(50) + draw.choice([0, 0, 0, 0.5])
     return response(
         response_id,

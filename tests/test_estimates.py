@@ -55,7 +55,8 @@ def test_later_loads_extend_the_daily_sketches(spark, warehouse):
 def test_order_value_quantiles(spark, data_dir):
     totals = duck(data_dir).sql(
         """SELECT upper(trim(pays, ' ')), list(montant_total ORDER BY montant_total)
-        FROM refined_commandes LEFT JOIN refined_clients USING (client_id) WHERE montant_total IS NOT NULL GROUP BY ALL"""
+        FROM refined_commandes LEFT JOIN refined_clients USING (client_id)
+        WHERE montant_total IS NOT NULL GROUP BY ALL"""
     )
     by_country, estimated = dict(totals.fetchall()), values(queries.approx_order_value_quantiles(spark, data_dir))
     assert len(estimated) == 3 * len(by_country)

@@ -81,8 +81,9 @@ def test_recommendations_beat_popularity(data, large_data):
     products, buyers = np.unique(np.concatenate([earlier for _, earlier, _ in customers]), return_counts=True)
     popular = products[np.argsort(-buyers, kind="stable")]
     later = {customer: bought for customer, _, bought in customers}
+    popular_hits = sum(np.isin(popular[~np.isin(popular, old)][:5], new).any() for _, old, new in customers)
 
-    assert backtest.baseline == sum(np.isin(popular[~np.isin(popular, old)][:5], new).any() for _, old, new in customers)
+    assert backtest.baseline == popular_hits
     assert backtest.score == len({who for who, _, product in values(backtest.predictions) if product in later[who]})
     assert backtest.score > 1.05 * backtest.baseline
 
@@ -130,8 +131,9 @@ def test_no_model_looks_past_its_cutoff(spark, sample_data):
             values(predict_payment_failures(payments_known, orders, customers, cutoff).predictions.drop("failed")),
         ]
 
-    settled_later = (F.col("date_paiement") >= cutoff) & (F.col("statut_paiement") == "paid")
-    spoiled = payments.withColumn("statut_paiement", F.when(settled_later, "failed").otherwise(F.col("statut_paiement")))
+    status = F.col("statut_paiement")
+    settled_later = (F.col("date_paiement") >= cutoff) & (status == "paid")
+    spoiled = payments.withColumn("statut_paiement", F.when(settled_later, "failed").otherwise(status))
     assert predictions(orders.where(F.col("date_commande") < cutoff), spoiled) == predictions(orders, payments)
 
 

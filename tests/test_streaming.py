@@ -19,6 +19,7 @@ from tillhouse.streaming.replay import replay
 from tillhouse.streaming.runner import read_inbox
 
 WEEK = timedelta(days=7)
+LIVE_SALES = reports.live_summary(SALES_SUMMARY)
 
 
 @pytest.fixture
@@ -78,13 +79,13 @@ def test_the_drill_stops_between_raw_and_refined_and_the_restart_repairs_it(ware
 @pytest.mark.parametrize(
     ("job", "table", "counter"),
     [
-        (partial(reports.stream_summary, summary=SALES_SUMMARY), reports.live_summary(SALES_SUMMARY), "totale_commandes"),
+        (partial(reports.stream_summary, summary=SALES_SUMMARY), LIVE_SALES, "totale_commandes"),
         (reports.stream_sales_per_day, reports.LIVE_DAILY_SALES, "n_orders"),
         (alerts.stream_stock_alerts, alerts.STOCKOUTS, "n_readings"),
     ],
     ids=["summary", "daily sales", "stockouts"],
 )
-def test_a_micro_batch_that_is_retried_after_its_writes_counts_once(warehouse, deliver, monkeypatch, job, table, counter):
+def test_a_micro_batch_retried_after_its_writes_counts_once(warehouse, deliver, monkeypatch, job, table, counter):
     upsert = type(table).upsert
 
     def upsert_and_crash(*arguments):
@@ -119,8 +120,8 @@ def test_retries_split_and_close_gaps(warehouse, deliver):
 
 
 def test_a_retry_days_late_still_counts_in_its_windows(warehouse, deliver):
-    steps = [response(1, minute=0, http_status=500), response(2, minute=9000), response(3, "é", 0, fetched_at=at(9001))]
-    for answer in steps:
+    retry = response(3, "é", minute=0, fetched_at=at(9001))
+    for answer in (response(1, minute=0, http_status=500), response(2, minute=9000), retry):
         monitors.stream_endpoint_health(warehouse, deliver(answer, types=RESPONSE_TYPES))
     windows = values(monitors.FEED_HEALTH.read(warehouse).drop("url"))
     assert windows[:2] == [(at(-5), 2, 1, 2), (at(0), 2, 1, 2)]

@@ -42,10 +42,13 @@ def rank_unusual_orders(orders: DataFrame, lines: DataFrame, payments: DataFrame
         rarity = [log(max(counts.values()) / count) for count in counts.values()]
         return F.map_from_arrays(F.lit(list(counts)), F.lit(rarity))[_bin(name)]
 
-    surprises = {name: surprise(name) for name in TRAITS}
-    strongest = F.greatest(*[F.struct(value.alias("value"), F.lit(name).alias("name")) for name, value in surprises.items()])
-    scored = traits.withColumns(
-        {"score": sum(surprises.values()), "reason": F.when(strongest["value"] > 0, strongest["name"])}
+    surprises = F.col("surprises")
+    strongest = F.element_at(F.lit(list(TRAITS)), F.array_position(surprises, F.array_max(surprises)).cast("int"))
+    scored = (
+        traits.withColumn("surprises", F.array(*map(surprise, TRAITS)))
+        .withColumn("score", sum(surprises[place] for place in range(len(TRAITS))))
+        .withColumn("reason", F.when(F.col("score") > 0, strongest))
+        .drop("surprises")
     )
     ranked = with_row_numbers(scored, [F.desc("score"), F.col("commande_id")])
     return ranked.select(F.col("row_no").alias("rank_no"), "commande_id", "score", "reason", *TRAITS)

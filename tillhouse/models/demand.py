@@ -29,8 +29,9 @@ def forecast_demand(lines: DataFrame, orders: DataFrame, cutoff: date) -> Backte
     weekly = materialize(_weekly_units(lines, orders, cutoff))
     level = _fit_level(_averages(weekly, [-weeks for weeks in _REHEARSALS]))
     forecast = F.round(F.expm1(F.greatest(level, F.lit(0.0))), PREDICTION_DECIMALS)
-    weeks = _averages(weekly, [0]).select(
-        "produit_id", F.posexplode("coming").alias("week", "actual_units"), forecast.alias("forecast_units"), "last_week"
+    products = _averages(weekly, [0]).withColumn("forecast_units", forecast)
+    weeks = products.select(
+        "produit_id", "forecast_units", "last_week", F.posexplode("coming").alias("week", "actual_units")
     )
     weeks = materialize(weeks.withColumn("week_start", F.date_add(F.lit(cutoff), 7 * F.col("week"))))
 

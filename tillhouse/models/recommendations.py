@@ -21,7 +21,7 @@ from tillhouse.storage.scratch import materialize
 # A companion's strength is the share of the product's orders it is in, as if there were this many more.
 _PRIOR_ORDERS = 5
 # What the popularity list weighs against a product that makes up all of a customer's purchases.
-_POPULARITY_WEIGHT = 0.03
+_POPULARITY_WEIGHT = 0.1
 _ROWS_PER_SPAN = 1024
 
 
@@ -41,7 +41,8 @@ def recommend_products(lines: DataFrame, orders: DataFrame, cutoff: date, top: i
     draws = materialize(_draws(owned, lists, top))
     recommended = materialize(_best_unowned(draws, lists, owned, top))
     popular = _best_unowned(draws.where(F.col("source").isNull()), lists, owned, top)
-    return Backtest("recommendations", cutoff, recommended, "hits", _hits(recommended, held_out), _hits(popular, held_out))
+    hits = [_hits(offered, held_out) for offered in (recommended, popular)]
+    return Backtest("recommendations", cutoff, recommended, "hits", *hits)
 
 
 def _ranked_lists(training: DataFrame, owned: DataFrame) -> DataFrame:
@@ -80,6 +81,7 @@ def _best_unowned(draws: DataFrame, lists: DataFrame, owned: DataFrame, top: int
     offers = skew_join(spans.select("client_id", "weight", rows.alias("row_no")), lists, ["row_no"])
     scored = offers.groupBy("client_id", "produit_id").agg(F.max(F.col("weight") * F.col("strength")).alias("score"))
     unowned = scored.join(owned, ["client_id", "produit_id"], "left_anti")
+    # Spark applies the limit in each task before the shuffle, so a customer's window stays small.
     rank = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "produit_id"))
     return unowned.select("client_id", rank.alias("rank_no"), "produit_id").where(F.col("rank_no") <= top)
 

@@ -15,10 +15,10 @@ def first_per_key(
     partitioned. Being an aggregate, it sends one row per key and task through the shuffle.
     """
     ranking = []
-    for place, value in enumerate([*by, *map(F.col, columns)]):
-        ranking += [value.isNull().alias(f"missing_{place}"), value.alias(f"value_{place}")]
-    chosen = [F.col(f"first.value_{place}").alias(name) for place, name in enumerate(columns, len(by))]
-    return rows.groupBy(*keys).agg(F.min(F.struct(*ranking)).alias("first")).select(*keys, *chosen)
+    for value in [*by, *map(F.col, columns)]:
+        ranking += [value.isNull(), value]
+    firsts = rows.groupBy(*keys).agg(F.min(F.struct(*ranking)).alias("first"))
+    return firsts.selectExpr(*keys, *(f"first.{name}" for name in columns))
 
 
 def versions_per_key(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat
-from tillhouse.plans.incremental import new_order_rows, refine
+from tillhouse.plans.incremental import first_deliveries, refine, rows_of_deliveries
 from tillhouse.schema import RAW, RECEIVED_AT, Table
 from tillhouse.sources.deliveries import (
     REJECTED_DELIVERIES,
@@ -13,7 +13,7 @@ from tillhouse.sources.deliveries import (
     type_deliveries,
     unrecorded,
 )
-from tillhouse.storage.scratch import cached
+from tillhouse.storage.scratch import working_copy
 from tillhouse.storage.warehouse import Warehouse, Written
 
 DELIVERY_LEDGER = Table(
@@ -39,9 +39,10 @@ def load_deliveries(
     reason. The ledger is published just before the raw rows: after a stop between the two, a rerun
     still appends the rows, whereas the other way round it would count them as skipped.
     """
-    with warehouse.writing(), cached(type_deliveries(responses, field_format)) as deliveries:
-        added = new_order_rows(delivered_records(deliveries), warehouse.read(RAW), (RECEIVED_AT, "response_id"))
-        with cached(added):
+    with warehouse.writing(), working_copy(type_deliveries(responses, field_format)) as deliveries:
+        records = delivered_records(deliveries)
+        with working_copy(first_deliveries(records, warehouse.read(RAW), (RECEIVED_AT, "response_id"))) as new_orders:
+            added = rows_of_deliveries(records, new_orders)
             written = warehouse.append(
                 {
                     REJECTED_DELIVERIES: new_rejections(warehouse, deliveries),

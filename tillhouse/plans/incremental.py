@@ -37,13 +37,13 @@ def first_deliveries(rows: DataFrame, known: DataFrame, delivery: Sequence[str]
 
 
 def rows_of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """All the rows, repeats included, that an order has in its delivery from ``first_deliveries``."""
-    return skew_join(rows, deliveries, deliveries.columns, "left_semi")
+    """All the rows, repeats included, that an order has in its delivery from ``first_deliveries``, stamped."""
+    return skew_join(rows, deliveries, deliveries.columns, "left_semi").withColumnRenamed(RECEIVED_AT, INGESTED_AT)
 
 
-def new_order_rows(rows: DataFrame, raw: DataFrame, delivery: Sequence[str] = (RECEIVED_AT,)) -> DataFrame:
-    """The stamped rows that loading the deliveries one by one, oldest first, would append to ``raw``."""
-    return rows_of_deliveries(rows, first_deliveries(rows, raw, delivery)).withColumnRenamed(RECEIVED_AT, INGESTED_AT)
+def new_order_rows(batches: DataFrame, raw: DataFrame) -> DataFrame:
+    """The rows that loading the batches one by one, oldest first, would append to ``raw``."""
+    return rows_of_deliveries(batches, first_deliveries(batches, raw))
 
 
 def entity_rows(entity: Entity, raw: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ from tillhouse.sources.deliveries import (
     type_deliveries,
     unrecorded,
 )
-from tillhouse.storage.scratch import cached
+from tillhouse.storage.scratch import working_copy
 from tillhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -97,7 +97,7 @@ def load_exports(warehouse: Warehouse, exports: DataFrame, summaries: Sequence[S
     than the one the warehouse holds changes nothing.
     """
     exports = conform(exports, EXPORT_TYPES)
-    with warehouse.writing(), cached(audit_snapshots(exports, EXPORTED_AT)) as audit:
+    with warehouse.writing(), working_copy(audit_snapshots(exports, EXPORTED_AT)) as audit:
         if n_rejected := audit.where(F.col("outcome") != "loaded").count():
             logger.warning("rejected %d exports; %s has the reasons", n_rejected, EXPORT_LOG)
         log = warehouse.read(EXPORT_LOG)
@@ -116,7 +116,7 @@ def load_snapshot_deliveries(
 
     A header without records is a sound, empty snapshot.
     """
-    with warehouse.writing(), cached(type_deliveries(responses, field_format)) as deliveries:
+    with warehouse.writing(), working_copy(type_deliveries(responses, field_format)) as deliveries:
         entries = unrecorded(warehouse, SNAPSHOT_LOG, _audit_deliveries(deliveries))
         warehouse.append({SNAPSHOT_LOG: entries, REJECTED_DELIVERIES: new_rejections(warehouse, deliveries)})
         current = deliveries.where(F.col("response_id") == _current_response(warehouse))

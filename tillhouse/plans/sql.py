@@ -135,7 +135,8 @@ SNAPSHOT_RUNS = f"""
 WITH {TYPED_DELIVERIES},
 verdicts AS (
     SELECT response_id, fetched_at,
-        CASE WHEN response_id IN ({_breaking_keys("delivered", "response_id")}) THEN 'bad_key' ELSE outcome END AS outcome
+        CASE WHEN response_id IN ({_breaking_keys("delivered", "response_id")})
+            THEN 'bad_key' ELSE outcome END AS outcome
     FROM outcomes),
 entity_rows AS ({_entity_rows("delivered", "response_id")}),
 totals AS (

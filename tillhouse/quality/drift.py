@@ -40,7 +40,7 @@ def skipped_resends(batches: DataFrame, raw: DataFrame) -> DataFrame:
 
 def _facts() -> Column:
     """Three rows for a feed row, each filling one of ``_FACTS``, so that one join compares all three."""
-    values = {"header": F.struct(*ORDERS.attributes), "produit_id": F.col("produit_id"), "paiement_id": F.col("paiement_id")}
+    values = {name: F.struct(*ORDERS.attributes) if name == "header" else F.col(name) for name in _FACTS}
     facts = [
         F.struct(*[F.when(F.lit(name == filled), value).alias(name) for name, value in values.items()])
         for filled in _FACTS

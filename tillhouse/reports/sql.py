@@ -78,7 +78,8 @@ FROM placed JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_since,
 
 IDENTITY_GROUPS = """
 WITH RECURSIVE used AS (
-    SELECT DISTINCT client_id, nullif(lower(trim(email, ' ')), '') AS email FROM raw_ecom_db WHERE client_id IS NOT NULL),
+    SELECT DISTINCT client_id, nullif(lower(trim(email, ' ')), '') AS email
+    FROM raw_ecom_db WHERE client_id IS NOT NULL),
 neighbours AS (SELECT DISTINCT a.email, b.email AS other FROM used a JOIN used b USING (client_id)),
 reach AS (
     SELECT email, other FROM neighbours
@@ -91,7 +92,8 @@ FROM (SELECT client_id, coalesce(min(first_id), client_id) AS group_id
 
 BEST_SELLERS_PER_COUNTRY = """
 WITH sales AS (
-    SELECT upper(trim(pays, ' ')) AS pays, produit_id, sum(sous_total) AS revenue, count(DISTINCT commande_id) AS n_orders
+    SELECT upper(trim(pays, ' ')) AS pays, produit_id, sum(sous_total) AS revenue,
+        count(DISTINCT commande_id) AS n_orders
     FROM refined_details_commandes JOIN refined_commandes USING (commande_id) JOIN refined_clients USING (client_id)
     WHERE pays IS NOT NULL AND produit_id IS NOT NULL AND sous_total IS NOT NULL GROUP BY ALL)
 SELECT pays, (row_number() OVER (PARTITION BY pays ORDER BY revenue DESC, produit_id))::INT AS rank_no,
@@ -101,7 +103,8 @@ FROM sales LEFT JOIN refined_produits USING (produit_id) QUALIFY rank_no <= 10
 
 ABC_CLASSES = """
 WITH ranked AS (
-    SELECT *, row_number() OVER best_first AS rank_no, sum(revenue) OVER best_first AS so_far, sum(revenue) OVER () AS total
+    SELECT *, row_number() OVER best_first AS rank_no, sum(revenue) OVER best_first AS so_far,
+        sum(revenue) OVER () AS total
     FROM (SELECT produit_id, sum(sous_total) AS revenue FROM refined_details_commandes GROUP BY ALL)
     WHERE produit_id IS NOT NULL AND revenue > 0 WINDOW best_first AS (ORDER BY revenue DESC, produit_id))
 SELECT produit_id, revenue, rank_no, so_far::DOUBLE / total::DOUBLE AS cumulative_share,
@@ -156,7 +159,8 @@ occurrences AS (
     SELECT commande_id, items
     FROM (SELECT commande_id, list_append(items, produit_id) AS items
         FROM occurrences JOIN members USING (commande_id) WHERE produit_id > items[-1])
-    QUALIFY count(*) OVER (PARTITION BY items) >= (SELECT greatest(3, count(DISTINCT commande_id) / 10000) FROM members))
+    QUALIFY count(*) OVER (PARTITION BY items)
+        >= (SELECT greatest(3, count(DISTINCT commande_id) / 10000) FROM members))
 SELECT array_to_string(items, ',') AS produit_ids, len(items)::INT AS n_products, count(*) AS n_orders
 FROM occurrences WHERE len(items) >= 3 GROUP BY items
 """

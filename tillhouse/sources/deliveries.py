@@ -27,7 +27,7 @@ PARSED_RECORDS = Table(
 def check_headers(responses: DataFrame) -> DataFrame:
     """For each response that did not fail, the feed columns that its header lacks or names ambiguously."""
     headers = responses.where(~request_failed()).select("response_id", csv_text.first_record("body").alias("header"))
-    return _bind_header(headers).select(
+    return _bind_header(over_all_cores(headers, "response_id")).select(
         "response_id",
         F.size("names").alias("n_names"),
         "missing_columns",

@@ -46,7 +46,7 @@ class Catalog:
 
     def columns(self, table: Table) -> dict[str, str]:
         """The table's column names and types as the catalog describes them."""
-        return {column.name: column.dataType for column in self._spark.catalog.listColumns(self.name(table))}
+        return dict(self.read(table).dtypes)
 
     def read(self, table: Table) -> DataFrame:
         return self._spark.table(self.name(table))

@@ -15,15 +15,29 @@ from tillhouse.storage.location import Location
 
 def scratch_folder(spark: SparkSession) -> Location:
     """A new, empty folder that every executor can reach. It is removed when the application ends."""
-    folder = Location(spark, f"{_shared_folder(spark)}/tillhouse-{uuid4().hex}")
-    folder.make_folder()
+    folder = _new_folder(spark)
     folder.remove_on_exit()
     return folder
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Cut lineage by writing the rows out. The planner then knows their true size when it picks joins."""
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but only for one block, so that a job that runs every minute leaves nothing behind."""
+    folder = _new_folder(rows.sparkSession)
+    try:
+        yield _written(rows, folder)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute the rows once for the several writes that a block makes from them."""
+    """Compute the rows once for the several actions that a block runs on them."""
     rows.persist()
     try:
         rows.count()
@@ -32,19 +46,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Cut lineage by writing the rows out. The planner then knows their true size when it picks joins."""
-    folder = str(scratch_folder(rows.sparkSession) / "rows")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
-
-
 def freeze_partitions(rows: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint, which keeps each row's partition and place in it."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    path = str(folder / "rows")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _new_folder(spark: SparkSession) -> Location:
+    folder = Location(spark, f"{_shared_folder(spark)}/tillhouse-{uuid4().hex}")
+    folder.make_folder()
+    return folder
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

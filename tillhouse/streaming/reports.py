@@ -71,4 +71,4 @@ def _uncounted_rows(warehouse: Warehouse, report: LiveTable, batch: DataFrame, t
     """Enter the micro-batch's new orders as counted, and return their rows. A retry gets the same rows."""
     counted = Table("report", f"{report.table.name}_orders", {"commande_id": "bigint", RECEIVED_AT: TIME})
     new_orders = warehouse.append({counted: first_deliveries(batch, warehouse.read(counted))}, tag)[counted]
-    return rows_of_deliveries(batch, new_orders.rows).withColumnRenamed(RECEIVED_AT, INGESTED_AT)
+    return rows_of_deliveries(batch, new_orders.rows)

@@ -59,8 +59,9 @@ WHERE gap_end > gap_start + INTERVAL 1 MINUTE
 
 UNPAID_ORDER_ALERTS = """
 WITH timed AS (
-    SELECT *, min(received_at) OVER (PARTITION BY commande_id) AS first_seen, first_seen + INTERVAL 168 HOURS AS deadline,
-        max(received_at) OVER () AS clock, lower(trim(statut_paiement, ' ')) AS payment
+    SELECT *, min(received_at) OVER (PARTITION BY commande_id) AS first_seen,
+        first_seen + INTERVAL 168 HOURS AS deadline, max(received_at) OVER () AS clock,
+        lower(trim(statut_paiement, ' ')) AS payment
     FROM feed_batches)
 SELECT commande_id, first_seen, deadline, count(*) FILTER (payment = 'failed') > 0 AS had_failure
 FROM timed WHERE commande_id IS NOT NULL AND received_at <= deadline AND deadline < clock
