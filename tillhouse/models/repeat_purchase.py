@@ -11,8 +11,9 @@ from tillhouse.models.linear import area_under_roc, fit_probability
 from tillhouse.storage.scratch import materialize
 
 HORIZON_DAYS = 90
-_MEASURES = ("recency_days", "tenure_days", "n_orders", "orders_90d", "orders_180d")
-_FEATURES = tuple(f"log_{name}" for name in _MEASURES)
+_FEATURES = ("silence", "recent_orders", "usual_gap", "gaps_missed")
+# Added to the days between a customer's first and last order, so that a single order has a gap too.
+_PRIOR_DAYS = 30
 
 
 def predict_repeat_purchases(orders: DataFrame, cutoff: date) -> Backtest:
@@ -39,8 +40,17 @@ def _customers_at(orders: DataFrame, day: date) -> DataFrame:
             F.max(age).alias("tenure_days"),
             F.count_if(age > 0).alias("n_orders"),
             F.count_if(age.between(1, 90)).alias("orders_90d"),
-            F.count_if(age.between(1, 180)).alias("orders_180d"),
             F.bool_or(age <= 0).alias("bought"),
         )
     )
-    return customers.where(F.col("n_orders") > 0).withColumns(dict(zip(_FEATURES, map(F.log1p, _MEASURES))))
+    # A month of silence means more for a weekly customer than for a yearly one.
+    recency = F.col("recency_days")
+    usual_gap = (F.col("tenure_days") - recency + _PRIOR_DAYS) / F.col("n_orders")
+    return customers.where(F.col("n_orders") > 0).withColumns(
+        {
+            "silence": F.sqrt(recency),
+            "recent_orders": F.log1p("orders_90d"),
+            "usual_gap": F.log1p(usual_gap),
+            "gaps_missed": F.log1p(recency / usual_gap),
+        }
+    )

@@ -1,5 +1,7 @@
 """Paths on whichever Hadoop file system the session can reach."""
 
+from __future__ import annotations
+
 from copy import copy
 from os import PathLike
 
@@ -12,7 +14,7 @@ EVERY_FILE = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 class Location:
     """A fully qualified file or folder name, with the few metadata calls that the warehouse needs."""
 
-    def __init__(self, spark: SparkSession, path: "str | PathLike | Location") -> None:
+    def __init__(self, spark: SparkSession, path: str | PathLike | Location) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -21,7 +23,7 @@ class Location:
     def __str__(self) -> str:
         return self._path.toString()
 
-    def __truediv__(self, relative: str) -> "Location":
+    def __truediv__(self, relative: str) -> Location:
         child = copy(self)
         child._path = self._new_path(self._path, relative)
         return child
@@ -46,7 +48,7 @@ class Location:
         """Write an empty file."""
         self._files.create(self._path).close()
 
-    def move_to(self, target: "Location") -> None:
+    def move_to(self, target: Location) -> None:
         # Hadoop would move the folder into an existing target instead of failing.
         if target.exists():
             raise FileExistsError(str(target))
