@@ -86,6 +86,22 @@ def test_snapshots_and_typing(shell):
     assert shell.select("stock", "raw.typed_records") == [(3,)]
 
 
+def test_screening_and_backtests_use_what_the_warehouse_stores(shell):
+    shell.run("load", shell.feed([line(1)]))
+    incoming = shell.feed([line(1), line(2)])
+    with pytest.raises(LookupError):
+        shell.run("screen", incoming)
+    shell.run("publish", "known-orders")
+    assert shell.output_of("screen", incoming, "--warehouse", shell.warehouse) == [(1, 1, True), (2, 1, False)]
+    shell.run("backtest", "demand", "--cutoff", "2025-03-03")
+    assert shell.select("model, score < baseline AS better", "report.model_quality") == [("demand", True)]
+
+
+def test_a_date_is_refused_by_a_query_that_has_none(shell):
+    with pytest.raises(SystemExit):
+        shell.output_of("query", "daily_sales", "--data", shell.warehouse, "--date", "2025-03-11")
+
+
 def test_live_tables_can_be_read_with_sql(shell):
     shell.run("stream", "product-performance", "--once", shell.feed([line(1), line(1), line(2)]))
     shell.run("monitor", "gaps", "--once", shell.feed([response(0), response(3)], RESPONSE_TYPES))

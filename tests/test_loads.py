@@ -46,7 +46,7 @@ def column_in_file_order(rows, name):
 def test_the_three_load_modes_differ_only_in_repeated_lines(spark, warehouse):
     gained = incremental.load_batches(warehouse, frame(spark, FEED))
     assert sizes(warehouse) == [gained[table].count for table in CORE_TABLES] == [5, 2, 3, 5, 2, 3]
-    rebuild.rebuild(warehouse)
+    rebuild.rebuild_tables(warehouse)
     assert sizes(warehouse) == [5, 2, 3, 4, 2, 3]
     snapshot.load_exports(warehouse, frame(spark, FEED, EXPORT_TYPES))
     assert sizes(warehouse, [entity.snapshot for entity in ENTITIES]) == [2, 3, 4, 2, 3]
@@ -135,7 +135,7 @@ def test_snapshot_deliveries_feed_both_reports_and_a_bare_header_empties_them(sp
 def test_rebuilt_tables_are_sorted_across_their_files(spark, awkward_data):
     warehouse = Dataset(spark, awkward_data).sandbox(RAW)
     with settings(spark, AS_IF_LARGE):
-        rebuilt, numbered = rebuild.rebuild(warehouse), rebuild.write_sorted_orders(warehouse)
+        rebuilt, numbered = rebuild.rebuild_tables(warehouse), rebuild.write_sorted_orders(warehouse)
     assert column_in_file_order(numbered.rows, "row_no") == list(range(1, numbered.count + 1))
     for entity in KEYED_ENTITIES:
         keys = column_in_file_order(rebuilt[entity.refined].rows, entity.key)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.harness import values
 from tests.made_up import START, frame, line
-from tillhouse.plans.bootstrap import bootstrap, insert_unstamped
+from tillhouse.plans.bootstrap import create_core_tables, insert_unstamped
 from tillhouse.plans.queries import default_ingestion_time
 from tillhouse.schema import LAYERS, RAW, Table
 from tillhouse.sources.dataset import Dataset
@@ -68,10 +68,10 @@ def test_sql_sees_each_write(spark, catalogued):
 
 
 def test_two_warehouses_cannot_share_catalog_names(spark, tmp_path):
-    bootstrap(Warehouse(spark, tmp_path / "one", "shared_"))
+    create_core_tables(Warehouse(spark, tmp_path / "one", "shared_"))
     assert all(spark.catalog.databaseExists(f"shared_{layer}") for layer in LAYERS)
     with pytest.raises(ValueError, match="another catalog prefix"):
-        bootstrap(Warehouse(spark, tmp_path / "two", "shared_"))
+        create_core_tables(Warehouse(spark, tmp_path / "two", "shared_"))
 
 
 def test_the_raw_table_stamps_one_insert_with_one_utc_time(spark, catalogued):
@@ -130,10 +130,10 @@ def test_a_second_writer_is_kept_out_until_the_first_is_done(spark, warehouse):
     rival = Warehouse(spark, warehouse.location, catalog_prefix=None, patience=0)
     with warehouse.writing(), warehouse.writing(), ThreadPoolExecutor() as other_thread:
         with pytest.raises(WarehouseBusy):
-            bootstrap(rival)
+            create_core_tables(rival)
         with pytest.raises(WarehouseBusy):
-            other_thread.submit(bootstrap, warehouse).result()
-    bootstrap(rival)
+            other_thread.submit(create_core_tables, warehouse).result()
+    create_core_tables(rival)
 
 
 def test_a_lease_lapses_after_a_crash_but_not_during_long_work(spark, tmp_path):

@@ -13,43 +13,47 @@ from tillhouse.quality import queries as quality_queries
 from tillhouse.reports import estimates, orders
 from tillhouse.reports import queries as report_queries
 from tillhouse.reports.summaries import SUMMARIES
-from tillhouse.schema import CORE_TABLES, ENTITIES
+from tillhouse.schema import ENTITIES, RAW
 from tillhouse.sources import deliveries, landing, text
 from tillhouse.sources import queries as source_queries
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import alerts, monitors
 from tillhouse.streaming import queries as stream_queries
-from tillhouse.streaming.reports import LIVE_DAILY_SALES, live_summary
+from tillhouse.streaming.reports import LIVE_DAILY_SALES, counted_orders, live_summary
 
-TABLES = (
-    *CORE_TABLES,
-    *(entity.snapshot for entity in ENTITIES),
-    *(summary.table for summary in SUMMARIES),
-    landing.LANDED_RESPONSES,
+_LIVE_REPORTS = (*map(live_summary, SUMMARIES), LIVE_DAILY_SALES)
+LIVE_TABLES = (*_LIVE_REPORTS, monitors.FEED_HEALTH, monitors.FEED_GAPS, alerts.STOCKOUTS)
+
+# These gain a folder with every load. So do the raw history, which has a compaction of its own, and
+# the landed responses, which must stay in place because a stream follows their folder.
+COMPACTED_TABLES = (
+    *(entity.refined for entity in ENTITIES),
+    *map(counted_orders, _LIVE_REPORTS),
     landing.FAILED_RUNS,
     deliveries.PARSED_RECORDS,
     deliveries.REJECTED_DELIVERIES,
-    text.TYPED_RECORDS,
-    text.REJECTED_RECORDS,
     delivery_load.DELIVERY_LEDGER,
     snapshot.EXPORT_LOG,
     snapshot.SNAPSHOT_LOG,
+    alerts.UNPAID_ORDER_ALERTS,
+    MODEL_QUALITY,
+)
+TABLES = (
+    RAW,
+    landing.LANDED_RESPONSES,
+    *COMPACTED_TABLES,
+    *(live.log for live in LIVE_TABLES),
+    *(entity.snapshot for entity in ENTITIES),
+    *(summary.table for summary in SUMMARIES),
+    text.TYPED_RECORDS,
+    text.REJECTED_RECORDS,
     snapshot.QUARANTINED_ROWS,
     history.CUSTOMER_HISTORY,
     rebuild.SORTED_ORDERS,
     orders.ORDER_LINE_MART,
     estimates.DAILY_BUYERS,
     estimates.KNOWN_ORDER_FILTER,
-    alerts.UNPAID_ORDER_ALERTS,
     alerts.AWAITING_PAYMENT,
-    MODEL_QUALITY,
-)
-LIVE_TABLES = (
-    *map(live_summary, SUMMARIES),
-    LIVE_DAILY_SALES,
-    monitors.FEED_HEALTH,
-    monitors.FEED_GAPS,
-    alerts.STOCKOUTS,
 )
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query

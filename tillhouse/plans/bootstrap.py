@@ -10,7 +10,7 @@ from tillhouse.schema import CORE_TABLES, FEED_TYPES, RAW, Table, conform
 from tillhouse.storage.warehouse import Warehouse
 
 
-def bootstrap(warehouse: Warehouse) -> None:
+def create_core_tables(warehouse: Warehouse) -> None:
     """Create the three layers, the raw history and the five refined tables. Existing ones are left alone."""
     with warehouse.writing():
         warehouse.create(*CORE_TABLES)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stack
 from tillhouse.plans import compaction, delivery_load, history, incremental, merges, rebuild, snapshot
-from tillhouse.plans.bootstrap import bootstrap, describe, insert_unstamped
+from tillhouse.plans.bootstrap import create_core_tables, describe, insert_unstamped
 from tillhouse.plans.refresh import load_and_refresh
 from tillhouse.reports.summaries import PRODUCT_PERFORMANCE, SALES_SUMMARY, Summary
 from tillhouse.schema import CORE_TABLES, ENTITIES, FEED_COLUMNS, INGESTED_AT, ORDERS, PRODUCTS, RAW, side_by_side
@@ -23,9 +23,9 @@ _SNAPSHOT_TABLES = tuple(entity.snapshot for entity in ENTITIES)
 def bootstrap_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bootstrap a warehouse, fill it, bootstrap it again and describe its columns."""
     data, warehouse = Dataset(spark, data_dir), _catalogued_warehouse(spark)
-    bootstrap(warehouse)
+    create_core_tables(warehouse)
     warehouse.append({table: data.table(table) for table in CORE_TABLES})
-    bootstrap(warehouse)
+    create_core_tables(warehouse)
     return describe(warehouse)
 
 
@@ -121,7 +121,7 @@ def snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five refined tables recreated from the raw history."""
     warehouse = Dataset(spark, data_dir).sandbox(RAW)
-    rebuild.rebuild(warehouse)
+    rebuild.rebuild_tables(warehouse)
     return warehouse.read_together(_REFINED_TABLES)
 
 

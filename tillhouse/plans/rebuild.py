@@ -10,7 +10,7 @@ from tillhouse.storage.warehouse import Warehouse, Written
 SORTED_ORDERS = Table("refined", "commandes_sorted", {"row_no": "bigint", **ORDERS.refined.types})
 
 
-def rebuild(warehouse: Warehouse) -> dict[Table, Written]:
+def rebuild_tables(warehouse: Warehouse) -> dict[Table, Written]:
     """Replace the five refined tables with every distinct version of their rows. No key is enforced."""
     with warehouse.writing():
         raw = warehouse.read(RAW)

@@ -98,8 +98,8 @@ def load_exports(warehouse: Warehouse, exports: DataFrame, summaries: Sequence[S
     """
     exports = conform(exports, EXPORT_TYPES)
     with warehouse.writing(), working_copy(audit_snapshots(exports, EXPORTED_AT)) as audit:
-        if n_rejected := audit.where(F.col("outcome") != "loaded").count():
-            logger.warning("rejected %d exports; %s has the reasons", n_rejected, EXPORT_LOG)
+        for rejected in audit.where(F.col("outcome") != "loaded").toLocalIterator():
+            logger.warning("rejected the export of %s: %s", rejected[EXPORTED_AT], rejected["reason"])
         log = warehouse.read(EXPORT_LOG)
         warehouse.append({EXPORT_LOG: audit.subtract(log)})
         offered, held = (_accepted(entries).agg(F.max(EXPORTED_AT)).first()[0] for entries in (audit, log))

@@ -109,5 +109,7 @@ def update_known_order_filter(warehouse: Warehouse) -> None:
 
 def screen_orders(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """Test incoming orders against the stored filter. One that is not ``maybe_known`` was absent when it was built."""
+    if not warehouse.version(KNOWN_ORDER_FILTER):
+        raise LookupError(f"{KNOWN_ORDER_FILTER} has not been built yet")
     incoming = batches.where(present("commande_id")).groupBy("commande_id").agg(F.count("*").alias("n_rows"))
     return bloom.probe_filter(incoming, "commande_id", warehouse.read(KNOWN_ORDER_FILTER), "maybe_known")

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import cached_property
 from http import HTTPStatus
 from http.client import HTTPException
 from urllib import request
@@ -38,13 +39,17 @@ class HttpsClient:
             raise RuntimeError(f"set {API_KEY_VARIABLE} to the feed's API key")
         return cls(os.environ[API_KEY_VARIABLE], timeout)
 
+    @cached_property
+    def _tls(self) -> ssl.SSLContext:
+        return ssl.create_default_context()
+
     def __call__(self, url: str) -> tuple[int, str | None]:
         if urlsplit(url).scheme != "https":
             raise ConnectionError(f"not an https address: {url}")
         call = request.Request(url)
         call.add_unredirected_header("X-API-Key", self.api_key)
         try:
-            with request.urlopen(call, timeout=self.timeout, context=ssl.create_default_context()) as answer:
+            with request.urlopen(call, timeout=self.timeout, context=self._tls) as answer:
                 if urlsplit(answer.url).scheme != "https":
                     raise ConnectionError(f"{url} redirects to an address without TLS")
                 return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace")

@@ -31,6 +31,11 @@ def live_summary(summary: Summary) -> LiveTable:
     return LiveTable(replace(summary.table, layer="report", name=f"live_{summary.table.name}"), (summary.key,))
 
 
+def counted_orders(report: LiveTable) -> Table:
+    """Where a live report keeps the orders it has counted, each with the batch that brought it."""
+    return Table("report", f"{report.table.name}_orders", {"commande_id": "bigint", RECEIVED_AT: TIME})
+
+
 def stream_summary(warehouse: Warehouse, batches: DataFrame, summary: Summary, every: str | None = None) -> None:
     """Keep the customer or the product summary current."""
     report = live_summary(summary)
@@ -69,6 +74,6 @@ def stream_sales_per_day(warehouse: Warehouse, batches: DataFrame, every: str |
 
 def _uncounted_rows(warehouse: Warehouse, report: LiveTable, batch: DataFrame, tag: str) -> DataFrame:
     """Enter the micro-batch's new orders as counted, and return their rows. A retry gets the same rows."""
-    counted = Table("report", f"{report.table.name}_orders", {"commande_id": "bigint", RECEIVED_AT: TIME})
+    counted = counted_orders(report)
     new_orders = warehouse.append({counted: first_deliveries(batch, warehouse.read(counted))}, tag)[counted]
     return rows_of_deliveries(batch, new_orders.rows)
