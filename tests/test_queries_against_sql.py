@@ -44,6 +44,7 @@ STATEMENTS = {
     "orphan_references": quality.ORPHANS,
     "strict_load_preflight": quality.STRICT_OUTCOMES,
     "feed_column_profile": quality.COLUMN_PROFILES,
+    "feed_layout_changes": quality.LAYOUT_CHANGES,
     "late_arrivals": quality.ARRIVAL_LAGS,
     "skipped_changes": quality.SKIPPED_RESENDS,
     "stale_customers": quality.STALE_CUSTOMER_VALUES,

@@ -24,7 +24,7 @@ def records(document: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(document, F.lit("")), F.lit(_NEXT_RECORD), 1)
 
 
-def first_record(document: Column) -> Column:
+def first_record(document: Column | str) -> Column:
     """The text of the header alone; null if the document has no record."""
     return F.nullif(F.regexp_extract(document, _NEXT_RECORD, 1), F.lit(""))
 

@@ -37,7 +37,7 @@ def recommend_products(lines: DataFrame, orders: DataFrame, cutoff: date, top: i
     training, held_out = purchases.where(is_earlier), purchases.where(~is_earlier)
 
     owned = materialize(training.groupBy("client_id", "produit_id").agg(F.count("*").alias("n_orders")))
-    lists = _ranked_lists(training, owned)
+    lists = materialize(_ranked_lists(training, owned))
     draws = materialize(_draws(owned, lists, top))
     recommended = materialize(_best_unowned(draws, lists, owned, top))
     popular = _best_unowned(draws.where(F.col("source").isNull()), lists, owned, top)
@@ -78,7 +78,8 @@ def _best_unowned(draws: DataFrame, lists: DataFrame, owned: DataFrame, top: int
     # Rows are listed span by span, as a guest account may own most of the catalogue.
     spans = draws.withColumn("span", F.explode(F.sequence("first_row", "last_row", F.lit(_ROWS_PER_SPAN))))
     rows = F.explode(F.sequence("span", F.least("last_row", F.col("span") + (_ROWS_PER_SPAN - 1))))
-    offers = skew_join(spans.select("client_id", "weight", rows.alias("row_no")), lists, ["row_no"])
+    # Every row matches. The join is a left one because Spark underestimates exploded rows and would broadcast them.
+    offers = skew_join(spans.select("client_id", "weight", rows.alias("row_no")), lists, ["row_no"], "left")
     scored = offers.groupBy("client_id", "produit_id").agg(F.max(F.col("weight") * F.col("strength")).alias("score"))
     unowned = scored.join(owned, ["client_id", "produit_id"], "left_anti")
     # Spark applies the limit in each task before the shuffle, so a customer's window stays small.

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions import csv_text
 from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat
-from tillhouse.functions.values import present
+from tillhouse.functions.values import present, request_failed
+from tillhouse.operators.timeline import Timelines
 from tillhouse.schema import FEED_COLUMNS, INGESTED_AT
 
 LATE_AFTER_DAYS = 7
@@ -32,6 +34,28 @@ def profile_columns(records: DataFrame, field_format: FieldFormat = STANDARD_FOR
     return names.join(profiles, "column_name", "left").fillna(0, ["n_null", "n_tokens", "n_values", "n_distinct"])
 
 
+def layout_changes(responses: DataFrame) -> DataFrame:
+    """Each delivery whose header differs from that of its endpoint's previous one, and in which names.
+
+    A load accepts any header that still has the feed's columns, so this is where a sender's new
+    release shows first. Where no name was added or removed, their order or number changed.
+    """
+    headers = responses.where(~request_failed()).select(
+        "url",
+        F.struct("fetched_at", "response_id").alias("delivery"),
+        csv_text.header_names(csv_text.first_record("body")).alias("names"),
+    )
+    names, previous = F.col("names"), F.col("neighbour")
+    timelines = Timelines.measured(headers, "url", "delivery")
+    changes = timelines.with_neighbour(headers.where(F.size(names) > 0), names, -1).where(names != previous)
+    return changes.select(
+        "url",
+        "delivery.*",
+        F.array_join(F.sort_array(F.array_except(names, previous)), ",").alias("added_names"),
+        F.array_join(F.sort_array(F.array_except(previous, names)), ",").alias("removed_names"),
+    )
+
+
 def arrival_lags(raw: DataFrame) -> DataFrame:
     """Per ingestion day, how many days after their order date the day's new orders reached the warehouse.
 

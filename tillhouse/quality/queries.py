@@ -28,6 +28,11 @@ def feed_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.profile_columns(Dataset(spark, data_dir).text_records())
 
 
+def feed_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each endpoint changed its header, and how."""
+    return feed.layout_changes(Dataset(spark, data_dir).responses())
+
+
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late orders reach the warehouse, per ingestion day."""
     return feed.arrival_lags(Dataset(spark, data_dir).table(RAW))

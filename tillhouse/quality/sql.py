@@ -2,7 +2,7 @@
 
 from tillhouse.plans.sql import columns, for_each
 from tillhouse.schema import CUSTOMERS, ENTITIES, FEED_COLUMNS, KEYED_ENTITIES, LINES
-from tillhouse.sources.sql import TOKENS
+from tillhouse.sources.sql import PARSED_DELIVERIES, TOKENS
 
 OFFENDING_KEYS = for_each(
     KEYED_ENTITIES,
@@ -47,6 +47,18 @@ COLUMN_PROFILES = " UNION ALL ".join(
     for name in FEED_COLUMNS
 )
 
+LAYOUT_CHANGES = f"""
+WITH {PARSED_DELIVERIES},
+layouts AS (
+    SELECT *, lag(written) OVER (PARTITION BY url ORDER BY fetched_at, response_id) AS previous
+    FROM (SELECT response_id, list(written ORDER BY field_no) AS written FROM header GROUP BY ALL)
+        JOIN feed_responses USING (response_id))
+SELECT url, fetched_at, response_id,
+    array_to_string(list_sort(list_distinct([name FOR name IN written IF name NOT IN previous])), ',') AS added_names,
+    array_to_string(list_sort(list_distinct([name FOR name IN previous IF name NOT IN written])), ',') AS removed_names
+FROM layouts WHERE written <> previous
+"""
+
 ARRIVAL_LAGS = """
 WITH per_order AS (
     SELECT min(datetime_ingestion)::DATE AS ingestion_day, (ingestion_day - min(date_commande))::INT AS lag

@@ -44,8 +44,9 @@ _TYPED = ", ".join(f"{_value(name)} AS {name}" for name in FEED_COLUMNS)
 _ANY_MALFORMED = "(" + " OR ".join(map(_is_malformed, CONVERTED_COLUMNS)) + ")"
 _FIELDS_BY_NAME = ", ".join(f"max(nullif(value, '')) FILTER (name = '{name}') AS {name}" for name in FEED_COLUMNS)
 
+# Common table expressions: each answer's header, and the records of the readable ones as text.
 # A token is a field with the separator after it. An open quote takes the rest of the body.
-_DELIVERIES = rf"""
+PARSED_DELIVERIES = rf"""
 answered AS (
     SELECT response_id, regexp_replace(coalesce(body, ''), '^\x{{FEFF}}', '') || e'\r\n' AS body
     FROM feed_responses WHERE http_status < 400),
@@ -90,7 +91,7 @@ parsed AS (
     WHERE record_no > 0 GROUP BY ALL)"""
 
 # Common table expressions: each response's outcome so far, and the typed records of the sound ones.
-TYPED_DELIVERIES = f"""{_DELIVERIES},
+TYPED_DELIVERIES = f"""{PARSED_DELIVERIES},
 outcomes AS (
     SELECT response_id, fetched_at, CASE
         WHEN response_id NOT IN (SELECT response_id FROM answered) THEN 'failed'
@@ -116,7 +117,7 @@ FROM tries ANTI JOIN landed USING (url, scheduled_at) GROUP BY url, scheduled_at
 """
 
 HEADER_CHECKS = f"""
-WITH {_DELIVERIES}
+WITH {PARSED_DELIVERIES}
 SELECT response_id,
     (SELECT count(*) FROM header h WHERE h.response_id = b.response_id)::INT AS n_names,
     coalesce(string_agg(name, ',' ORDER BY name_no) FILTER (n = 0), '') AS missing_columns,
@@ -127,7 +128,7 @@ SELECT response_id,
 FROM bindings b GROUP BY response_id
 """
 
-PARSED_RECORDS = f"WITH {_DELIVERIES} SELECT * FROM parsed"
+PARSED_RECORDS = f"WITH {PARSED_DELIVERIES} SELECT * FROM parsed"
 
 BLANKED_RECORDS = f"""
 SELECT row_id, {", ".join(f"{_text(name)} AS {name}" for name in FEED_COLUMNS)},

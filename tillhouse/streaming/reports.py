@@ -14,7 +14,7 @@ from tillhouse.operators.joins import stack
 from tillhouse.plans.incremental import entity_rows, first_deliveries, rows_of_deliveries
 from tillhouse.quality.feed import LATE_AFTER_DAYS
 from tillhouse.reports.summaries import Summary
-from tillhouse.schema import INGESTED_AT, MONEY_TOTAL, ORDERS, RECEIVED_AT, TIME, Table
+from tillhouse.schema import INGESTED_AT, MONEY_TOTAL, ORDERS, RECEIVED_AT, TIME, Entity, Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.live_table import LiveTable
 from tillhouse.streaming.runner import run_stream
@@ -47,7 +47,7 @@ def stream_summary(warehouse: Warehouse, batches: DataFrame, summary: Summary, e
         newcomers = entity_rows(summary.subject, rows).join(stored, summary.key, "left_anti")
         report.upsert(warehouse, stack([summary.compute(newcomers, facts), summary.add(stored, facts)]), tag)
 
-    run_stream(warehouse, report.table.name, batches, update, every)
+    run_stream(warehouse, report.table.name, _columns_of(batches, *summary.sources), update, every)
 
 
 def stream_sales_per_day(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> None:
@@ -67,9 +67,15 @@ def stream_sales_per_day(warehouse: Warehouse, batches: DataFrame, every: str |
         )
         days = stack([gains, LIVE_DAILY_SALES.read(warehouse, touched_by=batch)]).groupBy("date_commande")
         totals = days.agg(*[F.sum(name).alias(name) for name in _DAILY_SUMS], F.max(INGESTED_AT).alias("last_update"))
+        # Only new orders carry a stamp, so a day without one has not changed.
         LIVE_DAILY_SALES.upsert(warehouse, totals.where(present("last_update")), tag)
 
-    run_stream(warehouse, LIVE_DAILY_SALES.table.name, batches, update, every)
+    run_stream(warehouse, LIVE_DAILY_SALES.table.name, _columns_of(batches, ORDERS), update, every)
+
+
+def _columns_of(batches: DataFrame, *entities: Entity) -> DataFrame:
+    """Spark cannot see which columns a micro-batch's handler uses, so they are pruned beforehand."""
+    return batches.select(RECEIVED_AT, *dict.fromkeys(name for entity in entities for name in entity.columns))
 
 
 def _uncounted_rows(warehouse: Warehouse, report: LiveTable, batch: DataFrame, tag: str) -> DataFrame:
