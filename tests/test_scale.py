@@ -7,7 +7,7 @@ from tests.comparison import assert_matches_sql
 from tests.harness import AS_IF_LARGE, final_plan, settings, values
 from tests.made_up import frame, line
 from tillhouse.inventory import QUERIES
-from tillhouse.operators import timeline
+from tillhouse.operators import lookup, timeline
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.keys import first_per_key
 from tillhouse.plans import incremental
@@ -19,6 +19,7 @@ from tillhouse.schema import CUSTOMERS, FEED_TYPES, LINES, ORDERS, PAYMENTS, PRO
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.deliveries import delivered_records, type_deliveries
 from tillhouse.sources.landing import deciding_attempts
+from tillhouse.streaming.sql import TABLES_FROM_BATCHES
 
 
 def synthetic_feed(spark, *hot_columns):
@@ -80,13 +81,19 @@ def test_ranking_windows_are_cut_short_before_the_shuffle(spark, sample_data):
 def test_a_small_batch_is_looked_up_without_shuffling_the_history(spark, large_data):
     history = Dataset(spark, large_data).table(RAW)
     batch = frame(spark, [line(1), line(history.agg(F.min("commande_id")).first()[0])])
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+    with settings(spark, AS_IF_LARGE):
         steps = final_plan(incremental.first_deliveries(batch, history)).splitlines()
     scan = next(number for number, step in enumerate(steps) if "FileScan" in step)
     assert "struct<commande_id:bigint>" in steps[scan]
     assert "BroadcastHashJoin" in next(step for step in reversed(steps[:scan]) if "Join" in step or "Exchange" in step)
 
 
+def test_a_batch_too_large_to_broadcast_gives_the_same_tables(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(QUERIES["stream_incremental_load"](spark, awkward_data), TABLES_FROM_BATCHES, awkward_data)
+
+
 def test_a_later_load_refines_only_the_rows_it_added(spark, warehouse, monkeypatch):
     incremental.load_batches(warehouse, frame(spark, [line(1)]))
     compared, missing_rows = [], incremental.missing_rows
@@ -107,7 +114,8 @@ def test_each_body_is_split_once_and_in_the_jvm(spark, sample_data):
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ == checks.__name__])
-def test_no_check_needs_a_broadcast_or_a_nested_loop(spark, awkward_data, name):
+def test_no_check_needs_a_broadcast_or_a_nested_loop(spark, awkward_data, monkeypatch, name):
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(QUERIES[name](spark, awkward_data))
     assert "Broadcast" not in plan and "CartesianProduct" not in plan

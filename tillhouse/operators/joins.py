@@ -26,25 +26,6 @@ def skew_join(
     return rows.join(lookup.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
 
 
-def narrowed_to(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The stored rows whose key occurs in ``incoming``.
-
-    An anti or left join cannot broadcast its left side, so it would shuffle a whole stored table to
-    look up one small batch. Narrowing first lets Spark broadcast the batch's keys when they are
-    under its size threshold, and the stored table is then only scanned.
-    """
-    return skew_join(stored, incoming.select(key).distinct(), [key], "left_semi")
-
-
-def shared_keys(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """The distinct keys of ``narrowed_to``. If they have to be shuffled, repeats are removed before.
-
-    Ids mostly grow with time, so the lowest incoming one lets the scan skip old row groups.
-    """
-    candidates = stored.select(key).where(F.col(key) >= incoming.agg(F.min(key)).scalar())
-    return candidates.distinct().join(incoming.select(key).distinct(), key, "left_semi")
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import present
-from tillhouse.operators.joins import narrowed_to, shared_keys, skew_join
+from tillhouse.operators.joins import skew_join
 from tillhouse.operators.keys import first_per_key
+from tillhouse.operators.lookup import narrowed_to_ids, shared_ids
 from tillhouse.schema import BATCH_TYPES, ENTITIES, INGESTED_AT, RAW, RECEIVED_AT, Entity, Table, conform
 from tillhouse.storage import bookmarks
 from tillhouse.storage.warehouse import Warehouse, Written
@@ -33,7 +34,7 @@ class StoreReport:
 def first_deliveries(rows: DataFrame, known: DataFrame, delivery: Sequence[str] = (RECEIVED_AT,)) -> DataFrame:
     """For each order that ``known`` lacks, the ``delivery`` columns of the earliest delivery that holds it."""
     firsts = first_per_key(rows.where(present("commande_id")), ["commande_id"], delivery)
-    return firsts.join(shared_keys(known, rows, "commande_id"), "commande_id", "left_anti")
+    return firsts.join(shared_ids(known, rows, "commande_id"), "commande_id", "left_anti")
 
 
 def rows_of_deliveries(rows: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def refine(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> dict[
         recent = bookmarks.unread(warehouse, RAW, entity.refined)
         if recent is None:
             return missing_rows(entity, warehouse.read(RAW), stored)
-        return missing_rows(entity, recent, narrowed_to(stored, recent, entity.key))
+        return missing_rows(entity, recent, narrowed_to_ids(stored, recent, entity.key))
 
     with warehouse.writing():
         written = warehouse.append({entity.refined: gain(entity) for entity in entities})

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import any_of, newest_first, present
-from tillhouse.operators.joins import narrowed_to, skew_join, stack
+from tillhouse.operators.joins import skew_join, stack
 from tillhouse.operators.keys import first_per_key
+from tillhouse.operators.lookup import narrowed_to_ids
 from tillhouse.plans.incremental import first_deliveries
 from tillhouse.schema import BATCH_TYPES, INGESTED_AT, ORDERS, PRODUCTS, RAW, RECEIVED_AT, Entity, Table, conform
 from tillhouse.storage.scratch import materialize
@@ -65,7 +66,7 @@ def store_unseen_rows(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     """
     feed = conform(batches, BATCH_TYPES).where(present("commande_id"))
     with warehouse.writing():
-        known = materialize(narrowed_to(warehouse.read(RAW), feed, "commande_id").select(ROW_IDENTITY).distinct())
+        known = materialize(narrowed_to_ids(warehouse.read(RAW), feed, "commande_id").select(ROW_IDENTITY).distinct())
         firsts = feed.groupBy(ROW_IDENTITY).agg(F.min(RECEIVED_AT).alias(RECEIVED_AT))
         unseen = skew_join(firsts, known, ROW_IDENTITY, "left_anti", nulls_match=True)
         rows = skew_join(feed, unseen, unseen.columns, "left_semi", nulls_match=True)
@@ -79,7 +80,7 @@ def store_unseen_rows(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
 
 def _beside_stored(warehouse: Warehouse, entity: Entity, incoming: DataFrame, feed: DataFrame) -> DataFrame:
     """Add the struct ``stored``: the row that the key has now, or null."""
-    stored = narrowed_to(warehouse.read(entity.refined), feed, entity.key)
+    stored = narrowed_to_ids(warehouse.read(entity.refined), feed, entity.key)
     # A rebuilt table may hold several versions of a key; the merge leaves one.
     current = first_per_key(stored, [entity.key], entity.attributes)
     return incoming.join(current.select(entity.key, F.struct(*entity.attributes).alias("stored")), entity.key, "left")

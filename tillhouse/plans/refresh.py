@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import narrowed_to, stack
+from tillhouse.operators.joins import stack
+from tillhouse.operators.lookup import narrowed_to_ids
 from tillhouse.plans.incremental import refine, store_batches
 from tillhouse.plans.merges import merge_changes
 from tillhouse.reports.summaries import SUMMARIES, Summary, publish_from_refined
@@ -38,7 +39,7 @@ def _gains(warehouse: Warehouse, summary: Summary) -> list[DataFrame] | None:
 def _merge_gains(warehouse: Warehouse, summary: Summary) -> DataFrame:
     new_subjects, new_facts = _gains(warehouse, summary)
     # Facts may have been stored long before their subject, and count from the moment it appears.
-    their_facts = narrowed_to(warehouse.read(summary.facts.refined), new_subjects, summary.key)
+    their_facts = narrowed_to_ids(warehouse.read(summary.facts.refined), new_subjects, summary.key)
     inserted = summary.compute(new_subjects, their_facts).withColumn("action", F.lit("inserted"))
     updated = summary.add(warehouse.read(summary.table), new_facts).withColumn("action", F.lit("updated"))
     refreshed = merge_changes(warehouse, summary.table, summary.key, stack([inserted, updated]))

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import newest_first, present
-from tillhouse.operators.joins import narrowed_to, skew_join, stack
+from tillhouse.operators.joins import skew_join, stack
 from tillhouse.operators.keys import first_per_key
+from tillhouse.operators.lookup import narrowed_to_ids
 from tillhouse.plans.incremental import first_deliveries, rows_of_deliveries
 from tillhouse.schema import CUSTOMERS, ENTITIES, INGESTED_AT, ORDERS, RAW, RECEIVED_AT, Entity, Table
 from tillhouse.storage.scratch import materialize
@@ -19,7 +20,7 @@ _FACTS = ["header", "produit_id", "paiement_id"]
 def skipped_resends(batches: DataFrame, raw: DataFrame) -> DataFrame:
     """For each order and batch that the load skips, whether it brought changed values, products or payments."""
     feed = batches.where(present("commande_id"))
-    stored = materialize(narrowed_to(raw, feed, "commande_id").select(*ORDERS.columns, "produit_id", "paiement_id"))
+    stored = materialize(narrowed_to_ids(raw, feed, "commande_id").select(*ORDERS.columns, "produit_id", "paiement_id"))
     firsts = first_deliveries(feed, stored)
     skipped = skew_join(feed, firsts, _RESEND, "left_anti")
     kept = stack([stored, rows_of_deliveries(feed, firsts)])

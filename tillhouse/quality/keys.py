@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import present
-from tillhouse.operators.joins import shared_keys, skew_join, stack
+from tillhouse.operators.joins import skew_join, stack
 from tillhouse.operators.keys import breaks_key, versions_per_key
+from tillhouse.operators.lookup import shared_ids
 from tillhouse.schema import (
     CUSTOMERS,
     ENTITIES,
@@ -83,7 +84,7 @@ def require_strict_keys(batches: DataFrame, read: Callable[[Table], DataFrame])
 def _strict_outcome(batches: DataFrame, table_name: str, stored: DataFrame, key: str, unique: bool) -> DataFrame:
     # Spark's own NOT IN broadcasts the stored keys whatever their number, so it is spelled out here.
     holds_null = stored.agg(F.bool_or(F.col(key).isNull())).scalar()
-    known = shared_keys(stored, batches, key).withColumn("known", F.lit(True))
+    known = shared_ids(stored, batches, key).withColumn("known", F.lit(True))
     offered = skew_join(batches.groupBy(RECEIVED_AT, key).count(), known, [key], "left")
     is_new = present(key) & F.col("known").isNull()
     judged = offered.withColumn("passes", holds_null.isNull() | (is_new & ~holds_null))

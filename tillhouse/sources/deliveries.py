@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import csv_text
 from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat, malformed_columns
 from tillhouse.functions.values import request_failed
-from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.lookup import narrowed_to
 from tillhouse.operators.parallelism import over_all_cores
 from tillhouse.schema import FEED_COLUMNS, RECEIVED_AT, RESPONSE_TYPES, Table, conform
 from tillhouse.storage.scratch import cached

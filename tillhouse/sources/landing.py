@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import request_failed
-from tillhouse.operators.joins import narrowed_to, skew_join, stack
+from tillhouse.operators.joins import skew_join, stack
+from tillhouse.operators.lookup import narrowed_to
 from tillhouse.schema import RESPONSE_TYPES, TIME, Table, conform
 from tillhouse.storage.warehouse import Warehouse, Written
 

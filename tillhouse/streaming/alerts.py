@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import label, present, time_literal
-from tillhouse.operators.joins import narrowed_to, stack
+from tillhouse.operators.joins import stack
+from tillhouse.operators.lookup import narrowed_to
 from tillhouse.schema import RECEIVED_AT, TIME, Table
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.live_table import LiveTable

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import narrowed_to
+from tillhouse.operators.lookup import narrowed_to
 from tillhouse.schema import Table
 from tillhouse.storage.warehouse import Warehouse
 
