@@ -34,6 +34,10 @@ def test_the_reach_of_a_large_product_does_not_depend_on_repeats_or_partitions(s
     assert once[0][2:] == twice[0][2:]
 
 
+def test_a_product_seen_only_without_ids_has_no_reach(spark):
+    assert values(estimates.product_reach(frame(spark, [line(None, client_id=None)]))) == [(10, 1, 0, 0)]
+
+
 def test_active_customers(spark, data_dir):
     exact = duck(data_dir).sql(
         """SELECT date_commande, count(*), count(DISTINCT client_id),

@@ -28,9 +28,11 @@ from tillhouse.schema import (
 )
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.deliveries import REJECTED_DELIVERIES
+from tillhouse.sources.queries import MONTH_FIRST_FORMAT
 
 # A two-line order, a returning customer, and a line that was sent twice.
 FEED = [line(100), line(100, produit_id=11), line(101), line(102, client_id=2), line(102, client_id=2)]
+MONTH_FIRST_DELIVERY = response(1, csv_body(line(7, date_commande="3/27/2025")))
 
 
 def sizes(warehouse, tables=CORE_TABLES):
@@ -97,6 +99,20 @@ def test_the_ledger_stays_true_through_a_stop(spark, warehouse, publications):
     assert sizes(warehouse) == [5, 2, 3, 5, 2, 3]
 
 
+def test_a_quarantined_delivery_can_be_loaded_with_a_better_format(spark, warehouse):
+    load_deliveries(warehouse, frame(spark, [MONTH_FIRST_DELIVERY], RESPONSE_TYPES))
+    load_deliveries(warehouse, warehouse.read(REJECTED_DELIVERIES), MONTH_FIRST_FORMAT)
+    assert values(warehouse.read(RAW), "date_commande") == [date(2025, 3, 27)]
+    assert values(warehouse.read(DELIVERY_LEDGER), "outcome", "added_rows") == [("loaded", 1), ("malformed", None)]
+
+
+def test_the_current_snapshot_survives_being_read_again_with_the_wrong_format(spark, warehouse):
+    delivered = frame(spark, [MONTH_FIRST_DELIVERY], RESPONSE_TYPES)
+    snapshot.load_snapshot_deliveries(warehouse, delivered, MONTH_FIRST_FORMAT)
+    snapshot.load_snapshot_deliveries(warehouse, delivered)
+    assert values(warehouse.read(ORDERS.snapshot), "commande_id") == [7]
+
+
 def test_only_a_newer_sound_export_replaces_the_snapshot(spark, warehouse):
     def orders_after(*rows):
         snapshot.load_exports(warehouse, frame(spark, rows, EXPORT_TYPES), summaries=())

@@ -36,20 +36,18 @@ def load_deliveries(
     """Load responses in the order they were fetched, and return what each table gained.
 
     A delivery that failed, is unreadable or holds a malformed field is quarantined whole, with the
-    reason. The ledger is published just before the raw rows: after a stop between the two, a rerun
-    still appends the rows, whereas the other way round it would count them as skipped.
+    reason. If it is loaded later with a better format, the ledger gains a second entry for it.
+
+    The ledger is published just before the raw rows. After a stop between the two, a rerun still
+    appends the rows; in the opposite order it would enter them as skipped.
     """
     with warehouse.writing(), working_copy(type_deliveries(responses, field_format)) as deliveries:
         records = delivered_records(deliveries)
         with working_copy(first_deliveries(records, warehouse.read(RAW), (RECEIVED_AT, "response_id"))) as new_orders:
             added = rows_of_deliveries(records, new_orders)
-            written = warehouse.append(
-                {
-                    REJECTED_DELIVERIES: new_rejections(warehouse, deliveries),
-                    DELIVERY_LEDGER: unrecorded(warehouse, DELIVERY_LEDGER, _ledger_entries(deliveries, added)),
-                    RAW: added,
-                }
-            )
+            entries = unrecorded(warehouse, DELIVERY_LEDGER, _ledger_entries(deliveries, added), "outcome")
+            rejected = new_rejections(warehouse, deliveries)
+            written = warehouse.append({REJECTED_DELIVERIES: rejected, DELIVERY_LEDGER: entries, RAW: added})
         return {**written, **refine(warehouse)}
 
 

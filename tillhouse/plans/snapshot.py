@@ -7,7 +7,7 @@ newest sound snapshot is written.
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat
@@ -54,6 +54,7 @@ _ROW_COUNTS = {
 }
 _SUMS = {"montant_total": "totale_ventes", "sous_total": "totale_revenue"}
 CONTROL_TOTALS = {**dict.fromkeys(_ROW_COUNTS.values(), "bigint"), **dict.fromkeys(_SUMS.values(), MONEY_TOTAL)}
+_DELIVERY_ORDER = ("fetched_at", "response_id")
 _VERDICT = {"outcome": "string", "reason": "string", **CONTROL_TOTALS}
 
 EXPORT_LOG = Table("raw", "export_log", {EXPORTED_AT: TIME, **_VERDICT})
@@ -66,20 +67,14 @@ def audit_snapshots(rows: DataFrame, snapshot: str) -> DataFrame:
 
     A sound snapshot gets the control totals of its five tables.
     """
-
-    def per_key(entity: Entity) -> DataFrame:
-        amounts = [F.sum(amount).alias(total) for amount, total in _SUMS.items() if amount in entity.columns]
-        versions = rows.select(snapshot, *entity.columns).distinct()
-        if not entity.unique:
-            return versions.groupBy(snapshot).agg(F.count("*").alias(_ROW_COUNTS[entity]), *amounts)
-        keys = versions.groupBy(snapshot, entity.key).agg(F.count("*").alias("n_versions"), *amounts)
-        fault = F.when(F.col(entity.key).isNull(), f"null {entity.key}").otherwise(f"repeated {entity.key}")
-        judged = keys.withColumn("fault", F.when(breaks_key(entity.key), fault))
-        return judged.withColumnRenamed("n_versions", _ROW_COUNTS[entity]).drop(entity.key)
-
-    audited = stack(map(per_key, ENTITIES)).groupBy(snapshot).agg(
-        F.array_join(F.sort_array(F.collect_set("fault")), ", ").alias("faults"),
-        *[F.sum(total).cast(kind).alias(total) for total, kind in CONTROL_TOTALS.items()],
+    audited = (
+        stack(_entity_findings(entity, rows, snapshot) for entity in ENTITIES)
+        .groupBy(snapshot)
+        .agg(
+            # There are at most two kinds of fault per key.
+            F.array_join(F.sort_array(F.collect_set("fault")), ", ").alias("faults"),
+            *[F.sum(total).cast(kind).alias(total) for total, kind in CONTROL_TOTALS.items()],
+        )
     )
     sound = F.col("faults") == ""
     return audited.select(
@@ -102,9 +97,8 @@ def load_exports(warehouse: Warehouse, exports: DataFrame, summaries: Sequence[S
             logger.warning("rejected the export of %s: %s", rejected[EXPORTED_AT], rejected["reason"])
         log = warehouse.read(EXPORT_LOG)
         warehouse.append({EXPORT_LOG: audit.subtract(log)})
-        offered, held = (_accepted(entries).agg(F.max(EXPORTED_AT)).first()[0] for entries in (audit, log))
-        if offered and offered >= (held or offered):
-            warehouse.replace(_entity_tables(exports.where(F.col(EXPORTED_AT) == time_literal(offered))))
+        if newest := _newest_unless_outdated(audit, log, EXPORTED_AT):
+            warehouse.replace(_entity_tables(exports.where(F.col(EXPORTED_AT) == time_literal(newest[EXPORTED_AT]))))
         warehouse.create(*(entity.snapshot for entity in ENTITIES))
         publish_from_snapshot(warehouse, summaries)
 
@@ -116,11 +110,16 @@ def load_snapshot_deliveries(
 
     A header without records is a sound, empty snapshot.
     """
-    with warehouse.writing(), working_copy(type_deliveries(responses, field_format)) as deliveries:
-        entries = unrecorded(warehouse, SNAPSHOT_LOG, _audit_deliveries(deliveries))
+    with (
+        warehouse.writing(),
+        working_copy(type_deliveries(responses, field_format)) as deliveries,
+        working_copy(_audit_deliveries(deliveries)) as audit,
+    ):
+        log = warehouse.read(SNAPSHOT_LOG)
+        entries = unrecorded(warehouse, SNAPSHOT_LOG, audit, "outcome")
         warehouse.append({SNAPSHOT_LOG: entries, REJECTED_DELIVERIES: new_rejections(warehouse, deliveries)})
-        current = deliveries.where(F.col("response_id") == _current_response(warehouse))
-        if not current.isEmpty():
+        if newest := _newest_unless_outdated(audit, log, *_DELIVERY_ORDER):
+            current = deliveries.where(F.col("response_id") == newest["response_id"])
             warehouse.replace(_entity_tables(delivered_records(current)))
         warehouse.create(*(entity.snapshot for entity in ENTITIES))
         publish_from_snapshot(warehouse, SUMMARIES)
@@ -128,8 +127,10 @@ def load_snapshot_deliveries(
 
 def snapshot_runs(warehouse: Warehouse) -> DataFrame:
     """The log of snapshot deliveries, with ``is_current`` for the one that the tables hold."""
-    is_current = F.col("response_id").eqNullSafe(_current_response(warehouse))
-    return warehouse.read(SNAPSHOT_LOG).withColumn("is_current", is_current)
+    log = warehouse.read(SNAPSHOT_LOG)
+    newest = _newest_sound(log, *_DELIVERY_ORDER)
+    is_newest = F.col("response_id") == newest["response_id"] if newest else F.lit(False)
+    return log.withColumn("is_current", is_newest & (F.col("outcome") == "loaded"))
 
 
 def load_newest_export_leniently(warehouse: Warehouse, exports: DataFrame) -> None:
@@ -151,17 +152,30 @@ def load_newest_export_leniently(warehouse: Warehouse, exports: DataFrame) -> No
     warehouse.replace({QUARANTINED_ROWS: side_by_side(offending), **contents})
 
 
+def _entity_findings(entity: Entity, rows: DataFrame, snapshot: str) -> DataFrame:
+    """What an entity adds to each snapshot's control totals, with a ``fault`` for each broken key."""
+    amounts = [F.sum(amount).alias(total) for amount, total in _SUMS.items() if amount in entity.columns]
+    versions = rows.select(snapshot, *entity.columns).distinct()
+    if not entity.unique:
+        return versions.groupBy(snapshot).agg(F.count("*").alias(_ROW_COUNTS[entity]), *amounts)
+    keys = versions.groupBy(snapshot, entity.key).agg(F.count("*").alias("n_versions"), *amounts)
+    fault = F.when(F.col(entity.key).isNull(), f"null {entity.key}").otherwise(f"repeated {entity.key}")
+    judged = keys.withColumn("fault", F.when(breaks_key(entity.key), fault))
+    return judged.withColumnRenamed("n_versions", _ROW_COUNTS[entity]).drop(entity.key)
+
+
 def _entity_tables(snapshot: DataFrame) -> dict[Table, DataFrame]:
     return {entity.snapshot: snapshot.select(*entity.columns).distinct() for entity in ENTITIES}
 
 
-def _accepted(log: DataFrame) -> DataFrame:
-    return log.where(F.col("outcome") == "loaded")
+def _newest_sound(verdicts: DataFrame, *order: str) -> Row | None:
+    return verdicts.where(F.col("outcome") == "loaded").agg(F.max(F.struct(*order))).first()[0]
 
 
-def _current_response(warehouse: Warehouse) -> int | None:
-    newest = F.max(F.struct("fetched_at", "response_id"))["response_id"]
-    return _accepted(warehouse.read(SNAPSHOT_LOG)).agg(newest).first()[0]
+def _newest_unless_outdated(audit: DataFrame, log: DataFrame, *order: str) -> Row | None:
+    """The newest sound snapshot on offer. The one already logged is written again, in case that load stopped."""
+    offered, held = _newest_sound(audit, *order), _newest_sound(log, *order)
+    return None if offered and held and offered < held else offered
 
 
 def _audit_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -97,9 +97,10 @@ def delivered_records(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def unrecorded(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataFrame:
-    """Of rows with distinct response ids, those that ``table`` does not hold yet."""
-    return rows.join(narrowed_to(warehouse.read(table), rows, "response_id"), "response_id", "left_anti")
+def unrecorded(warehouse: Warehouse, table: Table, rows: DataFrame, *also_equal: str) -> DataFrame:
+    """The rows for which ``table`` has none with the same response id and ``also_equal`` columns."""
+    recorded = narrowed_to(warehouse.read(table), rows, "response_id")
+    return rows.join(recorded, ["response_id", *also_equal], "left_anti")
 
 
 def new_rejections(warehouse: Warehouse, deliveries: DataFrame) -> DataFrame:
