@@ -80,14 +80,15 @@ IDENTITY_GROUPS = """
 WITH RECURSIVE used AS (
     SELECT DISTINCT client_id, nullif(lower(trim(email, ' ')), '') AS email
     FROM raw_ecom_db WHERE client_id IS NOT NULL),
-neighbours AS (SELECT DISTINCT a.email, b.email AS other FROM used a JOIN used b USING (client_id)),
+links AS (
+    SELECT client_id, min(client_id) OVER (PARTITION BY email) AS other FROM used WHERE email IS NOT NULL
+    QUALIFY other < client_id),
+both_ways AS (FROM links UNION SELECT other, client_id FROM links),
 reach AS (
-    SELECT email, other FROM neighbours
-    UNION SELECT reach.email, n.other FROM reach JOIN neighbours n ON n.email = reach.other),
-smallest AS (SELECT reach.email, min(client_id) AS first_id FROM reach JOIN used ON used.email = other GROUP BY ALL)
+    SELECT client_id AS origin, client_id FROM used ANTI JOIN links USING (client_id)
+    UNION SELECT origin, other FROM reach JOIN both_ways USING (client_id))
 SELECT *, count(*) OVER (PARTITION BY group_id) AS group_size
-FROM (SELECT client_id, coalesce(min(first_id), client_id) AS group_id
-    FROM used LEFT JOIN smallest USING (email) GROUP BY client_id)
+FROM (SELECT client_id, min(origin) AS group_id FROM reach GROUP BY client_id)
 """
 
 BEST_SELLERS_PER_COUNTRY = """
