@@ -21,6 +21,8 @@ from tillhouse.sources.deliveries import delivered_records, type_deliveries
 from tillhouse.sources.landing import deciding_attempts
 from tillhouse.streaming.sql import TABLES_FROM_BATCHES
 
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "1"}
+
 
 def synthetic_feed(spark, *hot_columns):
     """Every id is the row's number, except that a third of the rows share one value in ``hot_columns``."""
@@ -81,7 +83,7 @@ def test_ranking_windows_are_cut_short_before_the_shuffle(spark, sample_data):
 def test_a_small_batch_is_looked_up_without_shuffling_the_history(spark, large_data):
     history = Dataset(spark, large_data).table(RAW)
     batch = frame(spark, [line(1), line(history.agg(F.min("commande_id")).first()[0])])
-    with settings(spark, AS_IF_LARGE):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
         steps = final_plan(incremental.first_deliveries(batch, history)).splitlines()
     scan = next(number for number, step in enumerate(steps) if "FileScan" in step)
     assert "struct<commande_id:bigint>" in steps[scan]
@@ -90,7 +92,7 @@ def test_a_small_batch_is_looked_up_without_shuffling_the_history(spark, large_d
 
 def test_a_batch_too_large_to_broadcast_gives_the_same_tables(spark, awkward_data, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, NO_AUTOMATIC_BROADCAST):
         assert_matches_sql(QUERIES["stream_incremental_load"](spark, awkward_data), TABLES_FROM_BATCHES, awkward_data)
 
 
@@ -114,8 +116,7 @@ def test_each_body_is_split_once_and_in_the_jvm(spark, sample_data):
 
 
 @pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if query.__module__ == checks.__name__])
-def test_no_check_needs_a_broadcast_or_a_nested_loop(spark, awkward_data, monkeypatch, name):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_IDS", 0)
+def test_no_check_needs_a_broadcast_or_a_nested_loop(spark, awkward_data, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = final_plan(QUERIES[name](spark, awkward_data))
     assert "Broadcast" not in plan and "CartesianProduct" not in plan

@@ -21,14 +21,15 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 def narrowed_to_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Like ``narrowed_to``, for the largest tables, where it pays to measure the batch's numeric ids first.
 
-    They are broadcast if few enough, and else shuffled. Ids mostly grow with time, so either way
-    the lowest one lets the scan skip old row groups.
+    They are broadcast if they are few enough and the session allows broadcasts, and else shuffled.
+    Ids mostly grow with time, so either way the lowest one lets the scan skip old row groups.
     """
     n_ids, lowest = batch.agg(F.count(key), F.min(key)).first()
     recent = stored.where(F.col(key) >= F.lit(lowest))
-    if n_ids > MAX_BROADCAST_IDS:
+    broadcasts_off = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    if n_ids > MAX_BROADCAST_IDS or broadcasts_off:
         return narrowed_to(recent, batch, key)
-    return recent.join(F.broadcast(batch.select(key)), key, "left_semi")
+    return recent.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
 
 
 def shared_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:

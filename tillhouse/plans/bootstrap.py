@@ -1,4 +1,4 @@
-"""Creating the warehouse, and describing what it holds."""
+"""Creating the warehouse, and the two jobs that go through its declaration in the SQL catalog."""
 
 from collections.abc import Iterable
 
