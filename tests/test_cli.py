@@ -9,6 +9,8 @@ from tests.made_up import START, arrow_table, at, csv_body, line, response
 from tillhouse import cli
 from tillhouse.quality.keys import KeyViolation
 from tillhouse.schema import BATCH_TYPES, EXPORT_TYPES, RESPONSE_TYPES, TEXT_TYPES
+from tillhouse.sources.fetch import FeedUnavailable
+from tillhouse.sources.http_client import API_KEY_VARIABLE
 
 
 class Shell:
@@ -102,6 +104,21 @@ def test_a_date_is_refused_by_a_query_that_has_none(shell):
         shell.output_of("query", "daily_sales", "--data", shell.warehouse, "--date", "2025-03-11")
 
 
+def test_the_health_monitor_sees_what_fetching_landed_and_what_failed(shell, monkeypatch):
+    # The key is made up for the test. The address lacks TLS, so it is refused without a request.
+    monkeypatch.setenv(API_KEY_VARIABLE, "made-up-key")
+    endpoints = shell.folder / "shops.txt"
+    endpoints.write_text("# one shop\nhttp://shop.example/2\n")
+    shell.run("land", shell.feed([response(0)], RESPONSE_TYPES))
+    with pytest.raises(FeedUnavailable):
+        shell.run("fetch", "--endpoints", str(endpoints))
+    shell.run("monitor", "health", "--once")
+    assert shell.select("DISTINCT url, n_responses, n_failed", "report.feed_health") == [
+        ("http://shop.example/2", 2, 2),
+        ("https://shop.example/1", 1, 0),
+    ]
+
+
 def test_live_tables_can_be_read_with_sql(shell):
     shell.run("stream", "product-performance", "--once", shell.feed([line(1), line(1), line(2)]))
     shell.run("monitor", "gaps", "--once", shell.feed([response(0), response(3)], RESPONSE_TYPES))

@@ -15,4 +15,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     spark = spark or open_session(f"tillhouse {options.command}", options.settings)
-    options.run(Warehouse(spark, options.warehouse, options.catalog_prefix), options)
+    options.run(Warehouse(spark, options.warehouse, options.catalog_prefix, options.wait), options)

@@ -7,6 +7,7 @@ from datetime import date
 
 from tillhouse.cli import commands
 from tillhouse.inventory import QUERIES
+from tillhouse.storage.warehouse import DEFAULT_PATIENCE
 from tillhouse.streaming.runner import EVERY_MINUTE
 
 _Option = Callable[[ArgumentParser], object]
@@ -17,7 +18,7 @@ _LARGE_FILES = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}
 
 def parse_arguments(argv: Sequence[str] | None) -> Namespace:
     parser = ArgumentParser(prog="tillhouse", description="A retail sales warehouse on PySpark.")
-    parser.set_defaults(settings=None, catalog_prefix=None)
+    parser.set_defaults(settings=None, catalog_prefix=None, wait=DEFAULT_PATIENCE)
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for run, options in _options_by_command().items():
         command = subparsers.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__)
@@ -53,7 +54,7 @@ def _options_by_command() -> dict[Callable, list[_Option]]:
         commands.compact: [lambda command: command.set_defaults(settings=_LARGE_FILES)],
         commands.stream: [_one_of(commands.BATCH_STREAMS), _feed, _timing],
         commands.stream_csv: [_deliveries, _field_format, _timing],
-        commands.monitor: [_one_of(commands.MONITORS), _feed, _timing],
+        commands.monitor: [_one_of(commands.MONITORS), _responses, _timing],
         commands.backtest: [_one_of(commands.MODELS), _cutoff, _output],
         commands.sql: [lambda command: command.add_argument("statement"), _output],
     }
@@ -74,6 +75,7 @@ def _one_of(names: Iterable[str]) -> _Option:
 def _warehouse(command: ArgumentParser) -> None:
     command.add_argument("--warehouse", required=True, help="the warehouse's folder")
     command.add_argument("--catalog-prefix", default="", help="put before the layers' names in the SQL catalog")
+    command.add_argument("--wait", type=float, default=DEFAULT_PATIENCE, help="seconds to wait for another writer")
 
 
 def _data_folder(command: ArgumentParser) -> None:
@@ -90,6 +92,10 @@ def _feed(command: ArgumentParser) -> None:
     command.add_argument("--feed", required=True, help="the file or folder to read")
 
 
+def _responses(command: ArgumentParser) -> None:
+    command.add_argument("--feed", help="responses as Parquet (default: those fetched into the warehouse)")
+
+
 def _deliveries(command: ArgumentParser) -> None:
     source = command.add_mutually_exclusive_group()
     source.add_argument("--feed", help="responses as Parquet (default: those landed in the warehouse)")

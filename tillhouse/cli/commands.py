@@ -9,6 +9,7 @@ from tillhouse import inventory
 from tillhouse.functions.fields import ISO_DATE, NULL_TOKENS, FieldFormat
 from tillhouse.models import demand, payment_failure, recommendations, repeat_purchase
 from tillhouse.models.backtest import record_quality
+from tillhouse.operators.joins import stack
 from tillhouse.plans import compaction, delivery_load, history, incremental, merges
 from tillhouse.plans.bootstrap import create_core_tables
 from tillhouse.plans.rebuild import rebuild_tables, write_sorted_orders
@@ -16,9 +17,9 @@ from tillhouse.plans.refresh import load_and_refresh
 from tillhouse.plans.snapshot import load_exports, load_newest_export_leniently, load_snapshot_deliveries
 from tillhouse.quality.keys import require_strict_keys
 from tillhouse.reports import estimates, orders, summaries
-from tillhouse.schema import BATCH_TYPES, CUSTOMERS, LINES, ORDERS, PAYMENTS, RESPONSE_TYPES, conform
+from tillhouse.schema import BATCH_TYPES, CUSTOMERS, LINES, ORDERS, PAYMENTS, RESPONSE_TYPES, Table, conform
 from tillhouse.sources import csv_files, deliveries, landing, text
-from tillhouse.sources.fetch import fetch_feed
+from tillhouse.sources.fetch import FAILED_ATTEMPTS, fetch_feed
 from tillhouse.sources.http_client import HttpsClient
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import alerts, loads, monitors, reports
@@ -169,15 +170,14 @@ def stream_csv(warehouse: Warehouse, options: Namespace) -> None:
     if options.files:
         responses = csv_files.read_delivery_files(warehouse.spark, options.files, streaming=True)
     else:
-        warehouse.create(landing.LANDED_RESPONSES)
-        inbox = options.feed or warehouse.folder(landing.LANDED_RESPONSES)
-        responses = read_inbox(warehouse.spark, inbox, RESPONSE_TYPES)
+        responses = _arriving_responses(warehouse, options, landing.LANDED_RESPONSES)
     loads.stream_deliveries(warehouse, responses, options.every, _field_format(options))
 
 
 def monitor(warehouse: Warehouse, options: Namespace) -> None:
-    """Watch the endpoints through the responses that arrive in a folder."""
-    MONITORS[options.what](warehouse, read_inbox(warehouse.spark, options.feed, RESPONSE_TYPES), options.every)
+    """Watch the endpoints through their responses."""
+    responses = _arriving_responses(warehouse, options, landing.LANDED_RESPONSES, FAILED_ATTEMPTS)
+    MONITORS[options.what](warehouse, responses, options.every)
 
 
 def backtest(warehouse: Warehouse, options: Namespace) -> None:
@@ -211,6 +211,13 @@ def _deliveries(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return _feed(warehouse, options) if options.feed else warehouse.read(landing.LANDED_RESPONSES)
 
 
+def _arriving_responses(warehouse: Warehouse, options: Namespace, *by_default: Table) -> DataFrame:
+    if options.feed:
+        return read_inbox(warehouse.spark, options.feed, RESPONSE_TYPES)
+    warehouse.create(*by_default)
+    return stack(read_inbox(warehouse.spark, warehouse.folder(table), RESPONSE_TYPES) for table in by_default)
+
+
 def _field_format(options: Namespace) -> FieldFormat:
     kept = [tuple(setting) for setting in options.keep]
     tokens = {name: tuple(token for token in NULL_TOKENS if (name, token) not in kept) for name, _ in kept}

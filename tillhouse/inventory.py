@@ -14,7 +14,7 @@ from tillhouse.reports import estimates, orders
 from tillhouse.reports import queries as report_queries
 from tillhouse.reports.summaries import SUMMARIES
 from tillhouse.schema import ENTITIES, RAW
-from tillhouse.sources import deliveries, landing, text
+from tillhouse.sources import deliveries, fetch, landing, text
 from tillhouse.sources import queries as source_queries
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import alerts, monitors
@@ -25,7 +25,7 @@ _LIVE_REPORTS = (*map(live_summary, SUMMARIES), LIVE_DAILY_SALES)
 LIVE_TABLES = (*_LIVE_REPORTS, monitors.FEED_HEALTH, monitors.FEED_GAPS, alerts.STOCKOUTS)
 
 # These gain a folder with every load. So do the raw history, which has a compaction of its own, and
-# the landed responses, which must stay in place because a stream follows their folder.
+# the fetched responses, which must stay in place because streams follow their folders.
 COMPACTED_TABLES = (
     *(entity.refined for entity in ENTITIES),
     *map(counted_orders, _LIVE_REPORTS),
@@ -41,6 +41,7 @@ COMPACTED_TABLES = (
 TABLES = (
     RAW,
     landing.LANDED_RESPONSES,
+    fetch.FAILED_ATTEMPTS,
     *COMPACTED_TABLES,
     *(live.log for live in LIVE_TABLES),
     *(entity.snapshot for entity in ENTITIES),

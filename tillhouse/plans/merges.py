@@ -1,4 +1,7 @@
-"""Loads that pick up what the insert-only load ignores: changed values, and late lines and payments."""
+"""Loads that pick up what the insert-only load ignores: changed values, and late lines and payments.
+
+The refined tables do not record when a value arrived, so backlogs must be merged oldest first.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

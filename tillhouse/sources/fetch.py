@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import present, request_failed, time_literal
-from tillhouse.schema import RESPONSE_TYPES, ddl
+from tillhouse.schema import RESPONSE_TYPES, Table, ddl
 from tillhouse.sources import http_client
 from tillhouse.sources.landing import FAILED_RUNS, MAX_ATTEMPTS, deciding_attempts, land_responses, not_landed
-from tillhouse.storage.scratch import materialize
+from tillhouse.storage.scratch import working_copy
 from tillhouse.storage.warehouse import Warehouse
 
+# With the landed responses, these are all the answers there were: what the endpoint monitors read.
+FAILED_ATTEMPTS = Table("raw", "failed_attempts", RESPONSE_TYPES)
+
 # The client travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(http_client)
 
@@ -41,8 +44,11 @@ def fetch_feed(
     due = not_landed(warehouse, runs).repartition(warehouse.spark.sparkContext.defaultParallelism, "url")
     attempts = due.mapInArrow(fetcher, ddl({name: RESPONSE_TYPES[name] for name in http_client.ATTEMPT_SCHEMA.names}))
     identified = attempts.withColumns({"scheduled_at": minute, "response_id": F.xxhash64("url", "fetched_at")})
-    responses = materialize(identified)
 
-    land_responses(warehouse, responses)
-    if n_failed := deciding_attempts(responses).where(request_failed()).count():
+    # Without a written copy, every action below would ask the endpoints again.
+    with working_copy(identified) as responses, warehouse.writing():
+        land_responses(warehouse, responses)
+        warehouse.append({FAILED_ATTEMPTS: responses.where(request_failed())})
+        n_failed = deciding_attempts(responses).where(request_failed()).count()
+    if n_failed:
         raise FeedUnavailable(f"{n_failed} endpoints failed; {FAILED_RUNS} lists them")

@@ -29,6 +29,8 @@ from tillhouse.storage.location import Location
 
 logger = logging.getLogger(__name__)
 
+DEFAULT_PATIENCE = 600.0
+
 _VERSION = re.compile(r"v(\d+)")
 _LOAD = re.compile(r"load-(?P<number>\d+)(?:-(?P<tag>.+))?")
 
@@ -57,7 +59,7 @@ class Warehouse:
         spark: SparkSession,
         location: str | PathLike | Location,
         catalog_prefix: str | None = "",
-        patience: float = 600.0,
+        patience: float = DEFAULT_PATIENCE,
     ) -> None:
         self.spark = spark
         self.location = Location(spark, location)

@@ -87,6 +87,7 @@ def stockout_changes(ongoing: DataFrame, rows: DataFrame) -> DataFrame:
     # An ongoing stockout stands in for all of its earlier readings.
     history = stack([ongoing.withColumnRenamed("out_from", "read_at"), readings])
     in_stock = F.col("lowest_stock") > 0
+    # A product has one row per batch of this micro-batch, however many lines it is on.
     from_here_on = Window.partitionBy("produit_id").orderBy(F.desc("read_at"))
     ended = history.withColumn("back_at", F.min(F.when(in_stock, F.col("read_at"))).over(from_here_on))
     return (

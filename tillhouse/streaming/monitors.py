@@ -74,6 +74,7 @@ def gap_changes(gaps: DataFrame, covered: DataFrame) -> DataFrame:
         .agg(F.min("gap_end").alias("stored_end"), F.bool_or("stored").alias("stored"))
     )
     start, end, stored = F.col("gap_start"), F.col("gap_end"), F.col("stored")
+    # An endpoint has at most one row per scheduled minute here, however often it answered.
     in_time = Window.partitionBy("url").orderBy(start.asc_nulls_first())
     latest_gap = F.last(F.when(stored, F.struct("stored_end")), ignorenulls=True).over(in_time)
     pieces = (
