@@ -152,9 +152,13 @@ def test_every_row_is_scored_however_little_there_is_to_learn(spark, request, ta
     assert scored.where(valid).count() == scored.count()
 
 
-def test_identical_customers_share_one_segment(spark):
-    orders = frame(spark, [line(number, client_id=number) for number in range(8)], ORDERS.refined.types)
-    assert values(segment_customers(orders, date(2025, 4, 1)), "segment") == [0] * 8
+@pytest.mark.parametrize(
+    ("totals", "segments"), [([5], [0]), ([5] * 8, [0] * 8), ([9, 5], [1, 0]), ([5, 900, 5, 70], [0, 2, 0, 1])]
+)
+def test_few_distinct_customers_get_one_segment_each(spark, totals, segments):
+    rows = [line(number, client_id=number, montant_total=Decimal(total)) for number, total in enumerate(totals)]
+    segmented = segment_customers(frame(spark, rows, ORDERS.refined.types), date(2025, 4, 1))
+    assert values(segmented, "client_id", "segment") == list(enumerate(segments))
 
 
 def test_planted_oddities_rank_among_the_most_unusual_orders(spark, data):

@@ -20,9 +20,11 @@ def segment_customers(orders: DataFrame, as_of: date, segments: int = 5, seed: i
     The measures are long-tailed, so they are clustered as standardized logarithms.
     """
     profiles = materialize(buying_profiles(orders, as_of))
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
     logarithms = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES])
+    # There cannot be more segments than distinct points, and k-means needs at least two.
+    segments = profiles.select(logarithms).distinct().limit(segments).count()
+    if segments < 2:
+        return profiles.withColumn("segment", F.lit(0))
     measured = profiles.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True)
     points = scaler.fit(measured).transform(measured)
