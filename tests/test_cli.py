@@ -1,14 +1,16 @@
 """The commands, chained as an operator would chain them."""
 
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests.made_up import START, arrow_table, at, csv_body, line, response
-from tillhouse import cli
+from tillhouse import cli, inventory
+from tillhouse.cli import commands
 from tillhouse.quality.keys import KeyViolation
-from tillhouse.schema import BATCH_TYPES, EXPORT_TYPES, RESPONSE_TYPES, TEXT_TYPES
+from tillhouse.schema import BATCH_TYPES, EXPORT_TYPES, LAYERS, RESPONSE_TYPES, TEXT_TYPES
 from tillhouse.sources.fetch import FeedUnavailable
 from tillhouse.sources.http_client import API_KEY_VARIABLE
 
@@ -99,6 +101,19 @@ def test_screening_and_backtests_use_what_the_warehouse_stores(shell):
     assert shell.select("model, score < baseline AS better", "report.model_quality") == [("demand", True)]
 
 
+def test_every_merge_publication_and_stream_can_share_one_warehouse(shell):
+    feed = shell.feed([line(1, stock=0)])
+    for name in commands.BATCH_STREAMS:
+        shell.run("stream", name, "--once", feed)
+    for name in commands.MERGES:
+        shell.run("merge", name, feed)
+    for name in commands.PUBLICATIONS:
+        shell.run("publish", name)
+    stored = {f"{path.parent.name}.{path.name}" for layer in LAYERS for path in Path(shell.warehouse, layer).iterdir()}
+    assert stored <= set(map(str, inventory.TABLES))
+    assert shell.select("commande_id, nom_client", "report.order_lines") == [(1, "Client Un")]
+
+
 def test_a_date_is_refused_by_a_query_that_has_none(shell):
     with pytest.raises(SystemExit):
         shell.output_of("query", "daily_sales", "--data", shell.warehouse, "--date", "2025-03-11")
