@@ -9,10 +9,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import exact_dedup, language, mixing, packing, simhash
+from tillhouse.llm import exact_dedup, language, mixing, packing, page_text, repeats, simhash, surrogates
 from tillhouse.operators.parallelism import over_all_cores
 
 END_OF_DOCUMENT_ID = 1
+SURROGATE_KEY_VARIABLE = "TILLHOUSE_SURROGATE_KEY"
+_TRIAL_KEY = "public key for trial runs"
 _HELD_OUT_ONE_IN = 5
 
 
@@ -38,6 +40,26 @@ def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
+    n_kept = F.length("kept").cast("long")
+    return repeats.remove_repeats(read_documents(spark, folder)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - n_kept).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def page_articles(spark: SparkSession, folder: str) -> DataFrame:
+    """Each page's main text, its blocks joined by spaces, and how many lines were deleted."""
+    pages = over_all_cores(spark.read.parquet(f"{folder}/pages.parquet"), "page_id")
+    articles = page_text.extract_text(pages).withColumn("text", F.array_join("lines", " "))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return articles.select("page_id", "url", "text", n_chars, "n_shared_lines", "n_other_lines")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """The pieces into which the documents are cut, and the place of each in a training sequence."""
     return sequence_layout(read_documents(spark, folder))
@@ -51,6 +73,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), *found.columns[1:])
 
 
+def pseudonymous_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document with surrogates in place of its personal data and credentials.
+
+    The key is that in ``TILLHOUSE_SURROGATE_KEY``. Without it a public one is used, which is fit for trials only.
+    """
+    key = os.environ.get(SURROGATE_KEY_VARIABLE, _TRIAL_KEY)
+    replaced = surrogates.replace_personal_data(read_documents(spark, folder), key)
+    return replaced.withColumn("n_replaced", F.size("spans").cast("long"))
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words ``taken`` from each document when the sources weigh 1, 2 and 3 in turn."""
     documents = read_documents(spark, folder)
