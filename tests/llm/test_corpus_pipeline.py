@@ -12,7 +12,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
         return prose(seed, 300, "aeilnrst")
 
     clean = [(100 + n, text(n), "made-up", "large" if n < 100 else None) for n in range(130)]
-    planted = [(300, text(0), None, "large"), (301, text(1).upper(), None, "large"), (302, prose(1, 300, "абвгд"), None, None)]
+    foreign = prose(1, 300, "абвгд")
+    planted = [(300, text(0), None, "large"), (301, text(1).upper(), None, "large"), (302, foreign, None, None)]
     rows = [*clean, clean[5], *planted, *((*row, None, None) for row in odd_rows())]
     docs = with_clashing_columns(documents(spark, rows, COLUMNS))
     kept = {}

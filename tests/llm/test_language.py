@@ -31,14 +31,17 @@ def textbook_probability(training, gram):
     once, twice = (max(1, list(counts.values()).count(times)) for times in (1, 2))
     discount, lower = once / (once + 2 * twice), textbook_probability(training, gram[1:])
     followers = [n for other, n in counts.items() if other[:-1] == gram[:-1]]
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    if not followers:
+        return lower
+    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers)
 
 
 def test_cross_entropies_are_those_of_the_textbook_recursion(spark):
     training = [prose(seed, 12, "abcdé") for seed in range(5)]
     (model,) = fit_models(documents(spark, [(0, text, "x") for text in training], LABELLED), 3, 10**6).values()
     texts = [training[0], prose(9, 6, "abcdé"), "zebra"]
-    expected = [np.mean([-math.log2(textbook_probability(training, gram)) for gram in trigrams(text)]) for text in texts]
+    bits = [[-math.log2(textbook_probability(training, gram)) for gram in trigrams(text)] for text in texts]
+    expected = list(map(np.mean, bits))
     entropies, lengths = cross_entropies([model], [f"1. {text.upper().replace(' ', ' -- ')}!" for text in texts], 3)
     assert entropies[:, 0] == pytest.approx(expected)
     assert lengths.tolist() == [len(text) + 1 for text in texts]
@@ -67,7 +70,8 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, identif
     rows = [(1, known), (2, prose(1, 50)), (3, prose(1, 50, "абвгдежзик")), (4, "12 + 34 \u0301"), (5, None)]
     given_rows = with_clashing_columns(documents(spark, rows))
     found = sorted(identify_languages(given_rows, identifier).collect())
-    assert [(row.lang_pred == "und", row.rejected) for row in found] == [(False, False), *[(False, True)] * 2, *[(True, True)] * 2]
+    assert [row.lang_pred == "und" for row in found] == [False, False, False, True, True]
+    assert [row.rejected for row in found] == [False, True, True, True, True]
     assert tuples(drop_rejected(given_rows, identifier).select("doc_id", "rejected")) == [(1, "theirs")]
 
 
@@ -79,7 +83,7 @@ def test_odd_rows_each_get_a_verdict_that_ignores_their_neighbours(spark, identi
 
 
 def test_a_few_labelled_rows_are_enough_and_a_tie_goes_to_the_first_name(spark):
-    rows = [(1, "same text", "b"), (2, "same text", "a"), (3, "другой", "ru"), (4, None, "none"), (5, "unlabelled", None)]
+    rows = [(1, "same text", "b"), (2, "same text", "a"), (3, "другой", "ru"), (4, None, "x"), (5, "unlabelled", None)]
     labelled = documents(spark, rows, LABELLED)
     found = identify_languages(labelled, train_identifier(labelled)).select("doc_id", "lang_pred", "rejected")
     assert tuples(found) == [(1, "a", False), (2, "a", False), (3, "ru", False), (4, "und", True), (5, "a", False)]

@@ -69,7 +69,8 @@ def test_full_sources_pass_their_excess_on_and_reruns_agree(spark):
 def test_odd_documents_are_repeated_as_planned_with_their_own_columns(spark):
     rows = [(*row, "kept") for row in odd_rows()] + [(50, "not wanted", "unlisted")]
     given_rows = with_clashing_columns(documents(spark, rows, SOURCED))
-    mixed = mix_documents(given_rows, documents(spark, [("kept", 1.0), ("absent", 5.0)], WEIGHTS), share=9, max_copies=2)
+    weights = documents(spark, [("kept", 1.0), ("absent", 5.0)], WEIGHTS)
+    mixed = mix_documents(given_rows, weights, share=9, max_copies=2)
     assert mixed.columns == given_rows.columns
     expected = [(doc_id, "theirs") for doc_id, text in identified(rows[:-1]) for _ in range(2 if text.split() else 1)]
     assert sorted(mixed.select("doc_id", "copies").collect()) == sorted(expected)

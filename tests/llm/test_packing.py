@@ -14,7 +14,8 @@ from tillhouse.llm import queries
 from tillhouse.llm.packing import build_sequences, cut_documents, piece_lengths, place_pieces
 from tillhouse.llm.tokenizing import TextEncoder
 
-AWKWARD_PARTS = [" ", " ", "\n", "\t", " ", " ", "\x1c", "a", "the", "'s", "'", "7", ".", "é", "я", "🙂", "<", "<|endoftext|>"]
+SPACES = "  \n\t\N{NO-BREAK SPACE}\N{EM SPACE}\N{IDEOGRAPHIC SPACE}\x85\x1c"
+AWKWARD_PARTS = [*SPACES, *"a'7.éя🙂<", "the", "'s", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -65,7 +66,8 @@ def test_the_query_places_every_id_once_with_little_padding(spark, sample_data,
         by_document[piece.doc_id].append(piece)
     for doc_id, text in sample_texts:
         ids, own = np.array([*token_ids(text), 1], "<u4"), by_document[doc_id]
-        assert [*(piece.start for piece in own), len(ids)] == list(accumulate((piece.length for piece in own), initial=0))
+        bounds = list(accumulate((piece.length for piece in own), initial=0))
+        assert [*(piece.start for piece in own), len(ids)] == bounds
         for piece in own:
             assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(ids[piece.start :][: piece.length]), len(ids))
     assert sum(piece.length for piece in pieces) > 0.98 * 2048 * len(sequences_of(pieces, 2048))
@@ -87,10 +89,13 @@ def test_odd_documents_can_be_read_back_from_their_sequences(spark, token_ids):
     placed = Counter()
     for sequence in build_sequences(place_pieces(pieces, 96, lane_pieces=500), pad_id=70_000, capacity=96).collect():
         ids = np.frombuffer(sequence.ids, "<u4").tolist()
-        assert ids[sequence.n_tokens :] == [70_000] * (0 if sequence.n_tokens.bit_count() == 1 else 96 - sequence.n_tokens)
+        n_padding = 0 if sequence.n_tokens.bit_count() == 1 else 96 - sequence.n_tokens
+        assert ids[sequence.n_tokens :] == [70_000] * n_padding
         for offset, doc_id, start, length in sequence.pieces:
             placed.update((doc_id, *entry) for entry in enumerate(ids[offset : offset + length], start))
-    assert placed == Counter((doc_id, *entry) for doc_id, text in identified(rows) for entry in enumerate([*token_ids(text), 1]))
+    assert placed == Counter(
+        (doc_id, *entry) for doc_id, text in identified(rows) for entry in enumerate([*token_ids(text), 1])
+    )
 
 
 def test_no_documents_give_no_pieces(spark):

@@ -70,13 +70,16 @@ def test_broken_and_unusual_markup_is_read_as_a_browser_would(markup, lines):
     "markup",
     [
         f"<header><h1>Site</h1></header><main><article><header><h1>Headline</h1><p>By line</p></header>{BODY}"
-        f"<div class='share-bar'>Share</div><article><p>{prose(3, 90)}</p></article></article></main><aside>Side</aside>",
+        f"<div class='share-bar'>Share</div><article><p>{prose(3, 90)}</p></article></article></main>"
+        "<aside>Side</aside>",
         f"<div id=cookieNotice>Accept</div><div class='page has-sidebar'><div class=post><h1>Headline</h1>{BODY}</div>"
         f"<div class=sidebar>{prose(3, 9)}</div><div id=comments><p>{prose(4, 200)}</p></div></div>",
-        f"<form><table><tr><td><a href=/>Home</a><br><a href=/a>About</a><td><h1>Headline</h1>{BODY}<tr><td>Legal</table></form>",
+        f"<form><table><tr><td><a href=/>Home</a><br><a href=/a>About</a><td><h1>Headline</h1>{BODY}"
+        "<tr><td>Legal</table></form>",
         f"<div class=x1><div class=x2><h1>Headline</h1></div><div class=x3>{BODY}</div></div>"
         f"<div class=x4><div class=x5><p>{prose(3, 300)}</p></div><div class=x5><p>{prose(4, 25)}</p></div></div>",
-        f"<div class=x1><h1>Headline</h1>{BODY}<form><label>Mail</label><input></form></div><div><p>{prose(3, 300)}</div>",
+        f"<div class=x1><h1>Headline</h1>{BODY}<form><label>Mail</label><input></form></div>"
+        f"<div><p>{prose(3, 300)}</div>",
     ],
     ids=["semantic", "named", "table", "anonymous", "outweighed"],
 )

@@ -76,4 +76,5 @@ def test_odd_rows_and_a_hot_passage_lose_the_same_bytes_however_shards_are_split
 
 def test_a_corpus_without_windows_loses_nothing(spark):
     assert as_tuples(remove_repeats(documents(spark, []))) == []
-    assert as_tuples(remove_repeats(documents(spark, [(1, "é"), (2, "é")]))) == [(n, 2, [], "é".encode()) for n in (1, 2)]
+    short = documents(spark, [(1, "é"), (2, "é")])
+    assert as_tuples(remove_repeats(short)) == [(n, 2, [], "é".encode()) for n in (1, 2)]

@@ -46,14 +46,16 @@ def test_the_query_finds_the_components_of_all_close_pairs(spark, sample_data, s
 def test_odd_rows_and_a_family_of_near_copies(spark):
     rows = odd_rows() + [(100 + n, f"{prose(1, 400)} {prose(n, n % 9)}") for n in range(60)]
     result = near_duplicates(with_clashing_columns(documents(spark, rows))).collect()
-    assert sorted((doc_id, bits % 2**64, component) for doc_id, bits, component in result) == by_all_pairs(identified(rows))
+    unsigned = [(doc_id, bits % 2**64, component) for doc_id, bits, component in result]
+    assert sorted(unsigned) == by_all_pairs(identified(rows))
 
 
 @pytest.mark.parametrize(("distance", "cell_rows"), [(3, 2048), (3, 24), (0, 24), (5, 2048)])
 def test_no_link_is_lost_to_split_cells_or_batch_ends(spark, distance, cell_rows):
     draw = random.Random(distance)
     centres = [draw.getrandbits(64) for _ in range(3)]
-    prints = {draw.choice(centres) ^ sum({1 << draw.randrange(64) for _ in range(draw.randint(2, 5))}) for _ in range(400)}
+    flips = (sum({1 << draw.randrange(64) for _ in range(draw.randint(2, 5))}) for _ in range(400))
+    prints = {draw.choice(centres) ^ flipped for flipped in flips}
     prints = [bits - 2**63 for bits in prints]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
     try:

@@ -53,7 +53,12 @@ def test_arguments_are_checked_against_every_rule_of_the_schema(spark):
         '{"city": "Oslo", "nights": 2e1, "board": 2.0, "notes": null}': [],
         '{"city": "o", "nights": 30}': ["$.city: pattern", "$.city: minLength", "$.nights: exclusiveMaximum"],
         '{"city": null, "nights": "0", "board": "2"}': ["$.city: type", "$.nights: type", "$.board: enum"],
-        '{"nights": 0.5, "x": 1}': ["$: required city", "$.nights: type", "$.nights: minimum", "$.x: additionalProperties"],
+        '{"nights": 0.5, "x": 1}': [
+            "$: required city",
+            "$.nights: type",
+            "$.nights: minimum",
+            "$.x: additionalProperties",
+        ],
         '{"city": "Oslo", "guests": [{}, 1, {"age": 1}], "notes": {"cot": 1}}': [
             "$.guests: maxItems",
             "$.guests[0]: required age",
@@ -69,7 +74,10 @@ def test_arguments_are_checked_against_every_rule_of_the_schema(spark):
 
 
 def test_equal_values_are_written_alike(spark):
-    spellings = ['{"b": [1.50, 2e3, {"z": null, "y": "\\u00e9\\n"}], "a": -0}', '{"a":0,"b":[1.5,2000,{"y":"é\\n","z":null}]}']
+    spellings = [
+        '{"b": [1.50, 2e3, {"z": null, "y": "\\u00e9\\n"}], "a": -0}',
+        '{"a":0,"b":[1.5,2000,{"y":"é\\n","z":null}]}',
+    ]
     rows = documents(spark, enumerate([*spellings, '{"a": 1, "a": 2}', "{", "{} trailing"]))
     written = rows.select(F.to_json(json_values.parse(F.col("text"))))
     assert [row[0] for row in written.collect()] == [spellings[1], spellings[1], None, None, None]
@@ -105,7 +113,7 @@ def test_faults_are_named_and_nothing_is_dropped(spark):
         *(answers(2, turn, call_id) for turn, call_id in enumerate(["a", "a", "b", None], 1)),
     ]
     found = {conv_id: [row.problems for row in own if row.problems] for conv_id, own in events(spark, rows).items()}
-    assert found[1] == [["unmet_dependency"], ["unmet_dependency"], ["cycle"], ["cycle"], ["unanswered", "unknown_tool"]]
+    assert found[1] == [*[["unmet_dependency"]] * 2, ["cycle"], ["cycle"], ["unanswered", "unknown_tool"]]
     assert found[2] == [
         ["malformed_arguments"],
         ["duplicate_id", "$: required city"],
@@ -128,7 +136,8 @@ def test_nulls_ties_repeats_and_long_conversations_have_one_order(spark):
         *((3, turn, "user", str(turn), None, None) for turn in range(1000)),
     ]
     found = events(spark, rows)
-    assert [(row.kind, row.problems) for row in found[None]] == [("message", []), ("message", []), ("call", []), ("result", [])]
+    assert [row.kind for row in found[None]] == ["message", "message", "call", "result"]
+    assert not any(row.problems for row in found[None])
     assert json.loads(found[None][0].json) == {"content": None, "role": None}
     assert len(found[1]) == 2
     assert [row.call_id for row in found[2][1:]] == [str(n) for n in reversed(range(200))]

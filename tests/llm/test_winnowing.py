@@ -36,8 +36,8 @@ def test_fingerprints_are_the_rightmost_minima_of_the_rolling_hashes(spark, k, w
 
 def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
     pairs = [
-        (n, f"{prose(1000 + n, n)} {prose(n, WINDOW + K - 1)} {prose(2000 + n, 30)}", f"x y z {prose(n, WINDOW + K - 1)}")
-        for n in range(100)
+        (n, f"{prose(1000 + n, n)} {passage} {prose(2000 + n, 30)}", f"x y z {passage}")
+        for n, passage in enumerate(prose(seed, WINDOW + K - 1) for seed in range(100))
     ]
     found = matches(winnow(F.col("one")), winnow(F.col("other")))
     for n, located in spark.createDataFrame(pairs, "n int, one string, other string").select("n", found).collect():
@@ -48,8 +48,10 @@ def test_likeness_follows_the_share_of_common_text(spark):
     text, half = f"{prose(1, 500)} {prose(2, 500)}", f"{prose(1, 500)} {prose(3, 500)}"
     pairs = [(text, text.upper().replace(" ", " ,\n")), (text, half), (text, prose(4, 900)), (None, ""), (None, text)]
     one, other = winnow(F.col("one")), winnow(F.col("other"))
-    rows = spark.createDataFrame(pairs, "one string, other string").select(likeness(one, other), as_text(one) == as_text(other))
-    assert list(map(tuple, rows.collect())) == [(1, True), (pytest.approx(1 / 3, abs=0.05), False), (0, False), (1, True), (0, False)]
+    rows = spark.createDataFrame(pairs, "one string, other string")
+    likenesses, equal = zip(*rows.select(likeness(one, other), as_text(one) == as_text(other)).collect(), strict=True)
+    assert likenesses == (1, pytest.approx(1 / 3, abs=0.05), 0, 1, 0)
+    assert equal == (True, False, False, True, False)
 
 
 def test_no_documents_give_no_fingerprints(spark):

@@ -22,7 +22,9 @@ class _Weights:
     """How much of a page's own, unlinked text each block holds."""
 
     def __init__(self, lines: Sequence[Line], ignored: Collection[int]) -> None:
-        self.of_line = [0 if place in ignored or line.mostly_links else len(line.text) for place, line in enumerate(lines)]
+        self.of_line = [
+            0 if place in ignored or line.mostly_links else len(line.text) for place, line in enumerate(lines)
+        ]
         self._before = list(accumulate(self.of_line, initial=0))
 
     def __call__(self, block: Block) -> int:

@@ -41,9 +41,10 @@ PATTERNS = {
     "card": rf"(?<!\d\.)(?:\d{{4}}(?:[ -]?\d{{4}}){{3}}|3[47]\d\d[ -]?\d{{6}}[ -]?\d{{5}}){_END}",
     "ssn": rf"\d{{3}}-\d\d-\d{{4}}{_END}",
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d){_END}",
-    "phone": rf"(?:(?:\+?1[ .-]?)?(?:\(\d{{3}}\) ?|\d{{3}}[ .-])\d{{3}}[ .-]\d{{4}}|\+\d(?:[ .()-]{{0,2}}\d){{7,14}}){_END}",
+    "phone": r"(?:(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .()-]{0,2}\d){7,14})" + _END,
     "given_name": rf"(?=\p{{Lu}})(?:{_GIVEN}){_END}",
-    "name": rf"(?=\p{{Lu}})(?<=\p{{Ll}} |[rsfea]\. )(?<=(?<![{_WORD}])(?:{_GIVEN}|(?:{_TITLES})(?: \p{{Lu}}\p{{Ll}}{{1,12}})?) )"
+    "name": r"(?=\p{Lu})(?<=\p{Ll} |[rsfea]\. )"
+    rf"(?<=(?<![{_WORD}])(?:{_GIVEN}|(?:{_TITLES})(?: \p{{Lu}}\p{{Ll}}{{1,12}})?) )"
     rf"(?!(?:{_TITLES}) )(?:\p{{Lu}}')?\p{{Lu}}\p{{Ll}}++(?:-?\p{{Lu}}\p{{Ll}}++){{0,2}}{_END}",
 }
 # Most places in prose are inside or at the start of a lower-case word that no entity can begin with.

@@ -100,7 +100,8 @@ def _count(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
             for rows in in_slices([batch.filter(pc.equal(batch["lang"], lang))], "text", SLICE_BYTES):
                 grams, codes, _ = _ngrams(rows["text"].to_pylist(), order)
                 strings = pa.array(grams.view(f"U{order}").ravel(), pa.string())
-                yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": strings, "seen": np.bincount(codes)})
+                languages = pa.repeat(lang, len(grams))
+                yield pa.record_batch({"lang": languages, "gram": strings, "seen": np.bincount(codes)})
 
 
 def _as_arrays(grams: pa.Table, order: int) -> CharacterModel:

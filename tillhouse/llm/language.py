@@ -57,7 +57,7 @@ def train_identifier(
     A tenth of the documents set each language's margin so that ``rejection_rate`` of them would be rejected,
     but to no less than ``least_margin`` bits. A language with too few documents for that rejects nothing.
     """
-    labelled = texts(documents, "lang").where(F.col("lang").isNotNull()).withColumn("lang", F.col("lang").cast("string"))
+    labelled = texts(documents, "lang").withColumn("lang", F.col("lang").cast("string")).where("lang IS NOT NULL")
     set_aside = F.pmod(F.xxhash64("doc_id"), _CALIBRATION_ONE_IN) == 0
     smaller_part = F.least(F.count_if(set_aside), F.count_if(~set_aside))
     languages = labelled.groupBy("lang").agg(smaller_part).take(MAX_LANGUAGES + 1)
@@ -115,7 +115,8 @@ def _by_language(values: Mapping[str, float]) -> Column:
 def _scored(rows: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows with the winning language and its figures in place of their text."""
     arrays = rows.sparkSession.sparkContext.broadcast({lang: tuple(model) for lang, model in identifier.models.items()})
-    columns = f"{rows.drop('text').schema.toDDL()}, lang_pred string, score double, cross_entropy double, n_symbols long"
+    carried = rows.drop("text").schema.toDDL()
+    columns = f"{carried}, lang_pred string, score double, cross_entropy double, n_symbols long"
     return rows.mapInArrow(partial(_score_rows, arrays, identifier.order), columns)
 
 

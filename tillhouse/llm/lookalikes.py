@@ -141,7 +141,7 @@ def _with_check_digits(kind: Column, value: Column) -> Column:
 
     country, account = F.left(value, F.lit(2)), F.substr(value, F.lit(5))
     numbers = F.transform(F.split(F.concat(account, country, F.lit("00")), ""), lambda sign: F.conv(sign, 36, 10))
-    remainder = F.aggregate(numbers, F.lit(0), lambda left, number: F.concat(left.cast("string"), number).cast("int") % 97)
+    remainder = F.aggregate(numbers, F.lit(0), lambda left, number: F.concat_ws("", left, number).cast("int") % 97)
     return (
         F.when(kind == "card", F.concat(payload, luhn.cast("string")))
         .when(kind == "iban", F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account))

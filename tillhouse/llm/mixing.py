@@ -96,7 +96,8 @@ def _targets(cells: DataFrame, weights: DataFrame, share: float, max_copies: int
         full = F.col("weight") * per_weight >= ceiling
         fixed, open_weight = sources.agg(F.sum(F.when(full, ceiling)), F.sum(F.when(~full, F.col("weight")))).first()
         if not open_weight or (raised := (share * total - (fixed or 0)) / open_weight) <= per_weight:
-            return sources.select("source", "source_size", F.least(F.col("weight") * per_weight, ceiling).alias("target"))
+            target = F.least(F.col("weight") * per_weight, ceiling)
+            return sources.select("source", "source_size", target.alias("target"))
         per_weight = raised
 
 
@@ -116,7 +117,8 @@ def _balanced(cells: DataFrame, targets: DataFrame, max_copies: int) -> DataFram
     cell_curvature = F.when(tilt * F.col("size") <= highest, cell_tokens * F.col("size"))
     tokens = F.col("tokens")
     met = F.abs(tokens - target) <= _TOLERANCE * target
-    low, high = F.when(tokens < target, tilt).otherwise(F.col("low")), F.when(tokens > target, tilt).otherwise(F.col("high"))
+    low = F.when(tokens < target, tilt).otherwise(F.col("low"))
+    high = F.when(tokens > target, tilt).otherwise(F.col("high"))
     # The step is taken on the logarithm of the tokens, which is nearly linear in the tilt. One that
     # would leave the interval known to hold the solution gives way to bisection.
     newton = tilt - F.try_divide(F.log(F.try_divide(tokens, target)) * tokens, F.col("curvature"))
@@ -154,7 +156,8 @@ def _round_cells(cells: pa.Table) -> pa.Table:
         planned -= n_free * size * (rate % 1)
         wanted = min(max((missing - planned) / size, 0), n_free) if n_free else 0
         beyond_repair = {
-            n: max(n * size - missing, missing - n * size - room_after, 0) for n in (math.floor(wanted), math.ceil(wanted))
+            n: max(n * size - missing, missing - n * size - room_after, 0)
+            for n in (math.floor(wanted), math.ceil(wanted))
         }
         _, _, chosen = min((loss, abs(n - wanted), n) for n, loss in beyond_repair.items())
         rounded_up.append(chosen)

@@ -82,7 +82,8 @@ def _story(page: Page) -> bytes:
 def _difference(stretch: pa.Table) -> pa.Table:
     rows = stretch.to_pylist()
     outlines = {
-        row["row_no"]: _Outline(row["host"], row["story"], np.frombuffer(row["lines"], np.int64).tolist()) for row in rows
+        row["row_no"]: _Outline(row["host"], row["story"], np.frombuffer(row["lines"], np.int64).tolist())
+        for row in rows
     }
     shared = []
     for row in rows:

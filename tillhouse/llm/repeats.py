@@ -39,7 +39,7 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_byt
     """
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
-    rows = texts(documents).select("doc_id", F.xxhash64("text").alias("digest"), F.col("text").cast("binary").alias("data"))
+    rows = texts(documents).selectExpr("doc_id", "xxhash64(text) AS digest", "binary(text) AS data")
     spans = _repeated_spans(settle(routed_passages(rows, min_length)), min_length, shard_bytes)
     per_row = spans.groupBy(*_ROW).agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("spans"))
     columns = "doc_id long, n_bytes long, removed array<struct<start: long, stop: long>>, kept binary"

@@ -33,7 +33,8 @@ def replace_personal_data(documents: DataFrame, key: str) -> DataFrame:
     rows = documents.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64(text).alias("digest"), text)
     found = rows.select(*_ROW, F.posexplode(entities.mentions(F.col("text"))).alias("place", "mention"))
     kind, value = F.col("kind"), F.col("value")
-    found = materialize(found.select(*_ROW, "place", "mention.*").withColumn("identity", lookalikes.identity(kind, value)))
+    found = found.select(*_ROW, "place", "mention.*")
+    found = materialize(found.withColumn("identity", lookalikes.identity(kind, value)))
 
     table = assign_surrogates(found.select(*_ENTITY).distinct(), key)
     edit = F.struct("place", "kind", lookalikes.lay_out(kind, F.col("surrogate"), value).alias("value"))

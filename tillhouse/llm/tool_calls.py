@@ -89,7 +89,9 @@ def _events(rows: DataFrame) -> DataFrame:
     nothing, own_kind = F.lit(None), F.when(is_result, "result").otherwise("message")
     itself = event(own_kind, F.lit(-1), F.when(is_result, F.col("tool_call_id")), nothing, nothing)
     made = F.zip_with(
-        calls, _layers(calls), lambda call, layer: event(F.lit("call"), layer, call["id"], call["name"], call["depends_on"])
+        calls,
+        _layers(calls),
+        lambda call, layer: event(F.lit("call"), layer, call["id"], call["name"], call["depends_on"]),
     )
     listed = rows.select("conv_id", "turn", "message_key", F.posexplode(F.concat(F.array(itself), made)))
     events = listed.select("conv_id", "turn", "message_key", (F.col("pos") + _MESSAGE_SLOT).alias("slot"), "col.*")
@@ -98,7 +100,7 @@ def _events(rows: DataFrame) -> DataFrame:
 
 
 def _linked(events: DataFrame) -> DataFrame:
-    """Add the ``anchor``, the place by which an event is ordered, and its problems. An id's first use is the real one."""
+    """Add each event's problems and its ``anchor``, the place by which it is ordered. An id's first use counts."""
     place, is_call, is_result = F.struct(*_PLACE), F.col("kind") == "call", F.col("kind") == "result"
     named = events.where(F.col("call_id").isNotNull())
     firsts = named.groupBy(*_CALL).agg(
@@ -148,7 +150,8 @@ def _with_positions(linked: DataFrame) -> DataFrame:
 def _serialized(events: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
     call, arguments, name, is_call = F.col("call"), F.col("arguments"), F.col("name"), F.col("kind") == "call"
     events = events.withColumn("call", F.get("tool_calls", F.col("slot")))
-    events = events.withColumn("arguments", F.when(is_call, json_values.parse(F.coalesce(call["arguments"], F.lit("{}")))))
+    as_given = F.coalesce(call["arguments"], F.lit("{}"))
+    events = events.withColumn("arguments", F.when(is_call, json_values.parse(as_given)))
 
     broken_rules = reduce(
         lambda cases, tool: cases.when(name == tool, json_values.violations(arguments, tools[tool])),
