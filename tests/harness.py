@@ -1,14 +1,18 @@
 """Ways to look at a job's result and plan, and to break it off."""
 
+import shutil
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.schema import Table
 from tillhouse.storage.location import Location
+from tillhouse.storage.warehouse import Warehouse
 
 # Makes a few thousand rows behave like a table too large to broadcast or to fit one task.
 AS_IF_LARGE = {
@@ -59,3 +63,9 @@ def crash_after(publications: int) -> Iterator[None]:
 
     with patch.object(Location, "move_to", move_or_crash), pytest.raises(Exception, match="simulated crash"):
         yield
+
+
+def apply_retention(warehouse: Warehouse, table: Table) -> None:
+    """Remove the folders that a test's own warehouse no longer uses, as its operator would."""
+    for folder in warehouse.superseded(table):
+        shutil.rmtree(urlsplit(str(folder)).path)

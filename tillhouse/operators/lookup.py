@@ -4,13 +4,19 @@ An anti or left join cannot broadcast its left side, so it would shuffle the who
 look up one small batch. Narrowing the table to the batch's keys first means that it is only scanned.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.values import present
 from tillhouse.operators.joins import skew_join
 
 # This many 64-bit ids make a hash table of at most a few hundred megabytes.
 MAX_BROADCAST_IDS = 5_000_000
+MAX_RANGES = 32
+# Ids are summarized in cells of about a percent of their size, so 64-bit ids fill at most 8,200 cells.
+_CELLS_PER_DOUBLING = 64
 
 
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
@@ -22,16 +28,30 @@ def narrowed_to_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """Like ``narrowed_to``, for the largest tables, where it pays to measure the batch's numeric ids first.
 
     They are broadcast if they are few enough and the session allows broadcasts, and else shuffled.
-    Ids mostly grow with time, so either way the lowest one lets the scan skip old row groups.
+    Either way the scan gets a few id ranges that cover them, by which it skips row groups and pages:
+    new ids lie in new files, and merged files are sorted by id.
     """
-    n_ids, lowest = batch.agg(F.count(key), F.min(key)).first()
-    recent = stored.where(F.col(key) >= F.lit(lowest))
+    cell = f"sign({key}) * ceil(log2(abs(double({key})) + 1) * {_CELLS_PER_DOUBLING})"
+    cells = batch.where(present(key)).groupBy(F.expr(cell)).agg(F.min(key), F.max(key), F.count(key)).collect()
+    n_ids = sum(count for *_, count in cells)
+    in_range = stored.where(_covering(key, sorted((lowest, highest) for _, lowest, highest, _ in cells)))
     broadcasts_off = stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
     if n_ids > MAX_BROADCAST_IDS or broadcasts_off:
-        return narrowed_to(recent, batch, key)
-    return recent.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
+        return narrowed_to(in_range, batch, key)
+    return in_range.join(F.broadcast(batch.select(key).distinct()), key, "left_semi")
 
 
 def shared_ids(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The batch's ids that are stored, each once. Repeats are removed before any shuffle."""
     return narrowed_to_ids(stored.select(key).distinct(), batch, key)
+
+
+def _covering(key: str, spans: Sequence[tuple[int, int]]) -> Column:
+    """A filter of at most ``MAX_RANGES`` ranges that covers the ascending spans and leaves out their widest gaps."""
+    if not spans:
+        return F.lit(False)
+    by_gap = sorted(range(1, len(spans)), key=lambda place: spans[place - 1][1] - spans[place][0])
+    starts = [0, *sorted(by_gap[: MAX_RANGES - 1])]
+    ranges = zip(starts, [*starts[1:], len(spans)], strict=True)
+    tests = (f"{key} >= {spans[start][0]}L AND {key} <= {spans[stop - 1][1]}L" for start, stop in ranges)
+    return F.expr(" OR ".join(tests))

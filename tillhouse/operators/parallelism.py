@@ -1,6 +1,10 @@
-"""Spreading work that costs far more per byte than Spark assumes."""
+"""Keeping the cores busy where Spark would not by itself."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
 
 
 def over_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
@@ -10,3 +14,12 @@ def over_all_cores(rows: DataFrame, unique_key: str) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores, unique_key) if rows.rdd.getNumPartitions() <= cores else rows
+
+
+def concurrently[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> dict[Item, Result]:
+    """Run each item's Spark jobs at the same time. A failure is raised only once all of them have ended."""
+    with ThreadPoolExecutor() as pool:
+        running = {item: pool.submit(inheritable_thread_target(spark)(job), item) for item in items}
+    return {item: future.result() for item, future in running.items()}

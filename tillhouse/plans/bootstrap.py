@@ -18,9 +18,7 @@ def create_core_tables(warehouse: Warehouse) -> None:
 
 def insert_unstamped(warehouse: Warehouse, rows: DataFrame) -> None:
     """Insert feed rows into the raw history as they are. The table's default stamps them with the time."""
-    with warehouse.writing():
-        warehouse.create(RAW)
-        warehouse.catalog.insert(RAW, conform(rows, FEED_TYPES))
+    warehouse.insert(RAW, conform(rows, FEED_TYPES))
 
 
 def describe(warehouse: Warehouse, tables: Iterable[Table] = CORE_TABLES) -> DataFrame:

@@ -1,43 +1,56 @@
-"""Rewriting tables that frequent appends have left in many small files."""
+"""Rewriting what frequent appends have left in many small files. What is already large is left alone."""
 
+import math
 from dataclasses import replace
 from datetime import date
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import money_sum
-from tillhouse.schema import INGESTED_AT, RAW, Table
+from tillhouse.schema import ENTITIES, INGESTED_AT, RAW, Table
+from tillhouse.storage import bookmarks
+from tillhouse.storage.listing import Listing, Load
 from tillhouse.storage.warehouse import Warehouse, Written
 
 MONTH = "ingestion_month"
 _MONTH_OF_ROW = f"trunc(CAST({INGESTED_AT} AS DATE), 'month')"
-_RAW_BY_MONTH = replace(RAW, divided_by={MONTH: _MONTH_OF_ROW})
+RAW_BY_MONTH = replace(RAW, divided_by={MONTH: _MONTH_OF_ROW})
+_SMALL_FOLDER_BYTES = 128 << 20
 
 
 def compact_raw(warehouse: Warehouse) -> Written:
-    """Rewrite the raw history with one folder per ingestion month.
+    """Leave the raw history divided by ingestion month and sorted by order, and return all of it.
 
-    Files come out near ``spark.sql.adaptive.advisoryPartitionSizeInBytes``: a quiet month gets one,
-    and a busy month is split over as many tasks as it needs.
+    Only the loads since the last run are rewritten, together with earlier rows of the months that they fall
+    in. The whole table is rewritten only if rows came in some other way. Files come out near
+    ``spark.sql.adaptive.advisoryPartitionSizeInBytes``, so a busy month is split over as many tasks as it needs.
     """
     with warehouse.writing():
-        rows = warehouse.read(RAW).withColumn(MONTH, F.expr(_MONTH_OF_ROW))
-        return _rewrite(warehouse, _RAW_BY_MONTH, rows.hint("rebalance", MONTH))
+        if any(not name.startswith(MONTH) for name in warehouse.base(RAW)):
+            rows = warehouse.read(RAW)
+            with bookmarks.kept_through(warehouse, RAW, (entity.refined for entity in ENTITIES)):
+                return warehouse.replace({RAW_BY_MONTH: rows}, {RAW: rows.count()}, clustered=True)[RAW]
+        warehouse.merge_loads({RAW_BY_MONTH: _loads_of_open_months(warehouse)})
+        rows = warehouse.read(RAW)
+        return Written(rows, rows.count())
 
 
-def compact(warehouse: Warehouse, table: Table) -> Written:
-    """Rewrite any table in files of even size."""
-    with warehouse.writing():
-        return _rewrite(warehouse, table, warehouse.read(table).hint("rebalance"))
+def compact(warehouse: Warehouse, table: Table) -> None:
+    """Merge a table's small and recent loads into files of even size, sorted by its key."""
+    with warehouse.writing(table.landing):
+        warehouse.merge_loads({table: warehouse.listing(table).worth_merging(_SMALL_FOLDER_BYTES, math.inf)})
 
 
 def read_month(warehouse: Warehouse, month: date) -> DataFrame:
     """The raw rows ingested in a month, without opening the folders of other compacted months."""
-    first_day = month.replace(day=1)
-    folder = warehouse.folder(RAW)
-    names = [name for name in folder.names() if name == f"{MONTH}={first_day}" or not name.startswith(MONTH)]
-    return warehouse.read_folders(RAW, [folder / name for name in names]).where(F.expr(_MONTH_OF_ROW) == first_day)
+    first_day, listing = month.replace(day=1), warehouse.listing(RAW)
+    paths = list(listing.base)
+    for load in listing.loads:
+        paths += [f"{load.name}/{name}" for name in _month_folders(listing, load)] or [load.name]
+    wanted = [listing.folder / path for path in paths if path.endswith(f"{MONTH}={first_day}") or MONTH not in path]
+    return warehouse.read_folders(RAW, wanted).where(F.expr(_MONTH_OF_ROW) == first_day)
 
 
 def monthly_control_totals(raw: DataFrame) -> DataFrame:
@@ -52,5 +65,19 @@ def monthly_control_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def _rewrite(warehouse: Warehouse, table: Table, rows: DataFrame) -> Written:
-    return warehouse.replace({table: rows}, expected_rows={table: warehouse.read(table).count()})[table]
+def _month_folders(listing: Listing, load: Load) -> set[str]:
+    names = (listing.folder / load.name).names() if load.is_merged else []
+    return {name for name in names if name.startswith(MONTH)}
+
+
+def _loads_of_open_months(warehouse: Warehouse) -> list[Load]:
+    """The loads not yet divided, and before them the divided ones that hold no other month than these."""
+    listing = warehouse.listing(RAW)
+    chosen = list(dropwhile(lambda load: _month_folders(listing, load), listing.loads))
+    months = warehouse.read_folders(RAW, listing.folders(chosen)).selectExpr(_MONTH_OF_ROW).distinct().collect()
+    gaining = {f"{MONTH}={month}" for (month,) in months}
+    for load in reversed(listing.loads[: len(listing.loads) - len(chosen)]):
+        if not _month_folders(listing, load) <= gaining:
+            break
+        chosen.insert(0, load)
+    return chosen

@@ -15,8 +15,10 @@ from tillhouse.functions.values import present
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.lookup import narrowed_to_ids, shared_ids
+from tillhouse.operators.parallelism import concurrently
 from tillhouse.schema import BATCH_TYPES, ENTITIES, INGESTED_AT, RAW, RECEIVED_AT, Entity, Table, conform
 from tillhouse.storage import bookmarks
+from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse, Written
 
 logger = logging.getLogger(__name__)
@@ -87,14 +89,25 @@ def refine(warehouse: Warehouse, entities: Sequence[Entity] = ENTITIES) -> dict[
         stored = warehouse.read(entity.refined)
         recent = bookmarks.unread(warehouse, RAW, entity.refined)
         if recent is None:
-            return missing_rows(entity, warehouse.read(RAW), stored)
+            return entity_rows(entity, _with_unstored_key(warehouse.read(RAW), stored, entity.key))
         return missing_rows(entity, recent, narrowed_to_ids(stored, recent, entity.key))
 
     with warehouse.writing():
-        written = warehouse.append({entity.refined: gain(entity) for entity in entities})
+        behind = [entity for entity in entities if not bookmarks.caught_up(warehouse, RAW, entity.refined)]
+        gains = concurrently(warehouse.spark, gain, behind)
+        written = warehouse.append({entity.refined: rows for entity, rows in gains.items()})
         for table in written:
             bookmarks.mark_read(warehouse, RAW, table)
-    return written
+    tables = [entity.refined for entity in entities]
+    return {table: written.get(table) or Written(warehouse.read_folders(table, []), 0) for table in tables}
+
+
+def _with_unstored_key(raw: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The raw rows whose key is not stored. The keys are found first, as they are mostly few enough to broadcast."""
+    if not stored.inputFiles():
+        return raw
+    missing = raw.where(present(key)).select(key).distinct().join(stored.select(key).distinct(), key, "left_anti")
+    return skew_join(raw, materialize(missing), [key], "left_semi")
 
 
 def load_batches(warehouse: Warehouse, batches: DataFrame) -> dict[Table, Written]:

@@ -57,6 +57,8 @@ TEXT_TYPES = {"row_id": "bigint", **dict.fromkeys(FEED_COLUMNS, "string"), RECEI
 BATCH_TYPES = {**FEED_TYPES, RECEIVED_AT: TIME}
 EXPORT_TYPES = {**FEED_TYPES, EXPORTED_AT: TIME}
 
+ERASURE_REQUEST_TYPES = {"request_id": "bigint", "client_id": "bigint", "requested_at": TIME}
+
 # Counting from the epoch gives UTC whatever the session's time zone is.
 _UTC_NOW = "timestampadd(MICROSECOND, unix_micros(current_timestamp()), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
 
@@ -99,7 +101,8 @@ class Table:
     """A warehouse table.
 
     ``defaults`` maps columns to the SQL that fills them when an insert omits them. ``divided_by``
-    maps subfolder names to the SQL that assigns each written row to one.
+    maps subfolder names to the SQL that assigns each written row to one. Rows are looked up by
+    ``key``, so merged files are sorted by it. The ``landing`` tables have a writer lease of their own.
     """
 
     layer: str
@@ -107,6 +110,8 @@ class Table:
     types: Mapping[str, str] = field(compare=False, repr=False)
     defaults: Mapping[str, str] = field(default_factory=dict, compare=False, repr=False)
     divided_by: Mapping[str, str] = field(default_factory=dict, compare=False, repr=False)
+    key: str | None = field(default=None, compare=False, repr=False)
+    landing: bool = field(default=False, compare=False, repr=False)
 
     def __str__(self) -> str:
         return f"{self.layer}.{self.name}"
@@ -128,7 +133,7 @@ class Entity:
     @property
     def refined(self) -> Table:
         """The table that incremental loads extend."""
-        return Table("refined", self.name, feed_types(*self.columns))
+        return Table("refined", self.name, feed_types(*self.columns), key=self.key)
 
     @property
     def snapshot(self) -> Table:
@@ -149,7 +154,7 @@ PAYMENTS = Entity(
 ENTITIES = (CUSTOMERS, ORDERS, LINES, PRODUCTS, PAYMENTS)
 KEYED_ENTITIES = tuple(entity for entity in ENTITIES if entity.unique)
 
-RAW = Table("raw", "ecom_db", {**FEED_TYPES, INGESTED_AT: TIME}, defaults={INGESTED_AT: _UTC_NOW})
+RAW = Table("raw", "ecom_db", {**FEED_TYPES, INGESTED_AT: TIME}, defaults={INGESTED_AT: _UTC_NOW}, key="commande_id")
 CORE_TABLES = (RAW, *(entity.refined for entity in ENTITIES))
 
 

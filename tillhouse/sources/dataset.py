@@ -8,8 +8,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.schema import BATCH_TYPES, EXPORT_TYPES, RESPONSE_TYPES, TEXT_TYPES, Entity, Table, ddl
+from tillhouse.schema import (
+    BATCH_TYPES,
+    ERASURE_REQUEST_TYPES,
+    EXPORT_TYPES,
+    RESPONSE_TYPES,
+    TEXT_TYPES,
+    Entity,
+    Table,
+    ddl,
+)
+from tillhouse.storage.listing import Listing
 from tillhouse.storage.location import Location
+from tillhouse.storage.refined import first_versions
 from tillhouse.storage.sandbox import Sandbox
 from tillhouse.storage.warehouse import Warehouse
 
@@ -37,15 +48,22 @@ class Dataset:
         """Typed full exports. An export is the rows that share ``exported_at``."""
         return self._read("feed_snapshots", EXPORT_TYPES)
 
+    def erasure_requests(self) -> DataFrame:
+        """Customers' requests to have their personal data erased."""
+        return self._read("erasure_requests", ERASURE_REQUEST_TYPES)
+
     def table(self, table: Table) -> DataFrame:
-        return self._warehouse.read_folders(table, [self._location_of(table)])
+        return self._warehouse.read_folders(table, Listing(self._location_of(table)).live_folders())
 
     def refined(self, entity: Entity) -> DataFrame:
-        return self.table(entity.refined)
+        """An entity's refined table with one row per key, also after a rebuild."""
+        rows = self.table(entity.refined)
+        return first_versions(entity, rows) if self._warehouse.was_replaced(entity.refined) else rows
 
     def sandbox(self, *tables: Table) -> Sandbox:
         """A throwaway warehouse in which the given tables start out as this folder has them."""
-        return Sandbox(self._spark, {table: self._location_of(table) for table in tables})
+        replaced = [table for table in tables if self._warehouse.was_replaced(table)]
+        return Sandbox(self._spark, {table: self._location_of(table) for table in tables}, replaced)
 
     def _read(self, name: str, types: Mapping[str, str]) -> DataFrame:
         return self._spark.read.schema(ddl(types)).parquet(str(self._warehouse.location / f"{name}.parquet"))

@@ -2,8 +2,12 @@
 
 A bookmark is a shortcut and never the truth. It lives in the derived table's current version and
 names a version of the source; once either is replaced it is void and the caller starts afresh.
+Merging a table's loads leaves its bookmarks valid.
 """
 
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from tillhouse.schema import Table
@@ -13,22 +17,52 @@ from tillhouse.storage.warehouse import Warehouse
 
 def unread(warehouse: Warehouse, source: Table, derived: Table) -> DataFrame | None:
     """The rows appended to ``source`` since ``derived`` caught up with it; ``None`` if that is unknown."""
-    bookmarks = _folder(warehouse, source, derived).names()
-    if not bookmarks:
-        return None
-    entries_read = int(bookmarks[-1])
-    later = warehouse.loads(source, after=entries_read)
-    if entries_read + len(later) != len(warehouse.folder(source).names()):
-        # Files came in some other way, such as an SQL insert.
-        return None
-    return warehouse.read_folders(source, later)
+    last_read = _last_read(warehouse, source, derived)
+    return None if last_read is None else warehouse.appended_after(source, last_read)
+
+
+def caught_up(warehouse: Warehouse, source: Table, derived: Table) -> bool:
+    return _last_read(warehouse, source, derived) == warehouse.listing(source).last
+
+
+def mark_read(warehouse: Warehouse, source: Table, derived: Table, place: str | None = None) -> None:
+    """Record that ``derived`` reflects ``source`` up to an earlier ``end_of`` it, or else all of it.
+
+    Call it under the same lease as the update.
+    """
+    folder, place = _folder(warehouse, source, derived), place or end_of(warehouse, source)
+    if not (earlier := folder.names()):
+        (folder / place).touch()
+    elif place not in earlier:
+        (folder / earlier[-1]).rename(place)
+
+
+def end_of(warehouse: Warehouse, source: Table) -> str:
+    """Where the source ends now: its version, the size of its base, which an SQL insert adds to, and its last load."""
+    listing = warehouse.listing(source)
+    return f"{listing.folder.name}-{len(listing.base)}-{listing.last}"
+
+
+@contextmanager
+def kept_through(warehouse: Warehouse, source: Table, derived_tables: Iterable[Table]) -> Iterator[None]:
+    """Leave caught-up tables caught up after a block that replaces either side without making any row unread."""
+    with warehouse.writing():
+        current = [derived for derived in derived_tables if _nothing_unread(warehouse, source, derived)]
+        yield
+        for derived in current:
+            mark_read(warehouse, source, derived)
+
+
+def _nothing_unread(warehouse: Warehouse, source: Table, derived: Table) -> bool:
+    rows = unread(warehouse, source, derived)
+    return rows is not None and rows.isEmpty()
 
 
-def mark_read(warehouse: Warehouse, source: Table, derived: Table) -> None:
-    """Record that ``derived`` reflects all of ``source``. Call it under the same lease as the update."""
-    entries = len(warehouse.folder(source).names())
-    (_folder(warehouse, source, derived) / f"{entries:09d}").touch()
+def _last_read(warehouse: Warehouse, source: Table, derived: Table) -> int | None:
+    same_base = end_of(warehouse, source).rpartition("-")[0]
+    places = (name.rpartition("-") for name in _folder(warehouse, source, derived).names())
+    return next((int(last) for base, _, last in places if base == same_base), None)
 
 
 def _folder(warehouse: Warehouse, source: Table, derived: Table) -> Location:
-    return warehouse.folder(derived) / f"_bookmarks/{source}/v{warehouse.version(source)}"
+    return warehouse.listing(derived).folder / f"_read_up_to/{source}"

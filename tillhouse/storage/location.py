@@ -16,6 +16,8 @@ class Location:
 
     def __init__(self, spark: SparkSession, path: str | PathLike | Location) -> None:
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._paths_of = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        self._as_sequence = getattr(spark._jvm, "scala.Predef").genericWrapArray
         given = self._new_path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
@@ -28,13 +30,25 @@ class Location:
         child._path = self._new_path(self._path, relative)
         return child
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def names(self) -> list[str]:
         """The entries that Spark would read, sorted; none if the folder is absent."""
-        names = (entry.getPath().getName() for entry in self._entries())
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        if not self.exists():
+            return []
+        # The paths cross over from the JVM as one string. Asking for each would take a millisecond apiece.
+        paths = self._as_sequence(self._paths_of(self._files.listStatus(self._path))).mkString("\0")
+        names = (path.rpartition("/")[2] for path in paths.split("\0"))
+        return sorted(name for name in names if name and not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes in the file, or in all files under the folder."""
+        return self._files.getContentSummary(self._path).getLength()
 
     def modification_times(self) -> dict[str, float]:
         """When each entry last changed, in seconds by the file system's clock."""
@@ -56,6 +70,10 @@ class Location:
         if not self._files.rename(self._path, target._path):
             raise OSError(f"cannot move {self} to {target}")
 
+    def rename(self, name: str) -> None:
+        if not self._files.rename(self._path, self._new_path(self._path.getParent(), name)):
+            raise OSError(f"cannot rename {self} to {name}")
+
     def remove(self) -> None:
         """Remove a file or folder that this run created."""
         self._files.delete(self._path, True)

@@ -1,23 +1,39 @@
 """A throwaway warehouse for trying a job on real tables without copying or changing them."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import Table
+from tillhouse.storage.listing import Listing
 from tillhouse.storage.location import Location
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Warehouse
 
 
 class Sandbox(Warehouse):
-    """Tables start out as the Parquet data that ``start`` points to. All writes go to a scratch folder."""
+    """Tables start out as the Parquet data that ``start`` points to. All writes go to a scratch folder.
 
-    def __init__(self, spark: SparkSession, start: Mapping[Table, str | Location] | None = None) -> None:
+    ``replaced`` names those of the tables that have been replaced where they come from.
+    """
+
+    def __init__(
+        self, spark: SparkSession, start: Mapping[Table, str | Location] | None = None, replaced: Collection[Table] = ()
+    ) -> None:
         super().__init__(spark, scratch_folder(spark), catalog_prefix=None)
-        self._start = {table: Location(spark, path) for table, path in (start or {}).items()}
+        self._start = {table: Listing(Location(spark, path)).live_folders() for table, path in (start or {}).items()}
+        self._replaced = replaced
 
     def read(self, table: Table) -> DataFrame:
-        if table not in self._start or self.version(table) > 0:
+        if not self._rests_on_start(table):
             return super().read(table)
-        return self.read_folders(table, [self._start[table], *self.loads(table)])
+        return self.read_folders(table, [*self._start[table], *self.loads(table)])
+
+    def base(self, table: Table) -> list[str]:
+        return [folder.name for folder in self._start[table]] if self._rests_on_start(table) else super().base(table)
+
+    def was_replaced(self, table: Table) -> bool:
+        return table in self._replaced or super().was_replaced(table)
+
+    def _rests_on_start(self, table: Table) -> bool:
+        return table in self._start and not self.version(table)

@@ -4,42 +4,49 @@
     <location>/<layer>/<table>/v000002/load-000000007/     one append
 
 A plain overwrite destroys the old rows when it fails, and a plain append can leave half of an
-order behind. Here a reader sees either all of a write or none of it. Superseded versions stay
+order behind. Here a reader sees either all of a write or none of it. Small appends are merged as
+they pile up, so a table never consists of many folders. Superseded versions and merged appends stay
 where they are, so running queries finish, and their removal is left to a retention policy.
 """
 
+import dataclasses
 import logging
+import math
 import re
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from dataclasses import dataclass
 from os import PathLike
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.parallelism import concurrently
 from tillhouse.schema import FEED_TYPES, LAYERS, Table, conform, ddl, side_by_side
 from tillhouse.storage.catalog import Catalog
 from tillhouse.storage.lease import WriterLease
+from tillhouse.storage.listing import Listing, Load
 from tillhouse.storage.location import Location
 
 logger = logging.getLogger(__name__)
 
 DEFAULT_PATIENCE = 600.0
 
+# Once a table has so many single appends, the last one merges them, but never more than so many bytes.
+MERGE_AFTER = 16
+MAX_MERGED_BYTES = 1 << 30
+
 _VERSION = re.compile(r"v(\d+)")
-_LOAD = re.compile(r"load-(?P<number>\d+)(?:-(?P<tag>.+))?")
+# In merged files, this extra column names the append that brought each row.
+_ORIGIN = "_origin"
 
 
 class RowCountMismatch(RuntimeError):
     """A rewritten table does not hold as many rows as it should."""
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class Written:
     """What one write stored: the rows, read back from their files, and their number."""
 
@@ -65,21 +72,27 @@ class Warehouse:
         self.location = Location(spark, location)
         self.catalog = None if catalog_prefix is None else Catalog(spark, catalog_prefix)
         self._patience = patience
-        self._lease_of_thread: dict[int, WriterLease] = {}
+        self._leases: dict[tuple[int, bool], WriterLease] = {}
+        self._listings: dict[bool, dict[Table, Listing]] = {}
 
     @contextmanager
-    def writing(self) -> Iterator[WriterLease]:
-        """Keep other writers out, so that what a job has read still holds when it publishes. Nests."""
-        thread = threading.get_ident()
-        if thread in self._lease_of_thread:
-            yield self._lease_of_thread[thread]
+    def writing(self, landing: bool = False) -> Iterator[WriterLease]:
+        """Keep other writers out, so that what a job has read still holds when it publishes. Nests.
+
+        The ``landing`` tables have their own lease, so no long job stands in the way of answers that cannot be
+        fetched again. For the same reason a writer waits for that one as long as it takes.
+        """
+        holder = threading.get_ident(), landing
+        if holder in self._leases:
+            yield self._leases[holder]
             return
-        with WriterLease(self.location / "_writers", self._patience) as lease:
-            self._lease_of_thread[thread] = lease
+        folder, patience = ("_landing_writers", math.inf) if landing else ("_writers", self._patience)
+        with WriterLease(self.location / folder, patience) as lease:
+            self._leases[holder], self._listings[landing] = lease, {}
             try:
                 yield lease
             finally:
-                del self._lease_of_thread[thread]
+                del self._leases[holder], self._listings[landing]
 
     def create(self, *tables: Table) -> None:
         """Create the layers and the given tables where they are absent."""
@@ -88,7 +101,7 @@ class Warehouse:
             if self.catalog:
                 self.catalog.declare_layer(layer, self.location / layer)
         for table in tables:
-            self.folder(table).make_folder()
+            self.listing(table).folder.make_folder()
         self._declare(tables)
 
     def folder(self, table: Table) -> Location:
@@ -98,20 +111,42 @@ class Warehouse:
     def version(self, table: Table) -> int:
         return max(self._versions(table), default=0)
 
-    def superseded(self, table: Table) -> list[Location]:
-        """The folders of earlier versions, oldest first."""
-        return [self._version_folder(table, version) for version in self._versions(table)[:-1]]
+    def was_replaced(self, table: Table) -> bool:
+        """Whether the table has ever been written other than by appending."""
+        return self.version(table) > 0
 
-    def loads(self, table: Table, after: int = 0) -> list[Location]:
-        """The appends made to the current version once its folder held ``after`` entries, oldest first."""
-        folder = self.folder(table)
-        matches = filter(None, map(_LOAD.fullmatch, folder.names()))
-        return [folder / match[0] for match in matches if int(match["number"]) > after]
+    def listing(self, table: Table) -> Listing:
+        """The entries of the table's current version. While no one else can write, they are listed only once."""
+        known = self._listings.get(table.landing, {})
+        if table not in known:
+            known.setdefault(table, Listing(self.folder(table)))
+        return known[table]
+
+    def base(self, table: Table) -> list[str]:
+        """The names of the files and folders that hold rows which were not appended."""
+        return self.listing(table).base
+
+    def loads(self, table: Table) -> list[Location]:
+        """The folders that hold the rows appended to the current version, oldest first."""
+        listing = self.listing(table)
+        return listing.folders(listing.loads)
+
+    def superseded(self, table: Table) -> list[Location]:
+        """The folders no longer in use. Streams follow a landing table's appends, so those never count as such."""
+        listing = self.listing(table)
+        versions = [self._version_folder(table, version) for version in self._versions(table)[:-1]]
+        return versions if table.landing else versions + listing.folders(listing.covered)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as of now; later writes do not show in the result. An absent table is empty."""
-        folder = self.folder(table)
-        return self.read_folders(table, [folder] if folder.names() else [])
+        listing = self.listing(table)
+        return self.read_folders(table, listing.live_folders() if listing.live_names else [])
+
+    def appended_after(self, table: Table, number: int) -> DataFrame:
+        """The rows of the appends after the one with that number, whether or not they have been merged since."""
+        loads = [load for load in self.listing(table).loads if load.last > number]
+        later = F.col(_ORIGIN).isNull() | (F.col(_ORIGIN) >= Load(number + 1, number + 1).name)
+        return self._read_loads(table, loads).where(later).drop(_ORIGIN)
 
     def read_together(self, tables: Iterable[Table], types: Mapping[str, str] = FEED_TYPES) -> DataFrame:
         """The rows of several tables, laid out by ``side_by_side``."""
@@ -129,30 +164,66 @@ class Warehouse:
 
         Retrying a write with the same ``tag`` stores nothing and returns what was stored the first time.
         """
-        with self.writing():
+        with self.writing(_in_landing(contents)):
             written = {table: done for table in contents if tag and (done := self._tagged(table, tag))}
             with self._staged({table: contents[table] for table in contents if table not in written}) as drafts:
                 for table, (folder, count) in drafts.items():
                     published = [self._publish_load(table, folder, tag)] if count or tag else []
                     written[table] = Written(self.read_folders(table, published), count)
                     logger.info("appended %d rows to %s", count, table)
+            self.merge_loads({table: self._piled_up(table) for table in contents})
             return written
 
+    def insert(self, table: Table, rows: DataFrame) -> None:
+        """Insert through the SQL catalog, which fills in the table's defaults. This write is not staged."""
+        with self.writing(table.landing):
+            self.create(table)
+            self.catalog.declare_table(table, self.folder(table))
+            try:
+                self.catalog.insert(table, rows)
+            finally:
+                del self._listings[table.landing][table]
+                self._declare([table])
+
     def replace(
-        self, contents: Mapping[Table, DataFrame], expected_rows: Mapping[Table, int] | None = None
+        self,
+        contents: Mapping[Table, DataFrame],
+        expected_rows: Mapping[Table, int] | None = None,
+        clustered: bool = False,
     ) -> dict[Table, Written]:
-        """Replace tables. None changes unless all are written, with the ``expected_rows`` where given."""
-        with self._staged(contents) as drafts:
-            for table, expected in (expected_rows or {}).items():
-                if (count := drafts[table][1]) != expected:
-                    raise RowCountMismatch(f"{table} should have {expected} rows, but {count} were written")
+        """Replace tables. None changes unless all are written, with the ``expected_rows`` where given.
+
+        ``clustered`` sorts each table by its key into files of even size.
+        """
+        with self._staged(contents, expected_rows, clustered) as drafts:
             for table, (folder, count) in drafts.items():
+                if tagged := self.listing(table).last_tagged:
+                    (folder / Load(0, 0, tagged.tag).name).make_folder()
                 folder.move_to(self._version_folder(table, self.version(table) + 1))
+                del self._listings[table.landing][table]
                 logger.info("replaced %s with %d rows", table, count)
             return {table: Written(self.read(table), count) for table, (_, count) in drafts.items()}
 
+    def merge_loads(self, newest_loads: Mapping[Table, Sequence[Load]]) -> None:
+        """Rewrite the given newest loads of each table as one folder, sorted by key. No row changes."""
+        runs = {_with_origin(table): loads for table, loads in newest_loads.items() if loads}
+        if not runs:
+            return
+        origin = F.coalesce(_ORIGIN, F.regexp_extract("_metadata.file_path", r".*/(load-[^/]+)/", 1))
+        contents = {table: self._read_loads(table, loads).withColumn(_ORIGIN, origin) for table, loads in runs.items()}
+        counts = concurrently(self.spark, lambda table: contents[table].count(), contents)
+        with self._staged(contents, counts, clustered=True) as drafts:
+            for table, (folder, _) in drafts.items():
+                tag = next((load.tag for load in reversed(runs[table]) if load.tag), None)
+                self._publish_load(table, folder, tag, first=runs[table][0].first)
+
     @contextmanager
-    def _staged(self, contents: Mapping[Table, DataFrame]) -> Iterator[dict[Table, tuple[Location, int]]]:
+    def _staged(
+        self,
+        contents: Mapping[Table, DataFrame],
+        expected_rows: Mapping[Table, int] | None = None,
+        clustered: bool = False,
+    ) -> Iterator[dict[Table, tuple[Location, int]]]:
         """Write the tables at the same time to a new folder, and yield where each is and its number of rows."""
         staging = self.location / f"_staging/{uuid4().hex}"
 
@@ -160,42 +231,65 @@ class Warehouse:
             folder = staging / str(table)
             subfolders = [F.expr(expression).alias(name) for name, expression in table.divided_by.items()]
             rows = conform(contents[table], table.types).select("*", *subfolders)
+            if clustered:
+                # The hash lets the rows of one key span several files.
+                rows = rows.orderBy(*table.divided_by, *filter(None, [table.key]), F.hash(*table.types))
             rows.write.parquet(str(folder), partitionBy=list(table.divided_by))
             # Counting reads only the footers, and proves that the files can be opened.
-            return folder, self.read_folders(table, [folder]).count()
+            count = self.read_folders(table, [folder]).count()
+            if count != (expected := (expected_rows or {}).get(table, count)):
+                raise RowCountMismatch(f"{table} should have {expected} rows, but {count} were written")
+            return folder, count
 
-        with self.writing() as lease:
+        with self.writing(_in_landing(contents)) as lease:
             self.create(*contents)
             try:
-                with ThreadPoolExecutor() as pool:
-                    jobs = [pool.submit(inheritable_thread_target(self.spark)(draft), table) for table in contents]
+                drafts = concurrently(self.spark, draft, contents)
                 lease.confirm()
-                yield {table: job.result() for table, job in zip(contents, jobs, strict=True)}
+                yield drafts
             finally:
                 staging.remove()
-            self._declare(contents)
+                self._declare(contents)
 
     def _declare(self, tables: Iterable[Table]) -> None:
-        if self.catalog:
-            for table in tables:
-                self.catalog.declare_table(table, self.folder(table))
-
-    def _publish_load(self, table: Table, staged: Location, tag: str | None) -> Location:
-        folder = self.folder(table)
-        target = folder / (f"load-{len(folder.names()) + 1:09d}" + (f"-{tag}" if tag else ""))
-        staged.move_to(target)
-        return target
+        for table in tables if self.catalog else ():
+            listing = self.listing(table)
+            live = listing.folder / f"{{{','.join(listing.live_names)}}}" if listing.covered else listing.folder
+            self.catalog.declare_table(table, live)
+
+    def _read_loads(self, table: Table, loads: Sequence[Load]) -> DataFrame:
+        return self.read_folders(_with_origin(table), self.listing(table).folders(loads))
+
+    def _piled_up(self, table: Table) -> list[Load]:
+        listing = self.listing(table)
+        newest = listing.loads[-MERGE_AFTER:]
+        if len(newest) < MERGE_AFTER or any(load.is_merged for load in newest):
+            return []
+        return listing.worth_merging(0, MAX_MERGED_BYTES)
+
+    def _publish_load(self, table: Table, staged: Location, tag: str | None, first: int | None = None) -> Location:
+        listing = self.listing(table)
+        load = Load(listing.last + 1 if first is None else first, listing.last + 1, tag)
+        staged.move_to(listing.folder / load.name)
+        listing.add(load)
+        return listing.folder / load.name
 
     def _tagged(self, table: Table, tag: str) -> Written | None:
-        """The table's latest tagged append if it carries ``tag``, even if a rewrite has since absorbed it."""
+        """The table's latest tagged append if it carries ``tag``, even if a rewrite has since absorbed it.
+
+        A replacement keeps the tag alone. The rows are then those in the superseded version, for as long as it is kept.
+        """
+        latest = self.listing(table).last_tagged
+        if not latest or latest.tag != tag:
+            return None
+        rows = self.read_folders(table, [])
         for version in reversed(self._versions(table)):
-            folder = self._version_folder(table, version)
-            if tagged := [match for match in map(_LOAD.fullmatch, folder.names()) if match and match["tag"]]:
-                if tagged[-1]["tag"] != tag:
-                    return None
-                rows = self.read_folders(table, [folder / tagged[-1][0]])
-                return Written(rows, rows.count())
-        return None
+            listing = Listing(self._version_folder(table, version))
+            if loads := [load for load in listing.loads if load.tag == tag and load.last]:
+                own = F.col(_ORIGIN).isNull() | F.col(_ORIGIN).endswith(f"-{tag}")
+                rows = self.read_folders(_with_origin(table), listing.folders(loads)).where(own).drop(_ORIGIN)
+                break
+        return Written(rows, rows.count())
 
     def _versions(self, table: Table) -> list[int]:
         names = (self.location / f"{table.layer}/{table.name}").names()
@@ -203,3 +297,11 @@ class Warehouse:
 
     def _version_folder(self, table: Table, version: int) -> Location:
         return self.location / f"{table.layer}/{table.name}/v{version:06d}"
+
+
+def _in_landing(tables: Iterable[Table]) -> bool:
+    return any(table.landing for table in tables)
+
+
+def _with_origin(table: Table) -> Table:
+    return dataclasses.replace(table, types={**table.types, _ORIGIN: "string"})

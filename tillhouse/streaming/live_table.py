@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.lookup import narrowed_to
@@ -24,11 +24,17 @@ class LiveTable:
     @property
     def log(self) -> Table:
         types = {**self.table.types, "revision": "bigint", "withdrawn": "boolean"}
-        return Table(self.table.layer, f"{self.table.name}_log", types)
+        return Table(self.table.layer, f"{self.table.name}_log", types, key=self.key[0])
 
-    def read(self, warehouse: Warehouse, touched_by: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``touched_by``, only those that share its values in the first key column."""
+    def read(self, warehouse: Warehouse, touched_by: DataFrame | None = None, keys: Column | None = None) -> DataFrame:
+        """The current rows, narrowed before the log is folded.
+
+        With ``touched_by``, only those that share its values in the first key column; with ``keys``, only those
+        whose key columns meet that condition.
+        """
         log = warehouse.read(self.log)
+        if keys is not None:
+            log = log.where(keys)
         if touched_by is not None:
             log = narrowed_to(log, touched_by, self.key[0])
         return warehouse.spark.sql(self._current_rows("{log}"), log=log)
@@ -38,7 +44,7 @@ class LiveTable:
         if "withdrawn" not in changes.columns:
             changes = changes.withColumn("withdrawn", F.lit(False))
         with warehouse.writing():
-            revision = len(warehouse.loads(self.log)) + 1
+            revision = warehouse.listing(self.log).last + 1
             warehouse.append({self.log: changes.withColumn("revision", F.lit(revision))}, tag)
             if revision >= self.fold_after:
                 folded = self.read(warehouse).withColumns({"revision": F.lit(0), "withdrawn": F.lit(False)})
