@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.harness import AS_IF_LARGE, settings, values
 from tests.made_up import frame
-from tillhouse.operators import bloom
+from tillhouse.operators import bloom, itemsets
 from tillhouse.operators.centrality import basket_pagerank
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.cooccurrence import BLOCK_SIZE, basket_members, partner_counts, repeated_pairs
@@ -98,6 +98,20 @@ def test_a_basket_with_the_whole_catalogue_is_never_expanded_into_pairs(spark):
     assert max(map(len, expected)) >= 4
 
 
+def test_a_basket_of_thousands_of_frequent_items_is_never_held_in_one_row(spark, monkeypatch):
+    triples = [tuple(range(first, first + 3)) for first in range(0, 3000, 3)]
+    widest, extend = [], itemsets._frequent_tails
+
+    def spy(tails, found):
+        widest.append(tails.agg(F.max(F.size("tail"))).first()[0])
+        return extend(tails, found)
+
+    monkeypatch.setattr(itemsets, "_frequent_tails", spy)
+    found = frequent_itemsets(members_of(spark, [*triples, *triples, range(3000)]), 3)
+    assert {tuple(items): n for items, n in values(found.where("size(items) > 2"))} == dict.fromkeys(triples, 3)
+    assert widest[0] == 2
+
+
 def test_the_bloom_filter_misses_no_key_and_admits_few_others(spark):
     blocks = bloom.build_filter(spark.range(50_000), "id")
     admitted = bloom.probe_filter(spark.range(150_000), "id", blocks, "maybe").where("maybe")

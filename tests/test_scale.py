@@ -70,6 +70,12 @@ def test_timelines_too_long_for_a_window_give_the_same_result(spark, awkward_dat
         assert_matches_sql(QUERIES[name](spark, awkward_data), statement, awkward_data)
 
 
+def test_many_short_timelines_are_not_taken_for_a_long_one(spark, monkeypatch):
+    monkeypatch.setattr(timeline, "MAX_ROWS_PER_WINDOW", 100)
+    responses = spark.range(3000).withColumn("url", F.col("id") % 1000)
+    assert timeline.Timelines.measured(responses, "url", "id").longest == 3
+
+
 def test_first_rows_are_chosen_before_the_shuffle(spark):
     assert "partial_min" in final_plan(first_per_key(synthetic_feed(spark, "client_id"), ["client_id"], ["email"]))
 

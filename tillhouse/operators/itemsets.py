@@ -11,6 +11,9 @@ from tillhouse.operators.cooccurrence import repeated_pairs
 from tillhouse.operators.joins import skew_join, stack
 from tillhouse.storage.scratch import materialize
 
+# A basket of up to so many items is expanded within one row, which takes the square of that.
+MAX_NARROW_BASKET = 256
+
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     """``items`` (ascending) and ``n_baskets`` for each set of two or more items in ``min_baskets`` baskets.
@@ -27,11 +30,13 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
             F.array("item").alias("prefix"), F.col("partner").alias("item"), "n_baskets"
         )
     )
-    tails = _baskets_of_paired_items(members, found)
+    is_wide = F.col("size") > MAX_NARROW_BASKET
+    narrow = _extend_prefixes(_baskets_of_paired_items(members.where(~is_wide), found))
+    tails = narrow.unionByName(_partners_in_basket(members.where(is_wide), found))
     levels = [found]
     while not found.isEmpty():
-        tails = materialize(_frequent_tails(_extend_prefixes(tails), found))
-        found = materialize(_count_extensions(_extend_prefixes(tails)).where(F.col("n_baskets") >= min_baskets))
+        tails = _extend_prefixes(materialize(_frequent_tails(tails, found)))
+        found = materialize(_count_extensions(tails).where(F.col("n_baskets") >= min_baskets))
         levels.append(found)
     return stack(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "n_baskets")
 
@@ -46,6 +51,18 @@ def _baskets_of_paired_items(members: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _partners_in_basket(members: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each member as a prefix, with its frequent partners in the same basket as the tail.
+
+    The joins are keyed by item, and by basket and item, so even one basket is spread over all tasks.
+    """
+    partners = pairs.select(F.col("prefix")[0].alias("item"), "prefix", F.col("item").alias("partner"))
+    wanted = skew_join(members, partners, ["item"]).select("basket", "prefix", F.col("partner").alias("item"))
+    held = wanted.join(members, ["basket", "item"], "left_semi")
+    tails = held.groupBy("basket", "prefix").agg(F.collect_list("item").alias("tail"))
+    return tails.select("prefix", "tail", F.lit(1).alias("n_baskets"))
+
+
 def _extend_prefixes(tails: DataFrame) -> DataFrame:
     """Move each item of a tail to the prefix in turn; the items after it form the new tail."""
     return tails.select("*", F.posexplode("tail").alias("place", "item")).select(

@@ -22,8 +22,14 @@ class Timelines:
 
     @classmethod
     def measured(cls, rows: DataFrame, key: str, time: str) -> "Timelines":
-        """No timeline is longer than there are distinct times, and those are cheap to estimate."""
-        return cls(key, time, rows.agg(F.approx_count_distinct(time)).first()[0])
+        """No timeline is longer than there are distinct times, which are cheap to estimate.
+
+        Only if those are too many for a window are the rows of each key counted.
+        """
+        longest = rows.agg(F.approx_count_distinct(time)).first()[0]
+        if longest > MAX_ROWS_PER_WINDOW:
+            longest = min(longest, rows.groupBy(key).count().agg(F.max("count")).first()[0])
+        return cls(key, time, longest)
 
     def with_neighbour(self, rows: DataFrame, value: Column, step: int) -> DataFrame:
         """Add each row's ``place`` in its timeline, from 1, and as ``neighbour`` the value ``step`` places on.
