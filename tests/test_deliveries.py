@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from tests import harness
 from tests.harness import values
 from tests.made_up import HEADER, START, csv_body, frame, line, response
 from tillhouse.functions import csv_text
@@ -125,10 +126,33 @@ def test_a_bulk_file_is_typed_and_stamped(spark, tmp_path):
     [
         (csv_body(line(1), columns=FEED_COLUMNS[1:]), ColumnError, "missing columns: client_id"),
         (csv_body(line(7, quantite="2.7")), PySparkException, "order 7 has malformed quantite"),
+        (csv_body(line(1), columns=[*FEED_COLUMNS, "stock"]), ColumnError, "ambiguous columns: stock"),
+        ("", ColumnError, "no header"),
+        (csv_body(*map(line, range(3))).replace("Stylo", '"Stylo', 1), PySparkException, "quote is never closed"),
+        (csv_body(line(1)).rstrip() + ",more\n", PySparkException, "too many fields"),
     ],
-    ids=["column", "field"],
+    ids=["column", "field", "ambiguous", "empty", "open quote", "overlong"],
 )
 def test_a_bad_bulk_file_is_refused(spark, tmp_path, body, error, message):
     (tmp_path / "a.csv").write_text(body)
-    with pytest.raises(error, match=message):
-        read_bulk_csv(spark, str(tmp_path))
+    for line_breaks in (True, False):
+        with pytest.raises(error, match=message):
+            read_bulk_csv(spark, str(tmp_path), line_breaks_in_fields=line_breaks)
+
+
+def test_each_bulk_file_is_bound_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(csv_body(line(1), columns=["Stock", *FEED_COLUMNS]).replace("\n40,", "\n7,"))
+    backwards = csv_body(line(2), columns=FEED_COLUMNS[::-1], ending="\r\n")
+    (tmp_path / "b.csv").write_text("\N{BYTE ORDER MARK}\r\n" + backwards)
+    assert values(read_bulk_csv(spark, str(tmp_path)), "commande_id", "stock") == [(1, 40), (2, 40)]
+
+
+@pytest.mark.parametrize("names", [["plain", 'a "b", c'], ["plain", "a\r\n\nb", '"\n' * 150, '\n",\n', "x\n" * 400]])
+def test_one_bulk_file_is_read_by_several_tasks_wherever_its_splits_fall(spark, tmp_path, names):
+    rows = [line(order, nom_client=names[order % len(names)]) for order in range(40)]
+    (tmp_path / "a.csv").write_bytes(csv_body(*rows).encode())
+    with harness.settings(spark, {**harness.AS_IF_LARGE, "spark.sql.files.maxPartitionBytes": "333"}):
+        assert spark.read.text(str(tmp_path), lineSep="\n").rdd.getNumPartitions() > 10
+        batch = read_bulk_csv(spark, str(tmp_path))
+    assert len(batch.inputFiles()) > 10
+    assert values(batch, "commande_id", "nom_client") == [(row["commande_id"], row["nom_client"]) for row in rows]

@@ -36,8 +36,13 @@ def quotes_close(record: Column) -> Column:
 
 def fields(record: Column) -> Column:
     """The fields of a record whose quotes close, with quoting undone."""
-    as_written = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(as_written, _unquote)).otherwise(F.split(record, ","))
+    unquoted = F.transform(fields_as_written(record), _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
+
+
+def fields_as_written(record: Column) -> Column:
+    """The fields of a record with their quotes. One whose quote never closes takes the rest of the record."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(rf"\G,({_FIELD_OR_OPEN_QUOTE})"), 1)
 
 
 def _unquote(field: Column) -> Column:

@@ -5,18 +5,26 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions import csv_text
 from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat
 from tillhouse.functions.values import time_literal, utc_time
-from tillhouse.schema import FEED_COLUMNS, RECEIVED_AT, conform
+from tillhouse.schema import RECEIVED_AT, ColumnError
+from tillhouse.sources.csv_records import file_records
+from tillhouse.sources.deliveries import bind_fields, bind_header
 from tillhouse.sources.text import with_typed_record
 from tillhouse.storage.location import EVERY_FILE
 from tillhouse.storage.scratch import materialize
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+# A bound header takes about a kilobyte. More of them than this are joined by a shuffle.
+MAX_BROADCAST_HEADERS = 50_000
 
 
 def read_delivery_files(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
-    """Each ``.csv`` file under ``folder`` as a successful response, fetched when the file was written."""
+    """Each ``.csv`` file under ``folder`` as a successful response, fetched when the file was written.
+
+    A file that is not valid UTF-8 is read as Latin-1.
+    """
     reader = spark.readStream if streaming else spark.read
     files = reader.load(folder, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.csv", **EVERY_FILE)
     written_at = utc_time(F.col("modificationTime"))
@@ -26,7 +34,7 @@ def read_delivery_files(spark: SparkSession, folder: str, streaming: bool = Fals
         written_at.alias("scheduled_at"),
         written_at.alias("fetched_at"),
         F.lit(200).alias("http_status"),
-        F.col("content").cast("string").alias("body"),
+        F.expr("coalesce(try_validate_utf8(string(content)), decode(content, 'iso-8859-1'))").alias("body"),
     )
 
 
@@ -37,15 +45,33 @@ def read_bulk_csv(
     received_at: datetime | None = None,
     line_breaks_in_fields: bool = True,
 ) -> DataFrame:
-    """Headed CSV files of one layout as a single typed batch, received at ``received_at`` (UTC; now by default).
+    """Headed CSV files as a single typed batch, received at ``received_at`` (UTC; now by default).
 
-    This uses Spark's own reader, which streams through a file instead of holding it. If no field
-    has a line break, say so: one large file can then be split over many tasks. The text is parsed
-    once, here, and a malformed field raises an error.
+    Each file is bound by its own header and judged as a delivery would be, but is split over many tasks. The text
+    is parsed once, here. A missing or ambiguous column, an unclosed quote, a record with too many fields or a
+    malformed field raises an error, so no part of such files can be loaded. Saying that no field has a line
+    break saves one pass.
     """
-    files = spark.read.csv(path, header=True, escape='"', multiLine=line_breaks_in_fields, enforceSchema=False)
-    records = with_typed_record(conform(files, dict.fromkeys(FEED_COLUMNS, "string")), field_format)
+    files = spark.read.text(path, lineSep="\n")
+    texts = file_records(files, line_breaks_in_fields)
+    rows = texts.join(_checked_headers(texts, len(files.inputFiles())), "file").where("position != header_position")
+    overlong = F.raise_error(F.format_string("a record has too many fields in %s", "file"))
+    record = F.when(F.size("fields") > F.col("n_names"), overlong).otherwise(bind_fields(F.col("fields")))
+    bound = rows.withColumn("fields", csv_text.fields(F.col("text"))).select(F.inline(F.array(record)))
+    records = with_typed_record(bound, field_format)
     complaint = F.format_string("order %s has malformed %s", "commande_id", "malformed_columns")
     stamp = time_literal(received_at or datetime.now(UTC).replace(tzinfo=None))
     checked_stamp = F.when(F.col("malformed_columns") == "", stamp).otherwise(F.raise_error(complaint))
     return materialize(records.select("typed.*", checked_stamp.alias(RECEIVED_AT)))
+
+
+def _checked_headers(records: DataFrame, n_files: int) -> DataFrame:
+    firsts = records.groupBy("file").agg(F.min(F.struct("position", "text")).alias("first"))
+    headers = materialize(bind_header(firsts.select("file", "first.*").toDF("file", "header_position", "header")))
+    if headers.count() < n_files:
+        raise ColumnError("missing columns: a file has no header")
+    for kind in ("missing", "ambiguous"):
+        if faulty := headers.where(F.col(f"{kind}_columns") != "").first():
+            raise ColumnError(f"{kind} columns: {faulty[f'{kind}_columns']} in {faulty.file}")
+    bindings = headers.select("file", "header_position", F.size("names").alias("n_names"), "candidates")
+    return F.broadcast(bindings) if n_files <= MAX_BROADCAST_HEADERS else bindings

@@ -27,7 +27,7 @@ PARSED_RECORDS = Table(
 def check_headers(responses: DataFrame) -> DataFrame:
     """For each response that did not fail, the feed columns that its header lacks or names ambiguously."""
     headers = responses.where(~request_failed()).select("response_id", csv_text.first_record("body").alias("header"))
-    return _bind_header(over_all_cores(headers, "response_id")).select(
+    return bind_header(over_all_cores(headers, "response_id")).select(
         "response_id",
         F.size("names").alias("n_names"),
         "missing_columns",
@@ -57,12 +57,12 @@ def parse_deliveries(responses: DataFrame) -> DataFrame:
         .when(F.col("ambiguous_columns") != "", F.concat(F.lit("ambiguous columns: "), "ambiguous_columns"))
         .when(F.array_max(F.transform("rows", F.size)) > F.size("names"), "a record has too many fields")
     )
-    judged = _bind_header(split).withColumn("reason", reason)
+    judged = bind_header(split).withColumn("reason", reason)
     return judged.select(
         *RESPONSE_TYPES,
         F.when(request_failed(), "failed").when(F.col("reason").isNotNull(), "unreadable").alias("fault"),
         "reason",
-        F.when(F.col("reason").isNull(), F.transform("rows", _bind_fields)).alias("records"),
+        F.when(F.col("reason").isNull(), F.transform("rows", bind_fields)).alias("records"),
     )
 
 
@@ -88,13 +88,12 @@ def type_deliveries(responses: DataFrame, field_format: FieldFormat = STANDARD_F
     )
 
 
-def delivered_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record of each delivery without a fault, with ``record_no`` and ``received_at``."""
+def delivered_records(deliveries: DataFrame, *carried: str) -> DataFrame:
+    """One row per record of each delivery without a fault, with ``record_no``, ``received_at`` and ``carried``."""
     # A plain explode would add a filter on the array, and the filter would parse each body again.
-    exploded = deliveries.select("response_id", "fetched_at", F.posexplode_outer("records").alias("place", "record"))
-    return exploded.where(F.col("place").isNotNull()).select(
-        "response_id", (F.col("place") + 1).alias("record_no"), "record.*", F.col("fetched_at").alias(RECEIVED_AT)
-    )
+    exploded = deliveries.select("*", F.posexplode_outer("records").alias("place", "record"))
+    record_no, received_at = (F.col("place") + 1).alias("record_no"), F.col("fetched_at").alias(RECEIVED_AT)
+    return exploded.where("place IS NOT NULL").select("response_id", record_no, "record.*", received_at, *carried)
 
 
 def unrecorded(warehouse: Warehouse, table: Table, rows: DataFrame, *also_equal: str) -> DataFrame:
@@ -116,7 +115,7 @@ def store_parsed_deliveries(warehouse: Warehouse, responses: DataFrame) -> dict[
             return warehouse.append({PARSED_RECORDS: delivered_records(deliveries), REJECTED_DELIVERIES: rejected})
 
 
-def _bind_header(responses: DataFrame) -> DataFrame:
+def bind_header(responses: DataFrame) -> DataFrame:
     """From ``header``, add its ``names``, each feed column's ``candidates`` and the columns that do not bind."""
 
     def columns_where(test: Callable[[Column], Column]) -> Column:
@@ -131,7 +130,8 @@ def _bind_header(responses: DataFrame) -> DataFrame:
     )
 
 
-def _bind_fields(fields: Column) -> Column:
+def bind_fields(fields: Column) -> Column:
+    """A record's fields as a struct of the feed columns, by the row's ``candidates``."""
     candidates = F.col("candidates")
     bound = {name: F.get(fields, candidates[index]["position"]) for index, name in enumerate(FEED_COLUMNS)}
     return F.struct(*[F.when(text != "", text).alias(name) for name, text in bound.items()])
