@@ -14,8 +14,9 @@ from tests.harness import values
 from tests.made_up import START, at, frame, response
 from tillhouse.schema import RESPONSE_TYPES
 from tillhouse.sources.fetch import FeedUnavailable, fetch_feed
-from tillhouse.sources.http_client import API_KEY_VARIABLE, HttpsClient
+from tillhouse.sources.http_client import API_KEY_VARIABLE, Answer, HttpsClient
 from tillhouse.sources.landing import FAILED_RUNS, LANDED_RESPONSES, land_responses, run_outcomes
+from tillhouse.storage.warehouse import Warehouse
 
 URL = "https://shop.example/orders.csv"
 
@@ -28,7 +29,7 @@ def test_the_client_sends_the_key_from_the_environment_over_verified_tls(monkeyp
     monkeypatch.setenv(API_KEY_VARIABLE, "made-up-key")
     client = HttpsClient.from_environment(timeout=7)
     with patch("urllib.request.urlopen", return_value=answer()) as urlopen:
-        assert client(URL) == (200, "\N{BYTE ORDER MARK}é\r\n")
+        assert client(URL) == Answer(200, "\N{BYTE ORDER MARK}é\r\n", "utf-8")
     (request,), options = urlopen.call_args
     assert (request.unredirected_hdrs, request.headers) == ({"X-api-key": "made-up-key"}, {})
     assert options["timeout"] == 7
@@ -44,7 +45,7 @@ def test_the_client_needs_a_key(monkeypatch):
 
 def test_the_client_reports_an_error_status():
     with patch("urllib.request.urlopen", side_effect=HTTPError(URL, 429, "", Message(), None)):
-        assert HttpsClient("made-up-key")(URL) == (429, None)
+        assert HttpsClient("made-up-key")(URL) == Answer(429)
 
 
 def test_the_client_neither_asks_nor_trusts_an_address_without_tls():
@@ -56,6 +57,36 @@ def test_the_client_neither_asks_nor_trusts_an_address_without_tls():
             HttpsClient("made-up-key")(URL)
 
 
+@pytest.mark.parametrize(
+    ("content", "declared", "text", "charset"),
+    [
+        ("Orléans".encode("latin-1"), "", "Orléans", "iso-8859-1"),
+        ("Orléans".encode("latin-1"), "; charset=utf-8", "Orléans", "iso-8859-1"),
+        ("Orléans".encode(), "; charset=UTF-8", "Orléans", "utf-8"),
+        ("Orléans".encode(), "; charset=utf8mb4", "Orléans", "utf-8"),
+        ("Orléans".encode(), "; charset=hex", "Orléans", "utf-8"),
+        (b"5 \x80", '; charset="Windows-1252"', "5 €", "windows-1252"),
+        (b"\x80\x81", "; charset=windows-1252", "\x80\x81", "iso-8859-1"),
+        (b"", "; charset=utf8mb4", "", "utf-8"),
+    ],
+)
+def test_a_body_is_decoded_without_loss_whatever_it_declares(content, declared, text, charset):
+    headers = Message()
+    headers["Content-Type"] = f"text/csv{declared}"
+    client = HttpsClient("made-up-key", opener=lambda *_, **__: addinfourl(io.BytesIO(content), headers, URL, 200))
+    assert client(URL) == Answer(200, text, charset)
+
+
+def test_answers_land_while_another_job_writes_and_despite_a_malformed_address(spark, warehouse):
+    def opener(call, timeout):
+        return addinfourl(io.BytesIO(b"body"), Message(), call.full_url, 200)
+
+    endpoints = frame(spark, [{"url": URL}, {"url": "https://[broken"}], {"url": "string"})
+    with Warehouse(spark, warehouse.location, None).writing(), pytest.raises(FeedUnavailable, match="1 endpoints"):
+        fetch_feed(warehouse, endpoints, HttpsClient("made-up-key", opener=opener), START, retry_delay=0)
+    assert values(run_outcomes(warehouse), "url", "outcome") == [("https://[broken", "failed"), (URL, "landed")]
+
+
 def test_good_answers_land_once_although_another_endpoint_fails_the_job(spark, warehouse, tmp_path):
     def client(url):
         calls = Path(tmp_path, url)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from tillhouse.functions.values import present, request_failed, time_literal
 from tillhouse.schema import RESPONSE_TYPES, Table, ddl
 from tillhouse.sources import http_client
-from tillhouse.sources.landing import FAILED_RUNS, MAX_ATTEMPTS, deciding_attempts, land_responses, not_landed
+from tillhouse.sources.landing import FAILED_RUNS, MAX_ATTEMPTS, RUN, land_responses, not_landed
 from tillhouse.storage.scratch import working_copy
 from tillhouse.storage.warehouse import Warehouse
 
 # With the landed responses, these are all the answers there were: what the endpoint monitors read.
-FAILED_ATTEMPTS = Table("raw", "failed_attempts", RESPONSE_TYPES)
+FAILED_ATTEMPTS = Table("raw", "failed_attempts", RESPONSE_TYPES, key="scheduled_at", landing=True)
 
 # The client travels with the task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(http_client)
@@ -27,28 +27,32 @@ class FeedUnavailable(RuntimeError):
 def fetch_feed(
     warehouse: Warehouse,
     endpoints: DataFrame,
-    client: http_client.Client | None = None,
+    client: http_client.Client | http_client.PerEndpoint | None = None,
     scheduled_at: datetime | None = None,
     retry_delay: float = 5.0,
+    attempts: int = MAX_ATTEMPTS,
 ) -> None:
     """Ask each ``url`` in ``endpoints`` for the run at ``scheduled_at`` (UTC; this minute by default).
 
-    Endpoints that already have an answer for that run are not asked again. The good answers are
-    landed first, and then the job fails if any endpoint did.
+    Endpoints may instead name their runs in a ``scheduled_at`` column. Those that already have an answer
+    for their run are not asked again. The good answers are landed first, whichever other job is writing to
+    the warehouse, and then the job fails if any endpoint did.
     """
-    fetcher = http_client.Fetcher(client or http_client.HttpsClient.from_environment(), MAX_ATTEMPTS, retry_delay)
-    minute = time_literal(scheduled_at or datetime.now(UTC).replace(second=0, microsecond=0, tzinfo=None))
-    runs = endpoints.where(present("url")).select("url", minute.alias("scheduled_at")).distinct()
+    fetcher = http_client.Fetcher(client or http_client.HttpsClient.from_environment(), attempts, retry_delay)
+    if "scheduled_at" not in endpoints.columns:
+        minute = scheduled_at or datetime.now(UTC).replace(second=0, microsecond=0, tzinfo=None)
+        endpoints = endpoints.withColumn("scheduled_at", time_literal(minute))
 
     # A list of addresses is tiny, so Spark would otherwise leave all the waiting to one task.
-    due = not_landed(warehouse, runs).repartition(warehouse.spark.sparkContext.defaultParallelism, "url")
-    attempts = due.mapInArrow(fetcher, ddl({name: RESPONSE_TYPES[name] for name in http_client.ATTEMPT_SCHEMA.names}))
-    identified = attempts.withColumns({"scheduled_at": minute, "response_id": F.xxhash64("url", "fetched_at")})
+    due = not_landed(warehouse, endpoints.where(present(*RUN)))
+    due = due.repartition(warehouse.spark.sparkContext.defaultParallelism, *RUN).dropDuplicates(RUN)
+    asked = due.mapInArrow(fetcher, ddl({**RESPONSE_TYPES, "charset": "string"}))
+    identified = asked.withColumn("response_id", F.coalesce("response_id", F.xxhash64(*RUN, "fetched_at")))
 
     # Without a written copy, every action below would ask the endpoints again.
-    with working_copy(identified) as responses, warehouse.writing():
+    with working_copy(identified) as responses, warehouse.writing(landing=True):
         land_responses(warehouse, responses)
         warehouse.append({FAILED_ATTEMPTS: responses.where(request_failed())})
-        n_failed = deciding_attempts(responses).where(request_failed()).count()
+        n_failed = responses.groupBy(RUN).agg(F.bool_and(request_failed()).alias("failed")).where("failed").count()
     if n_failed:
         raise FeedUnavailable(f"{n_failed} endpoints failed; {FAILED_RUNS} lists them")

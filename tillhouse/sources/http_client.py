@@ -1,37 +1,85 @@
-"""The requests that each task makes. This is the only Python that runs on executors."""
+"""The requests that each task makes. This is the only Python that the warehouse's jobs run on executors."""
 
+import codecs
+import logging
 import os
 import ssl
 import time
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import cached_property
 from http import HTTPStatus
 from http.client import HTTPException
+from typing import NamedTuple
 from urllib import request
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 
-API_KEY_VARIABLE = "TILLHOUSE_API_KEY"
+logger = logging.getLogger(__name__)
 
-# Takes a URL and returns the status and body. It raises OSError if there is no answer.
-Client = Callable[[str], tuple[int, str | None]]
+API_KEY_VARIABLE = "TILLHOUSE_API_KEY"
+LATIN_1 = "iso-8859-1"
+# The registered names of the charsets that Python calls otherwise.
+_CHARSET_NAMES = {"iso8859-1": LATIN_1, "cp1252": "windows-1252"}
 
 ATTEMPT_SCHEMA = pa.schema(
-    {"url": pa.string(), "fetched_at": pa.timestamp("us"), "http_status": pa.int32(), "body": pa.string()}
+    {
+        "response_id": pa.int64(),
+        "url": pa.string(),
+        "scheduled_at": pa.timestamp("us"),
+        "fetched_at": pa.timestamp("us"),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "charset": pa.string(),
+    }
 )
 
 
+class Answer(NamedTuple):
+    """What an endpoint said. A client that knows an answer's id or time gives them; otherwise the fetch does."""
+
+    http_status: int | None
+    body: str | None = None
+    charset: str | None = None
+    response_id: int | None = None
+    fetched_at: datetime | None = None
+
+
+# Takes a URL and returns an Answer, or at least its status and body. It raises if there is none.
+Client = Callable[[str], tuple]
+
+
+def decode_body(content: bytes, declared: str | None) -> tuple[str, str]:
+    """The text and the charset it was read in: the declared one, Latin-1 if there is none, UTF-8 if it is unknown.
+
+    Bytes that are invalid in that charset make the whole body Latin-1, from which every byte can be recovered.
+    """
+    try:
+        text = content.decode(declared or LATIN_1)
+        # A few codecs let lone surrogates through, which no table can store.
+        text.encode()
+        name = codecs.lookup(declared or LATIN_1).name
+    except UnicodeError:
+        return content.decode(LATIN_1), LATIN_1
+    except (LookupError, ValueError):
+        return decode_body(content, "utf-8")
+    return text, _CHARSET_NAMES.get(name, name)
+
+
 @dataclass(frozen=True)
 class HttpsClient:
-    """Sends the API key over verified TLS only, and does not pass it on when redirected."""
+    """Sends the API key over verified TLS only, and does not pass it on when redirected.
+
+    ``opener`` stands in for ``urllib.request.urlopen``. An answer without any content type is tried as UTF-8.
+    """
 
     api_key: str = field(repr=False)
     timeout: float = 30.0
+    opener: Callable | None = None
 
     @classmethod
     def from_environment(cls, timeout: float = 30.0) -> "HttpsClient":
@@ -43,27 +91,49 @@ class HttpsClient:
     def _tls(self) -> ssl.SSLContext:
         return ssl.create_default_context()
 
-    def __call__(self, url: str) -> tuple[int, str | None]:
+    def __call__(self, url: str) -> Answer:
         if urlsplit(url).scheme != "https":
             raise ConnectionError(f"not an https address: {url}")
         call = request.Request(url)
         call.add_unredirected_header("X-API-Key", self.api_key)
         try:
-            with request.urlopen(call, timeout=self.timeout, context=self._tls) as answer:
+            with self._open(call) as answer:
                 if urlsplit(answer.url).scheme != "https":
                     raise ConnectionError(f"{url} redirects to an address without TLS")
-                return answer.status, answer.read().decode(answer.headers.get_content_charset("utf-8"), "replace")
+                declared = answer.headers.get_content_charset() if "Content-Type" in answer.headers else "utf-8"
+                return Answer(answer.status, *decode_body(answer.read(), declared))
         except HTTPError as refusal:
-            return refusal.code, None
+            return Answer(refusal.code)
         except HTTPException as broken:
             raise ConnectionError(f"broken answer from {url}") from broken
 
+    def _open(self, call: request.Request):
+        if self.opener:
+            return self.opener(call, timeout=self.timeout)
+        return request.urlopen(call, timeout=self.timeout, context=self._tls)
+
+
+@dataclass(frozen=True)
+class PerEndpoint:
+    """Gives each endpoint a client of its own, made from its row: for shops with their own keys or timeouts."""
+
+    client_for: Callable[[Mapping], Client]
+
+
+def ask(client: Client, url: str) -> Answer:
+    """One attempt. Whatever goes wrong is this endpoint's failure alone, and gives an answer without a status."""
+    try:
+        return Answer(*client(url))
+    except Exception as error:
+        logger.info("no answer from %s: %r", url, error)
+        return Answer(None)
+
 
 @dataclass(frozen=True)
 class Fetcher:
     """Asks each endpoint of a partition, several at a time, until it answers or the attempts are used up."""
 
-    client: Client
+    client: Client | PerEndpoint
     attempts: int
     retry_delay: float
     threads: int = 16
@@ -73,21 +143,18 @@ class Fetcher:
         group = 4 * self.threads
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
-                urls = batch["url"].to_pylist()
-                for start in range(0, len(urls), group):
-                    runs = pool.map(self._ask, urls[start : start + group])
+                for start in range(0, len(batch), group):
+                    runs = pool.map(self._run, batch.slice(start, group).to_pylist())
                     yield pa.RecordBatch.from_pylist([attempt for run in runs for attempt in run], ATTEMPT_SCHEMA)
 
-    def _ask(self, url: str) -> list[dict]:
+    def _run(self, endpoint: dict) -> list[dict]:
+        client = self.client.client_for(endpoint) if isinstance(self.client, PerEndpoint) else self.client
         attempts = []
         while len(attempts) < self.attempts:
             if attempts:
                 time.sleep(self.retry_delay)
-            try:
-                status, body = self.client(url)
-            except OSError:
-                status, body = None, None
-            attempts.append({"url": url, "fetched_at": datetime.now(UTC), "http_status": status, "body": body})
-            if status is not None and status < HTTPStatus.BAD_REQUEST:
+            answer = ask(client, endpoint["url"])
+            attempts.append({**endpoint, **answer._asdict(), "fetched_at": answer.fetched_at or datetime.now(UTC)})
+            if answer.http_status is not None and answer.http_status < HTTPStatus.BAD_REQUEST:
                 break
         return attempts

@@ -7,18 +7,27 @@ packed into Parquet files, since a file per answer and minute would swamp the fi
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.values import request_failed
+from tillhouse.functions.values import request_failed, time_literal
 from tillhouse.operators.joins import skew_join, stack
-from tillhouse.operators.lookup import narrowed_to
 from tillhouse.schema import RESPONSE_TYPES, TIME, Table, conform
 from tillhouse.storage.warehouse import Warehouse, Written
 
 RUN = ["url", "scheduled_at"]
 MAX_ATTEMPTS = 2
 
-LANDED_RESPONSES = Table("raw", "landed_responses", {**RESPONSE_TYPES, "attempts": "int"})
+LANDED_RESPONSES = Table(
+    "raw",
+    "landed_responses",
+    {**RESPONSE_TYPES, "attempts": "int", "charset": "string"},
+    key="scheduled_at",
+    landing=True,
+)
 FAILED_RUNS = Table(
-    "raw", "failed_runs", {"url": "string", "scheduled_at": TIME, "attempts": "int", "http_status": "int"}
+    "raw",
+    "failed_runs",
+    {"url": "string", "scheduled_at": TIME, "attempts": "int", "http_status": "int"},
+    key="scheduled_at",
+    landing=True,
 )
 
 
@@ -33,17 +42,29 @@ def deciding_attempts(responses: DataFrame) -> DataFrame:
     return decided.where(F.col("attempts") == F.col("deciding")).drop("deciding")
 
 
+def since_earliest(stored: DataFrame, batch: DataFrame, time: str) -> DataFrame:
+    """The stored rows from the batch's earliest ``time`` on, which spares reading older files."""
+    if not stored.inputFiles():
+        return stored
+    earliest = batch.agg(F.min(time)).first()[0]
+    return stored.where(F.col(time) >= time_literal(earliest) if earliest else F.lit(False))
+
+
 def not_landed(warehouse: Warehouse, runs: DataFrame) -> DataFrame:
     """The rows whose run has no landed answer."""
-    landed = narrowed_to(warehouse.read(LANDED_RESPONSES), runs, "scheduled_at")
+    landed = since_earliest(warehouse.read(LANDED_RESPONSES), runs, "scheduled_at")
     return skew_join(runs, landed, RUN, "left_anti")
 
 
 def land_responses(warehouse: Warehouse, responses: DataFrame) -> dict[Table, Written]:
     """Land the answer of each run that has none yet, and record the runs that failed."""
-    with warehouse.writing():
-        runs = deciding_attempts(not_landed(warehouse, conform(responses, RESPONSE_TYPES)))
-        failures = runs.where(request_failed()).join(warehouse.read(FAILED_RUNS), [*RUN, "attempts"], "left_anti")
+    if "charset" not in responses.columns:
+        responses = responses.withColumn("charset", F.lit(None))
+    responses = conform(responses, {**RESPONSE_TYPES, "charset": "string"})
+    with warehouse.writing(landing=True):
+        runs = deciding_attempts(not_landed(warehouse, responses))
+        recorded = since_earliest(warehouse.read(FAILED_RUNS), responses, "scheduled_at")
+        failures = runs.where(request_failed()).join(recorded, [*RUN, "attempts"], "left_anti")
         answers = runs.where(~request_failed()).fillna({"body": ""})
         return warehouse.append({LANDED_RESPONSES: answers, FAILED_RUNS: failures})
 

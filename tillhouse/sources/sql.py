@@ -143,6 +143,11 @@ MALFORMED_FIELDS = " UNION ALL ".join(
     for name in CONVERTED_COLUMNS
 )
 
+# The records with a malformed field: the customer id typed, and the customer's other fields as written.
+REJECTED_CUSTOMERS = f"""
+SELECT {_value("client_id")} AS client_id, nom_client, email, ville, pays, genre
+FROM (FROM feed_text WHERE {_ANY_MALFORMED})"""
+
 TYPED_RECORDS = f"SELECT row_id, {_TYPED}, received_at AS datetime_ingestion FROM feed_text WHERE NOT {_ANY_MALFORMED}"
 
 MONTH_FIRST_RECORDS = f"""

@@ -44,6 +44,13 @@ def malformed_fields(records: DataFrame, field_format: FieldFormat = STANDARD_FO
     return verdicts.where(F.col("reason").isNotNull())
 
 
+def rejected_records(records: DataFrame, field_format: FieldFormat = STANDARD_FORMAT) -> DataFrame:
+    """The records that have a malformed field, as they were written."""
+    judged = with_typed_record(over_all_cores(records, "row_id"), field_format).select(*REJECTED_RECORDS.types)
+    # A filter would be pushed below the conversions and repeat them for every column.
+    return judged.select(F.inline(F.filter(F.array(F.struct("*")), lambda row: row["malformed_columns"] != "")))
+
+
 def type_records(
     warehouse: Warehouse, records: DataFrame, field_format: FieldFormat = STANDARD_FORMAT
 ) -> dict[Table, Written]:
