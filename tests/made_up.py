@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.schema import (
     BATCH_TYPES,
     ENTITIES,
+    ERASURE_REQUEST_TYPES,
     EXPORT_TYPES,
     FEED_COLUMNS,
     FEED_TYPES,
@@ -137,12 +138,16 @@ def write_awkward_tables(folder: Path, seed: int, size: int = 240) -> None:
 
     week = timedelta(days=7)
     batch_times = [START + n * week + timedelta(microseconds=off) for n in range(4) for off in (0, 1)]
+    stored_times = [*(START - n * n * week for n in range(6)), datetime(2025, 3, 3), datetime(2025, 3, 10)]
     exports = rows(0, "exported_at", batch_times[::2])
     texts = [_misspelt(draw, _awkward_row(draw, 0), 0.1) for _ in range(size * 3)]
+    askers = [1, 1, 4, 9, 99, None][:size]
+    asking = [{"request_id": n, "client_id": client, "requested_at": START} for n, client in enumerate(askers)]
     tables = {
+        "erasure_requests": (asking, ERASURE_REQUEST_TYPES),
         "feed_batches": (rows(50, "received_at", batch_times), BATCH_TYPES),
         "feed_snapshots": (exports + _with_sound_keys(exports, at(1)), EXPORT_TYPES),
-        "raw_ecom_db": (rows(0, "datetime_ingestion", [START - n * n * week for n in range(6)]), RAW.types),
+        "raw_ecom_db": (rows(0, "datetime_ingestion", stored_times), RAW.types),
         "feed_text": ([{**row, "row_id": n, "received_at": at(n)} for n, row in enumerate(texts)], TEXT_TYPES),
         "feed_responses": ([_awkward_response(draw, n) for n in range(size)], RESPONSE_TYPES),
     }

@@ -62,6 +62,7 @@ def test_typed_batches_from_bootstrap_to_report(shell):
 
 
 def test_csv_from_the_landing_zone_from_files_and_in_bulk(shell):
+    shell.run("stream-csv", "--once")
     shell.run("land", shell.feed([response(1, csv_body(line(1)))], RESPONSE_TYPES))
     shell.run("stream-csv", "--once")
     shell.run("parse-csv")
@@ -97,6 +98,9 @@ def test_screening_and_backtests_use_what_the_warehouse_stores(shell):
         shell.run("screen", incoming)
     shell.run("publish", "known-orders")
     assert shell.output_of("screen", incoming, "--warehouse", shell.warehouse) == [(1, 1, True), (2, 1, False)]
+    for change in (["load", incoming], ["retract", "--start", "2025-03-01", "--end", "2025-03-02"]):
+        shell.run(*change)
+        assert shell.output_of("screen", incoming, "--warehouse", shell.warehouse) == [(1, 1, True), (2, 1, True)]
     shell.run("backtest", "demand", "--cutoff", "2025-03-03")
     assert shell.select("model, score < baseline AS better", "report.model_quality") == [("demand", True)]
 
@@ -112,6 +116,9 @@ def test_every_merge_publication_and_stream_can_share_one_warehouse(shell):
     stored = {f"{path.parent.name}.{path.name}" for layer in LAYERS for path in Path(shell.warehouse, layer).iterdir()}
     assert stored <= set(map(str, inventory.TABLES))
     assert shell.select("commande_id, nom_client", "report.order_lines") == [(1, "Client Un")]
+    shell.run("erase", shell.feed([{"client_id": 1}], {"client_id": "bigint"}))
+    for table in ("report.order_lines", "report.live_sales_summary", "refined.clients_history"):
+        assert shell.select("client_id, nom_client", table) == [(1, None)]
 
 
 def test_a_date_is_refused_by_a_query_that_has_none(shell):

@@ -13,6 +13,8 @@ from tillhouse.plans import compaction, incremental, merges, rebuild, snapshot
 from tillhouse.plans.delivery_load import DELIVERY_LEDGER, load_deliveries
 from tillhouse.plans.refresh import load_and_refresh
 from tillhouse.quality.keys import KeyViolation, require_strict_keys
+from tillhouse.reports.orders import publish_order_line_mart
+from tillhouse.reports.queries import daily_sales
 from tillhouse.reports.summaries import PRODUCT_PERFORMANCE, SALES_SUMMARY
 from tillhouse.schema import (
     CORE_TABLES,
@@ -29,6 +31,7 @@ from tillhouse.schema import (
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.deliveries import REJECTED_DELIVERIES
 from tillhouse.sources.queries import MONTH_FIRST_FORMAT
+from tillhouse.storage import bookmarks
 
 # A two-line order, a returning customer, and a line that was sent twice.
 FEED = [line(100), line(100, produit_id=11), line(101), line(102, client_id=2), line(102, client_id=2)]
@@ -148,6 +151,43 @@ def test_snapshot_deliveries_feed_both_reports_and_a_bare_header_empties_them(sp
     assert sizes(warehouse, [ORDERS.snapshot, SALES_SUMMARY.table]) == [0, 0]
 
 
+def test_a_rejected_or_outdated_snapshot_leaves_tables_and_reports_alone(spark, warehouse):
+    watched = [*(entity.snapshot for entity in ENTITIES), SALES_SUMMARY.table, PRODUCT_PERFORMANCE.table]
+    snapshot.load_newest_export_leniently(warehouse, frame(spark, [line(9, exported_at=at(5))], EXPORT_TYPES))
+    load_and_refresh(warehouse, frame(spark, FEED))
+    before = [warehouse.version(table) for table in watched]
+
+    snapshot.load_snapshot_deliveries(warehouse, frame(spark, [response(1, "<html>")], RESPONSE_TYPES))
+    snapshot.load_exports(warehouse, frame(spark, [line(None, exported_at=at(6)), line(1)], EXPORT_TYPES))
+    snapshot.load_newest_export_leniently(warehouse, frame(spark, [line(1)], EXPORT_TYPES))
+    assert [warehouse.version(table) for table in watched] == before
+    assert sizes(warehouse, watched) == [1, 1, 1, 1, 1, 2, 2]
+
+
+def test_reports_count_each_key_once_after_a_rebuild(spark, warehouse):
+    changed = line(1, nom_client="Autre", montant_total=Decimal(9), nom_produit="Zèbre", quantite=2)
+    warehouse.append({RAW: frame(spark, [line(1), changed, line(None, client_id=None)], RAW.types)})
+    rebuild.rebuild_and_report(warehouse)
+    assert values(warehouse.read(SALES_SUMMARY.table)) == [(1, "Autre", 1, 5)]
+    assert values(warehouse.read(PRODUCT_PERFORMANCE.table)) == [(10, "Stylo", 4, 15, 1)]
+    assert values(publish_order_line_mart(warehouse).rows, "nom_client") == ["Autre", "Autre", None]
+    assert values(daily_sales(spark, str(warehouse.location)), "n_orders", "ventes") == [(1, 5)]
+    load_and_refresh(warehouse, frame(spark, [line(2)]))
+    assert values(warehouse.read(SALES_SUMMARY.table)) == [(1, "Autre", 2, 10)]
+
+
+def test_a_merge_writes_no_more_than_it_must(spark, warehouse):
+    incremental.load_batches(warehouse, frame(spark, FEED))
+    files = set(warehouse.read(ORDERS.refined).inputFiles())
+    merges.merge_orders(warehouse, frame(spark, FEED))
+    assert set(warehouse.read(ORDERS.refined).inputFiles()) == files
+    merges.merge_orders(warehouse, frame(spark, [line(100), line(200)]))
+    assert set(warehouse.read(ORDERS.refined).inputFiles()) > files
+    merges.merge_orders(warehouse, frame(spark, [line(100, statut="shipped")]))
+    assert values(warehouse.read(ORDERS.refined), "statut") == ["open", "open", "open", "shipped"]
+    assert bookmarks.caught_up(warehouse, RAW, ORDERS.refined)
+
+
 def test_rebuilt_tables_are_sorted_across_their_files(spark, awkward_data):
     warehouse = Dataset(spark, awkward_data).sandbox(RAW)
     with settings(spark, AS_IF_LARGE):

@@ -32,6 +32,9 @@ STATEMENTS = {
     "snapshot_load_with_quarantine": plans.SNAPSHOT_WITH_QUARANTINE,
     "snapshot_changes": plans.EXPORT_CHANGES,
     "rebuild_refined": plans.REBUILT_TABLES,
+    "rebuild_reports": plans.REBUILT_REPORTS,
+    "retract_loads": plans.TABLES_AFTER_RETRACTION,
+    "erase_customers": plans.CUSTOMERS_AFTER_ERASURE,
     "sorted_orders_table": plans.SORTED_ORDERS,
     "customer_history": plans.CUSTOMER_VERSIONS,
     "compact_raw_history": plans.MONTHLY_CONTROL_TOTALS,

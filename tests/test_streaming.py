@@ -10,8 +10,9 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
-from tests.harness import crash_after, values
+from tests.harness import apply_retention, crash_after, values
 from tests.made_up import START, arrow_table, at, frame, line, response
+from tillhouse.plans import compaction
 from tillhouse.reports.summaries import SALES_SUMMARY
 from tillhouse.schema import BATCH_TYPES, LINES, RAW, RESPONSE_TYPES
 from tillhouse.streaming import alerts, loads, monitors, reports
@@ -109,6 +110,59 @@ def test_orders_entered_as_counted_just_before_a_crash_still_reach_the_report(wa
     assert values(reports.LIVE_DAILY_SALES.read(warehouse), "n_orders") == [2]
 
 
+@pytest.mark.parametrize("rewrite", ["compact", "replace"])
+@pytest.mark.parametrize("report_written", [False, True])
+def test_a_restart_after_a_rewrite_and_retention_equals_a_clean_run(
+    warehouse, deliver, monkeypatch, rewrite, report_written
+):
+    live = reports.LIVE_DAILY_SALES
+    upsert = type(live).upsert
+
+    def crash(*arguments):
+        if report_written:
+            upsert(*arguments)
+        raise OSError("simulated crash")
+
+    reports.stream_sales_per_day(warehouse, deliver(line(1)))
+    stream = deliver(*(line(order, received_at=at(1)) for order in (1, 2, 3)))
+    with monkeypatch.context() as patched, pytest.raises(Exception, match="simulated crash"):
+        patched.setattr(type(live), "upsert", crash)
+        reports.stream_sales_per_day(warehouse, stream)
+    for table in (reports.counted_orders(live), live.log):
+        if rewrite == "compact":
+            compaction.compact(warehouse, table)
+        else:
+            warehouse.replace({table: warehouse.read(table)})
+        apply_retention(warehouse, table)
+    reports.stream_sales_per_day(warehouse, stream)
+    assert values(live.read(warehouse), "n_orders") == [3]
+
+
+def test_a_file_that_lacks_a_column_stops_a_stream_or_is_quarantined(spark, warehouse, deliver, tmp_path):
+    def without(*names):
+        return {name: kind for name, kind in BATCH_TYPES.items() if name not in names}
+
+    with pytest.raises(Exception, match="missing columns: email"):
+        loads.stream_batches(warehouse, deliver(line(1), line(2), types=without("email")))
+    assert warehouse.read(RAW).isEmpty()
+
+    deliver(line(3, received_at=at(1)), types=without("stock", "commande_id"))
+    deliver(line(1, email=None, received_at=at(2)), types={"note": "string", **dict(reversed(BATCH_TYPES.items()))})
+    deliver(line(4), types=without("received_at", "date_commande", "sous_total"))
+    reporting = read_inbox(spark, str(tmp_path / "inbox"), BATCH_TYPES, report_missing=True)
+    with crash_after(2):
+        loads.stream_batches(warehouse, reporting)
+    loads.stream_batches(warehouse, reporting)
+    assert values(warehouse.read(loads.BATCH_LEDGER)) == [
+        (START, "rejected", "email", 2, 0),
+        (at(1), "rejected", "commande_id,stock", 1, 0),
+        (at(2), "loaded", "", 1, 1),
+        (None, "rejected", "date_commande,sous_total,received_at", 1, 0),
+    ]
+    assert values(warehouse.read(loads.REJECTED_BATCHES), "commande_id") == [1, 2, 4, None]
+    assert values(warehouse.read(LINES.refined), "commande_id") == [1]
+
+
 def test_retries_split_and_close_gaps(warehouse, deliver):
     def gaps_after(*minutes):
         monitors.stream_endpoint_gaps(warehouse, deliver(*map(response, minutes), types=RESPONSE_TYPES))

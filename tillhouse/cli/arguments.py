@@ -3,7 +3,7 @@
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from tillhouse.cli import commands
 from tillhouse.inventory import QUERIES
@@ -36,6 +36,8 @@ def _options_by_command() -> dict[Callable, list[_Option]]:
     on_a_warehouse = {
         commands.bootstrap: [],
         commands.fetch: [_endpoints],
+        commands.fetch_load: [_endpoints, _field_format],
+        commands.fetch_snapshots: [_endpoints, _field_format],
         commands.land: [_feed],
         commands.parse_csv: [_deliveries],
         commands.type_records: [_feed, _field_format],
@@ -46,7 +48,9 @@ def _options_by_command() -> dict[Callable, list[_Option]]:
         commands.load_bulk_csv: [_feed, _field_format, _flag("--single-line", "no field holds a line break")],
         commands.snapshot: [_feed, _flag("--quarantine", "load the newest export without its broken keys")],
         commands.snapshot_csv: [_deliveries, _field_format],
-        commands.rebuild: [],
+        commands.rebuild: [_flag("--reports", "also recompute both summaries")],
+        commands.retract: [_time_range],
+        commands.erase: [_feed],
         commands.merge: [_one_of(commands.MERGES), _feed],
         commands.refresh: [_feed],
         commands.publish: [_one_of(commands.PUBLICATIONS)],
@@ -114,6 +118,11 @@ def _timing(command: ArgumentParser) -> None:
     command.add_argument("--once", dest="every", action="store_const", const=None, help="stop when the backlog is done")
 
 
+def _time_range(command: ArgumentParser) -> None:
+    command.add_argument("--start", required=True, type=datetime.fromisoformat, help="the first time to undo, in UTC")
+    command.add_argument("--end", required=True, type=datetime.fromisoformat, help="the first time to keep, in UTC")
+
+
 def _cutoff(command: ArgumentParser) -> None:
     command.add_argument("--cutoff", required=True, type=date.fromisoformat, help="the first day not to learn from")
 

@@ -10,9 +10,10 @@ from tillhouse.functions.fields import ISO_DATE, NULL_TOKENS, FieldFormat
 from tillhouse.models import demand, payment_failure, recommendations, repeat_purchase
 from tillhouse.models.backtest import record_quality
 from tillhouse.operators.joins import stack
-from tillhouse.plans import compaction, delivery_load, history, incremental, merges
+from tillhouse.plans import compaction, delivery_load, erasure, history, incremental, merges, retraction
 from tillhouse.plans.bootstrap import create_core_tables
-from tillhouse.plans.rebuild import rebuild_tables, write_sorted_orders
+from tillhouse.plans.fetch_load import fetch_and_load, fetch_and_report
+from tillhouse.plans.rebuild import rebuild_and_report, rebuild_tables, write_sorted_orders
 from tillhouse.plans.refresh import load_and_refresh
 from tillhouse.plans.snapshot import load_exports, load_newest_export_leniently, load_snapshot_deliveries
 from tillhouse.quality.keys import require_strict_keys
@@ -21,9 +22,10 @@ from tillhouse.schema import BATCH_TYPES, CUSTOMERS, LINES, ORDERS, PAYMENTS, RE
 from tillhouse.sources import csv_files, deliveries, landing, text
 from tillhouse.sources.fetch import FAILED_ATTEMPTS, fetch_feed
 from tillhouse.sources.http_client import HttpsClient
+from tillhouse.storage.refined import read_refined
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming import alerts, loads, monitors, reports
-from tillhouse.streaming.runner import read_inbox
+from tillhouse.streaming.runner import follow_appends, read_inbox
 
 MERGES = {"orders": merges.merge_orders, "products": merges.merge_products, "late-lines": merges.store_unseen_rows}
 PUBLICATIONS = {
@@ -58,8 +60,17 @@ def bootstrap(warehouse: Warehouse, _options: Namespace) -> None:
 
 def fetch(warehouse: Warehouse, options: Namespace) -> None:
     """Ask every endpoint for this minute's delivery and land the answers."""
-    endpoints = warehouse.spark.read.csv(options.endpoints, "url string", sep="\t", comment="#")
-    fetch_feed(warehouse, endpoints, HttpsClient.from_environment(options.timeout))
+    fetch_feed(warehouse, *_endpoints(warehouse, options))
+
+
+def fetch_load(warehouse: Warehouse, options: Namespace) -> None:
+    """Fetch and land this minute's deliveries, then store and refine all that are not loaded yet."""
+    fetch_and_load(warehouse, *_endpoints(warehouse, options), _field_format(options))
+
+
+def fetch_snapshots(warehouse: Warehouse, options: Namespace) -> None:
+    """Fetch and land each shop's full snapshot, then replace that shop's tables and summaries."""
+    fetch_and_report(warehouse, *_endpoints(warehouse, options), _field_format(options))
 
 
 def land(warehouse: Warehouse, options: Namespace) -> None:
@@ -102,7 +113,7 @@ def load_csv(warehouse: Warehouse, options: Namespace) -> None:
 
 
 def load_bulk_csv(warehouse: Warehouse, options: Namespace) -> None:
-    """Store and refine large CSV files of one layout as a single batch."""
+    """Store and refine large CSV files as a single batch."""
     batch = csv_files.read_bulk_csv(
         warehouse.spark, options.feed, _field_format(options), line_breaks_in_fields=not options.single_line
     )
@@ -112,8 +123,7 @@ def load_bulk_csv(warehouse: Warehouse, options: Namespace) -> None:
 def snapshot(warehouse: Warehouse, options: Namespace) -> None:
     """Replace the raw entity tables with the newest sound export, and recompute both summaries."""
     if options.quarantine:
-        load_newest_export_leniently(warehouse, _feed(warehouse, options))
-        summaries.publish_from_snapshot(warehouse)
+        load_newest_export_leniently(warehouse, _feed(warehouse, options), summaries.SUMMARIES)
     else:
         load_exports(warehouse, _feed(warehouse, options))
 
@@ -123,9 +133,20 @@ def snapshot_csv(warehouse: Warehouse, options: Namespace) -> None:
     load_snapshot_deliveries(warehouse, _deliveries(warehouse, options), _field_format(options))
 
 
-def rebuild(warehouse: Warehouse, _options: Namespace) -> None:
+def rebuild(warehouse: Warehouse, options: Namespace) -> None:
     """Recreate the refined tables from the raw history, keeping every version of a row."""
-    rebuild_tables(warehouse)
+    (rebuild_and_report if options.reports else rebuild_tables)(warehouse)
+
+
+def retract(warehouse: Warehouse, options: Namespace) -> None:
+    """Withdraw the loads of a stretch of time from the raw history, and repair the refined tables."""
+    print(retraction.retract(warehouse, options.start, options.end), "rows withdrawn")
+
+
+def erase(warehouse: Warehouse, options: Namespace) -> None:
+    """Blank the personal data of the customers in a table of requests, and list the folders that still hold it."""
+    for folder in erasure.erase(warehouse, _feed(warehouse, options), inventory.TABLES):
+        print(folder)
 
 
 def merge(warehouse: Warehouse, options: Namespace) -> None:
@@ -153,8 +174,7 @@ def compact(warehouse: Warehouse, _options: Namespace) -> None:
     """Rewrite the tables that loads append to in few large files, and list the folders no longer in use."""
     compaction.compact_raw(warehouse)
     for table in inventory.COMPACTED_TABLES:
-        if warehouse.loads(table):
-            compaction.compact(warehouse, table)
+        compaction.compact(warehouse, table)
     for table in inventory.TABLES:
         for folder in warehouse.superseded(table):
             print(folder)
@@ -162,7 +182,8 @@ def compact(warehouse: Warehouse, _options: Namespace) -> None:
 
 def stream(warehouse: Warehouse, options: Namespace) -> None:
     """Load, report or alert continuously on the typed batches that arrive in a folder."""
-    BATCH_STREAMS[options.what](warehouse, read_inbox(warehouse.spark, options.feed, BATCH_TYPES), every=options.every)
+    batches = read_inbox(warehouse.spark, options.feed, BATCH_TYPES, report_missing=options.what == "load")
+    BATCH_STREAMS[options.what](warehouse, batches, every=options.every)
 
 
 def stream_csv(warehouse: Warehouse, options: Namespace) -> None:
@@ -183,7 +204,7 @@ def monitor(warehouse: Warehouse, options: Namespace) -> None:
 def backtest(warehouse: Warehouse, options: Namespace) -> None:
     """Predict from the data before a cutoff, and record how the model and its baseline did after it."""
     predict, entities = MODELS[options.what]
-    result = predict(*(warehouse.read(entity.refined) for entity in entities), options.cutoff)
+    result = predict(*(read_refined(warehouse, entity) for entity in entities), options.cutoff)
     record_quality(warehouse, result)
     _emit(result.predictions, options)
 
@@ -200,6 +221,11 @@ def query(warehouse: Warehouse, options: Namespace) -> None:
     _emit(inventory.QUERIES[options.what](warehouse.spark, str(warehouse.location), *dates), options)
 
 
+def _endpoints(warehouse: Warehouse, options: Namespace) -> tuple[DataFrame, HttpsClient]:
+    endpoints = warehouse.spark.read.csv(options.endpoints, "url string", sep="\t", comment="#")
+    return endpoints, HttpsClient.from_environment(options.timeout)
+
+
 def _feed(warehouse: Warehouse, options: Namespace) -> DataFrame:
     # Imposing the schema would turn a missing column into nulls instead of an error.
     return warehouse.spark.read.parquet(options.feed, recursiveFileLookup=True)
@@ -214,8 +240,7 @@ def _deliveries(warehouse: Warehouse, options: Namespace) -> DataFrame:
 def _arriving_responses(warehouse: Warehouse, options: Namespace, *by_default: Table) -> DataFrame:
     if options.feed:
         return read_inbox(warehouse.spark, options.feed, RESPONSE_TYPES)
-    warehouse.create(*by_default)
-    return stack(read_inbox(warehouse.spark, warehouse.folder(table), RESPONSE_TYPES) for table in by_default)
+    return stack(follow_appends(warehouse, table) for table in by_default)
 
 
 def _field_format(options: Namespace) -> FieldFormat:

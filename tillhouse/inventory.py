@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import queries as model_queries
 from tillhouse.models.backtest import MODEL_QUALITY
-from tillhouse.plans import delivery_load, history, rebuild, snapshot
+from tillhouse.plans import delivery_load, erasure, history, rebuild, shop_snapshots, snapshot
 from tillhouse.plans import queries as plan_queries
 from tillhouse.quality import queries as quality_queries
 from tillhouse.reports import estimates, orders
@@ -17,22 +17,28 @@ from tillhouse.schema import ENTITIES, RAW
 from tillhouse.sources import deliveries, fetch, landing, text
 from tillhouse.sources import queries as source_queries
 from tillhouse.storage.warehouse import Warehouse
-from tillhouse.streaming import alerts, monitors
+from tillhouse.streaming import alerts, loads, monitors
 from tillhouse.streaming import queries as stream_queries
 from tillhouse.streaming.reports import LIVE_DAILY_SALES, counted_orders, live_summary
 
 _LIVE_REPORTS = (*map(live_summary, SUMMARIES), LIVE_DAILY_SALES)
-LIVE_TABLES = (*_LIVE_REPORTS, monitors.FEED_HEALTH, monitors.FEED_GAPS, alerts.STOCKOUTS)
+LIVE_TABLES = (*_LIVE_REPORTS, monitors.FEED_HEALTH, monitors.FEED_GAPS, alerts.STOCKOUTS, alerts.AWAITING_PAYMENT)
 
-# These gain a folder with every load. So do the raw history, which has a compaction of its own, and
-# the fetched responses, which must stay in place because streams follow their folders.
+# These gain a folder with every load. So does the raw history, which has a compaction of its own.
 COMPACTED_TABLES = (
     *(entity.refined for entity in ENTITIES),
     *map(counted_orders, _LIVE_REPORTS),
+    landing.LANDED_RESPONSES,
     landing.FAILED_RUNS,
+    fetch.FAILED_ATTEMPTS,
     deliveries.PARSED_RECORDS,
     deliveries.REJECTED_DELIVERIES,
     delivery_load.DELIVERY_LEDGER,
+    delivery_load.DELIVERY_KEYS,
+    *(job.PROGRESS.table for job in (delivery_load, snapshot, shop_snapshots)),
+    loads.BATCH_LEDGER,
+    loads.REJECTED_BATCHES,
+    shop_snapshots.SHOP_SNAPSHOT_LOG,
     snapshot.EXPORT_LOG,
     snapshot.SNAPSHOT_LOG,
     alerts.UNPAID_ORDER_ALERTS,
@@ -40,12 +46,11 @@ COMPACTED_TABLES = (
 )
 TABLES = (
     RAW,
-    landing.LANDED_RESPONSES,
-    fetch.FAILED_ATTEMPTS,
     *COMPACTED_TABLES,
     *(live.log for live in LIVE_TABLES),
     *(entity.snapshot for entity in ENTITIES),
-    *(summary.table for summary in SUMMARIES),
+    *shop_snapshots.SHOP_TABLES.values(),
+    *(summary.table for summary in (*SUMMARIES, *shop_snapshots.SHOP_SUMMARIES)),
     text.TYPED_RECORDS,
     text.REJECTED_RECORDS,
     snapshot.QUARANTINED_ROWS,
@@ -54,7 +59,8 @@ TABLES = (
     orders.ORDER_LINE_MART,
     estimates.DAILY_BUYERS,
     estimates.KNOWN_ORDER_FILTER,
-    alerts.AWAITING_PAYMENT,
+    erasure.ERASED_IDENTITIES,
+    erasure.UNSEARCHABLE_DELIVERIES,
 )
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: query

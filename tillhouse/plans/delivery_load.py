@@ -4,8 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat
+from tillhouse.functions.values import present
+from tillhouse.operators.joins import stack
+from tillhouse.operators.keys import first_per_key
+from tillhouse.operators.lookup import shared_ids
+from tillhouse.operators.parallelism import concurrently
 from tillhouse.plans.incremental import first_deliveries, refine, rows_of_deliveries
-from tillhouse.schema import RAW, RECEIVED_AT, Table
+from tillhouse.plans.progress import Progress
+from tillhouse.schema import INGESTED_AT, KEYED_ENTITIES, RAW, RECEIVED_AT, Table
 from tillhouse.sources.deliveries import (
     REJECTED_DELIVERIES,
     delivered_records,
@@ -28,33 +34,62 @@ DELIVERY_LEDGER = Table(
         "added_rows": "bigint",
     },
 )
+KEY_COUNTS = {f"added_{entity.name}": entity for entity in KEYED_ENTITIES}
+DELIVERY_KEYS = Table("raw", "delivery_keys", dict.fromkeys(("response_id", *KEY_COUNTS), "bigint"))
+PROGRESS = Progress("deliveries")
 
 
 def load_deliveries(
-    warehouse: Warehouse, responses: DataFrame, field_format: FieldFormat = STANDARD_FORMAT
+    warehouse: Warehouse, responses: DataFrame, field_format: FieldFormat = STANDARD_FORMAT, count_keys: bool = False
 ) -> dict[Table, Written]:
     """Load responses in the order they were fetched, and return what each table gained.
 
     A delivery that failed, is unreadable or holds a malformed field is quarantined whole, with the
     reason. If it is loaded later with a better format, the ledger gains a second entry for it.
 
+    Deliveries that an earlier run has finished are not parsed again. With ``count_keys``, the customers,
+    orders, products and payments that each delivery was the first to bring are counted in ``raw.delivery_keys``.
+
     The ledger is published just before the raw rows. After a stop between the two, a rerun still
     appends the rows; in the opposite order it would enter them as skipped.
     """
-    with warehouse.writing(), working_copy(type_deliveries(responses, field_format)) as deliveries:
+    with (
+        warehouse.writing(),
+        PROGRESS.unfinished(warehouse, responses, field_format) as due,
+        working_copy(type_deliveries(due, field_format)) as typed,
+    ):
+        deliveries = typed.withColumn("outcome", F.coalesce("fault", F.lit("loaded")))
         records = delivered_records(deliveries)
         with working_copy(first_deliveries(records, warehouse.read(RAW), (RECEIVED_AT, "response_id"))) as new_orders:
             added = rows_of_deliveries(records, new_orders)
-            entries = unrecorded(warehouse, DELIVERY_LEDGER, _ledger_entries(deliveries, added), "outcome")
-            rejected = new_rejections(warehouse, deliveries)
-            written = warehouse.append({REJECTED_DELIVERIES: rejected, DELIVERY_LEDGER: entries, RAW: added})
+            accounts = {
+                REJECTED_DELIVERIES: new_rejections(warehouse, deliveries),
+                DELIVERY_LEDGER: unrecorded(warehouse, DELIVERY_LEDGER, _ledger_entries(deliveries, added), "outcome"),
+            }
+            if count_keys:
+                accounts[DELIVERY_KEYS] = unrecorded(warehouse, DELIVERY_KEYS, _new_keys(warehouse, added))
+            written = warehouse.append({**accounts, RAW: added, **PROGRESS.entries(deliveries, field_format)})
         return {**written, **refine(warehouse)}
 
 
+def _new_keys(warehouse: Warehouse, added: DataFrame) -> DataFrame:
+    """Keys are looked up in the refined tables, which are far smaller than the history and first catch up with it."""
+
+    def brought(count: str) -> DataFrame:
+        key = KEY_COUNTS[count].key
+        firsts = first_per_key(added.where(present(key)), [key], [INGESTED_AT, "response_id"])
+        stored = shared_ids(warehouse.read(KEY_COUNTS[count].refined), added, key)
+        return firsts.join(stored, key, "left_anti").select("response_id", F.lit(1).alias(count))
+
+    refine(warehouse)
+    keys = stack(concurrently(warehouse.spark, brought, KEY_COUNTS).values())
+    return keys.groupBy("response_id").agg(*(F.count(count).alias(count) for count in KEY_COUNTS))
+
+
 def _ledger_entries(deliveries: DataFrame, added: DataFrame) -> DataFrame:
     offered = deliveries.select(
         "response_id",
-        F.coalesce("fault", F.lit("loaded")).alias("outcome"),
+        "outcome",
         F.array_size("records").alias("n_records"),
         F.array_size(F.array_compact("records.commande_id")).alias("keyed_rows"),
     )

@@ -12,23 +12,32 @@ from tillhouse.operators.keys import first_per_key
 from tillhouse.operators.lookup import narrowed_to_ids
 from tillhouse.plans.incremental import first_deliveries
 from tillhouse.schema import BATCH_TYPES, INGESTED_AT, ORDERS, PRODUCTS, RAW, RECEIVED_AT, Entity, Table, conform
+from tillhouse.storage import bookmarks
 from tillhouse.storage.scratch import materialize
 from tillhouse.storage.warehouse import Warehouse
 
 ROW_IDENTITY = ["commande_id", "produit_id", "paiement_id"]
 
 
-def merge_changes(warehouse: Warehouse, table: Table, key: str, changes: DataFrame) -> DataFrame:
-    """Replace ``table`` with a version in which ``changes`` take the place of the rows with their keys.
+def merge_changes(
+    warehouse: Warehouse, table: Table, key: str, changes: DataFrame, may_append: bool = False
+) -> DataFrame:
+    """Let ``changes`` take the place of the rows of ``table`` with their keys.
 
     ``changes`` has the table's columns, an ``action`` and possibly more. The result is the new table
-    with those extra columns; its other rows have the action ``unchanged``.
+    with those extra columns; its other rows have the action ``unchanged``. If no row changes, nothing
+    is written. If rows are only inserted, they are appended where ``may_append`` allows it.
     """
-    changes = materialize(changes)
-    kept = warehouse.read(table).join(changes, key, "left_anti")
-    merged = warehouse.replace({table: stack([kept, changes])})[table].rows
+    changes, stored = materialize(changes), warehouse.read(table)
+    n_rows = dict(changes.groupBy("action").count().collect())
+    # A rebuilt table may hold several versions of a key, of which the merge leaves one.
+    rewrite = "updated" in n_rows or narrowed_to_ids(stored, changes, key).count() > n_rows.get("unchanged", 0)
+    if rewrite or ("inserted" in n_rows and not may_append):
+        warehouse.replace({table: stack([stored.join(changes, key, "left_anti"), changes])})
+    elif "inserted" in n_rows:
+        warehouse.append({table: changes.where(F.col("action") == "inserted")})
     notes = changes.drop(*(name for name in table.types if name != key))
-    return merged.join(notes, key, "left").fillna({"action": "unchanged"})
+    return warehouse.read(table).join(notes, key, "left").fillna({"action": "unchanged"})
 
 
 def merge_orders(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -37,7 +46,7 @@ def merge_orders(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     with warehouse.writing():
         newest = first_per_key(feed, [ORDERS.key], ORDERS.attributes, by=[newest_first(RECEIVED_AT)])
         compared = _beside_stored(warehouse, ORDERS, newest, feed).withColumn("action", _action(ORDERS))
-        return merge_changes(warehouse, ORDERS.refined, ORDERS.key, compared.drop("stored"))
+        return _merge_into_refined(warehouse, ORDERS, compared)
 
 
 def merge_products(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -58,7 +67,7 @@ def merge_products(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
             {name: F.coalesce(name, f"stored.{name}") for name in PRODUCTS.attributes}
         )
         compared = completed.withColumn("action", _action(PRODUCTS))
-        return merge_changes(warehouse, PRODUCTS.refined, PRODUCTS.key, compared.drop("stored"))
+        return _merge_into_refined(warehouse, PRODUCTS, compared)
 
 
 def store_unseen_rows(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
@@ -81,10 +90,15 @@ def store_unseen_rows(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
     return added
 
 
+def _merge_into_refined(warehouse: Warehouse, entity: Entity, compared: DataFrame) -> DataFrame:
+    """A merge takes no key away, so the next load need not compare the table with all of the history."""
+    with bookmarks.kept_through(warehouse, RAW, [entity.refined]):
+        return merge_changes(warehouse, entity.refined, entity.key, compared.drop("stored"), may_append=True)
+
+
 def _beside_stored(warehouse: Warehouse, entity: Entity, incoming: DataFrame, feed: DataFrame) -> DataFrame:
     """Add the struct ``stored``: the row that the key has now, or null."""
     stored = narrowed_to_ids(warehouse.read(entity.refined), feed, entity.key)
-    # A rebuilt table may hold several versions of a key; the merge leaves one.
     current = first_per_key(stored, [entity.key], entity.attributes)
     return incoming.join(current.select(entity.key, F.struct(*entity.attributes).alias("stored")), entity.key, "left")
 

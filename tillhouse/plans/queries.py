@@ -1,21 +1,37 @@
 """The load jobs, each run on a data folder in a throwaway warehouse and returning what it stored."""
 
+from datetime import datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stack
-from tillhouse.plans import compaction, delivery_load, history, incremental, merges, rebuild, snapshot
+from tillhouse.functions.fields import STANDARD_FORMAT
+from tillhouse.operators.joins import skew_join, stack
+from tillhouse.plans import compaction, delivery_load, erasure, history, incremental, merges, rebuild, snapshot
 from tillhouse.plans.bootstrap import create_core_tables, describe, insert_unstamped
 from tillhouse.plans.refresh import load_and_refresh
-from tillhouse.reports.summaries import PRODUCT_PERFORMANCE, SALES_SUMMARY, Summary
-from tillhouse.schema import CORE_TABLES, ENTITIES, FEED_COLUMNS, INGESTED_AT, ORDERS, PRODUCTS, RAW, side_by_side
+from tillhouse.plans.retraction import retract
+from tillhouse.reports.summaries import PRODUCT_PERFORMANCE, SALES_SUMMARY, Summary, in_one_table, publish_from_refined
+from tillhouse.schema import (
+    CORE_TABLES,
+    CUSTOMERS,
+    ENTITIES,
+    FEED_COLUMNS,
+    INGESTED_AT,
+    MONEY_TOTAL,
+    ORDERS,
+    PRODUCTS,
+    RAW,
+    side_by_side,
+)
 from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.text import REJECTED_RECORDS, rejected_records
 from tillhouse.storage.sandbox import Sandbox
 from tillhouse.storage.scratch import scratch_folder
 from tillhouse.storage.warehouse import Warehouse
 
+BAD_LOADS = datetime(2025, 3, 3), datetime(2025, 3, 10)
 _REFINED_TABLES = tuple(entity.refined for entity in ENTITIES)
 _SNAPSHOT_TABLES = tuple(entity.snapshot for entity in ENTITIES)
 
@@ -125,6 +141,58 @@ def rebuild_refined(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read_together(_REFINED_TABLES)
 
 
+def rebuild_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both reports over the rebuilt tables, with each customer, order and product counted once."""
+    warehouse = Dataset(spark, data_dir).sandbox(RAW)
+    rebuild.rebuild_and_report(warehouse)
+    return in_one_table(warehouse.read(SALES_SUMMARY.table), warehouse.read(PRODUCT_PERFORMANCE.table))
+
+
+def retract_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six tables after the loads of the week from 3 March 2025 were withdrawn."""
+    warehouse = Dataset(spark, data_dir).sandbox(*CORE_TABLES)
+    retract(warehouse, *BAD_LOADS)
+    return warehouse.read_together(CORE_TABLES, RAW.types)
+
+
+def erase_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the history, the customers, their report, the snapshot and the quarantine hold after the erasures."""
+    data = Dataset(spark, data_dir)
+    warehouse = data.sandbox(RAW, CUSTOMERS.refined, ORDERS.refined)
+    publish_from_refined(warehouse, [SALES_SUMMARY])
+    snapshot.load_newest_export_leniently(warehouse, data.exports())
+    warehouse.replace({REJECTED_RECORDS: rejected_records(data.text_records())})
+    labels = {
+        RAW: "ecom_db",
+        CUSTOMERS.refined: "clients",
+        SALES_SUMMARY.table: "sales_summary",
+        CUSTOMERS.snapshot: "snapshot",
+        snapshot.QUARANTINED_ROWS: "snapshot",
+        REJECTED_RECORDS: "quarantine",
+    }
+    erasure.erase(warehouse, data.erasure_requests(), list(labels))
+
+    held = {table: erasure.read_with_flag(warehouse, table) for table in labels}
+    held[RAW] = held[RAW].withColumnRenamed("sous_total", "amount")
+    held[SALES_SUMMARY.table] = held[SALES_SUMMARY.table].withColumnRenamed("totale_ventes", "amount")
+    held[snapshot.QUARANTINED_ROWS] = held[snapshot.QUARANTINED_ROWS].where(F.col("table_name") == CUSTOMERS.name)
+    typed_id = STANDARD_FORMAT.value("client_id", F.col("client_id"))
+    held[REJECTED_RECORDS] = held[REJECTED_RECORDS].withColumn("client_id", typed_id)
+    shown = [*CUSTOMERS.columns, "amount", "erased"]
+    pooled = stack(
+        rows.select(F.lit(labels[table]).alias("table_name"), *(name for name in shown if name in rows.columns))
+        for table, rows in held.items()
+    )
+    # A table in which nothing was left to blank is not rewritten, and so carries no flags.
+    asked = data.erasure_requests().select("client_id", F.lit(True).alias("asked")).distinct()
+    return skew_join(pooled, asked, ["client_id"], "left").select(
+        "table_name",
+        *CUSTOMERS.columns,
+        F.col("amount").cast(MONEY_TOTAL),
+        F.coalesce("asked", "erased", F.lit(False)).alias("erased"),
+    )
+
+
 def sorted_orders_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct orders of the raw history, numbered and stored in key order."""
     return rebuild.write_sorted_orders(Dataset(spark, data_dir).sandbox(RAW)).rows

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ranking import with_row_numbers
+from tillhouse.reports.summaries import publish_from_refined
 from tillhouse.schema import ENTITIES, ORDERS, RAW, Entity, Table
 from tillhouse.storage.warehouse import Warehouse, Written
 
@@ -17,6 +18,13 @@ def rebuild_tables(warehouse: Warehouse) -> dict[Table, Written]:
         return warehouse.replace({entity.refined: _all_versions(entity, raw) for entity in ENTITIES})
 
 
+def rebuild_and_report(warehouse: Warehouse) -> None:
+    """Rebuild the refined tables, and replace both summaries from them with each key counted once."""
+    with warehouse.writing():
+        rebuild_tables(warehouse)
+        publish_from_refined(warehouse)
+
+
 def write_sorted_orders(warehouse: Warehouse) -> Written:
     """Replace a numbered table of all distinct order rows, whose files give them in order when read by name."""
     with warehouse.writing():

@@ -11,6 +11,7 @@ from tillhouse.plans.incremental import refine, store_batches
 from tillhouse.plans.merges import merge_changes
 from tillhouse.reports.summaries import SUMMARIES, Summary, publish_from_refined
 from tillhouse.storage import bookmarks
+from tillhouse.storage.refined import read_refined
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -39,7 +40,7 @@ def _gains(warehouse: Warehouse, summary: Summary) -> list[DataFrame] | None:
 def _merge_gains(warehouse: Warehouse, summary: Summary) -> DataFrame:
     new_subjects, new_facts = _gains(warehouse, summary)
     # Facts may have been stored long before their subject, and count from the moment it appears.
-    their_facts = narrowed_to_ids(warehouse.read(summary.facts.refined), new_subjects, summary.key)
+    their_facts = narrowed_to_ids(read_refined(warehouse, summary.facts), new_subjects, summary.key)
     inserted = summary.compute(new_subjects, their_facts).withColumn("action", F.lit("inserted"))
     updated = summary.add(warehouse.read(summary.table), new_facts).withColumn("action", F.lit("updated"))
     refreshed = merge_changes(warehouse, summary.table, summary.key, stack([inserted, updated]))

@@ -1,11 +1,11 @@
 """The snapshot load: a full export replaces the five entity tables of the raw layer.
 
 Each accepted snapshot overwrites the one before. So a backlog is audited in one pass, and only its
-newest sound snapshot is written.
+newest sound snapshot is written. The summaries are replaced together with the tables, and only then.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -14,7 +14,8 @@ from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat
 from tillhouse.functions.values import time_literal
 from tillhouse.operators.joins import skew_join, stack
 from tillhouse.operators.keys import breaks_key, versions_per_key
-from tillhouse.reports.summaries import SUMMARIES, Summary, publish_from_snapshot
+from tillhouse.plans.progress import Progress
+from tillhouse.reports.summaries import SUMMARIES, Summary
 from tillhouse.schema import (
     CUSTOMERS,
     ENTITIES,
@@ -54,12 +55,15 @@ _ROW_COUNTS = {
 }
 _SUMS = {"montant_total": "totale_ventes", "sous_total": "totale_revenue"}
 CONTROL_TOTALS = {**dict.fromkeys(_ROW_COUNTS.values(), "bigint"), **dict.fromkeys(_SUMS.values(), MONEY_TOTAL)}
-_DELIVERY_ORDER = ("fetched_at", "response_id")
+DELIVERY_ORDER = ("fetched_at", "response_id")
 _VERDICT = {"outcome": "string", "reason": "string", **CONTROL_TOTALS}
 
 EXPORT_LOG = Table("raw", "export_log", {EXPORTED_AT: TIME, **_VERDICT})
 SNAPSHOT_LOG = Table("raw", "snapshot_log", {"response_id": "bigint", "fetched_at": TIME, **_VERDICT})
 QUARANTINED_ROWS = Table("raw", "quarantined_rows", {"table_name": "string", **FEED_TYPES})
+PROGRESS = Progress("snapshots")
+# The outcomes with which a snapshot has become the content of the tables.
+_HELD = ("loaded", "quarantined")
 
 
 def audit_snapshots(rows: DataFrame, snapshot: str) -> DataFrame:
@@ -88,19 +92,20 @@ def audit_snapshots(rows: DataFrame, snapshot: str) -> DataFrame:
 def load_exports(warehouse: Warehouse, exports: DataFrame, summaries: Sequence[Summary] = SUMMARIES) -> None:
     """Leave the newest export with sound keys in the five tables, and recompute the summaries from them.
 
-    Every export is entered in ``raw.export_log``, a rejected one with the reason. An export older
-    than the one the warehouse holds changes nothing.
+    Every export is entered in ``raw.export_log``, a rejected one with the reason. An export that is rejected,
+    or older than the one the warehouse holds, changes no other table. Logged older ones are not audited again.
     """
     exports = conform(exports, EXPORT_TYPES)
-    with warehouse.writing(), working_copy(audit_snapshots(exports, EXPORTED_AT)) as audit:
-        for rejected in audit.where(F.col("outcome") != "loaded").toLocalIterator():
-            logger.warning("rejected the export of %s: %s", rejected[EXPORTED_AT], rejected["reason"])
+    with warehouse.writing():
         log = warehouse.read(EXPORT_LOG)
-        warehouse.append({EXPORT_LOG: audit.subtract(log)})
-        if newest := _newest_unless_outdated(audit, log, EXPORTED_AT):
-            warehouse.replace(_entity_tables(exports.where(F.col(EXPORTED_AT) == time_literal(newest[EXPORTED_AT]))))
-        warehouse.create(*(entity.snapshot for entity in ENTITIES))
-        publish_from_snapshot(warehouse, summaries)
+        with working_copy(audit_snapshots(_without_settled(exports, log), EXPORTED_AT)) as audit:
+            for rejected in audit.where(F.col("outcome") != "loaded").toLocalIterator():
+                logger.warning("rejected the export of %s: %s", rejected[EXPORTED_AT], rejected["reason"])
+            warehouse.append({EXPORT_LOG: audit.subtract(log)})
+            warehouse.create(*(entity.snapshot for entity in ENTITIES))
+            if newest := _newest_unless_outdated(audit, log, EXPORTED_AT):
+                export = exports.where(F.col(EXPORTED_AT) == time_literal(newest[EXPORTED_AT]))
+                warehouse.replace(_with_summaries(_entity_tables(export), summaries))
 
 
 def load_snapshot_deliveries(
@@ -108,48 +113,70 @@ def load_snapshot_deliveries(
 ) -> None:
     """Like ``load_exports`` for CSV deliveries that each hold a full export; the log is ``raw.snapshot_log``.
 
-    A header without records is a sound, empty snapshot.
+    A header without records is a sound, empty snapshot. Deliveries that an earlier run has finished are not
+    parsed again.
     """
     with (
         warehouse.writing(),
-        working_copy(type_deliveries(responses, field_format)) as deliveries,
-        working_copy(_audit_deliveries(deliveries)) as audit,
+        PROGRESS.unfinished(warehouse, responses, field_format) as due,
+        working_copy(type_deliveries(due, field_format)) as deliveries,
+        working_copy(audit_deliveries(deliveries)) as audit,
     ):
         log = warehouse.read(SNAPSHOT_LOG)
         entries = unrecorded(warehouse, SNAPSHOT_LOG, audit, "outcome")
         warehouse.append({SNAPSHOT_LOG: entries, REJECTED_DELIVERIES: new_rejections(warehouse, deliveries)})
-        if newest := _newest_unless_outdated(audit, log, *_DELIVERY_ORDER):
-            current = deliveries.where(F.col("response_id") == newest["response_id"])
-            warehouse.replace(_entity_tables(delivered_records(current)))
         warehouse.create(*(entity.snapshot for entity in ENTITIES))
-        publish_from_snapshot(warehouse, SUMMARIES)
+        if newest := _newest_unless_outdated(audit, log, *DELIVERY_ORDER):
+            current = deliveries.where(F.col("response_id") == newest["response_id"])
+            warehouse.replace(_with_summaries(_entity_tables(delivered_records(current)), SUMMARIES))
+        warehouse.append(PROGRESS.entries(audit, field_format))
 
 
 def snapshot_runs(warehouse: Warehouse) -> DataFrame:
     """The log of snapshot deliveries, with ``is_current`` for the one that the tables hold."""
     log = warehouse.read(SNAPSHOT_LOG)
-    newest = _newest_sound(log, *_DELIVERY_ORDER)
+    newest = _newest_sound(log, *DELIVERY_ORDER)
     is_newest = F.col("response_id") == newest["response_id"] if newest else F.lit(False)
     return log.withColumn("is_current", is_newest & (F.col("outcome") == "loaded"))
 
 
-def load_newest_export_leniently(warehouse: Warehouse, exports: DataFrame) -> None:
+def load_newest_export_leniently(warehouse: Warehouse, exports: DataFrame, summaries: Sequence[Summary] = ()) -> None:
     """Load the newest export even if it breaks keys, setting the offending rows aside in a quarantine.
 
-    No version of a contested key is preferred: all of them go to ``raw.quarantined_rows``.
+    No version of a contested key is preferred: all of them go to ``raw.quarantined_rows``. The load is
+    logged as ``quarantined``. It does not replace a newer export, and no older one replaces it.
     """
     exports = conform(exports, EXPORT_TYPES)
-    newest = exports.agg(F.max(EXPORTED_AT)).first()[0]
-    if newest is None:
-        return
-    export = exports.where(F.col(EXPORTED_AT) == time_literal(newest))
-    contents, offending = _entity_tables(export), {}
-    for entity in KEYED_ENTITIES:
-        rows, key = contents[entity.snapshot], [entity.key]
-        broken = versions_per_key(export, key, entity.attributes).where(breaks_key(entity.key))
-        contents[entity.snapshot] = skew_join(rows, broken, key, "left_anti", nulls_match=True)
-        offending[entity.snapshot] = skew_join(rows, broken, key, "left_semi", nulls_match=True)
-    warehouse.replace({QUARANTINED_ROWS: side_by_side(offending), **contents})
+    with warehouse.writing():
+        log = warehouse.read(EXPORT_LOG)
+        offered = exports.select(EXPORTED_AT, F.lit("quarantined").alias("outcome"))
+        if not (newest := _newest_unless_outdated(offered, log, EXPORTED_AT)):
+            return
+        is_newest = F.col(EXPORTED_AT) == time_literal(newest[EXPORTED_AT])
+        export = exports.where(is_newest)
+        contents, offending = _entity_tables(export), {}
+        for entity in KEYED_ENTITIES:
+            rows, key = contents[entity.snapshot], [entity.key]
+            broken = versions_per_key(export, key, entity.attributes).where(breaks_key(entity.key))
+            contents[entity.snapshot] = skew_join(rows, broken, key, "left_anti", nulls_match=True)
+            offending[entity.snapshot] = skew_join(rows, broken, key, "left_semi", nulls_match=True)
+        warehouse.append({EXPORT_LOG: stack([log, offered.where(is_newest).distinct()]).subtract(log)})
+        warehouse.replace({QUARANTINED_ROWS: side_by_side(offending), **_with_summaries(contents, summaries)})
+
+
+def _without_settled(exports: DataFrame, log: DataFrame) -> DataFrame:
+    """Leave out the logged exports older than the one held. That one is taken again, in case its load stopped."""
+    if not (held := _newest_sound(log, EXPORTED_AT)):
+        return exports
+    return exports.join(log.where(F.col(EXPORTED_AT) < time_literal(held[EXPORTED_AT])), EXPORTED_AT, "left_anti")
+
+
+def _with_summaries(tables: Mapping[Table, DataFrame], summaries: Sequence[Summary]) -> dict[Table, DataFrame]:
+    reports = {
+        summary.table: summary.compute(*(tables[entity.snapshot] for entity in summary.sources))
+        for summary in summaries
+    }
+    return {**tables, **reports}
 
 
 def _entity_findings(entity: Entity, rows: DataFrame, snapshot: str) -> DataFrame:
@@ -169,7 +196,7 @@ def _entity_tables(snapshot: DataFrame) -> dict[Table, DataFrame]:
 
 
 def _newest_sound(verdicts: DataFrame, *order: str) -> Row | None:
-    return verdicts.where(F.col("outcome") == "loaded").agg(F.max(F.struct(*order))).first()[0]
+    return verdicts.where(F.col("outcome").isin(*_HELD)).agg(F.max(F.struct(*order))).first()[0]
 
 
 def _newest_unless_outdated(audit: DataFrame, log: DataFrame, *order: str) -> Row | None:
@@ -178,9 +205,10 @@ def _newest_unless_outdated(audit: DataFrame, log: DataFrame, *order: str) -> Ro
     return None if offered and held and offered < held else offered
 
 
-def _audit_deliveries(deliveries: DataFrame) -> DataFrame:
+def audit_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Like ``audit_snapshots`` for typed deliveries; the outcome may also be a delivery's own fault."""
     audit = audit_snapshots(delivered_records(deliveries), "response_id")
-    verdicts = deliveries.select("response_id", "fetched_at", "fault", F.col("reason").alias("fault_reason"))
+    verdicts = deliveries.select("url", *DELIVERY_ORDER, "fault", F.col("reason").alias("fault_reason"))
     joined = verdicts.join(audit, "response_id", "left").withColumns(
         {"outcome": F.coalesce("fault", "outcome", F.lit("loaded")), "reason": F.coalesce("fault_reason", "reason")}
     )

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterable
 
 from tillhouse.schema import CUSTOMERS, ENTITIES, KEYED_ENTITIES, LINES, ORDERS, PRODUCTS, Entity
-from tillhouse.sources.sql import FEED, TYPED_DELIVERIES
+from tillhouse.sources.sql import FEED, REJECTED_CUSTOMERS, TYPED_DELIVERIES
 
 
 def columns(entity: Entity) -> str:
@@ -51,7 +51,7 @@ def _in_export(entity: Entity) -> str:
     return f"SELECT DISTINCT {columns(entity)} FROM chosen"
 
 
-def _breaking_keys(rows: str, snapshot: str) -> str:
+def breaking_keys(rows: str, snapshot: str) -> str:
     return for_each(
         KEYED_ENTITIES,
         lambda entity: f"""SELECT {snapshot} FROM (SELECT DISTINCT {snapshot}, {columns(entity)} FROM {rows})
@@ -89,7 +89,7 @@ sum(montant_total) AS totale_ventes, sum(sous_total) AS totale_revenue"""
 
 _NEWEST_SOUND_EXPORT = f"""
 chosen AS (
-    SELECT * FROM feed_snapshots WHERE exported_at NOT IN ({_breaking_keys("feed_snapshots", "exported_at")})
+    SELECT * FROM feed_snapshots WHERE exported_at NOT IN ({breaking_keys("feed_snapshots", "exported_at")})
     QUALIFY exported_at = max(exported_at) OVER ())"""
 
 # The raw history and the five tables refined from it, given the relation history.
@@ -135,7 +135,7 @@ SNAPSHOT_RUNS = f"""
 WITH {TYPED_DELIVERIES},
 verdicts AS (
     SELECT response_id, fetched_at,
-        CASE WHEN response_id IN ({_breaking_keys("delivered", "response_id")})
+        CASE WHEN response_id IN ({breaking_keys("delivered", "response_id")})
             THEN 'bad_key' ELSE outcome END AS outcome
     FROM outcomes),
 entity_rows AS ({_entity_rows("delivered", "response_id")}),
@@ -269,3 +269,54 @@ QUALIFY received_at = min(received_at) OVER (PARTITION BY commande_id, produit_i
 REFRESHED_SALES = _with_action(sales_per_customer(_after_load(CUSTOMERS), _after_load(ORDERS)), CUSTOMERS, ORDERS)
 
 REFRESHED_PRODUCTS = _with_action(sales_per_product(_after_load(PRODUCTS), _after_load(LINES)), PRODUCTS, LINES)
+
+
+def _first_version(entity: Entity) -> str:
+    return f"""SELECT {columns(entity)} FROM raw_ecom_db WHERE {entity.key} IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {entity.key} ORDER BY {columns(entity)}) = 1"""
+
+
+REBUILT_REPORTS = f"""
+SELECT 'sales_summary' AS table_name, client_id AS key_value, nom_client AS name, totale_commandes AS n_orders,
+    NULL::BIGINT AS units, totale_ventes AS amount
+FROM ({sales_per_customer(_first_version(CUSTOMERS), _first_version(ORDERS))})
+UNION ALL
+SELECT 'product_performance', produit_id, nom_produit, nombre_commande, totale_quantite_par_produit, totale_revenue
+FROM ({sales_per_product(_first_version(PRODUCTS), f"SELECT DISTINCT {columns(LINES)} FROM raw_ecom_db")})
+"""
+
+
+def _after_retraction(entity: Entity) -> str:
+    key = entity.key
+    came_from_it = "arg_min(withdrawn, datetime_ingestion)" if entity.unique else "bool_or(withdrawn)"
+    tainted = f"""SELECT {key} FROM judged SEMI JOIN refined_{entity.name} USING ({key})
+        GROUP BY {key} HAVING {came_from_it}"""
+    return f"""SELECT * FROM refined_{entity.name} ANTI JOIN ({tainted}) USING ({key})
+    UNION ALL SELECT * FROM ({first_seen(entity)}) SEMI JOIN ({tainted}) USING ({key})"""
+
+
+TABLES_AFTER_RETRACTION = f"""
+WITH judged AS (
+    SELECT *, datetime_ingestion >= '2025-03-03' AND datetime_ingestion < '2025-03-10' AS withdrawn FROM raw_ecom_db),
+history AS (SELECT * EXCLUDE (withdrawn) FROM judged WHERE NOT withdrawn)
+SELECT 'ecom_db' AS table_name, * FROM history UNION ALL BY NAME {_five_tables(_after_retraction)}
+"""
+
+CUSTOMERS_AFTER_ERASURE = f"""
+WITH stored AS (
+    SELECT 'ecom_db' AS table_name, {columns(CUSTOMERS)}, sous_total::DECIMAL(38, 2) AS amount FROM raw_ecom_db
+    UNION ALL BY NAME SELECT 'clients' AS table_name, * FROM refined_clients
+    UNION ALL BY NAME SELECT 'sales_summary' AS table_name, client_id, nom_client, totale_ventes AS amount
+        FROM ({sales_per_customer("FROM refined_clients", "FROM refined_commandes")})
+    UNION ALL BY NAME SELECT DISTINCT 'snapshot' AS table_name, {columns(CUSTOMERS)} FROM feed_snapshots
+        WHERE exported_at = (SELECT max(exported_at) FROM feed_snapshots)
+    UNION ALL BY NAME SELECT 'quarantine' AS table_name, * FROM ({REJECTED_CUSTOMERS})),
+named AS (SELECT *, EXISTS (FROM erasure_requests r WHERE r.client_id = s.client_id) AS asked FROM stored s),
+judged AS (
+    SELECT *, asked OR client_id IS NULL
+        AND EXISTS (FROM named o WHERE o.asked AND o.email = n.email AND contains(o.email, '@')) AS erased
+    FROM named n)
+SELECT table_name, client_id, if(erased, NULL, nom_client) AS nom_client, if(erased, NULL, email) AS email,
+    if(erased, NULL, ville) AS ville, pays, if(erased, NULL, genre) AS genre, amount, erased
+FROM judged
+"""

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import present
 from tillhouse.operators import bloom
+from tillhouse.operators.lookup import shared_ids
 from tillhouse.operators.trailing import AGE, over_trailing_days
 from tillhouse.reports.sales import orders_with_country
 from tillhouse.schema import KEYED_ENTITIES, ORDERS, RAW, Table
 from tillhouse.storage import bookmarks
+from tillhouse.storage.refined import read_refined
 from tillhouse.storage.warehouse import Warehouse
 
 # With 2**14 entries a distinct count has a standard error of 0.8%.
@@ -54,7 +56,7 @@ def update_daily_buyers(warehouse: Warehouse) -> None:
     with warehouse.writing():
         new_orders = bookmarks.unread(warehouse, ORDERS.refined, DAILY_BUYERS)
         if new_orders is None:
-            days = sketches(warehouse.read(ORDERS.refined))
+            days = sketches(read_refined(warehouse, ORDERS))
         else:
             both = warehouse.read(DAILY_BUYERS).unionByName(sketches(new_orders)).groupBy("date_commande")
             days = both.agg(F.sum("n_orders").alias("n_orders"), F.hll_union_agg("buyers").alias("buyers"))
@@ -105,11 +107,20 @@ def update_known_order_filter(warehouse: Warehouse) -> None:
     """Replace the stored Bloom filter with one of all order ids in the raw history."""
     with warehouse.writing():
         warehouse.replace({KNOWN_ORDER_FILTER: bloom.build_filter(warehouse.read(RAW), "commande_id")})
+        bookmarks.mark_read(warehouse, RAW, KNOWN_ORDER_FILTER)
 
 
 def screen_orders(warehouse: Warehouse, batches: DataFrame) -> DataFrame:
-    """Test incoming orders against the stored filter. One that is not ``maybe_known`` was absent when it was built."""
+    """Test incoming orders against the stored filter. One that is not ``maybe_known`` is surely new.
+
+    The rows stored since the filter was built are searched as well, and all rows if the history was replaced.
+    """
     if not warehouse.version(KNOWN_ORDER_FILTER):
         raise LookupError(f"{KNOWN_ORDER_FILTER} has not been built yet")
     incoming = batches.where(present("commande_id")).groupBy("commande_id").agg(F.count("*").alias("n_rows"))
-    return bloom.probe_filter(incoming, "commande_id", warehouse.read(KNOWN_ORDER_FILTER), "maybe_known")
+    unfiltered = bookmarks.unread(warehouse, RAW, KNOWN_ORDER_FILTER)
+    stored_since = shared_ids(warehouse.read(RAW) if unfiltered is None else unfiltered, batches, "commande_id")
+    probed = bloom.probe_filter(incoming, "commande_id", warehouse.read(KNOWN_ORDER_FILTER), "in_filter")
+    return probed.join(stored_since.withColumn("stored", F.lit(True)), "commande_id", "left").select(
+        *incoming.columns, F.coalesce("stored", "in_filter").alias("maybe_known")
+    )

@@ -7,6 +7,7 @@ from tillhouse.functions.values import label, present, ratio, seconds_between
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.timeline import Timelines
 from tillhouse.schema import CUSTOMERS, INGESTED_AT, LINES, ORDERS, PAYMENTS, PRODUCTS, RECEIVED_AT, Table, feed_types
+from tillhouse.storage.refined import read_refined
 from tillhouse.storage.warehouse import Warehouse, Written
 
 _FROM_ORDER = ("client_id", "date_commande", "statut")
@@ -33,9 +34,9 @@ def wide_lines(
 
 
 def publish_order_line_mart(warehouse: Warehouse) -> Written:
-    """Replace ``report.order_lines`` from the five refined tables."""
+    """Replace ``report.order_lines`` from the five refined tables. Of a key's several versions the first counts."""
     with warehouse.writing():
-        tables = [warehouse.read(entity.refined) for entity in (LINES, ORDERS, CUSTOMERS, PRODUCTS, PAYMENTS)]
+        tables = [read_refined(warehouse, entity) for entity in (LINES, ORDERS, CUSTOMERS, PRODUCTS, PAYMENTS)]
         return warehouse.replace({ORDER_LINE_MART: wide_lines(*tables)})[ORDER_LINE_MART]
 
 

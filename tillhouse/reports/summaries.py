@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schema import CUSTOMERS, LINES, MONEY_TOTAL, ORDERS, PRODUCTS, Entity, Table, conform, feed_types
 from tillhouse.storage import bookmarks
+from tillhouse.storage.refined import read_refined
 from tillhouse.storage.warehouse import Warehouse
 
 
@@ -16,7 +17,7 @@ class Summary:
     """One row per ``subject`` with ``totals`` over its ``facts``. Every status and date counts.
 
     Facts are totalled before they meet their subject, so a dominant customer or product reaches the
-    join as a single row.
+    join as a single row. Ids are compared only among rows that agree in the columns ``within``.
     """
 
     table: Table
@@ -24,6 +25,7 @@ class Summary:
     facts: Entity
     totals: Mapping[str, str] = field(compare=False)
     order_count: str
+    within: tuple[str, ...] = ()
 
     @property
     def key(self) -> str:
@@ -34,8 +36,8 @@ class Summary:
         return self.subject, self.facts
 
     def compute(self, subjects: DataFrame, facts: DataFrame) -> DataFrame:
-        """The report. A subject without facts has no orders and null sums."""
-        totalled = subjects.join(self._totals(facts), self.key, "left").fillna({self.order_count: 0})
+        """The report over one row per key. A subject without facts has no orders and null sums."""
+        totalled = subjects.join(self._totals(facts), [*self.within, self.key], "left").fillna({self.order_count: 0})
         return conform(totalled, self.table.types)
 
     def add(self, report: DataFrame, new_facts: DataFrame) -> DataFrame:
@@ -44,12 +46,13 @@ class Summary:
         The facts must belong to orders that the report has not counted. Only then do counts of
         distinct orders add up.
         """
-        gains = self._totals(new_facts).select(self.key, F.struct(*self.totals).alias("gain"))
+        gains = self._totals(new_facts).select(*self.within, self.key, F.struct(*self.totals).alias("gain"))
         sums = {name: F.coalesce(F.col(name) + F.col(f"gain.{name}"), name, f"gain.{name}") for name in self.totals}
-        return conform(report.join(gains, self.key).withColumns(sums), self.table.types)
+        return conform(report.join(gains, [*self.within, self.key]).withColumns(sums), self.table.types)
 
     def _totals(self, facts: DataFrame) -> DataFrame:
-        return facts.groupBy(self.key).agg(*[F.expr(total).alias(name) for name, total in self.totals.items()])
+        totals = [F.expr(total).alias(name) for name, total in self.totals.items()]
+        return facts.groupBy(*self.within, self.key).agg(*totals)
 
 
 SALES_SUMMARY = Summary(
@@ -87,21 +90,24 @@ SUMMARIES = (SALES_SUMMARY, PRODUCT_PERFORMANCE)
 
 
 def publish_from_refined(warehouse: Warehouse, summaries: Sequence[Summary] = SUMMARIES) -> None:
-    """Replace the stored summaries with those of the incrementally loaded tables."""
-    with warehouse.writing():
-        _publish(warehouse, {summary: [entity.refined for entity in summary.sources] for summary in summaries})
+    """Replace the stored summaries with those of the refined tables. Of a key's several versions the first counts."""
 
+    def report(summary: Summary) -> DataFrame:
+        return summary.compute(*(read_refined(warehouse, entity) for entity in summary.sources))
 
-def publish_from_snapshot(warehouse: Warehouse, summaries: Sequence[Summary] = SUMMARIES) -> None:
-    """Replace the stored summaries with those of the current snapshot."""
     with warehouse.writing():
-        _publish(warehouse, {summary: [entity.snapshot for entity in summary.sources] for summary in summaries})
-
-
-def _publish(warehouse: Warehouse, sources: Mapping[Summary, Sequence[Table]]) -> None:
-    warehouse.replace(
-        {summary.table: summary.compute(*map(warehouse.read, tables)) for summary, tables in sources.items()}
+        warehouse.replace({summary.table: report(summary) for summary in summaries})
+        for summary in summaries:
+            for entity in summary.sources:
+                bookmarks.mark_read(warehouse, entity.refined, summary.table)
+
+
+def in_one_table(sales: DataFrame, products: DataFrame, *leading: str) -> DataFrame:
+    """Both reports as one: ``table_name``, ``key_value``, ``name``, ``n_orders``, ``units`` and ``amount``."""
+    sales_columns = ["client_id", "nom_client", "totale_commandes", F.lit(None).cast("bigint"), "totale_ventes"]
+    product_columns = ["produit_id", "nom_produit", "nombre_commande", "totale_quantite_par_produit", "totale_revenue"]
+    return (
+        sales.select(*leading, F.lit(SALES_SUMMARY.table.name), *sales_columns)
+        .union(products.select(*leading, F.lit(PRODUCT_PERFORMANCE.table.name), *product_columns))
+        .toDF(*leading, "table_name", "key_value", "name", "n_orders", "units", "amount")
     )
-    for summary, tables in sources.items():
-        for table in tables:
-            bookmarks.mark_read(warehouse, table, summary.table)

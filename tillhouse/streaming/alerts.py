@@ -1,14 +1,16 @@
 """Alerts on unpaid orders and empty shelves. Batches must arrive whole and oldest first."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.values import label, present, time_literal
 from tillhouse.operators.joins import stack
-from tillhouse.operators.lookup import narrowed_to
+from tillhouse.operators.lookup import narrowed_to_ids
 from tillhouse.schema import RECEIVED_AT, TIME, Table
+from tillhouse.storage.scratch import working_copy
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.live_table import LiveTable
 from tillhouse.streaming.runner import run_stream
@@ -16,8 +18,8 @@ from tillhouse.streaming.runner import run_stream
 TIME_TO_PAY = timedelta(days=7)
 
 _ALERT = {"commande_id": "bigint", "first_seen": TIME, "deadline": TIME, "had_failure": "boolean"}
-UNPAID_ORDER_ALERTS = Table("report", "unpaid_order_alerts", _ALERT)
-AWAITING_PAYMENT = Table("report", "awaiting_payment", _ALERT)
+UNPAID_ORDER_ALERTS = Table("report", "unpaid_order_alerts", _ALERT, key="commande_id")
+AWAITING_PAYMENT = LiveTable(Table("report", "awaiting_payment", _ALERT), key=("deadline", "commande_id"))
 STOCKOUTS = LiveTable(
     Table(
         "report",
@@ -45,10 +47,10 @@ def stream_payment_alerts(warehouse: Warehouse, batches: DataFrame, every: str |
         first_time((payment == "paid") | (label("statut") == "cancelled")).alias("settled_at"),
         first_time(payment == "failed").alias("failed_at"),
     )
-    run_stream(warehouse, UNPAID_ORDER_ALERTS.name, orders, lambda rows, _: _raise_alerts(warehouse, rows), every)
+    run_stream(warehouse, UNPAID_ORDER_ALERTS.name, orders, partial(_raise_alerts, warehouse), every)
 
 
-def _raise_alerts(warehouse: Warehouse, changed: DataFrame) -> None:
+def _raise_alerts(warehouse: Warehouse, changed: DataFrame, tag: str) -> None:
     now = changed.agg(F.max("last_seen")).first()[0]
     if now is None:
         return
@@ -57,15 +59,18 @@ def _raise_alerts(warehouse: Warehouse, changed: DataFrame) -> None:
         return (F.col(name) <= F.col("deadline")).eqNullSafe(True)
 
     timed = changed.where(present("commande_id")).withColumn("deadline", F.col("first_seen") + F.lit(TIME_TO_PAY))
-    unsettled = timed.where(~in_time("settled_at")).withColumn("had_failure", in_time("failed_at"))
-    waiting = stack([warehouse.read(AWAITING_PAYMENT).join(changed, "commande_id", "left_anti"), unsettled])
-
-    is_overdue = F.col("deadline") < time_literal(now)
-    overdue = waiting.where(is_overdue)
-    raised = narrowed_to(warehouse.read(UNPAID_ORDER_ALERTS), overdue, "commande_id")
-    # Alerts go first: after a stop between the two writes their orders are still waiting, and found raised.
-    warehouse.append({UNPAID_ORDER_ALERTS: overdue.join(raised, "commande_id", "left_anti")})
-    warehouse.replace({AWAITING_PAYMENT: waiting.where(~is_overdue)})
+    # Most orders are paid when they are first seen, and never wait at all.
+    waited = timed.where(~F.col("settled_at").eqNullSafe(F.col("first_seen")))
+    news = waited.withColumns({"had_failure": in_time("failed_at"), "settled": in_time("settled_at")})
+
+    is_due = F.col("deadline") < time_literal(now)
+    expiring = AWAITING_PAYMENT.read(warehouse, keys=is_due).join(changed, "commande_id", "left_anti")
+    with working_copy(stack([news, expiring.withColumn("settled", F.lit(False))])) as orders:
+        overdue = orders.where(is_due & ~F.col("settled"))
+        raised = narrowed_to_ids(warehouse.read(UNPAID_ORDER_ALERTS), overdue, "commande_id")
+        # Alerts go first: after a stop between the two writes their orders are still waiting, and found raised.
+        warehouse.append({UNPAID_ORDER_ALERTS: overdue.join(raised, "commande_id", "left_anti")})
+        AWAITING_PAYMENT.upsert(warehouse, orders.withColumn("withdrawn", is_due | F.col("settled")), tag)
 
 
 def stream_stock_alerts(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> None:

@@ -6,13 +6,29 @@ order that is sent again a year later is still stored once, and a new order is n
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.functions.fields import STANDARD_FORMAT, FieldFormat
+from tillhouse.operators.joins import skew_join
 from tillhouse.plans.delivery_load import load_deliveries
-from tillhouse.plans.incremental import load_batches, store_batches
+from tillhouse.plans.incremental import load_batches, new_order_rows, refine, store_batches
+from tillhouse.schema import BATCH_TYPES, INGESTED_AT, RAW, RECEIVED_AT, TIME, Table
+from tillhouse.storage.scratch import working_copy
 from tillhouse.storage.warehouse import Warehouse
 from tillhouse.streaming.runner import run_stream
 
+BATCH_LEDGER = Table(
+    "raw",
+    "batch_ledger",
+    {
+        RECEIVED_AT: TIME,
+        "outcome": "string",
+        "missing_columns": "string",
+        "offered_rows": "bigint",
+        "added_rows": "bigint",
+    },
+)
+REJECTED_BATCHES = Table("raw", "rejected_batches", {**BATCH_TYPES, "missing_columns": "string"})
 _BATCH_STREAM = "load_batches"
 
 
@@ -21,8 +37,35 @@ class PlannedStop(Exception):
 
 
 def stream_batches(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> None:
-    """Load typed batches into the raw history and the refined tables as they arrive."""
-    run_stream(warehouse, _BATCH_STREAM, batches, lambda rows, _: load_batches(warehouse, rows), every)
+    """Load typed batches into the raw history and the refined tables as they arrive.
+
+    If the inbox reports missing columns, a batch that lacks any goes whole to ``raw.rejected_batches`` and makes no
+    order known, and the stream goes on. Every batch is then entered in ``raw.batch_ledger``.
+    """
+
+    def load(rows: DataFrame, tag: str) -> None:
+        if "missing_columns" in rows.columns:
+            _load_complete_batches(warehouse, rows, tag)
+        else:
+            load_batches(warehouse, rows)
+
+    run_stream(warehouse, _BATCH_STREAM, batches, load, every)
+
+
+def _load_complete_batches(warehouse: Warehouse, rows: DataFrame, tag: str) -> None:
+    """The ledger is published before the rows, so a retry that still has to write it finds their orders unknown."""
+    lacking = F.array_intersect(F.lit(list(BATCH_TYPES)), F.flatten(F.collect_set("missing_columns")))
+    verdicts = rows.groupBy(RECEIVED_AT).agg(
+        F.array_join(lacking, ",").alias("missing_columns"), F.count("*").alias("offered_rows")
+    )
+    complete = F.col("missing_columns") == ""
+    with working_copy(verdicts.withColumn("outcome", F.when(complete, "loaded").otherwise("rejected"))) as batches:
+        judged = skew_join(rows.drop("missing_columns"), batches, [RECEIVED_AT], nulls_match=True)
+        added = new_order_rows(judged.where(complete), warehouse.read(RAW))
+        counts = added.groupBy(F.col(INGESTED_AT).alias(RECEIVED_AT)).agg(F.count("*").alias("added_rows"))
+        ledger = batches.join(counts, RECEIVED_AT, "left").fillna({"added_rows": 0})
+        warehouse.append({REJECTED_BATCHES: judged.where(~complete), BATCH_LEDGER: ledger, RAW: added}, tag)
+    refine(warehouse)
 
 
 def stream_deliveries(

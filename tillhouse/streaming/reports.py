@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.values import present
 from tillhouse.operators.joins import stack
+from tillhouse.operators.lookup import narrowed_to_ids
 from tillhouse.plans.incremental import entity_rows, first_deliveries, rows_of_deliveries
 from tillhouse.quality.feed import LATE_AFTER_DAYS
 from tillhouse.reports.summaries import Summary
@@ -32,8 +33,9 @@ def live_summary(summary: Summary) -> LiveTable:
 
 
 def counted_orders(report: LiveTable) -> Table:
-    """Where a live report keeps the orders it has counted, each with the batch that brought it."""
-    return Table("report", f"{report.table.name}_orders", {"commande_id": "bigint", RECEIVED_AT: TIME})
+    """Where a live report keeps the orders it has counted, each with the batch and micro-batch that brought it."""
+    types = {"commande_id": "bigint", RECEIVED_AT: TIME, "micro_batch": "string"}
+    return Table("report", f"{report.table.name}_orders", types, key="commande_id")
 
 
 def stream_summary(warehouse: Warehouse, batches: DataFrame, summary: Summary, every: str | None = None) -> None:
@@ -81,5 +83,8 @@ def _columns_of(batches: DataFrame, *entities: Entity) -> DataFrame:
 def _uncounted_rows(warehouse: Warehouse, report: LiveTable, batch: DataFrame, tag: str) -> DataFrame:
     """Enter the micro-batch's new orders as counted, and return their rows. A retry gets the same rows."""
     counted = counted_orders(report)
-    new_orders = warehouse.append({counted: first_deliveries(batch, warehouse.read(counted))}, tag)[counted]
-    return rows_of_deliveries(batch, new_orders.rows)
+    new_orders = first_deliveries(batch, warehouse.read(counted)).withColumn("micro_batch", F.lit(tag))
+    written = warehouse.append({counted: new_orders})[counted]
+    # A retry finds all its orders counted, and tells its own by their tag wherever they have been moved since.
+    entered = written.rows if written.count else narrowed_to_ids(warehouse.read(counted), batch, "commande_id")
+    return rows_of_deliveries(batch, entered.where(F.col("micro_batch") == tag).drop("micro_batch"))

@@ -2,22 +2,57 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.schema import ddl
+from tillhouse.schema import MONEY, TIME, Table, ddl
 from tillhouse.storage.location import EVERY_FILE, Location
 from tillhouse.storage.scratch import cached
 from tillhouse.storage.warehouse import Warehouse
 
 EVERY_MINUTE = "1 minute"
 
+# What the reader is told to fill in, by type, for a column that a file lacks. No real value is one of these,
+# whereas the null that it would otherwise fill in may well be.
+_ABSENT = {
+    "string": "'absent 6f1c0d5e9b7a4c38'",
+    "bigint": "-8731942650113577309L",
+    "int": "-1987654319",
+    MONEY: "-98765431.97",
+    "date": "DATE '9876-05-04'",
+    TIME: "TIMESTAMP_NTZ '9876-05-04 03:02:01.123457'",
+}
 
-def read_inbox(spark: SparkSession, folder: str | Location, types: Mapping[str, str]) -> DataFrame:
-    """The Parquet files that appear under ``folder``.
 
-    A sender keeps a batch whole by writing it elsewhere and then moving its folder in.
+def read_inbox(
+    spark: SparkSession, folder: str | Location, types: Mapping[str, str], report_missing: bool = False
+) -> DataFrame:
+    """The Parquet files that appear under ``folder``, with their columns bound by name and extra ones dropped.
+
+    A sender keeps a batch whole by writing it elsewhere and then moving its folder in. A file that lacks a
+    column which the job uses fails the stream before its progress is saved. With ``report_missing`` such
+    columns are null instead, and each row lists them in ``missing_columns``.
     """
-    return spark.readStream.load(str(folder), "parquet", ddl(types), **EVERY_FILE)
+    schema = StructType.fromDDL(ddl(types))
+    for column in schema:
+        column.metadata = {"EXISTS_DEFAULT": _ABSENT[types[column.name]]}
+    rows = spark.readStream.load(str(folder), "parquet", schema, **EVERY_FILE)
+    absent = {name: F.expr(f"{name} = {_ABSENT[kind]}") for name, kind in types.items()}
+
+    def checked(name: str) -> Column:
+        instead = F.lit(None) if report_missing else F.raise_error(f"missing columns: {name} in a file under {folder}")
+        return F.when(absent[name], instead).otherwise(F.col(name)).alias(name)
+
+    lacking = F.array(*(F.when(lacks, name) for name, lacks in absent.items()))
+    missing = F.array_compact(lacking).alias("missing_columns")
+    return rows.select(*map(checked, types), *([missing] if report_missing else []))
+
+
+def follow_appends(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The rows appended to a landing table, each once, however it is merged or replaced afterwards."""
+    appends = warehouse.location / f"{table.layer}/{table.name}/v*/load-*"
+    return warehouse.spark.readStream.load(str(appends), "parquet", ddl(table.types), **EVERY_FILE)
 
 
 def run_stream(
