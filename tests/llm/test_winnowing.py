@@ -3,7 +3,17 @@ import regex
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import documents, identified, odd_rows, prose, runs_python, with_clashing_columns
-from tillhouse.llm.winnowing import BASE, MODULUS, WINDOW, K, as_text, fingerprint_documents, likeness, matches, winnow
+from tillhouse.llm.winnowing import (
+    BASE,
+    MODULUS,
+    WINDOW,
+    K,
+    as_text,
+    earlier_matches,
+    fingerprint_documents,
+    likeness,
+    winnow,
+)
 
 
 def words_of(text):
@@ -35,13 +45,12 @@ def test_fingerprints_are_the_rightmost_minima_of_the_rolling_hashes(spark, k, w
 
 
 def test_a_shared_passage_of_the_guaranteed_length_is_always_located(spark):
-    pairs = [
-        (n, f"{prose(1000 + n, n)} {passage} {prose(2000 + n, 30)}", f"x y z {passage}")
-        for n, passage in enumerate(prose(seed, WINDOW + K - 1) for seed in range(100))
-    ]
-    found = matches(winnow(F.col("one")), winnow(F.col("other")))
-    for n, located in spark.createDataFrame(pairs, "n int, one string, other string").select("n", found).collect():
-        assert located and {position - other_position for position, other_position in located} == {n - 3}
+    passages = [prose(seed, WINDOW + K - 1) for seed in range(100)]
+    rows = [(n, f"{prose(3000 + n, 3)} {passage}") for n, passage in enumerate(passages)]
+    rows += [(100 + n, f"{prose(1000 + n, n)} {passage} {prose(2000 + n, 30)}") for n, passage in enumerate(passages)]
+    found = earlier_matches(fingerprint_documents(documents(spark, rows))).collect()
+    shifts = {(row.doc_id, row.first_id, row.position - row.first_position) for row in found}
+    assert shifts == {(100 + n, n, n - 3) for n in range(100)}
 
 
 def test_likeness_follows_the_share_of_common_text(spark):

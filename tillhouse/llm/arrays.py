@@ -35,6 +35,13 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def copy_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Stretches of the bytes, which may overlap, as a binary column."""
+    content = data.tobytes()
+    bounds = zip(starts.tolist(), (starts + lengths).tolist(), strict=True)
+    return pa.array([content[start:stop] for start, stop in bounds], pa.binary())
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of several stretches starts when they are laid end to end, and where the last one ends."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

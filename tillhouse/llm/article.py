@@ -57,9 +57,14 @@ def article_lines(page: Page, shared: Collection[int]) -> list[int]:
 
 
 def _headline(page: Page, eligible: Sequence[Block]) -> Block | None:
-    """The first top-level heading, or rather the first that the page's title repeats."""
+    """The longest top-level heading that the page's title repeats, or else the first."""
+
+    def repeated_length(heading: Block) -> int:
+        text = page.lines[heading.start].text
+        return len(text) if text in page.title else 0
+
     headings = [block for block in eligible if block.tag == "h1" and block.start < block.stop]
-    return max(headings, key=lambda block: page.lines[block.start].text in page.title, default=None)
+    return max(headings, key=repeated_length, default=None)
 
 
 def _holds(outer: Block, inner: Block | None) -> bool:

@@ -158,6 +158,6 @@ def _passages(block: pa.Table, runs: _Runs, shared: pa.Table, window: int) -> pa
             "doc_id": block["doc_id"].take(rows),
             "digest": block["digest"].take(rows),
             "start": starts,
-            "data": arrays.cut_bytes(data[arrays.ranges(offsets[rows] + starts, lengths)], arrays.offsets_of(lengths)),
+            "data": arrays.copy_bytes(data, offsets[rows] + starts, lengths),
         }
     )

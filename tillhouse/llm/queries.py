@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import exact_dedup, language, mixing, packing, page_text, repeats, simhash, surrogates
+from tillhouse.llm import exact_dedup, language, mixing, packing, page_text, repeats, simhash, surrogates, winnowing
 from tillhouse.operators.parallelism import over_all_cores
 
 END_OF_DOCUMENT_ID = 1
@@ -65,6 +65,17 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_layout(read_documents(spark, folder))
 
 
+def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The packed sequences themselves: their padded ids, and which piece of which document lies where in them."""
+    pieces = packing.cut_documents(read_documents(spark, folder), tokenizer_file(), END_OF_DOCUMENT_ID)
+    return packing.build_sequences(packing.place_pieces(pieces))
+
+
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The words at which a document's fingerprint meets that of an earlier one."""
+    return winnowing.earlier_matches(winnowing.fingerprint_documents(read_documents(spark, folder)))
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language, learned from the four fifths that are not ``held_out``."""
     documents = read_documents(spark, folder)

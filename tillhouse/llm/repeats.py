@@ -95,8 +95,7 @@ def _search_shard(shard: pa.Table, window: int) -> pa.Table:
     spans = _spans(indexed.drop_columns("data").take(rows), positions - offsets[rows], lengths)
     found = [_spans(copies, 0, pc.binary_length(copies["data"]).to_numpy()), spans.filter(repeated)]
     if shard["salted"][0].as_py():
-        positions, lengths = positions[~repeated], lengths[~repeated]
-        unsettled = arrays.cut_bytes(text[arrays.ranges(positions, lengths)], arrays.offsets_of(lengths))
+        unsettled = arrays.copy_bytes(text, positions[~repeated], lengths[~repeated])
         found.append(spans.filter(~repeated).drop_columns("unsettled").append_column("unsettled", unsettled))
     return pa.concat_tables(found)
 

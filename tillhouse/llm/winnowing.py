@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import let, texts
+from tillhouse.operators.joins import skew_join
+from tillhouse.storage.scratch import materialize
 
 K = 5
 WINDOW = 8
@@ -49,19 +51,17 @@ def likeness(one: Column, other: Column) -> Column:
     return F.coalesce(F.try_divide(n_shared, n_all), F.lit(1.0))
 
 
-def matches(one: Column, other: Column) -> Column:
-    """Where two texts agree: each ``position`` in the first whose hash the second has, and its first place there."""
+def earlier_matches(fingerprints: DataFrame) -> DataFrame:
+    """Where documents repeat earlier ones: ``doc_id`` and ``position``, with ``first_id`` and ``first_position``.
 
-    def located(theirs: Column) -> Column:
-        return F.transform(
-            F.filter(one, lambda chosen: F.array_contains(theirs, chosen["hash"])),
-            lambda chosen: F.struct(
-                chosen["position"].alias("position"),
-                other[F.array_position(theirs, chosen["hash"]) - 1]["position"].alias("other_position"),
-            ),
-        )
-
-    return let(other["hash"], located)
+    Each chosen hash is matched with its first occurrence alone, so a passage in many documents gives no pairs.
+    """
+    chosen = fingerprints.select("doc_id", F.inline_outer("fingerprint")).where(F.col("hash").isNotNull())
+    chosen = materialize(chosen)
+    first = F.min(F.struct(F.col("doc_id").alias("first_id"), F.col("position").alias("first_position")))
+    firsts = chosen.groupBy("hash").agg(first.alias("first"), F.max("doc_id").alias("last_id"))
+    shared = firsts.where(F.col("first.first_id") < F.col("last_id")).select("hash", "first.*")
+    return skew_join(chosen, shared, ["hash"]).where(F.col("first_id") < F.col("doc_id")).drop("hash")
 
 
 def as_text(fingerprint: Column) -> Column:
