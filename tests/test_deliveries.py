@@ -130,8 +130,9 @@ def test_a_bulk_file_is_typed_and_stamped(spark, tmp_path):
         ("", ColumnError, "no header"),
         (csv_body(*map(line, range(3))).replace("Stylo", '"Stylo', 1), PySparkException, "quote is never closed"),
         (csv_body(line(1)).rstrip() + ",more\n", PySparkException, "too many fields"),
+        (csv_body(line(1)) * 2, ColumnError, "repeats its header"),
     ],
-    ids=["column", "field", "ambiguous", "empty", "open quote", "overlong"],
+    ids=["column", "field", "ambiguous", "empty", "open quote", "overlong", "second header"],
 )
 def test_a_bad_bulk_file_is_refused(spark, tmp_path, body, error, message):
     (tmp_path / "a.csv").write_text(body)

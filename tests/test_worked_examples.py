@@ -168,7 +168,7 @@ def test_returning_to_an_old_address_begins_a_new_version(result):
 
 
 def test_exports_are_compared_as_sets_of_rows_with_their_predecessor_alone(result):
-    sent = {0: [(1, "open"), (2, None)], 1: [(2, None), (2, None), (None, "open")], 2: [(1, "open"), (2, None), (2, "")]}
+    sent = {0: [(1, "a"), (2, None)], 1: [(2, None), (2, None), (None, "a")], 2: [(1, "a"), (2, None), (2, "")]}
     exports = [
         line(order, statut=status, paiement_id=None, exported_at=at(n)) for n in sent for order, status in sent[n]
     ]
@@ -218,8 +218,8 @@ def test_a_profile_tells_nulls_from_tokens_and_breaks_ties_by_code_point(result)
 
 
 def test_an_order_is_late_from_its_eighth_day_and_the_median_is_the_lower_one(result):
-    dates = [(1, day(3, 31)), (2, day(3, 23)), (3, day(3, 22)), (3, day(3, 29)), (4, day(3, 1)), (5, None), (None, None)]
-    raw = [line(order, date_commande=ordered) for order, ordered in dates]
+    dates = [(1, day(3, 31)), (2, day(3, 23)), (3, day(3, 22)), (3, day(3, 29)), (4, day(3, 1)), (5, None)]
+    raw = [line(None), *(line(order, date_commande=ordered) for order, ordered in dates)]
     resent = line(1, date_commande=None, datetime_ingestion=datetime(2025, 4, 1))
     assert result("late_arrivals", raw=[*raw, resent]) == [(day(3, 30), 5, 1, 1, 2, 7, 29)]
 
@@ -235,7 +235,8 @@ def test_every_resend_is_compared_with_the_rows_that_were_kept(result):
 
 
 def test_a_stored_value_is_stale_against_a_null_or_another_case(result):
-    latest = [line(1, email=None, genre=None, ville=town, datetime_ingestion=at(1)) for town in ("LILLE", "Lille", None)]
+    towns = ["LILLE", "Lille", None]
+    latest = [line(1, email=None, genre=None, ville=town, datetime_ingestion=at(1)) for town in towns]
     found = result("stale_customers", raw=[line(1), *latest, line(2, client_id=2)], clients=[line(1, genre=None)])
     assert found == [(1, "email", "un@shop.example", None, at(1)), (1, "ville", "Lille", "LILLE", at(1))]
 

@@ -54,7 +54,8 @@ def read_bulk_csv(
     """
     files = spark.read.text(path, lineSep="\n")
     texts = file_records(files, line_breaks_in_fields)
-    rows = texts.join(_checked_headers(texts, len(files.inputFiles())), "file").where("position != header_position")
+    headers = _checked_headers(texts, len(files.inputFiles()))
+    rows = texts.join(headers, "file").where(F.col("text") != F.col("header"))
     overlong = F.raise_error(F.format_string("a record has too many fields in %s", "file"))
     record = F.when(F.size("fields") > F.col("n_names"), overlong).otherwise(bind_fields(F.col("fields")))
     bound = rows.withColumn("fields", csv_text.fields(F.col("text"))).select(F.inline(F.array(record)))
@@ -62,16 +63,19 @@ def read_bulk_csv(
     complaint = F.format_string("order %s has malformed %s", "commande_id", "malformed_columns")
     stamp = time_literal(received_at or datetime.now(UTC).replace(tzinfo=None))
     checked_stamp = F.when(F.col("malformed_columns") == "", stamp).otherwise(F.raise_error(complaint))
-    return materialize(records.select("typed.*", checked_stamp.alias(RECEIVED_AT)))
+    batch = materialize(records.select("typed.*", checked_stamp.alias(RECEIVED_AT)))
+    if batch.count() != (headers.agg(F.sum("n_records")).first()[0] or 0):
+        raise ColumnError("a file repeats its header among its records")
+    return batch
 
 
 def _checked_headers(records: DataFrame, n_files: int) -> DataFrame:
-    firsts = records.groupBy("file").agg(F.min(F.struct("position", "text")).alias("first"))
-    headers = materialize(bind_header(firsts.select("file", "first.*").toDF("file", "header_position", "header")))
+    header = F.min(F.struct("position", "text"))["text"].alias("header")
+    headers = materialize(bind_header(records.groupBy("file").agg(header, (F.count("*") - 1).alias("n_records"))))
     if headers.count() < n_files:
         raise ColumnError("missing columns: a file has no header")
     for kind in ("missing", "ambiguous"):
         if faulty := headers.where(F.col(f"{kind}_columns") != "").first():
             raise ColumnError(f"{kind} columns: {faulty[f'{kind}_columns']} in {faulty.file}")
-    bindings = headers.select("file", "header_position", F.size("names").alias("n_names"), "candidates")
+    bindings = headers.select("file", "header", "n_records", F.size("names").alias("n_names"), "candidates")
     return F.broadcast(bindings) if n_files <= MAX_BROADCAST_HEADERS else bindings

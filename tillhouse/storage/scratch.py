@@ -71,6 +71,7 @@ def _shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tillhouse-")
+        Location(spark, folder).remove_on_exit()
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
