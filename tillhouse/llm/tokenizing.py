@@ -1,6 +1,7 @@
 """Token ids for a slice of texts, from a ``tokenizers`` definition."""
 
 import json
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -12,15 +13,16 @@ from tillhouse.llm.arrays import cut_bytes, flat_bytes, offsets_of
 _SPACE = ord(" ")
 # The first bytes, in UTF-8, of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
+_STOPS = b".,;:!?"
 _WORDS_AT_ONCE = 200
-_REMEMBERED_WORDS = 1 << 19
+_REMEMBERED_WORDS = 1 << 18
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, never truncated or padded.
 
-    A plain byte-level tokenizer merges nothing across the space before a word. With one of those, only
-    the words not met before are encoded, which is several times faster.
+    A plain byte-level tokenizer merges nothing across the space before a word or the full stop after it. With
+    one of those, only the words not met before are encoded, which is several times faster.
     """
 
     def __init__(self, definition: str) -> None:
@@ -31,6 +33,8 @@ class TextEncoder:
         added = {number: token.content.encode() for number, token in self._tokenizer.get_added_tokens_decoder().items()}
         self._word_leads = np.arange(256) > _SPACE
         self._word_leads[[*_WIDE_SPACE_LEADS, *(token[0] for token in added.values())]] = False
+        self._letters = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+        self._stops = np.isin(np.arange(256), list(set(_STOPS).difference(*added.values())))
         spellings = {number: token for token, number in self._tokenizer.get_vocab().items()} | added
         self._token_bytes = np.bincount(list(spellings), list(map(len, spellings.values()))).astype(np.int64)
         self._words = pa.array([], pa.binary())
@@ -42,6 +46,7 @@ class TextEncoder:
             return self._encode_each(texts)
         data, text_offsets = flat_bytes(texts)
         is_cut = self._word_starts(data)
+        is_cut[1:-1] |= self._letters.take(data[:-1]) & self._stops.take(data[1:])
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._remembered_ids(cut_bytes(data, cuts))
@@ -51,7 +56,7 @@ class TextEncoder:
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """For each offset, the end included, whether a space lies there that surely begins a token."""
         starts = np.zeros(len(data) + 1, bool)
-        starts[:-2] = (data[:-1] == _SPACE) & self._word_leads[data[1:]]
+        starts[:-2] = (data[:-1] == _SPACE) & self._word_leads.take(data[1:])
         return starts
 
     def _remembered_ids(self, words: pa.Array) -> pa.ListArray:
