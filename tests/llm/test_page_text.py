@@ -28,7 +28,7 @@ def alone(markup):
 
 def unmarked_page(number, section="news"):
     """Nothing but its recurrence tells this template from the article."""
-    lines = [f"Welcome to our {section} desk", prose(number, 30), prose(-number - 1000, 20), "We value your privacy"]
+    lines = [f"Welcome to our {section} desk", prose(number, 30), prose(-number - 1000, 20), f"Read {number} times"]
     return f"<title>Story {number}</title>" + "".join(f"<p>{line}</p>" for line in lines)
 
 
@@ -98,6 +98,41 @@ def test_a_summary_or_date_under_the_headline_is_not_taken_for_the_whole_body(ma
     assert alone(f"<div>{markup}</div><div>Elsewhere</div>") == [ARTICLE[0], "Opening", *ARTICLE[1:]]
 
 
+LAYOUTS = {
+    "nested": "{top}<div class=a><div class=b>{head}{body}</div>{side}</div>{comments}{bottom}",
+    "sidebar first": "{top}<div class=a>{side}<div class=b>{head}{body}</div>{comments}</div>{bottom}",
+    "headline apart": "{top}<div class=a>{head}</div><div class=b>{side}<div class=c>{body}</div>{comments}</div>{bottom}",
+    "table": "{top}<table><tr><td>{side}<td>{head}{body}<tr><td>{comments}</table>{bottom}",
+    "declared": "{top}<main><article>{head}{body}<div class=a>Follow us</div></article>{comments}</main>{side}{bottom}",
+}
+PARAGRAPHS = ["<p>{}</p>", "<p class=t>{}", "<div>{}</div>", "<div class=t><p>{}</p></div>", "{}<br><br>"]
+
+
+@pytest.mark.parametrize("heading", ["<h1>{}</h1>", "<h2>{}</h2>", ""])
+@pytest.mark.parametrize("paragraph", PARAGRAPHS)
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_neighbour_reveals_the_article_of_a_site_without_telling_names(layout, paragraph, heading):
+    def story(seed):
+        return [prose(seed, 5), prose(seed + 1, 70), "Both pages quote this.", prose(seed + 2, 60), prose(seed + 3, 3)]
+
+    def page(seed):
+        title, *texts = story(seed)
+        comments = "".join(f"<div class=k><b>{prose(seed + n, 1)}</b><p>{prose(seed + n, 50)}</div>" for n in (4, 5, 6))
+        parts = {
+            "top": f"<title>{title}</title><div class=m><a href=/>{prose(seed, 2)}</a></div><div>We use cookies.</div>",
+            "head": heading.format(title),
+            "body": "".join(map(paragraph.format, texts)),
+            "side": f"<div class=s><h3>Elsewhere</h3><p>{prose(seed + 7, 15)}</p></div>",
+            "comments": f"<div class=l><h3>{seed} replies</h3>{comments}</div>",
+            "bottom": "<div class=z>All rights reserved.</div>",
+        }
+        return read_page(LAYOUTS[layout].format(**parts))
+
+    ours, theirs = page(10), page(20)
+    shared = set(aligned_places(*([line.text for line in found.lines] for found in (ours, theirs))))
+    assert [ours.lines[place].text for place in article_lines(ours, shared)] == story(10)[not heading :]
+
+
 @pytest.mark.parametrize("stretch_pages", [1, 64])
 def test_lines_shared_with_the_nearest_url_are_deleted(spark, stretch_pages):
     rows = [

@@ -6,14 +6,15 @@ articles may quote the same sentence, so a shared line that is an ordinary parag
 """
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from itertools import accumulate
 
 from tillhouse.llm.html_lines import HEADINGS, Block, Line, Page, Role
 
 _PROSE = HEADINGS | {"blockquote", "dd", "dt", "figcaption", "li", "p", "pre", "td", "th"}
 _PROSE_GROUPS = frozenset(("blockquote", "dl", "figure", "li", "ol", "section", "table", "tbody", "thead", "tr", "ul"))
-_LEAST_BODY_CHARACTERS = 300
+# Fewer characters than this beside a headline may be a mere summary.
+_LEAST_BODY = 300
 _WHOLE_PAGE = ("", "html", "body")
 _SET_APART = (Role.HEADER, Role.LIKELY_FURNITURE, Role.FURNITURE)
 
@@ -36,35 +37,41 @@ def article_lines(page: Page, shared: Collection[int]) -> list[int]:
     furniture = _furniture(page, shared)
     set_apart = {place for place, line in enumerate(page.lines) if line.block in furniture}
     weight = _Weights(page.lines, {*shared, *set_apart})
-    region = _region(page, furniture, weight)
-    declared = region.role is Role.ARTICLE
+    regions = _regions(page, furniture, weight)
+    return sorted({place for region in regions for place in _own_lines(page, region, shared, weight)} - set_apart)
 
+
+def _own_lines(page: Page, region: Block, shared: Collection[int], weight: _Weights) -> Iterator[int]:
+    """The region's lines without the shared ones, unless those are its paragraphs, and without unmarked menus."""
     own = [place for place in range(region.start, region.stop) if weight.of_line[place]]
     flows = {region, *(page.lines[place].block.parent for place in own if page.lines[place].block.tag in _PROSE)}
     for block in page.blocks:
         if block.parent in flows and block.role is Role.PLAIN and block.tag in _PROSE_GROUPS:
             flows.add(block)
+    # Some sites write every paragraph as a classed element, or as a mere line of one.
+    usual_slot = page.lines[max(own, key=weight.of_line.__getitem__)].block.slot if own else None
 
-    def stays(place: int) -> bool:
+    for place in range(region.start, region.stop):
         _, block, mostly_links = page.lines[place]
         paragraph = block.tag in _PROSE and block.role is Role.PLAIN and block.parent in flows
         if place in shared:
-            enclosed = region.tag not in _WHOLE_PAGE or (bool(own) and own[0] < place < own[-1])
-            return enclosed and not mostly_links and (paragraph or block.tag == "h1")
-        return declared or not mostly_links or block.tag == "h1" or (paragraph and block.tag != "li")
-
-    return [place for place in range(region.start, region.stop) if place not in set_apart and stays(place)]
+            enclosed = region.tag not in _WHOLE_PAGE or (own and own[0] < place < own[-1])
+            if enclosed and not mostly_links and (paragraph or block.tag == "h1" or block.slot == usual_slot):
+                yield place
+        elif not mostly_links or region.role is Role.ARTICLE or block.tag == "h1" or (paragraph and block.tag != "li"):
+            yield place
 
 
 def _headline(page: Page, eligible: Sequence[Block]) -> Block | None:
-    """The longest top-level heading that the page's title repeats, or else the first."""
+    """The longest heading that the page's title repeats, or else the first top-level one."""
 
     def repeated_length(heading: Block) -> int:
         text = page.lines[heading.start].text
         return len(text) if text in page.title else 0
 
-    headings = [block for block in eligible if block.tag == "h1" and block.start < block.stop]
-    return max(headings, key=repeated_length, default=None)
+    headings = (block for block in eligible if block.tag in HEADINGS and block.start < block.stop)
+    likely = [block for block in headings if block.tag == "h1" or 2 * repeated_length(block) > len(page.title)]
+    return max(likely, key=repeated_length, default=None)
 
 
 def _holds(outer: Block, inner: Block | None) -> bool:
@@ -96,8 +103,8 @@ def _furniture(page: Page, shared: Collection[int]) -> set[Block]:
     return furniture
 
 
-def _region(page: Page, furniture: Collection[Block], weight: _Weights) -> Block:
-    """The block that holds the article: the declared one, or else the one around the headline or the most prose."""
+def _regions(page: Page, furniture: Collection[Block], weight: _Weights) -> list[Block]:
+    """Where the article lies: in the declared block, or else in those of the headline and of the body after it."""
     blocks = [block for block in page.blocks if block not in furniture and block.start < block.stop]
     scope = next((block for block in blocks if block.role is Role.MAIN), page.blocks[0])
     blocks = [block for block in blocks if _holds(scope, block)]
@@ -106,38 +113,42 @@ def _region(page: Page, furniture: Collection[Block], weight: _Weights) -> Block
     articles = [block for block in blocks if block.role is Role.ARTICLE]
     best = max(articles, key=lambda block: (_holds(block, headline), weight(block)), default=None)
     if best and (_holds(best, headline) or 3 * weight(best) >= weight(scope)):
-        return best
+        return [best]
 
+    headline = headline if headline and weight(headline) else None
     prose: Counter[Block] = Counter()
-    for place in range(headline.stop if headline and weight(headline) else scope.start, scope.stop):
+    for place in range(headline.stop if headline else scope.start, scope.stop):
         block = page.lines[place].block
         if weight.of_line[place] and block.tag not in HEADINGS:
-            prose[block.parent if block.tag in _PROSE else block] += weight.of_line[place]
-    if prose and headline and weight(headline):
-        return _around_headline(headline, prose, weight)
-    region = max(prose, key=prose.get, default=scope)
-    while region.parent and 2 * weight(region) <= weight(scope):
-        region = region.parent
-    return region
-
-
-def _around_headline(headline: Block, prose: Counter[Block], weight: _Weights) -> Block:
-    """The least block with the headline and its body. ``prose`` has the text that later blocks hold directly.
-
-    The first prose may be only a byline or a summary, and then the body lies right beside its block.
-    Comments lie deeper, each in a block of its own.
-    """
-    region = _widened(headline.parent, next(iter(prose)))
-    if weight(region) - weight(headline) >= _LEAST_BODY_CHARACTERS:
-        return region
-    body = max(prose, key=prose.get)
-    if not region.has_paragraphs and prose[body] >= _LEAST_BODY_CHARACTERS:
-        return _widened(region, body)
-    outweighed = any(block.parent is region.parent and amount > weight(region) for block, amount in prose.items())
-    return region.parent if outweighed else region
-
-
-def _widened(region: Block, inner: Block) -> Block:
-    while not _holds(region, inner):
-        region = region.parent
-    return region
+            is_paragraph = block.tag in _PROSE and (block.tag != "td" or block.stop - block.start == 1)
+            prose[block.parent if is_paragraph else block] += weight.of_line[place]
+    if not prose:
+        return [headline.parent if headline else scope]
+
+    # Comments follow the body, so an earlier block wins unless it is far shorter.
+    most = max(prose.values())
+    body = _with_other_parts(next(block for block in prose if 2 * prose[block] >= most), blocks, weight)
+    if not headline:
+        return [body]
+    head = headline.parent
+    if _holds(head, body):
+        return [head]
+    # What stands with the headline may be the body, or only a date or summary. Then the body comes next, whereas
+    # comments lie further on or deeper, each in a block of its own.
+    next_prose = next(block for block in prose if not _holds(head, block))
+    beside = weight(head) - weight(headline)
+    if not beside:
+        return [head, _with_other_parts(next_prose, blocks, weight) if prose[next_prose] >= _LEAST_BODY else body]
+    has_paragraphs = any(block.tag == "p" and block.role is Role.PLAIN for block in blocks if _holds(head, block))
+    if beside < _LEAST_BODY <= weight(body) and (body.parent is head.parent or not has_paragraphs):
+        return [head, body]
+    return [_with_other_parts(head, blocks, weight)]
+
+
+def _with_other_parts(part: Block, blocks: Sequence[Block], weight: _Weights) -> Block:
+    """The block around a paragraph, list or section and its like, or else the given block."""
+    while part.parent and (part.tag in _PROSE_GROUPS - {"section"} or _holds(part, part.parent)):
+        part = part.parent
+    may_repeat = part.tag == "section" or part.role is Role.NAMED or part.stop - part.start == 1
+    siblings = (block for block in blocks if block.parent is part.parent and block is not part)
+    return part.parent if may_repeat and any(block.slot == part.slot and weight(block) for block in siblings) else part

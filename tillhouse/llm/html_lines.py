@@ -68,14 +68,17 @@ class Role(Enum):
 
 @dataclass(slots=True, eq=False)
 class Block:
-    """An element that breaks lines. It holds the page's lines from ``start`` up to ``stop``."""
+    """An element that breaks lines. It holds the page's lines from ``start`` up to ``stop``.
+
+    Blocks have the same ``slot`` if they and all blocks around them agree in tag, classes and id.
+    """
 
     tag: str
     role: Role
+    slot: int
     parent: "Block | None"
     start: int
     stop: int = 0
-    has_paragraphs: bool = False
 
 
 class Line(NamedTuple):
@@ -115,8 +118,12 @@ def _decoded(text: str) -> str:
     return html.unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
-def _role(tag: str, attribute_text: str) -> Role:
+def _role_and_names(tag: str, attribute_text: str) -> tuple[Role, str]:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attribute_text)}
+    return _role(tag, attributes), f"{attributes.get('class')}#{attributes.get('id')}"
+
+
+def _role(tag: str, attributes: dict[str, str]) -> Role:
     aria = attributes.get("role", "").lower()
     hidden = "hidden" in attributes or "style" in attributes and _HIDING_STYLE.search(attributes["style"])
     if tag in ("html", "body"):
@@ -140,12 +147,13 @@ class _Reader:
     """The open elements and the line being read. Each tag costs constant time on average, at any depth."""
 
     def __init__(self) -> None:
-        self._block = Block("", Role.PLAIN, None, 0)
+        self._block = Block("", Role.PLAIN, 0, None, 0)
         self._blocks = [self._block]
         self._lines: list[Line] = []
         self._open: list[tuple[str, Block | None, bool]] = []
         self._n_open: Counter[str] = Counter()
-        self._roles: dict[tuple[str, str], Role] = {}
+        self._roles: dict[tuple[str, str], tuple[Role, str]] = {}
+        self._slots: dict[tuple[int, str, str], int] = {}
         self._muted = False
         self._parts: list[str] = []
         self._linked = 0
@@ -162,16 +170,16 @@ class _Reader:
         if tag in _VOID or (inline and attributes.endswith("/") and tag != "a"):
             return
         if (tag, attributes) not in self._roles:
-            self._roles[tag, attributes] = _role(tag, attributes)
-        role = self._roles[tag, attributes]
+            self._roles[tag, attributes] = _role_and_names(tag, attributes)
+        role, names = self._roles[tag, attributes]
         if inline:
             self._open.append((tag, None, self._muted))
             self._muted |= role in (Role.FURNITURE, Role.LIKELY_FURNITURE) and not self._n_open["pre"]
         else:
             while self._block.tag in _ENDED_BY.get(tag, ("p",)):
                 self._pop()
-            self._block.has_paragraphs |= tag == "p" and role is Role.PLAIN
-            self._block = Block(tag, role, self._block, len(self._lines))
+            slot = self._slots.setdefault((self._block.slot, tag, names), len(self._slots) + 1)
+            self._block = Block(tag, role, slot, self._block, len(self._lines))
             self._blocks.append(self._block)
             self._open.append((tag, self._block, self._muted))
         self._n_open[tag] += 1

@@ -68,11 +68,16 @@ def _shared_lines(rows: DataFrame, stretch_pages: int) -> DataFrame:
 def _outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "html", _SLICE_BYTES):
         pages = [read_page(markup) for markup in batch["html"].to_pylist()]
-        lines = [b"".join(xxhash.xxh64_digest(line.text.encode()) for line in page.lines) for page in pages]
+        lines = [b"".join(_line_hash(line.text) for line in page.lines) for page in pages]
         outlined = batch.drop_columns("html").append_column("story", pa.array(map(_story, pages), pa.binary()))
         yield outlined.append_column("lines", pa.array(lines, pa.binary()))
 
 
+def _line_hash(text: str) -> bytes:
+    """Digits are left out, since a template's lines differ in their dates and counters."""
+    return xxhash.xxh64_digest(text.encode().translate(None, b"0123456789") or text.encode())
+
+
 def _story(page: Page) -> bytes:
     """Pages with the same title and the same longest line carry one story, whatever else differs between them."""
     longest = max((line.text for line in page.lines), key=len, default="")
