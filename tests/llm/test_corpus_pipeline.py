@@ -1,10 +1,13 @@
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.corpora import documents, odd_rows, prose, with_clashing_columns
 from tillhouse.storage.scratch import materialize
 
 COLUMNS = "doc_id long, text string, lang string, source string"
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark):
@@ -33,6 +36,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == kept["source_mixing"]
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [LOWEST, 4, 5, 6, 7, 7, 8, 8, 9, HIGHEST]),
+        ("exact_dedup", [2, 3, 4, 5, 6, 7, 8, 8, 9, HIGHEST]),
+        ("simhash_near_dedup", [LOWEST, 1, 4, 5, 6, 7, 8, 8, 9]),
+        ("source_mixing", [LOWEST, 1, 2, 3, 4, 5, 6, 7, 7, 8, 8, 9, HIGHEST]),
+        ("packing", [LOWEST, 1, 2, 3, 4, 5, 6, 7, 7, 8, 8, 9, HIGHEST]),
+    ],
+)
+def test_each_stage_alone_copes_with_odd_rows(spark, name, expected):
+    docs = with_clashing_columns(documents(spark, [(*row, None, None) for row in odd_rows()], COLUMNS))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert sorted(row.doc_id for row in result.collect() if name != "packing" or row.start == 0) == expected
+
+
 def test_no_documents_give_an_empty_layout(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     layout = corpus_pipeline.run(spark, str(tmp_path))

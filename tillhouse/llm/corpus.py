@@ -3,6 +3,8 @@
 Documents are any DataFrame with an integer ``doc_id`` and a ``text``. Unless an operator says otherwise:
 
 - a null text is the empty text, and a row without a ``doc_id`` is left out, since no result could name it;
+- a text of any length is processed whole, and a task's memory grows only with its longest one;
+- ties are settled by id, so no result depends on the order or partitioning of the rows;
 - rows that repeat an id are each processed, and each gets its result;
 - other columns are never read, so their names cannot clash with an operator's own;
 - no documents give an empty result with the usual columns.

@@ -63,7 +63,7 @@ def mix_documents(
 
 
 def _digest() -> Column:
-    return F.xxhash64("source", F.coalesce("text", F.lit("")))
+    return F.xxhash64("source", F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
 def _plan(documents: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:

@@ -33,8 +33,8 @@ def close_fingerprints(
 ) -> DataFrame:
     """Links (``one``, ``other``) that connect the distinct ``fingerprint`` values just as all close pairs would.
 
-    Each task returns a spanning forest of its verified pairs, so links never outnumber rows. A cell of more
-    than ``cell_rows`` fingerprints is split until it fits, which loses no pair.
+    Each cell returns a spanning forest of its verified pairs, and the same one if its task is run again. A cell
+    of more than ``cell_rows`` fingerprints is split until it fits, which loses no pair.
     """
     if not 0 <= max_distance < _BITS // 2:
         raise ValueError(f"max_distance must be from 0 to {_BITS // 2 - 1}")
@@ -45,7 +45,7 @@ def close_fingerprints(
     return (
         cells.repartition("mask", "cell")
         .withColumn("distances", distances)
-        .sortWithinPartitions("mask", "cell", F.col("distances")[0])
+        .sortWithinPartitions("mask", "cell", F.col("distances")[0], "fingerprint")
         .mapInArrow(partial(_link_cells, max_distance), "one long, other long")
     )
 
