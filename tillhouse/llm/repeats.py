@@ -21,6 +21,8 @@ from tillhouse.operators.joins import skew_join
 
 MIN_LENGTH = 50
 SHARD_BYTES = 1 << 20
+# A small corpus gets smaller shards to fill all tasks, but no route is salted into parts over this many times smaller.
+_MOST_UNDERSIZE = 16
 _SLICE_BYTES = 4 << 20
 # The digest of the text tells apart rows that repeat an id.
 _ROW = ["doc_id", "digest"]
@@ -53,8 +55,10 @@ def _repeated_spans(passages: DataFrame, window: int, shard_bytes: int) -> DataF
     on only the first occurrence of every window, and those few are then compared across the shards.
     """
     n_bytes = F.sum(F.length("data"))
-    n_shards = group_count(passages.sparkSession, passages.agg(n_bytes).first()[0] or 0, shard_bytes)
-    crowded = passages.groupBy("route").agg(F.ceil(n_bytes / shard_bytes).alias("n_salts")).where("n_salts > 1")
+    total = passages.agg(n_bytes).first()[0] or 0
+    n_shards = group_count(passages.sparkSession, total, shard_bytes)
+    fair_share = max(total / n_shards, shard_bytes / _MOST_UNDERSIZE)
+    crowded = passages.groupBy("route").agg(F.ceil(n_bytes / fair_share).alias("n_salts")).where("n_salts > 1")
     salted = F.col("n_salts").isNotNull()
     own_shard = F.xxhash64("route", F.pmod(F.xxhash64("doc_id", "start"), "n_salts"))
     shard = F.when(salted, own_shard).otherwise(F.pmod(F.xxhash64("route"), F.lit(n_shards)))
