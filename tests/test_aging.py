@@ -1,5 +1,6 @@
 """A warehouse that is loaded every minute: the cost of a load follows its batch, not the history."""
 
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -11,6 +12,7 @@ from tillhouse.plans import compaction, incremental
 from tillhouse.schema import LINES, RAW, Table
 from tillhouse.storage import bookmarks
 from tillhouse.storage.sandbox import Sandbox
+from tillhouse.streaming.runner import follow_appends, run_stream
 
 NUMBERS = Table("raw", "numbers", {"id": "bigint"}, key="id")
 COPY = Table("refined", "numbers", {"id": "bigint"})
@@ -56,6 +58,18 @@ def test_a_retry_finds_its_rows_after_a_stop_during_the_merge_and_after_retentio
     assert len(warehouse.loads(NUMBERS)) == 1 and values(warehouse.read(NUMBERS), "id") == [0, 1, 2]
 
 
+def test_a_stream_gets_each_landed_row_once_through_merges_and_retention(spark, warehouse, eager_merging):
+    landed, seen = replace(NUMBERS, landing=True), []
+    for numbers in (range(2), range(2, 7)):
+        for number in numbers:
+            warehouse.append({landed: spark.range(number, number + 1)})
+        apply_retention(warehouse, landed)
+        stream = follow_appends(warehouse, landed)
+        run_stream(warehouse, "follower", stream, lambda rows, _: seen.extend(values(rows, "id")), every=None)
+    assert seen == values(warehouse.read(landed), "id") == list(range(7))
+    assert len(warehouse.superseded(landed, streams_caught_up=True)) == 6
+
+
 def test_one_old_resend_does_not_force_a_scan_of_all_keys(spark, warehouse):
     for remainder in range(2):
         warehouse.append({NUMBERS: spark.range(remainder, 1_000_000, 2).repartition(2)})

@@ -55,7 +55,10 @@ def _options_by_command() -> dict[Callable, list[_Option]]:
         commands.refresh: [_feed],
         commands.publish: [_one_of(commands.PUBLICATIONS)],
         commands.screen: [_feed, _output],
-        commands.compact: [lambda command: command.set_defaults(settings=_LARGE_FILES)],
+        commands.compact: [
+            _flag("--landed", "also list merged folders of answers; no stream may still have to read them"),
+            lambda command: command.set_defaults(settings=_LARGE_FILES),
+        ],
         commands.stream: [_one_of(commands.BATCH_STREAMS), _feed, _timing],
         commands.stream_csv: [_deliveries, _field_format, _timing],
         commands.monitor: [_one_of(commands.MONITORS), _responses, _timing],

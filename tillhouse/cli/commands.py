@@ -170,13 +170,13 @@ def screen(warehouse: Warehouse, options: Namespace) -> None:
     _emit(estimates.screen_orders(warehouse, _feed(warehouse, options)), options)
 
 
-def compact(warehouse: Warehouse, _options: Namespace) -> None:
+def compact(warehouse: Warehouse, options: Namespace) -> None:
     """Rewrite the tables that loads append to in few large files, and list the folders no longer in use."""
     compaction.compact_raw(warehouse)
     for table in inventory.COMPACTED_TABLES:
         compaction.compact(warehouse, table)
     for table in inventory.TABLES:
-        for folder in warehouse.superseded(table):
+        for folder in warehouse.superseded(table, options.landed):
             print(folder)
 
 

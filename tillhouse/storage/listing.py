@@ -60,7 +60,9 @@ class Listing:
 
     @property
     def live_names(self) -> list[str]:
-        return [*self.base, *(load.name for load in self.loads)]
+        """Names or patterns for the base and the loads. One pattern stands for the base's files, which may be many."""
+        base = dict.fromkeys("part-*" if name.startswith("part-") else name for name in self.base)
+        return [*base, *(load.name for load in self.loads)]
 
     def add(self, newest: Load) -> None:
         while self.loads and self.loads[-1].first >= newest.first:

@@ -131,11 +131,12 @@ class Warehouse:
         listing = self.listing(table)
         return listing.folders(listing.loads)
 
-    def superseded(self, table: Table) -> list[Location]:
-        """The folders no longer in use. Streams follow a landing table's appends, so those never count as such."""
+    def superseded(self, table: Table, streams_caught_up: bool = False) -> list[Location]:
+        """The folders no longer in use. A landing table's appends stay in use until its streams have read them."""
         listing = self.listing(table)
         versions = [self._version_folder(table, version) for version in self._versions(table)[:-1]]
-        return versions if table.landing else versions + listing.folders(listing.covered)
+        followed = table.landing and not streams_caught_up
+        return versions + listing.folders(load for load in sorted(listing.covered) if load.is_merged or not followed)
 
     def read(self, table: Table) -> DataFrame:
         """The table's rows as of now; later writes do not show in the result. An absent table is empty."""
