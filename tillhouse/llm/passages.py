@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.corpus import group_count
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 _BUCKET_ANCHORS = 1 << 20
 _REGION_BYTES = 1 << 12
 # Windows are hashed so many at a time, to stay in the processor's cache. No passage has over twice as many.
