@@ -34,6 +34,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark):
     assert min(kept["source_mixing"][doc_id] for doc_id in range(200, 230)) >= 2
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, "").collect()
     assert Counter(piece.doc_id for piece in pieces if piece.start == 0) == kept["source_mixing"]
+    assert len({(piece.doc_id, piece.copy, piece.start) for piece in pieces}) == len(pieces)
 
 
 @pytest.mark.parametrize(
@@ -55,5 +56,5 @@ def test_each_stage_alone_copes_with_odd_rows(spark, name, expected):
 def test_no_documents_give_an_empty_layout(spark, tmp_path):
     documents(spark, [], COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     layout = corpus_pipeline.run(spark, str(tmp_path))
-    assert layout.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    assert layout.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "copy"]
     assert layout.collect() == []

@@ -48,16 +48,18 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, lane_pieces: int =
     """Add each piece's ``sequence_id`` and its ``offset`` there, without gaps from zero. Other columns are carried.
 
     A class's last pieces in a lane, too few for a sequence of their own, share sequences with those of the other
-    classes. Copies of a piece are kept apart where their class allows. The layout does not depend on partitioning.
+    classes. The pieces of a repeated document are told apart by ``copy``, from zero, and lie in different sequences
+    where their class allows. The layout does not depend on partitioning.
     """
-    pieces = materialize(pieces.drop("lane", "draw", "sequence_id", "offset"))
+    pieces = materialize(pieces.drop("lane", "draw", "sequence_id", "offset", "copy"))
     n_lanes = max(1, math.ceil(pieces.count() / lane_pieces))
     dealt = pieces.withColumn("draw", F.xxhash64("doc_id", "start")).withColumn("lane", F.pmod("draw", F.lit(n_lanes)))
 
     def pack(lane: pa.Table) -> pa.Table:
         return _pack_lane(lane, capacity, n_lanes)
 
-    return dealt.groupBy("lane").applyInArrow(pack, f"{pieces.schema.toDDL()}, sequence_id long, offset long")
+    columns = f"{pieces.schema.toDDL()}, sequence_id long, offset long, copy long"
+    return dealt.groupBy("lane").applyInArrow(pack, columns)
 
 
 def build_sequences(placed: DataFrame, pad_id: int = 0, capacity: int = CAPACITY) -> DataFrame:
@@ -135,7 +137,9 @@ def _pack_lane(lane: pa.Table, capacity: int, n_lanes: int) -> pa.Table:
     offsets = before - before[np.arange(len(lane)) - _places_in_runs(numbers)]
     placed = lane.drop_columns(["draw", "lane"]).take(order)
     sequence_ids = numbers * n_lanes + lane["lane"][0].as_py()
-    return placed.append_column("sequence_id", pa.array(sequence_ids)).append_column("offset", pa.array(offsets))
+    for name, values in {"sequence_id": sequence_ids, "offset": offsets, "copy": copy_numbers[order]}.items():
+        placed = placed.append_column(name, pa.array(values))
+    return placed
 
 
 def _places_in_runs(values: np.ndarray) -> np.ndarray:
