@@ -4,7 +4,7 @@ The rows are sorted into range partitions. Only one subtotal per partition reach
 which turns them into the offset that each partition starts from.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +15,15 @@ from tillhouse.storage.scratch import freeze_partitions
 # monotonically_increasing_id keeps a row's place within its partition in the low 33 bits.
 _PLACE_MASK = (1 << 33) - 1
 
+Store = Callable[[DataFrame], DataFrame]
 
-def with_row_numbers(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Add ``row_no``, from 1 without gaps. The result's partitions are in order, and so are their rows."""
-    parts = _sorted_parts(rows, order)
+
+def with_row_numbers(rows: DataFrame, order: Sequence[Column], store: Store = freeze_partitions) -> DataFrame:
+    """Add ``row_no``, from 1 without gaps. The result's partitions are in order, and so are their rows.
+
+    Where that order is not needed, ``store`` may keep the sorted rows in a more compact form, such as Parquet.
+    """
+    parts = _sorted_parts(rows, order, store)
     (counts,) = _offsets(parts, F.count("*"))
     return parts.withColumn("row_no", _row_number(counts)).drop("_part", "_place")
 
@@ -39,9 +44,9 @@ def with_running_total(rows: DataFrame, order: Sequence[Column], amount: str) ->
     )
 
 
-def _sorted_parts(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def _sorted_parts(rows: DataFrame, order: Sequence[Column], store: Store = freeze_partitions) -> DataFrame:
     # Range boundaries come from a sample, so two runs of the same sort may cut differently.
-    return freeze_partitions(
+    return store(
         rows.orderBy(*order).select(
             "*",
             F.spark_partition_id().alias("_part"),
