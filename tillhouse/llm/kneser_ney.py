@@ -105,6 +105,8 @@ def _count(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordB
 
 
 def _as_arrays(grams: pa.Table, order: int) -> CharacterModel:
+    # A fixed order makes the sums, and so every score, the same in each run.
+    grams = grams.sort_by("gram")
     padded = pc.utf8_lpad(grams["gram"], order, "\0").to_pylist()
     points, masses = _code_points("".join(padded)).reshape(-1, order), grams["mass"].to_numpy()
     hashes, places = np.unique([_hashes(points), _hashes(points[:, :-1])], return_inverse=True)

@@ -96,9 +96,13 @@ def drop_rejected(documents: DataFrame, identifier: LanguageIdentifier) -> DataF
 
 
 def _calibrate(scored: DataFrame, rejection_rate: float, least_margin: float) -> dict[str, Calibration]:
+    def quantile(bits: Column, share: float) -> Column:
+        # Hundredths of a bit take few distinct values, so this exact aggregate has a small, fixed state.
+        return F.percentile(F.round(bits, 2), share)
+
     per_language = materialize(scored).groupBy("lang_pred")
-    typical = dict(per_language.agg(F.percentile_approx("cross_entropy", 0.5)).collect())
-    margins = per_language.agg(F.percentile_approx(_excess(_by_language(typical)), 1 - rejection_rate)).collect()
+    typical = dict(per_language.agg(quantile(F.col("cross_entropy"), 0.5)).collect())
+    margins = per_language.agg(quantile(_excess(_by_language(typical)), 1 - rejection_rate)).collect()
     return {lang: Calibration(typical[lang], max(margin, least_margin)) for lang, margin in margins}
 
 
