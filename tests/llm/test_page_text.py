@@ -80,8 +80,9 @@ def test_broken_and_unusual_markup_is_read_as_a_browser_would(markup, lines):
         f"<div class=x4><div class=x5><p>{prose(3, 300)}</p></div><div class=x5><p>{prose(4, 25)}</p></div></div>",
         f"<div class=x1><h1>Headline</h1>{BODY}<form><label>Mail</label><input></form></div>"
         f"<div><p>{prose(3, 300)}</div>",
+        f"<div class=fixed-header><article class=tag-cookies><h1>Headline</h1>{BODY}</article>{prose(3, 300)}</div>",
     ],
-    ids=["semantic", "named", "table", "anonymous", "outweighed"],
+    ids=["semantic", "named", "table", "anonymous", "outweighed", "misleading"],
 )
 def test_the_article_is_found_in_common_layouts(markup):
     assert alone(f"<title>Headline | Site</title><body class='with-nav'>{markup}") == ARTICLE
@@ -101,7 +102,7 @@ def test_a_summary_or_date_under_the_headline_is_not_taken_for_the_whole_body(ma
 LAYOUTS = {
     "nested": "{top}<div class=a><div class=b>{head}{body}</div>{side}</div>{comments}{bottom}",
     "sidebar first": "{top}<div class=a>{side}<div class=b>{head}{body}</div>{comments}</div>{bottom}",
-    "headline apart": "{top}<div class=a>{head}</div><div class=b>{side}<div class=c>{body}</div>{comments}</div>{bottom}",
+    "apart": "{top}<div class=a>{head}</div><div class=b>{side}<div class=c>{body}</div>{comments}</div>{bottom}",
     "table": "{top}<table><tr><td>{side}<td>{head}{body}<tr><td>{comments}</table>{bottom}",
     "declared": "{top}<main><article>{head}{body}<div class=a>Follow us</div></article>{comments}</main>{side}{bottom}",
 }

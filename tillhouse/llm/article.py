@@ -83,20 +83,26 @@ def _furniture(page: Page, shared: Collection[int]) -> set[Block]:
     weight = _Weights(page.lines, shared)
     headline = _headline(page, [block for block in page.blocks if weight(block)])
     main = next((block for block in page.blocks if block.role is Role.MAIN), None)
+
+    def wraps_article(block: Block) -> bool:
+        """A name such as ``has-sidebar``, or a form, may be that of a block around the article itself."""
+        if block.role is Role.FURNITURE or block.tag == "header":
+            return False
+        if _holds(block, main) or (block.tag == "form" and _holds(block, page.blocks[0])):
+            return True
+        return _holds(block, headline) and (
+            block.tag == "article" or 3 * (weight(block) - weight(headline)) > weight(page.blocks[0])
+        )
+
     furniture, in_header, in_article = set(), set(), set()
     for block in page.blocks:
-        wraps_page = block.role is Role.LIKELY_FURNITURE and (
-            _holds(block, main)
-            or (_holds(block, headline) and 3 * weight(block) > weight(page.blocks[0]))
-            or (block.tag == "form" and block.stop - block.start == len(page.lines))
-        )
         # An article inside another one is a comment on it or a teaser for a third.
         nested = block.role is Role.ARTICLE and block.parent in in_article and not _holds(block, headline)
         if block.role is Role.ARTICLE or block.parent in in_article:
             in_article.add(block)
         if block.parent in in_header or (block.role is Role.HEADER and block.parent not in furniture):
             in_header.add(block)
-        if block.parent in furniture or nested or (block.role in _SET_APART and not wraps_page):
+        if block.parent in furniture or nested or (block.role in _SET_APART and not wraps_article(block)):
             is_title = block is headline or (block.tag in HEADINGS and block in in_article)
             if not (is_title and block in in_header):
                 furniture.add(block)
@@ -112,7 +118,8 @@ def _regions(page: Page, furniture: Collection[Block], weight: _Weights) -> list
 
     articles = [block for block in blocks if block.role is Role.ARTICLE]
     best = max(articles, key=lambda block: (_holds(block, headline), weight(block)), default=None)
-    if best and (_holds(best, headline) or 3 * weight(best) >= weight(scope)):
+    unrivalled = len(articles) == 1 and not headline
+    if best and (unrivalled or _holds(best, headline) or 3 * weight(best) >= weight(scope)):
         return [best]
 
     headline = headline if headline and weight(headline) else None
