@@ -11,7 +11,8 @@ Documents are any DataFrame with an integer ``doc_id`` and a ``text``. Unless an
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,15 +45,21 @@ def group_count(spark: SparkSession, total: float, per_group: float) -> int:
     return max(math.ceil(total / per_group), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder, and have Spark free at once the shuffle files that led to them."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as soon as it ends, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder, and free the shuffle files that led to them."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

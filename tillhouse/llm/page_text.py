@@ -6,6 +6,7 @@ short stretches of the URL order, so a host with a third of all pages is spread
 """
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from typing import NamedTuple
 
 import numpy as np
@@ -17,9 +18,10 @@ from pyspark.sql import functions as F
 from tillhouse.llm.alignment import aligned_places
 from tillhouse.llm.arrays import in_slices
 from tillhouse.llm.article import article_lines
-from tillhouse.llm.corpus import settle
+from tillhouse.llm.corpus import freeing_shuffles
 from tillhouse.llm.html_lines import Page, read_page
-from tillhouse.operators.ranking import with_row_numbers
+from tillhouse.operators.ranking import Store, with_row_numbers
+from tillhouse.storage.scratch import materialize, working_copy
 
 STRETCH_PAGES = 64
 _SLICE_BYTES = 1 << 20
@@ -47,16 +49,18 @@ def extract_text(pages: DataFrame, stretch_pages: int = STRETCH_PAGES) -> DataFr
     rows = pages.where(F.col("page_id").isNotNull()).select(
         F.col("page_id").cast("long"), F.xxhash64("url", markup).alias("digest"), "url", markup.alias("html")
     )
+    with freeing_shuffles(pages.sparkSession), ExitStack() as copies:
+        shared = materialize(_shared_lines(rows, stretch_pages, lambda step: copies.enter_context(working_copy(step))))
     columns = "page_id long, url string, lines array<string>, n_shared_lines long, n_other_lines long"
-    return rows.join(settle(_shared_lines(rows, stretch_pages)), _ROW, "left").mapInArrow(_extract, columns)
+    return rows.join(shared, _ROW, "left").mapInArrow(_extract, columns)
 
 
-def _shared_lines(rows: DataFrame, stretch_pages: int) -> DataFrame:
+def _shared_lines(rows: DataFrame, stretch_pages: int, store: Store) -> DataFrame:
     """Per page that has any, the places of the lines that it shares with the page before or after it."""
     host, path = F.lower(F.regexp_extract("url", _URL, 1)), F.regexp_extract("url", _URL, 2)
     located = rows.select(*_ROW, host.alias("host"), path.alias("path"), "html").where(F.col("host") != "")
     outlines = located.mapInArrow(_outline, f"{located.drop('html').schema.toDDL()}, story binary, lines binary")
-    numbered = with_row_numbers(settle(outlines.distinct()), [F.col(name) for name in ("host", "path", *_ROW)])
+    numbered = with_row_numbers(store(outlines.distinct()), [F.col(name) for name in ("host", "path", *_ROW)], store)
 
     # The pages at either end of a stretch are also lent to the next one.
     stretches = F.array(*(F.expr(f"(row_no + {shift}) div {stretch_pages}") for shift in (-1, 0, 1)))
