@@ -21,6 +21,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load that runs every minute is many small queries, so their fixed costs matter.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
