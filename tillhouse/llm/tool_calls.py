@@ -141,7 +141,7 @@ def _with_positions(linked: DataFrame) -> DataFrame:
     """Within a layer all calls come first, since they can run side by side, and then their results."""
     anchor = F.col("anchor")
     order = [F.col("conv_id"), *(anchor[name] for name in _PLACE[:-1]), F.col("kind") == "result", anchor["slot"]]
-    numbered = with_row_numbers(linked, [*order, *map(F.col, _PLACE)]).drop("anchor", "layer")
+    numbered = with_row_numbers(linked, [*order, *map(F.col, _PLACE)], settle).drop("anchor", "layer")
     starts = numbered.groupBy("conv_id").agg(F.min("row_no").alias("first_row_no"))
     placed = skew_join(numbered, starts, ["conv_id"], nulls_match=True)
     return placed.withColumn("position", F.col("row_no") - F.col("first_row_no")).drop("row_no", "first_row_no")
