@@ -16,6 +16,7 @@ from tillhouse.schema import RESPONSE_TYPES
 from tillhouse.sources.fetch import FeedUnavailable, fetch_feed
 from tillhouse.sources.http_client import API_KEY_VARIABLE, Answer, HttpsClient
 from tillhouse.sources.landing import FAILED_RUNS, LANDED_RESPONSES, land_responses, run_outcomes
+from tillhouse.storage.lease import WarehouseBusy, WriterLease
 from tillhouse.storage.warehouse import Warehouse
 
 URL = "https://shop.example/orders.csv"
@@ -87,6 +88,12 @@ def test_answers_land_while_another_job_writes_and_despite_a_malformed_address(s
     assert values(run_outcomes(warehouse), "url", "outcome") == [("https://[broken", "failed"), (URL, "landed")]
 
 
+def test_answers_land_although_the_lease_ran_out_while_they_were_written(spark, warehouse):
+    with patch.object(WriterLease, "confirm", side_effect=[WarehouseBusy("ran out"), None, None]):
+        fetch_feed(warehouse, frame(spark, [{"url": URL}], {"url": "string"}), lambda url: (200, "body"))
+    assert values(warehouse.read(LANDED_RESPONSES), "body") == ["body"]
+
+
 def test_good_answers_land_once_although_another_endpoint_fails_the_job(spark, warehouse, tmp_path):
     def client(url):
         calls = Path(tmp_path, url)

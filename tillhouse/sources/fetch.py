@@ -1,5 +1,6 @@
 """Fetching the feed from the shops' endpoints, spread over the executors."""
 
+from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark import cloudpickle
@@ -10,6 +11,7 @@ from tillhouse.functions.values import present, request_failed, time_literal
 from tillhouse.schema import RESPONSE_TYPES, Table, ddl
 from tillhouse.sources import http_client
 from tillhouse.sources.landing import FAILED_RUNS, MAX_ATTEMPTS, RUN, land_responses, not_landed
+from tillhouse.storage.lease import WarehouseBusy
 from tillhouse.storage.scratch import working_copy
 from tillhouse.storage.warehouse import Warehouse
 
@@ -50,9 +52,17 @@ def fetch_feed(
     identified = asked.withColumn("response_id", F.coalesce("response_id", F.xxhash64(*RUN, "fetched_at")))
 
     # Without a written copy, every action below would ask the endpoints again.
-    with working_copy(identified) as responses, warehouse.writing(landing=True):
-        land_responses(warehouse, responses)
-        warehouse.append({FAILED_ATTEMPTS: responses.where(request_failed())})
+    with working_copy(identified) as responses:
+        _land(warehouse, responses)
         n_failed = responses.groupBy(RUN).agg(F.bool_and(request_failed()).alias("failed")).where("failed").count()
     if n_failed:
         raise FeedUnavailable(f"{n_failed} endpoints failed; {FAILED_RUNS} lists them")
+
+
+def _land(warehouse: Warehouse, responses: DataFrame) -> None:
+    """A lease that ran out meanwhile is taken again, since these answers exist nowhere else."""
+    while True:
+        with suppress(WarehouseBusy), warehouse.writing(landing=True):
+            land_responses(warehouse, responses)
+            warehouse.append({FAILED_ATTEMPTS: responses.where(request_failed())})
+            return
