@@ -83,6 +83,17 @@ def test_each_class_fills_its_sequences_with_a_fixed_count_and_keeps_copies_apar
     assert tuples(place_pieces(pieces.repartition(3), 100, 50)) == tuples(place_pieces(pieces, 100, 50))
 
 
+def test_a_document_that_is_a_third_of_all_rows_is_spread_over_the_lanes(spark):
+    n_lanes, lane_pieces, n_copies = 18, 500, 3000
+    rows = [(doc_id, 0, 1 + doc_id % 50) for doc_id in range(2 * n_copies)] + [(-1, 0, 25)] * n_copies
+    pieces = spark.createDataFrame(rows, "doc_id long, start long, length long")
+    placed = place_pieces(pieces, 100, lane_pieces).collect()
+    assert sum(map(len, sequences_of(placed, 100))) == n_lanes * lane_pieces
+    assert sorted(piece.copy for piece in placed if piece.doc_id == -1) == list(range(n_copies))
+    assert max(Counter(piece.sequence_id % n_lanes for piece in placed).values()) < 1.5 * lane_pieces
+    assert sorted(placed) == sorted(place_pieces(pieces.repartition(3), 100, lane_pieces).collect())
+
+
 def test_odd_documents_can_be_read_back_from_their_sequences(spark, token_ids):
     rows = odd_rows() + [(100 + n, prose(n, n)) for n in range(60)]
     pieces = cut_documents(with_clashing_columns(documents(spark, rows)), queries.tokenizer_file(), 1, capacity=96)

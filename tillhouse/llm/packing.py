@@ -20,12 +20,17 @@ from pyspark.sql import functions as F
 from tillhouse.llm.arrays import cut_bytes, in_slices, offsets_of, run_lengths, run_starts
 from tillhouse.llm.corpus import texts
 from tillhouse.llm.tokenizing import TextEncoder
+from tillhouse.operators.joins import skew_join
+from tillhouse.operators.ranking import with_row_numbers
 from tillhouse.storage.scratch import materialize
 
 CAPACITY = 2048
 LANE_PIECES = 16_384
 ID_BYTES = 4
 _SLICE_BYTES = 4 << 20
+_PIECE = ["doc_id", "start"]
+# The copies of a piece are dealt out in bundles of at most so many.
+_BUNDLE_COPIES = 16
 
 
 def cut_documents(
@@ -49,11 +54,12 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY, lane_pieces: int =
 
     A class's last pieces in a lane, too few for a sequence of their own, share sequences with those of the other
     classes. The pieces of a repeated document are told apart by ``copy``, from zero, and lie in different sequences
-    where their class allows. The layout does not depend on partitioning.
+    where their class allows. Many copies are spread over the lanes. The layout does not depend on partitioning.
     """
-    pieces = materialize(pieces.drop("lane", "draw", "sequence_id", "offset", "copy"))
+    pieces = materialize(pieces.drop("lane", "draw", "bundle", "sequence_id", "offset", "copy"))
     n_lanes = max(1, math.ceil(pieces.count() / lane_pieces))
-    dealt = pieces.withColumn("draw", F.xxhash64("doc_id", "start")).withColumn("lane", F.pmod("draw", F.lit(n_lanes)))
+    dealt = _in_bundles(pieces).withColumn("draw", F.xxhash64(*_PIECE, "bundle"))
+    dealt = dealt.withColumn("lane", F.pmod("draw", F.lit(n_lanes)))
 
     def pack(lane: pa.Table) -> pa.Table:
         return _pack_lane(lane, capacity, n_lanes)
@@ -114,13 +120,27 @@ def _cut_rows(
         )
 
 
+def _in_bundles(pieces: DataFrame) -> DataFrame:
+    """Add the number of each piece's ``bundle``. Only the pieces that need more than one bundle are sorted for it."""
+    counts = pieces.groupBy(*_PIECE).agg(F.count("*").alias("n_copies"))
+    crowded = materialize(counts.where(F.col("n_copies") > _BUNDLE_COPIES))
+    only_bundle = F.lit(0).cast("long").alias("bundle")
+    if crowded.isEmpty():
+        return pieces.select("*", only_bundle)
+    rows = pieces.select(*_PIECE, F.struct("*").alias("row"))
+    numbered = with_row_numbers(skew_join(rows, crowded, _PIECE), [*map(F.col, _PIECE), F.col("row").cast("string")])
+    # A piece's copies are numbered consecutively, so the remainders by their count take each value once.
+    bundled = numbered.select("row.*", F.expr(f"row_no % n_copies DIV {_BUNDLE_COPIES}").alias("bundle"))
+    return skew_join(rows, crowded, _PIECE, "left_anti").select("row.*", only_bundle).union(bundled)
+
+
 def _pack_lane(lane: pa.Table, capacity: int, n_lanes: int) -> pa.Table:
     lane = lane.sort_by([(name, "ascending") for name in ("draw", "doc_id", "start", "length")])
     lengths = lane["length"].to_numpy()
     if not 0 < lengths.min() <= lengths.max() <= capacity:
         raise ValueError(f"pieces must have from 1 to {capacity} tokens")
     classes = capacity // lengths
-    copy_numbers = _places_in_runs(lane["draw"].to_numpy())
+    copy_numbers = lane["bundle"].to_numpy() * _BUNDLE_COPIES + _places_in_runs(lane["draw"].to_numpy())
     order = np.lexsort((copy_numbers, classes))
 
     numbers, n_sequences, left_over = np.empty(len(lane), np.int64), 0, []
@@ -135,7 +155,7 @@ def _pack_lane(lane: pa.Table, capacity: int, n_lanes: int) -> pa.Table:
     order = np.argsort(numbers, kind="stable")
     numbers, before = numbers[order], offsets_of(lengths[order])[:-1]
     offsets = before - before[np.arange(len(lane)) - _places_in_runs(numbers)]
-    placed = lane.drop_columns(["draw", "lane"]).take(order)
+    placed = lane.drop_columns(["bundle", "draw", "lane"]).take(order)
     sequence_ids = numbers * n_lanes + lane["lane"][0].as_py()
     for name, values in {"sequence_id": sequence_ids, "offset": offsets, "copy": copy_numbers[order]}.items():
         placed = placed.append_column(name, pa.array(values))
