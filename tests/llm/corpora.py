@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 # Names that the operators use for columns of their own.
 CLASHING = (
     "rank owner fold length hash fingerprint first_id root block data digest start spans size copies rate weight "
-    "row_no _part lane offset ids score rejected lang_pred kept kind value edits row given chosen"
+    "row_no _part lane offset ids score rejected lang_pred kept kind value edits row given chosen "
+    "n_rows times figures bundle n_copies"
 ).split()
 
 

@@ -65,6 +65,11 @@ def test_one_row_of_each_text_stays_with_its_own_columns(spark):
     assert tuples(kept.select("doc_id", "text", "kept")) == [(2, "a", "theirs"), (3, "A", "theirs"), (5, "", "theirs")]
 
 
+def test_a_copy_goes_even_if_its_id_also_names_a_text_that_stays(spark):
+    rows = documents(spark, [(5, "a"), (5, "b"), (7, "a"), (7, None), (7, "")])
+    assert tuples(drop_exact_duplicates(rows, "largest").fillna("")) == [(5, "b"), (7, ""), (7, "a")]
+
+
 def test_no_documents_give_no_groups(spark):
     assert exact_duplicates(documents(spark, [])).collect() == []
 

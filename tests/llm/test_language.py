@@ -75,6 +75,14 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, identif
     assert tuples(drop_rejected(given_rows, identifier).select("doc_id", "rejected")) == [(1, "theirs")]
 
 
+def test_rows_that_share_an_id_are_filtered_apart_in_one_pass(spark, identifier, sample_texts):
+    known = max((text for _, text in sample_texts), key=len)
+    kept = drop_rejected(documents(spark, [(1, known), (1, prose(1, 50, "абвгд")), (1, None)]), identifier)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
+    assert tuples(kept) == [(1, known)]
+
+
 def test_odd_rows_each_get_a_verdict_that_ignores_their_neighbours(spark, identifier):
     rows = documents(spark, odd_rows())
     found = tuples(identify_languages(rows.coalesce(1), identifier))

@@ -82,5 +82,11 @@ def test_the_first_document_of_each_component_stays(spark):
     assert tuples(kept.select("doc_id", "fingerprint")) == [(2, "theirs"), (9, "theirs")]
 
 
+def test_one_text_of_each_component_stays_whatever_ids_they_share(spark):
+    first, second = prose(1, 500), prose(2, 500)
+    kept = drop_near_duplicates(documents(spark, [(1, first), (1, first.upper()), (2, first), (2, second)]))
+    assert [(doc_id, text.lower()) for doc_id, text in tuples(kept)] == [(1, first), (2, second)]
+
+
 def test_no_documents_give_no_components(spark):
     assert near_duplicates(documents(spark, [])).collect() == []

@@ -22,22 +22,15 @@ from tillhouse.storage.scratch import materialize
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def texts(documents: DataFrame, *others: str) -> DataFrame:
-    """``doc_id`` and ``text``, neither of them null, and the other columns named."""
-    return documents.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"), *others
-    )
-
+def whole_text() -> Column:
+    """The ``text`` column as a string that is never null."""
+    return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
-def with_ids(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The documents whose id is among ``chosen``, with their columns as they are."""
-    ids = chosen.select("doc_id")
-    return documents.alias("given").join(ids.alias("chosen"), F.expr("given.doc_id = chosen.doc_id"), "left_semi")
 
-
-def survivors(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Like ``with_ids``, but of the rows that repeat both id and text only one stays."""
-    return with_ids(documents, chosen).dropDuplicates(["doc_id", "text"])
+def texts(documents: DataFrame, *others: str) -> DataFrame:
+    """``doc_id`` and ``text``, neither of them null, and the other columns named."""
+    identified = documents.where(F.col("doc_id").isNotNull())
+    return identified.select(F.col("doc_id").cast("long"), whole_text().alias("text"), *others)
 
 
 def group_count(spark: SparkSession, total: float, per_group: float) -> int:

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import in_slices
-from tillhouse.llm.corpus import survivors, texts
+from tillhouse.llm.corpus import settle, texts, whole_text
 from tillhouse.llm.patricia import Node, PatriciaTrie
-from tillhouse.storage.scratch import materialize
+from tillhouse.llm.verdicts import keep_once
 
 Keep = Literal["smallest", "largest"]
 TRIE_BYTES = 64 << 20
@@ -40,7 +40,7 @@ def exact_duplicates(documents: DataFrame, keep: Keep = "smallest", trie_bytes:
 
     rows = texts(documents).select(F.col("text").cast("binary"), ranked("doc_id").alias("rank"))
     folded = rows.mapInArrow(partial(_fold_copies, trie_bytes), "text binary, owner long, ranks array<long>")
-    folded = materialize(folded.withColumn("fold", F.monotonically_increasing_id()))
+    folded = settle(folded.withColumn("fold", F.monotonically_increasing_id()))
 
     route = [F.length("text").alias("length"), F.xxhash64("text").alias("hash")]
     owners = (
@@ -61,8 +61,9 @@ def exact_duplicates(documents: DataFrame, keep: Keep = "smallest", trie_bytes:
 
 
 def drop_exact_duplicates(documents: DataFrame, keep: Keep = "smallest") -> DataFrame:
-    """One document of each group of identical texts, with all its columns."""
-    return survivors(documents, exact_duplicates(documents, keep).where("kept"))
+    """One document of each group of identical texts, with all its columns. Texts that share an id are judged apart."""
+    verdicts = exact_duplicates(documents, keep).withColumn("digest", F.xxhash64("text_sha256"))
+    return keep_once(documents, F.xxhash64(F.sha2(whole_text(), 256)), verdicts)
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

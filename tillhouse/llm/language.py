@@ -4,19 +4,17 @@ A text that even the winner finds too surprising is rejected. How surprising is
 per language, on labelled documents that were kept out of the counts.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import in_slices
-from tillhouse.llm.corpus import texts, with_ids
+from tillhouse.llm.corpus import texts, whole_text
 from tillhouse.llm.kneser_ney import SLICE_BYTES, CharacterModel, cross_entropies, fit_models
 from tillhouse.storage.scratch import materialize
 
@@ -26,6 +24,7 @@ _CALIBRATION_ONE_IN = 10
 _LEAST_CALIBRATION_DOCUMENTS = 5
 # Below about this many symbols, chance matters more to a text's entropy than its subject does.
 _SHORT_TEXT_SYMBOLS = 50
+_FIGURES = "lang_pred string, score double, cross_entropy double, n_symbols long"
 
 
 class Calibration(NamedTuple):
@@ -80,19 +79,26 @@ def identify_languages(documents: DataFrame, identifier: LanguageIdentifier) ->
     zero and is rejected. If no language was learned, all other texts are ``und`` too, but not rejected.
     Repeated rows each get their result; rows without an id are left out.
     """
-    typical, margin = (
-        _by_language({lang: getattr(values, name) for lang, values in identifier.calibrations.items()})
-        for name in Calibration._fields
-    )
-    rejected = (F.col("n_symbols") == 0) | F.coalesce(_excess(typical) > margin, F.lit(False))
     return _scored(texts(documents), identifier).select(
-        "doc_id", "lang_pred", "score", "cross_entropy", rejected.alias("rejected")
+        "doc_id", "lang_pred", "score", "cross_entropy", _rejected(identifier).alias("rejected")
     )
 
 
 def drop_rejected(documents: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
-    """The documents that are in one of the learned languages, with their columns as they are."""
-    return with_ids(documents, identify_languages(documents, identifier).where(~F.col("rejected")))
+    """The documents that are in one of the learned languages, with their columns as they are.
+
+    Each row is judged by its own text as it is read, so nothing is joined or shuffled.
+    """
+    rows = documents.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("row"), whole_text().alias("text"))
+    return _scored(rows, identifier).where(~_rejected(identifier)).select("row.*")
+
+
+def _rejected(identifier: LanguageIdentifier) -> Column:
+    typical, margin = (
+        _by_language({lang: getattr(values, name) for lang, values in identifier.calibrations.items()})
+        for name in Calibration._fields
+    )
+    return (F.col("n_symbols") == 0) | F.coalesce(_excess(typical) > margin, F.lit(False))
 
 
 def _calibrate(scored: DataFrame, rejection_rate: float, least_margin: float) -> dict[str, Calibration]:
@@ -118,28 +124,39 @@ def _by_language(values: Mapping[str, float]) -> Column:
 
 def _scored(rows: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows with the winning language and its figures in place of their text."""
-    arrays = rows.sparkSession.sparkContext.broadcast({lang: tuple(model) for lang, model in identifier.models.items()})
-    carried = rows.drop("text").schema.toDDL()
-    columns = f"{carried}, lang_pred string, score double, cross_entropy double, n_symbols long"
-    return rows.mapInArrow(partial(_score_rows, arrays, identifier.order), columns)
-
-
-def _score_rows(arrays: Broadcast, order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = np.array([*arrays.value, UNDETERMINED], object)
-    models = [CharacterModel(*model) for model in arrays.value.values()]
-    for batch in in_slices(batches, "text", SLICE_BYTES):
-        entropies, lengths = cross_entropies(models, batch["text"].to_pylist(), order)
-        winners, scores, lowest = np.full(len(batch), -1), np.zeros(len(batch)), np.zeros(len(batch))
-        if models:
-            known = lengths > 0
-            winners[known], lowest[known] = entropies[known].argmin(axis=1), entropies[known].min(axis=1)
-            # Neighbouring symbols are far from independent, so evidence is taken to grow with the length's root.
-            leads = (entropies[known] - lowest[known, None]) * np.sqrt(lengths[known, None])
-            scores[known] = 1 / np.exp2(-leads).sum(axis=1)
-        found = {
-            "lang_pred": pa.array(names[winners], pa.string()),
-            "score": scores,
-            "cross_entropy": pa.array(lowest, mask=winners < 0),
-            "n_symbols": lengths,
-        }
-        yield pa.record_batch({name: batch[name] for name in batch.column_names if name != "text"} | found)
+    carried = rows.drop("text").columns
+    figures = _figures(rows.sparkSession, identifier, F.col("text"))
+    return rows.select(*carried, figures.alias("figures")).select(*carried, "figures.*")
+
+
+def _figures(spark: SparkSession, identifier: LanguageIdentifier, text: Column) -> Column:
+    arrays = spark.sparkContext.broadcast([tuple(model) for model in identifier.models.values()])
+    languages, order = list(identifier.models), identifier.order
+
+    @F.arrow_udf(_FIGURES)
+    def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        models = dict(zip(languages, map(CharacterModel._make, arrays.value), strict=True))
+        for column in filter(len, columns):
+            slices = in_slices([pa.record_batch({"text": column})], "text", SLICE_BYTES)
+            yield pa.concat_arrays([_score_texts(models, order, rows["text"].to_pylist()) for rows in slices])
+
+    # Without this mark, a filter on the result would be pushed down and score every text a second time.
+    return score.asNondeterministic()(text)
+
+
+def _score_texts(models: Mapping[str, CharacterModel], order: int, some_texts: Sequence[str]) -> pa.StructArray:
+    entropies, lengths = cross_entropies(list(models.values()), some_texts, order)
+    winners, scores, lowest = np.full(len(lengths), -1), np.zeros(len(lengths)), np.zeros(len(lengths))
+    if models:
+        known = lengths > 0
+        winners[known], lowest[known] = entropies[known].argmin(axis=1), entropies[known].min(axis=1)
+        # Neighbouring symbols are far from independent, so evidence is taken to grow with the length's root.
+        leads = (entropies[known] - lowest[known, None]) * np.sqrt(lengths[known, None])
+        scores[known] = 1 / np.exp2(-leads).sum(axis=1)
+    found = {
+        "lang_pred": pa.array(np.array([*models, UNDETERMINED], object)[winners], pa.string()),
+        "score": scores,
+        "cross_entropy": pa.array(lowest, mask=winners < 0),
+        "n_symbols": lengths,
+    }
+    return pa.record_batch(found).to_struct_array()

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import texts
+from tillhouse.llm.corpus import texts, whole_text
+from tillhouse.llm.verdicts import take_copies
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.ranking import with_row_numbers
 from tillhouse.storage.scratch import materialize
@@ -56,14 +57,11 @@ def mix_documents(
     documents: DataFrame, weights: DataFrame, share: float = 1.0, max_copies: int = MAX_COPIES
 ) -> DataFrame:
     """Each document as often as ``plan_mix`` takes it, with its id and all its columns as they are."""
-    key = ["doc_id", "digest"]
-    taken = _plan(documents, weights, share, max_copies).where(F.col("copies") > 0).select(*key, "copies")
-    rows = documents.select("doc_id", _digest().alias("digest"), F.struct("*").alias("row")).dropDuplicates(key)
-    return rows.join(taken, key).select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
+    return take_copies(documents, _digest(), _plan(documents, weights, share, max_copies))
 
 
 def _digest() -> Column:
-    return F.xxhash64("source", F.coalesce(F.col("text").cast("string"), F.lit("")))
+    return F.xxhash64("source", whole_text())
 
 
 def _plan(documents: DataFrame, weights: DataFrame, share: float, max_copies: int) -> DataFrame:

@@ -7,12 +7,13 @@ from itertools import islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import in_slices
-from tillhouse.llm.corpus import survivors, texts
+from tillhouse.llm.corpus import texts, whole_text
 from tillhouse.llm.pivots import close_fingerprints
+from tillhouse.llm.verdicts import keep_once
 from tillhouse.operators.components import component_roots
 from tillhouse.operators.joins import skew_join
 from tillhouse.storage.scratch import materialize
@@ -30,8 +31,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     Words are separated by ASCII white space, and only A to Z are lower-cased. Repeated shingles count each
     time. A text with too few words is a single shingle, and one without words has fingerprint zero.
     """
-    rows = texts(documents).withColumn("text", F.col("text").cast("binary"))
-    return rows.mapInArrow(partial(_fingerprint_rows, shingle_words), "doc_id long, fingerprint long")
+    return _fingerprinted(texts(documents), shingle_words)
 
 
 def near_duplicates(
@@ -43,29 +43,46 @@ def near_duplicates(
     blank texts share fingerprint zero. Repeated rows each get their result; rows without an id are left out.
     Only distinct fingerprints are searched, so a group of copies costs no more than its rows.
     """
-    prints = materialize(fingerprints(documents, shingle_words))
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    return _with_components(fingerprints(documents, shingle_words), F.col("doc_id"), max_distance)
+
+
+def drop_near_duplicates(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
+    """The document with the smallest id of each component, with all its columns.
+
+    Texts that share an id are judged apart, and within a component a hash of the text decides between them.
+    """
+    digest, rank = F.xxhash64(whole_text()), F.struct("doc_id", "digest")
+    prints = _fingerprinted(texts(documents).withColumn("digest", digest), shingle_words)
+    verdicts = _with_components(prints, rank, max_distance).withColumn("kept", rank == F.col("component_id"))
+    return keep_once(documents, digest, verdicts)
+
+
+def _with_components(prints: DataFrame, rank: Column, max_distance: int) -> DataFrame:
+    """Add ``component_id``, the lowest ``rank`` of the rows that a chain of links reaches."""
+    prints = materialize(prints)
+    distinct = materialize(prints.groupBy("fingerprint").agg(F.min(rank).alias("first_id")))
     roots = component_roots(close_fingerprints(distinct, max_distance), "one", "other")
     linked = roots.union(roots.select("root", "root").distinct()).toDF("fingerprint", "root")
     firsts = linked.join(distinct, "fingerprint").groupBy("root").agg(F.min("first_id").alias("component_id"))
     components = distinct.join(skew_join(linked, firsts, ["root"]), "fingerprint", "left")
     return skew_join(prints, components, ["fingerprint"]).select(
-        "doc_id", "fingerprint", F.coalesce("component_id", "first_id").alias("component_id")
+        *prints.columns, F.coalesce("component_id", "first_id").alias("component_id")
     )
 
 
-def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
-) -> DataFrame:
-    """The document with the smallest id of each component, with all its columns."""
-    components = near_duplicates(documents, shingle_words, max_distance)
-    return survivors(documents, components.where(F.col("doc_id") == F.col("component_id")))
+def _fingerprinted(rows: DataFrame, shingle_words: int) -> DataFrame:
+    """The rows with their ``fingerprint`` in place of their text."""
+    columns = f"{rows.drop('text').schema.toDDL()}, fingerprint long"
+    encoded = rows.withColumn("text", F.col("text").cast("binary"))
+    return encoded.mapInArrow(partial(_fingerprint_rows, shingle_words), columns)
 
 
 def _fingerprint_rows(shingle_words: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in in_slices(batches, "text", _SLICE_BYTES):
         bits = np.array([_majority_bits(text, shingle_words) for text in batch["text"].to_pylist()])
-        yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.packbits(bits).view(np.int64)})
+        yield batch.drop_columns("text").append_column("fingerprint", pa.array(np.packbits(bits).view(np.int64)))
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> np.ndarray:
