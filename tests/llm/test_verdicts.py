@@ -18,6 +18,7 @@ def test_repeated_rows_together_give_the_copies_of_their_verdicts(spark):
     wanted = [(1, "a", 1), (1, "b", 0), (2, "c", 3), (3, "d", 2), (3, "d", 3), (4, "e", 1), *[(4, "e", 0)] * 50]
     rows = documents(spark, [*wanted, (None, "no id", 1)], "doc_id int, text string, copies long")
     taken = take_copies(rows.drop("copies"), F.col("text"), rows.dropna().withColumnRenamed("text", "digest"))
+    assert "Broadcast" not in taken._jdf.queryExecution().executedPlan().toString()
     assert taken.dtypes == [("doc_id", "int"), ("text", "string")]
     assert Counter(row.text for row in taken.collect()) == {"a": 1, "c": 3, "d": 5, "e": 1}
 

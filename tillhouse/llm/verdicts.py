@@ -1,8 +1,8 @@
 """Dropping and repeating documents as an operator has decided.
 
 Verdicts have one row per document row, with its ``doc_id`` and a ``digest`` that tells apart the rows that
-share an id. Only the verdicts that change something are joined with the documents. They are written first, so
-Spark knows their size, and shuffles the text once if they are too many to broadcast and otherwise not at all.
+share an id. Only the verdicts that change something are joined with the documents, whose text is shuffled
+at most once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,18 +15,27 @@ _KEY = ["doc_id", "digest"]
 
 
 def keep_once(documents: DataFrame, digest: Column, verdicts: DataFrame) -> DataFrame:
-    """The documents whose verdict is ``kept``. Of the rows that repeat both id and digest, one stays."""
-    return _applied(documents, digest, verdicts, F.max("kept").cast("long"))
+    """The documents whose verdict is ``kept``. Of the rows that repeat both id and digest, one stays.
+
+    If the written list of the rows that go is small, Spark broadcasts it and the text stays where it is.
+    """
+    return _applied(documents, digest, _changes(verdicts, F.max("kept").cast("long")))
 
 
 def take_copies(documents: DataFrame, digest: Column, verdicts: DataFrame) -> DataFrame:
-    """Each document as often as the ``copies`` of its verdicts add up to."""
-    return _applied(documents, digest, verdicts, F.sum("copies"))
+    """Each document as often as the ``copies`` of its verdicts add up to.
+
+    Resampling changes most documents, so the changes grow with the corpus and are never broadcast.
+    """
+    return _applied(documents, digest, _changes(verdicts, F.sum("copies")).hint("merge"))
 
 
-def _applied(documents: DataFrame, digest: Column, verdicts: DataFrame, copies: Column) -> DataFrame:
+def _changes(verdicts: DataFrame, copies: Column) -> DataFrame:
     totals = verdicts.groupBy(*_KEY).agg(F.count("*").alias("n_rows"), copies.alias("copies"))
-    changes = settle(totals.where(F.col("copies") != F.col("n_rows")))
+    return settle(totals.where(F.col("copies") != F.col("n_rows")))
+
+
+def _applied(documents: DataFrame, digest: Column, changes: DataFrame) -> DataFrame:
     rows = documents.where(F.col("doc_id").isNotNull()).select(
         F.col("doc_id").cast("long"), digest.alias("digest"), F.struct("*").alias("row")
     )
