@@ -1,5 +1,8 @@
 """Plans keep the shape that large and lopsided tables need."""
 
+import re
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +10,7 @@ from tests.comparison import assert_matches_sql
 from tests.harness import AS_IF_LARGE, final_plan, settings, values
 from tests.made_up import frame, line
 from tillhouse.inventory import QUERIES
+from tillhouse.models import recommendations
 from tillhouse.operators import lookup, timeline
 from tillhouse.operators.joins import skew_join
 from tillhouse.operators.keys import first_per_key
@@ -86,6 +90,31 @@ def test_ranking_windows_are_cut_short_before_the_shuffle(spark, sample_data):
         assert any("WindowGroupLimit" in step and "Partial" in step for step in final_plan(ranked).splitlines())
 
 
+def test_offers_are_scored_in_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    orders = spark.range(300).selectExpr(
+        "id AS commande_id", "if(id % 5 = 0, 0, id % 90) AS client_id", "DATE '2024-01-01' + int(id) AS date_commande"
+    )
+    lines = spark.range(900).selectExpr("id div 3 AS commande_id", "pmod(xxhash64(id), 80) AS produit_id")
+    cutoff, stored, materialize = date(2024, 9, 1), [], recommendations.materialize
+    expected = recommendations.recommend_products(lines, orders, cutoff)
+
+    def spy(rows):
+        stored.append(rows)
+        return materialize(rows)
+
+    monkeypatch.setattr(recommendations, "materialize", spy)
+    monkeypatch.setattr(recommendations, "_OFFERS_PER_TASK", 100, raising=False)
+    monkeypatch.setattr(recommendations, "_MOST_OWNED_IN_ONE_TASK", 20, raising=False)
+    spread = recommendations.recommend_products(lines, orders, cutoff)
+    assert values(spread.predictions) == values(expected.predictions)
+    assert (spread.score, spread.baseline) == (expected.score, expected.baseline)
+
+    *_, draws, ranked = stored
+    n_offers = draws.selectExpr("sum(last_row - first_row + 1)").first()[0]
+    feeding = re.search(r"partial_max\(.*?(Join|Exchange [^\n]*, (\d+)\),)", final_plan(ranked), re.DOTALL)
+    assert int(feeding[2] or 0) >= n_offers / 100 > 16
+
+
 def test_a_small_batch_is_looked_up_without_shuffling_the_history(spark, large_data):
     history = Dataset(spark, large_data).table(RAW)
     batch = frame(spark, [line(1), line(history.agg(F.min("commande_id")).first()[0])])

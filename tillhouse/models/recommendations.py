@@ -6,6 +6,7 @@ that any one list gives it. A customer who owns ``n`` products therefore needs o
 ``n + 5`` entries of each list for the exact top five, and is never paired with the whole catalogue.
 """
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -23,6 +24,10 @@ _PRIOR_ORDERS = 5
 # What the popularity list weighs against a product that makes up all of a customer's purchases.
 _POPULARITY_WEIGHT = 0.1
 _ROWS_PER_SPAN = 1024
+# An offer is one list entry for one customer. There are as many tasks as it takes to give each about this many.
+_OFFERS_PER_TASK = 500_000
+# Offers grow with the square of what a customer owns, so above this many products they are spread over the tasks.
+_MOST_OWNED_IN_ONE_TASK = 256
 
 
 def recommend_products(lines: DataFrame, orders: DataFrame, cutoff: date, top: int = 5) -> Backtest:
@@ -39,8 +44,9 @@ def recommend_products(lines: DataFrame, orders: DataFrame, cutoff: date, top: i
     owned = materialize(training.groupBy("client_id", "produit_id").agg(F.count("*").alias("n_orders")))
     lists = materialize(_ranked_lists(training, owned))
     draws = materialize(_draws(owned, lists, top))
-    recommended = materialize(_best_unowned(draws, lists, owned, top))
-    popular = _best_unowned(draws.where(F.col("source").isNull()), lists, owned, top)
+    excluded = draws.where(present("source")).select("client_id", "is_spread", F.col("source").alias("produit_id"))
+    recommended = materialize(_best_unowned(draws, lists, excluded, top))
+    popular = _best_unowned(draws.where(F.col("source").isNull()), lists, excluded, top)
     hits = [_hits(offered, held_out) for offered in (recommended, popular)]
     return Backtest("recommendations", cutoff, recommended, "hits", *hits)
 
@@ -61,7 +67,10 @@ def _ranked_lists(training: DataFrame, owned: DataFrame) -> DataFrame:
 
 
 def _draws(owned: DataFrame, lists: DataFrame, top: int) -> DataFrame:
-    """For each customer and list, the list's ``weight`` and the ``first_row`` and ``last_row`` that can matter."""
+    """For each customer and list, the list's ``weight`` and the ``first_row`` and ``last_row`` that can matter.
+
+    Every owned product is a ``source``; one without companions has no rows to draw.
+    """
     customers = owned.groupBy("client_id").agg(F.count("*").alias("n_owned"), F.sum("n_orders").alias("n_purchases"))
     from_products = skew_join(owned, customers, ["client_id"]).withColumns(
         {"source": F.col("produit_id"), "weight": F.col("n_orders") / F.col("n_purchases")}
@@ -69,22 +78,38 @@ def _draws(owned: DataFrame, lists: DataFrame, top: int) -> DataFrame:
     sources = stack([from_products, customers.withColumn("weight", F.lit(_POPULARITY_WEIGHT))])
     extents = lists.groupBy("source").agg(F.min("row_no").alias("first_row"), F.max("row_no").alias("last_row"))
     deep_enough = F.least("last_row", F.col("first_row") + F.col("n_owned") + (top - 1))
-    return skew_join(sources, extents, ["source"], nulls_match=True).select(
-        "client_id", "source", "weight", "first_row", deep_enough.alias("last_row")
+    is_spread = F.col("n_owned") > _MOST_OWNED_IN_ONE_TASK
+    return skew_join(sources, extents, ["source"], "left", nulls_match=True).select(
+        "client_id", is_spread.alias("is_spread"), "source", "weight", "first_row", deep_enough.alias("last_row")
     )
 
 
 def _best_unowned(draws: DataFrame, lists: DataFrame, owned: DataFrame, top: int) -> DataFrame:
+    # Spark would size the tasks by compressed bytes, which puts millions of offers into one hash table.
+    n_offers = draws.agg(F.sum(F.col("last_row") - F.col("first_row") + 1)).first()[0] or 0
+    n_tasks = max(math.ceil(n_offers / _OFFERS_PER_TASK), draws.sparkSession.sparkContext.defaultParallelism)
+    candidates = stack([_offers(draws, lists, n_tasks), owned.withColumn("is_owned", F.lit(True))])
+    lane = F.when(F.col("is_spread"), F.col("produit_id"))
+    dealt = candidates.withColumn("lane", lane).repartition(n_tasks, "client_id", "lane")
+    scored = dealt.groupBy("client_id", "lane", "produit_id").agg(
+        F.max("score").alias("score"), F.max("is_owned").alias("is_owned")
+    )
+    unowned = scored.where(F.col("is_owned").isNull())
+    # Spark applies the limit in each task before the shuffle, so a customer's window stays small.
+    rank = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "produit_id"))
+    return unowned.select("client_id", rank.alias("rank_no"), "produit_id").where(F.col("rank_no") <= top)
+
+
+def _offers(draws: DataFrame, lists: DataFrame, n_tasks: int) -> DataFrame:
     # Rows are listed span by span, as a guest account may own most of the catalogue.
     spans = draws.withColumn("span", F.explode(F.sequence("first_row", "last_row", F.lit(_ROWS_PER_SPAN))))
     rows = F.explode(F.sequence("span", F.least("last_row", F.col("span") + (_ROWS_PER_SPAN - 1))))
+    dealt = spans.repartition(n_tasks, "client_id", "span")
+    drawn = dealt.select("client_id", "is_spread", "weight", rows.alias("row_no"))
     # Every row matches. The join is a left one because Spark underestimates exploded rows and would broadcast them.
-    offers = skew_join(spans.select("client_id", "weight", rows.alias("row_no")), lists, ["row_no"], "left")
-    scored = offers.groupBy("client_id", "produit_id").agg(F.max(F.col("weight") * F.col("strength")).alias("score"))
-    unowned = scored.join(owned, ["client_id", "produit_id"], "left_anti")
-    # Spark applies the limit in each task before the shuffle, so a customer's window stays small.
-    rank = F.row_number().over(Window.partitionBy("client_id").orderBy(F.desc("score"), "produit_id"))
-    return unowned.select("client_id", rank.alias("rank_no"), "produit_id").where(F.col("rank_no") <= top)
+    return skew_join(drawn, lists, ["row_no"], "left").select(
+        "client_id", "is_spread", "produit_id", (F.col("weight") * F.col("strength")).alias("score")
+    )
 
 
 def _hits(recommended: DataFrame, held_out: DataFrame) -> int:
