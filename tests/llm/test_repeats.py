@@ -7,6 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tests.harness import final_plan
 from tests.llm.corpora import documents, identified, odd_rows, prose, with_clashing_columns
 from tillhouse.llm import queries
 from tillhouse.llm.burrows_wheeler import bounded_lcp, prefix_classes, suffix_array
@@ -74,6 +75,20 @@ def test_odd_rows_and_a_hot_passage_lose_the_same_bytes_however_shards_are_split
     assert as_tuples(result) == by_every_window(identified(rows), length)
 
 
+def test_the_surroundings_of_a_common_passage_are_searched_without_a_row_per_window(spark):
+    rows = [(n, f"{prose(n + 1, 8)} {prose(0, 30)} {prose(n % 300 + 1000, 8)}") for n in range(400)]
+    result = remove_repeats(documents(spark, rows), shard_bytes=8000)
+    assert "Generate" not in final_plan(result)
+    assert as_tuples(result) == by_every_window(rows, 50)
+
+
+def test_periodic_text_that_no_anchor_parts_is_compared_window_by_window(spark):
+    rows = [(n, f"{prose(n, 5)} {'ab' * (900 + n)} {prose(n + 100, 5)}") for n in range(8)]
+    result = remove_repeats(documents(spark, rows), shard_bytes=1500)
+    assert "Generate" in final_plan(result)
+    assert as_tuples(result) == by_every_window(rows, 50)
+
+
 def test_a_corpus_without_windows_loses_nothing(spark):
     assert as_tuples(remove_repeats(documents(spark, []))) == []
     short = documents(spark, [(1, "é"), (2, "é")])

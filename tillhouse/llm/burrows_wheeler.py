@@ -24,7 +24,7 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     """The positions in order of their first ``depth`` bytes. Backward extension up to that length needs no more."""
     ring = np.resize(text, len(text) + 8)
     keys, sorted_bytes = np.ndarray(len(text), ">u8", ring, strides=1).astype(np.uint64), 8
-    order = np.argsort(keys)
+    order = _order_of(keys)
     while sorted_bytes < depth:
         starts = run_starts(keys[order])
         ranks = np.empty(len(text), np.uint64)
@@ -35,10 +35,16 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
         keys = ranks
         for place in range(1, n_ranks):
             keys = keys << rank_bits | np.roll(ranks, -place * sorted_bytes)
-        order, sorted_bytes = np.argsort(keys), sorted_bytes * n_ranks
+        order, sorted_bytes = _order_of(keys), sorted_bytes * n_ranks
     return order
 
 
+def _order_of(keys: np.ndarray) -> np.ndarray:
+    """Like ``argsort`` of 64-bit keys, but by their 16-bit digits, which NumPy sorts by radix in linear time."""
+    digits = keys.astype("<u8", copy=False).view("<u2").reshape(-1, 4)
+    return np.lexsort(np.ascontiguousarray(digits.T))
+
+
 def bounded_lcp(transform: np.ndarray, limit: int) -> np.ndarray:
     """How many bytes each suffix-array row shares with the row before it, or ``limit`` if as many or more."""
     n_rows = len(transform)

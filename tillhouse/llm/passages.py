@@ -8,6 +8,7 @@ copied text thus share a route and travel as one passage. Hashes only route: a c
 changes no result.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from tillhouse.llm.corpus import group_count
 
 BLOCK_BYTES = 1 << 20
 _BUCKET_ANCHORS = 1 << 20
+_MOST_BUCKETS = 1 << 31
 _REGION_BYTES = 1 << 12
 # Windows are hashed so many at a time, to stay in the processor's cache. No passage has over twice as many.
 _STRIDE = 1 << 15
@@ -47,7 +49,7 @@ def routed_passages(documents: DataFrame, window: int, block_bytes: int = BLOCK_
     spark = documents.sparkSession
     n_bytes = documents.agg(F.sum(F.length("data"))).first()[0] or 0
     n_anchors = 2 * n_bytes / (window - _anchor_length(window) + 2)
-    find_runs = partial(_runs, window, group_count(spark, n_anchors, _BUCKET_ANCHORS))
+    find_runs = partial(_runs, window, _anchor_length(window), group_count(spark, n_anchors, _BUCKET_ANCHORS))
 
     def report(block: pa.Table) -> pa.Table:
         block = _in_fixed_order(block)
@@ -63,6 +65,29 @@ def routed_passages(documents: DataFrame, window: int, block_bytes: int = BLOCK_
     return blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(cut, _PASSAGES)
 
 
+def split_by_anchor(passages: DataFrame, window: int, anchor_length: int) -> DataFrame:
+    """The same windows, each once, in passages whose ``route`` is their own anchor of ``anchor_length`` bytes.
+
+    Equal windows still share a route, while a longer anchor parts those that have only a phrase in common.
+    """
+
+    def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.in_slices(batches, "data", BLOCK_BYTES):
+            anchors, rows, starts, n_windows = _runs(window, anchor_length, _MOST_BUCKETS, pa.table(batch))
+            data, offsets = arrays.flat_bytes(batch["data"])
+            yield pa.record_batch(
+                {
+                    "route": anchors.astype(np.int64),
+                    "doc_id": batch["doc_id"].take(rows),
+                    "digest": batch["digest"].take(rows),
+                    "start": batch["start"].to_numpy()[rows] + starts,
+                    "data": arrays.copy_bytes(data, offsets[rows] + starts, n_windows + window - 1),
+                }
+            )
+
+    return passages.mapInArrow(split, _PASSAGES)
+
+
 def _anchor_length(window: int) -> int:
     return max(1, window // 2 - 1)
 
@@ -72,13 +97,13 @@ def _in_fixed_order(block: pa.Table) -> pa.Table:
     return block.sort_by([("doc_id", "ascending"), ("digest", "ascending")])
 
 
-def _runs(window: int, n_buckets: int, block: pa.Table) -> _Runs:
+def _runs(window: int, anchor_length: int, n_buckets: int, block: pa.Table) -> _Runs:
     data, offsets = arrays.flat_bytes(block["data"])
     inside = np.ones(len(data), bool)
     inside[arrays.ranges(offsets[1:] - window + 1, np.full(len(block), window - 1))] = False
     found = []
     for first in range(0, len(data) - window + 1, _STRIDE):
-        lowest = _lowest_hashes(data[first : first + _STRIDE + window - 1], window)
+        lowest = _lowest_hashes(data[first : first + _STRIDE + window - 1], window, anchor_length)
         starts = arrays.run_starts(lowest, inside[first : first + len(lowest)])
         kept = inside[first + starts]
         found.append((lowest[starts[kept]], first + starts[kept], arrays.run_lengths(starts, len(lowest))[kept]))
@@ -88,8 +113,7 @@ def _runs(window: int, n_buckets: int, block: pa.Table) -> _Runs:
     return _Runs((hashes >> 32) % n_buckets << 32 | hashes & _LOW_HALF, rows, starts - offsets[rows], n_windows)
 
 
-def _lowest_hashes(data: np.ndarray, window: int) -> np.ndarray:
-    length = _anchor_length(window)
+def _lowest_hashes(data: np.ndarray, window: int, length: int) -> np.ndarray:
     n_strings, per_window = len(data) - length + 1, window - length + 1
     loads = [*range(0, length - 8, 8), max(length - 8, 0)]
     first_factor, *factors = arrays.random_words(len(loads) + 1)

@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 from tillhouse.llm import arrays
 from tillhouse.llm.burrows_wheeler import prefix_classes
 from tillhouse.llm.corpus import group_count, settle, texts
-from tillhouse.llm.passages import routed_passages
+from tillhouse.llm.passages import routed_passages, split_by_anchor
 from tillhouse.operators.joins import skew_join
 
 MIN_LENGTH = 50
 SHARD_BYTES = 1 << 20
 # A small corpus gets smaller shards to fill all tasks, but no route is salted into parts over this many times smaller.
 _MOST_UNDERSIZE = 16
+# From one search to the next, the part of a window outside its anchor shrinks by this factor, down to one byte.
+_NARROWING = 4
 _SLICE_BYTES = 4 << 20
 # The digest of the text tells apart rows that repeat an id.
 _ROW = ["doc_id", "digest"]
@@ -48,38 +50,52 @@ def remove_repeats(documents: DataFrame, min_length: int = MIN_LENGTH, shard_byt
     return rows.join(per_row, _ROW, "left").drop("digest").mapInArrow(_cut_out, columns)
 
 
-def _repeated_spans(passages: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+def _repeated_spans(passages: DataFrame, window: int, shard_bytes: int, depth: int = 1) -> DataFrame:
     """Spans that together cover the repeated windows. They may overlap.
 
     A route too large for a shard is salted over several. Each of these removes what repeats within it and passes
-    on only the first occurrence of every window, and those few are then compared across the shards.
+    on the first occurrence of every window. Around a common phrase these are many, and nearly all differ, so they
+    are routed by a longer anchor and searched again. Only what no anchor parts is compared window by window.
     """
     n_bytes = F.sum(F.length("data"))
     total = passages.agg(n_bytes).first()[0] or 0
     n_shards = group_count(passages.sparkSession, total, shard_bytes)
-    fair_share = max(total / n_shards, shard_bytes / _MOST_UNDERSIZE)
-    crowded = passages.groupBy("route").agg(F.ceil(n_bytes / fair_share).alias("n_salts")).where("n_salts > 1")
+    # A remainder that fits a shard is not worth a further search just to fill the tasks.
+    fair_share = max(total / n_shards, shard_bytes / _MOST_UNDERSIZE) if depth == 1 else shard_bytes
+    salts = passages.groupBy("route").agg(F.ceil(n_bytes / fair_share).alias("n_salts"))
+    crowded = settle(salts.where("n_salts > 1"))
     salted = F.col("n_salts").isNotNull()
-    own_shard = F.xxhash64("route", F.pmod(F.xxhash64("doc_id", "start"), "n_salts"))
+    own_shard = F.xxhash64("route", F.pmod(F.xxhash64("doc_id", "start", "route"), "n_salts"))
     shard = F.when(salted, own_shard).otherwise(F.pmod(F.xxhash64("route"), F.lit(n_shards)))
-    shards = passages.join(settle(crowded), "route", "left").withColumns({"salted": salted, "shard": shard})
+    shards = passages.join(crowded, "route", "left").withColumns({"salted": salted, "shard": shard})
 
     def search(shard: pa.Table) -> pa.Table:
         return _search_shard(shard, window)
 
     columns = "doc_id long, digest long, start long, stop long, unsettled binary"
     found = settle(shards.groupBy("salted", "shard").applyInArrow(search, columns))
+    spans = found.where(F.col("unsettled").isNull()).drop("unsettled")
+    if crowded.isEmpty():
+        return spans
 
-    shifts = F.sequence(F.lit(0), F.length("unsettled") - window)
-    windows = found.select("*", F.explode(shifts).alias("shift")).select(
+    unsettled = found.where(F.col("unsettled").isNotNull()).select(*_ROW, "start", F.col("unsettled").alias("data"))
+    if window // _NARROWING ** (depth - 1) <= 1:
+        return spans.unionByName(_repeated_windows(unsettled, window))
+    outside_anchor = max(window // _NARROWING**depth, 1)
+    rerouted = settle(split_by_anchor(unsettled, window, window - outside_anchor))
+    return spans.unionByName(_repeated_spans(rerouted, window, shard_bytes, depth + 1))
+
+
+def _repeated_windows(passages: DataFrame, window: int) -> DataFrame:
+    shifts = F.sequence(F.lit(0), F.length("data") - window)
+    windows = passages.select("*", F.explode(shifts).alias("shift")).select(
         *_ROW,
         (F.col("start") + F.col("shift")).alias("start"),
-        F.substr("unsettled", F.col("shift") + 1, F.lit(window)).alias("window"),
+        F.substr("data", F.col("shift") + 1, F.lit(window)).alias("window"),
     )
     firsts = windows.groupBy("window").agg(F.min("doc_id").alias("first_id"))
     later = skew_join(windows, firsts, ["window"]).where(F.col("doc_id") > F.col("first_id"))
-    across_shards = later.select(*_ROW, "start", (F.col("start") + window).alias("stop"))
-    return found.where(F.col("unsettled").isNull()).drop("unsettled").unionByName(across_shards)
+    return later.select(*_ROW, "start", (F.col("start") + window).alias("stop"))
 
 
 def _search_shard(shard: pa.Table, window: int) -> pa.Table:
